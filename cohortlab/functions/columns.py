@@ -7,7 +7,7 @@ NaN, sorts it last and lets it spoil sums, so columns are read through these hel
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,15 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` worked out once however often ``body`` uses it.
+
+    Spark interprets ``body`` instead of generating code for it. That suits long formulas which few rows
+    need: inlined, they make a generated method too long for the JVM to compile, which slows down every row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def columns_of_type(df: DataFrame, types: type | tuple[type, ...], exclude: Sequence[str] = ()) -> list[str]:
     """Names of the columns that have one of ``types``, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, types) and field.name not in exclude]

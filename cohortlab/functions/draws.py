@@ -14,6 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import bind
 from cohortlab.functions.numeric import polynomial
 
 # Rational approximation of the normal quantile, accurate to 1.5e-8:
@@ -41,7 +42,12 @@ def normal_at_least(bound: float, key: Column, seed: int, stream: str = "") -> C
     Inverting the distribution function over the allowed tail gives the same
     distribution as redrawing until the bound is met, in a single expression.
     """
-    upper_tail = uniform(key, seed, stream) * NormalDist().cdf(-bound)
-    t = F.sqrt(F.log(F.least(upper_tail, 1.0 - upper_tail)) * -2.0)
-    magnitude = t + polynomial(t, _QUANTILE_NUMERATOR) / polynomial(t, _QUANTILE_DENOMINATOR)
-    return F.signum(0.5 - upper_tail) * magnitude
+
+    def magnitude(t: Column) -> Column:
+        return t + polynomial(t, _QUANTILE_NUMERATOR) / polynomial(t, _QUANTILE_DENOMINATOR)
+
+    def quantile(upper_tail: Column) -> Column:
+        smaller_tail = F.least(upper_tail, 1.0 - upper_tail)
+        return F.signum(0.5 - upper_tail) * bind(F.sqrt(F.log(smaller_tail) * -2.0), magnitude)
+
+    return bind(uniform(key, seed, stream) * NormalDist().cdf(-bound), quantile)

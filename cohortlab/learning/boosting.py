@@ -1,23 +1,28 @@
 """AdaBoost over decision stumps, which MLlib lacks.
 
 This is the two-class case of SAMME (Zhu et al., "Multi-class AdaBoost", 2009). A row's
-weight follows from the stumps so far, so it is an expression and no table of weights has to
-be kept between rounds. Each round is one aggregate that considers every value of every feature.
+weight follows from the stumps so far, so no table of weights is kept from one stump to the next.
+Each stump takes one aggregate, of the weights per value of every feature. The rows are held in
+dictionary-coded blocks, in which summing per value needs neither hashing nor sorting.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import as_number, quoted, require_columns
+from cohortlab.functions.columns import as_number, require_columns
 from cohortlab.learning.features import LABEL
+from cohortlab.operators.blocks import as_matrix, pack_arrays, unpack_arrays
 from cohortlab.operators.running import running_totals
 from cohortlab.operators.stage import Learner, Step
 from cohortlab.sources.scratch import cached, rows_if_small
@@ -28,6 +33,9 @@ TIE_TOLERANCE = 1e-10
 # Up to this many candidate thresholds are compared in memory; more are compared by Spark.
 LOCAL_THRESHOLDS = 50_000
 
+_BATCHES_PER_BLOCK = 10
+_WEIGHT_COLUMNS = ["position", "value", "positive", "negative"]
+
 
 class _Split(NamedTuple):
     position: int
@@ -49,12 +57,13 @@ class AdaBoost(Learner):
 
     def _fit(self, df: DataFrame) -> AdaBoostModel:
         columns = require_columns(df, self.columns)
-        complete = df.select(*(as_number(df, name).alias(name) for name in columns), (F.col(LABEL) > 0).alias(LABEL))
+        numbers = df.select((F.col(LABEL) > 0).cast("double"), *(as_number(df, name) for name in columns))
+        complete = numbers.toDF(*(f"c{position}" for position in range(1 + len(columns)))).dropna()
         stumps: list[dict] = []
         few_thresholds = True
-        with cached(complete.dropna()) as rows:
+        with cached(complete.mapInArrow(_encode_blocks, "block binary")) as blocks:
             while len(stumps) < self.n_rounds:
-                weights = _weights_per_value(rows, columns, stumps)
+                weights = _weights_per_value(blocks, columns, stumps)
                 local = rows_if_small(weights, LOCAL_THRESHOLDS) if few_thresholds else None
                 few_thresholds = local is not None
                 if local == []:
@@ -96,33 +105,45 @@ class AdaBoostModel(Step):
         if not voters:
             return df.withColumn("score", F.lit(0.5))
         require_columns(df, [stump["feature"] for stump in voters])
-        share = _alpha_against(voters, "false") / sum(stump["alpha"] for stump in voters)
-        return df.withColumn("score", F.least(share, F.lit(1.0)))
-
-
-def _alpha_against(stumps: list[dict], verdict: str) -> Column:
-    """The summed alpha of the stumps whose vote differs from the SQL boolean ``verdict``."""
-    terms = [
-        f"IF(({quoted(stump['feature'])} {'>' if stump['positive_above'] else '<='} {stump['threshold']!r}D)"
-        f" <> {verdict}, {stump['alpha']!r}D, 0D)"
-        for stump in stumps
-    ]
-    return F.expr(" + ".join(terms) or "0D")
-
-
-def _weights_per_value(rows: DataFrame, columns: list[str], stumps: list[dict]) -> DataFrame:
+        votes = [
+            F.when((as_number(df, stump["feature"]) > stump["threshold"]) == stump["positive_above"], stump["alpha"])
+            for stump in voters
+        ]
+        in_favour = sum(vote.otherwise(0.0) for vote in votes)
+        return df.withColumn("score", F.least(in_favour / sum(stump["alpha"] for stump in voters), F.lit(1.0)))
+
+
+def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows as their labels and, per feature, its distinct values and each row's index into them."""
+    while group := list(islice(batches, _BATCHES_PER_BLOCK)):
+        labels, *features = as_matrix(pa.Table.from_batches(group)).T
+        arrays = [labels > 0]
+        for feature in features:
+            values, codes = np.unique(feature, return_inverse=True)
+            arrays += [values, codes.astype(np.min_scalar_type(len(values)))]
+        yield pa.record_batch({"block": [pack_arrays(*arrays)]})
+
+
+def _weights_per_value(blocks: DataFrame, columns: list[str], stumps: list[dict]) -> DataFrame:
     """The weight of the ``positive`` and the ``negative`` rows at each ``value`` of the feature at each ``position``."""
-    weight, is_positive = F.exp(_alpha_against(stumps, LABEL)), F.col(LABEL).cast("double")
-    return (
-        rows.withColumn("_weight", weight)
-        .select(
-            (F.col("_weight") * is_positive).alias("positive"),
-            (F.col("_weight") * (1 - is_positive)).alias("negative"),
-            F.expr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)"),
-        )
-        .groupBy("position", "value")
-        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
-    )
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch["block"]):
+            is_positive, *arrays = unpack_arrays(block)
+            features = list(zip(arrays[::2], arrays[1::2]))
+            exponents = np.zeros(len(is_positive))
+            for stump in stumps:
+                values, codes = features[columns.index(stump["feature"])]
+                is_above = codes >= int(np.searchsorted(values, stump["threshold"], side="right"))
+                exponents += ((is_above == stump["positive_above"]) != is_positive) * stump["alpha"]
+            weights = np.exp(exponents)
+            for position, (values, codes) in enumerate(features):
+                sums = np.bincount(codes + len(values) * is_positive, weights, 2 * len(values))
+                negative, positive = np.split(sums, 2)
+                yield pa.record_batch([np.full(len(values), position), values, positive, negative], _WEIGHT_COLUMNS)
+
+    per_block = blocks.mapInArrow(weigh, "position bigint, value double, positive double, negative double")
+    return per_block.groupBy("position", "value").sum("positive", "negative").toDF(*_WEIGHT_COLUMNS)
 
 
 def _errors(table: DataFrame | pd.DataFrame) -> tuple:
@@ -134,7 +155,7 @@ def _errors(table: DataFrame | pd.DataFrame) -> tuple:
 
 
 def _best_split_locally(weights: list[Row]) -> _Split:
-    table = pd.DataFrame(sorted(weights), columns=["position", "value", "positive", "negative"])
+    table = pd.DataFrame(sorted(weights), columns=_WEIGHT_COLUMNS)
     for name in ("positive", "negative"):
         table[f"{name}_so_far"] = table.groupby("position")[name].cumsum()
         table[f"{name}_so_far_total"] = table.groupby("position")[f"{name}_so_far"].transform("last")

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import require_columns
 from cohortlab.functions.numeric import squared_distance
-from cohortlab.learning.kmeans import SAMPLE_ROWS, Clustering, nearest_centre, settle, starting_centres
-from cohortlab.operators.blocks import plain_columns
-from cohortlab.operators.sampling import sample_matrix
+from cohortlab.learning.kmeans import Clustering, nearest_centre, points_and_sample, settle, starting_centres
 from cohortlab.operators.stage import Learner, Step
 
 
@@ -37,14 +35,12 @@ class DivisiveClustering(Learner):
 
     def _fit(self, df: DataFrame) -> DivisiveClusteringModel:
         columns, cuts = require_columns(df, self.columns), sorted(self.cuts)
-        points = plain_columns(df, columns)
-        sample = sample_matrix(df, columns, self.key, SAMPLE_ROWS, df.count(), self.seed)
         random = np.random.default_rng(self.seed)
-
         splits: list[dict] = []
-        for cut in cuts if len(sample) else []:
-            while (wanted := cut - 1 - len(splits)) > 0 and (found := _propose_splits(points, sample, splits, random)):
-                splits = [*splits, *found[:wanted]]
+        with points_and_sample(df, columns, self.key, self.seed) as (points, sample):
+            for cut in cuts if len(sample) else []:
+                while len(splits) < cut - 1 and (proposed := _propose_splits(points, sample, splits, random)):
+                    splits = [*splits, *proposed][: cut - 1]
         return DivisiveClusteringModel(columns, splits, cuts)
 
 

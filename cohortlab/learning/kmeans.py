@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,23 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import require_columns
+from cohortlab.functions.columns import column, require_columns
 from cohortlab.functions.numeric import squared_distance
 from cohortlab.operators.blocks import as_matrix, plain_columns, sum_blocks
+from cohortlab.operators.reshape import spread
 from cohortlab.operators.sampling import sample_matrix
 from cohortlab.operators.stage import Learner, Step
+from cohortlab.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
-SAMPLE_ROWS = 4096
 MAX_PASSES = 200
 # A clustering has settled when no centre is further than this from its rows' mean, in root
 # mean square distances of the rows, and no greater share of the rows is nearer to another mean.
 SETTLED_SHIFT = 0.015
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.008
 
+# Starts are tried on the smallest sample, and the best is refined on a tenth of the rows, up to the largest.
+_SMALLEST_SAMPLE, _LARGEST_SAMPLE = 2000, 30_000
 _RESTARTS = 4
-_SAMPLE_PASSES = 30
+_SAMPLE_PASSES = 60
 # Rows whose mean squared distance to their centres is below this are copies of those centres.
 _NO_SPREAD = 1e-20
 
@@ -92,22 +96,29 @@ class Clustering:
 def fit_for_each_k(df: DataFrame, columns: Sequence[str], key: str, ks: Sequence[int], seed: int = 0) -> dict[int, KMeansModel]:
     """Fit k-means for several numbers of clusters in shared passes. The inertia never rises with ``k``."""
     columns, ks = require_columns(df, columns), sorted(ks)
-    sample = sample_matrix(df, columns, key, SAMPLE_ROWS, df.count(), seed)
-    if not len(sample):
-        return {k: KMeansModel(columns, [], [], [], []) for k in ks}
-
-    points = plain_columns(df, columns)
     random = np.random.default_rng(seed)
-    fitted = settle(points, {k: Clustering(k, starting_centres(sample, k, random)) for k in ks})
-    for fewer, k in zip(ks, ks[1:]):
-        if fitted[k].inertias.sum() > fitted[fewer].inertias.sum():
-            fitted |= settle(points, {k: Clustering(k, fitted[fewer].centres)})
+    with points_and_sample(df, columns, key, seed) as (points, sample):
+        if not len(sample):
+            return {k: KMeansModel(columns, [], [], [], []) for k in ks}
+        fitted = settle(points, {k: Clustering(k, starting_centres(sample, k, random)) for k in ks})
+        for fewer, k in zip(ks, ks[1:]):
+            if fitted[k].inertias.sum() > fitted[fewer].inertias.sum():
+                fitted |= settle(points, {k: Clustering(k, fitted[fewer].centres)})
     return {
         k: KMeansModel(columns, *(part.tolist() for part in (found.centres, found.means, found.sizes, found.inertias)))
         for k, found in fitted.items()
     }
 
 
+@contextmanager
+def points_and_sample(df: DataFrame, columns: Sequence[str], key: str, seed: int) -> Iterator[tuple[DataFrame, np.ndarray]]:
+    """The rows to cluster, cached for repeated passes, and a bounded sample of them to start from."""
+    with cached(spread(df.select(column(key), *map(column, columns)), key)) as rows:
+        n_rows = rows.count()
+        size = min(max(n_rows // 10, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
+        yield plain_columns(rows, columns), sample_matrix(rows, columns, key, size, n_rows, seed)
+
+
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest centre, ties going to the earlier one, and its squared distance to it."""
     squares = np.zeros((len(centres), len(rows)))
@@ -118,18 +129,28 @@ def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, n
 
 def starting_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``k`` centres that suit a sample: the best of a few runs from k-means++ starts."""
-
-    def run() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k and (squares := nearest_centre(sample, centres)[1]).any():
-            centres = np.vstack([centres, random.choice(sample, p=squares / squares.sum())])
-        for _ in range(_SAMPLE_PASSES):
-            members = nearest_centre(sample, centres)[0] == np.arange(len(centres))[:, None]
-            members = members[members.any(axis=1)]
-            centres = members @ sample / members.sum(axis=1, keepdims=True)
-        return centres
-
-    return min((run() for _ in range(_RESTARTS)), key=lambda centres: nearest_centre(sample, centres)[1].sum())
+    few = sample[:_SMALLEST_SAMPLE]
+    tried = [_settle_in_memory(few, _spread_out_rows(few, k, random)) for _ in range(_RESTARTS)]
+    return _settle_in_memory(sample, min(tried, key=lambda centres: nearest_centre(few, centres)[1].sum()))
+
+
+def _spread_out_rows(rows: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The seeding of Arthur and Vassilvitskii, "k-means++" (2007)."""
+    centres = rows[[random.integers(len(rows))]]
+    while len(centres) < k and (squares := nearest_centre(rows, centres)[1]).any():
+        centres = np.vstack([centres, random.choice(rows, p=squares / squares.sum())])
+    return centres
+
+
+def _settle_in_memory(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    clusters = None
+    for _ in range(_SAMPLE_PASSES):
+        before, clusters = clusters, nearest_centre(rows, centres)[0]
+        if np.mean(clusters != before) < SETTLED_SHARE / 4:
+            break
+        members = clusters == np.unique(clusters)[:, None]
+        centres = members @ rows / members.sum(axis=1, keepdims=True)
+    return centres
 
 
 def settle(

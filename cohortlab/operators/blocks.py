@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ def plain_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str] | None = None) -> np.ndarray:
     """Numeric columns, by default all, as a matrix of doubles with one row per input row."""
     names = batch.column_names if columns is None else columns
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in names]).astype(float, copy=False)
+    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in names], dtype=float).T
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,6 +58,22 @@ def from_parcels(parcels: pa.RecordBatch | pa.Table, layout: np.dtype) -> np.nda
     return np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)
 
 
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Several arrays as one binary value, for a block that tasks will work on again and again."""
+    packed = io.BytesIO()
+    for array in arrays:
+        np.save(packed, array)
+    return packed.getvalue()
+
+
+def unpack_arrays(value: pa.BinaryScalar) -> Iterator[np.ndarray]:
+    """The arrays that :func:`pack_arrays` was given."""
+    data = value.as_py()
+    packed = io.BytesIO(data)
+    while packed.tell() < len(data):
+        yield np.load(packed)
+
+
 def sum_blocks(df: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Apply ``summarize`` to every block of rows of a numeric table, and add up the arrays that it returns.
 

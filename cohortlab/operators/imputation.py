@@ -13,6 +13,7 @@ from cohortlab.functions.columns import (
     MISSING_CATEGORY,
     as_number,
     as_text,
+    bind,
     category_columns,
     column,
     existing,
@@ -94,7 +95,7 @@ class NormalImputerModel(Step):
         if std == 0:
             draw = F.lit(mean)
         elif bound is None:
-            draw = draws.normal(row_key, self.seed, name) * std + mean
+            draw = bind(row_key, lambda key: draws.normal(key, self.seed, name)) * std + mean
         else:
             truncated = draws.normal_at_least((bound - mean) / std, row_key, self.seed, name)
             draw = F.greatest(truncated * std + mean, F.lit(float(bound)))

@@ -48,17 +48,24 @@ _PROBE = np.dtype([("x", np.complex128), ("label", np.int64), ("ball", np.int64)
 
 
 def mutual_information(
-    df: DataFrame, target: str, key: str, features: Sequence[str] | None = None, neighbours: int = 3, seed: int = 0
+    df: DataFrame,
+    target: str,
+    key: str | None = None,
+    features: Sequence[str] | None = None,
+    neighbours: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
     """Rank features by their mutual information with the class ``target``, in nats.
 
     A gap in any feature or in the target removes the row for all features, and so does being
-    the only row of a class. ``key`` identifies a row and makes the tie-breaking repeatable.
-    Without ``features`` all other numeric columns are used.
+    the only row of a class. A ``key`` that identifies rows makes the tie-breaking independent
+    of their order. Without ``features`` all other numeric columns are used.
 
     Returns:
         ``feature``, the ``n`` rows used, ``mutual_information`` and ``mi_rank``.
     """
+    if key is None:
+        df, key = materialize(df.withColumn("_row", F.monotonically_increasing_id())), "_row"
     features = named_or_numeric(df, features, exclude=require_columns(df, [target, key]))
     values = {f"value_{i}": as_number(df, name) for i, name in enumerate(features)}
     rows = df.select(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import column
+from cohortlab.sources.tables import estimated_bytes
 
 # A lookup table is broadcast only if Spark's estimate of its size is at most this.
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -47,7 +48,8 @@ def join_lookup(
         return df.join(lookup, same_key, how).drop(*renamed.values())
 
     row_hash = F.xxhash64(*map(column, on))
-    lookup_hash = F.xxhash64(*(F.col(other).try_cast(df.schema[name].dataType) for name, other in renamed.items()))
+    key_types = df.schema.toNullable()
+    lookup_hash = F.xxhash64(*(F.col(other).try_cast(key_types[name].dataType) for name, other in renamed.items()))
     frequent = _frequent_values(df if keys_from is None else keys_from, row_hash)
     salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random number, the partition id is the same when a task is retried.
@@ -58,11 +60,6 @@ def join_lookup(
     return joined.drop(*renamed.values(), "_salt", "_lookup_salt")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's planner expects ``df`` to have. It takes no job to find."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _frequent_values(df: DataFrame, value: Column) -> list[int]:
     counts = df.select(value.alias("value")).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy("value").count()
     repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "value")

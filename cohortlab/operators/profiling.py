@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType
 
 from cohortlab.functions.columns import (
     as_number,
@@ -23,7 +24,7 @@ from cohortlab.functions.columns import (
 from cohortlab.functions.numeric import percentage, rounded_percentage
 from cohortlab.functions.parsing import format_decimal
 from cohortlab.operators.moments import sample_skewness
-from cohortlab.operators.reshape import melt_numbers, rank_features, with_all_features
+from cohortlab.operators.reshape import melt, melt_numbers, rank_features, with_all_features
 from cohortlab.operators.running import number_rows, running_totals
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.tables import local_table
@@ -34,12 +35,14 @@ SKEW_THRESHOLD = 0.5
 
 # Distinct counts from sketches of 2^15 registers have a standard error of 0.6%.
 _SKETCH_BITS = 15
+# A counted value is held in one of these slots; doubles alone would merge large ids, and text is slow for numbers.
+_SLOT_TYPES = {"integer": "bigint", "real": "double", "text": "string"}
 
 
 class ValueProfile:
     """The reports that follow from how often each value of each column occurs.
 
-    All columns are counted in one scan, and equal values are combined before the
+    Every column is read once, and equal values are combined before the
     shuffle. Text is compared exactly, empty text is a value, and 0.0 equals -0.0.
 
     Args:
@@ -62,13 +65,20 @@ class ValueProfile:
         self._by = list(by)
         self._keys = [*by, "feature"]
 
-        cells = df.select(
-            *by,
-            (column(order) if order else F.lit(0)).alias("entry"),
-            F.inline(F.array(*(_typed_cell(df, name) for name in self._columns)).cast(f"array<{_CELL_TYPE}>")),
-        )
-        counts = cells.groupBy(*self._keys, "integer", "real", "text").agg(
-            F.count("*").alias("n"), F.min("entry").alias("first_entry")
+        entered = df.withColumn("_entry", column(order) if order else F.lit(0))
+        by_slot = {slot: {} for slot in _SLOT_TYPES}
+        for name in self._columns:
+            slot, value = _slot_of(df, name)
+            by_slot[slot][name] = value
+        # Each kind of column is counted on its own: a columnar source reads no column twice, and keys stay simple.
+        counts = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (
+                melt(entered, values, [*by, "_entry"])
+                .groupBy(*self._keys, F.col("value").cast(_SLOT_TYPES[slot]).alias(slot))
+                .agg(F.count("*").alias("n"), F.min("_entry").alias("first_entry"))
+                for slot, values in by_slot.items()
+            ),
         )
         self._counts = materialize(counts) if shared else counts
 
@@ -197,19 +207,13 @@ def skewness_report(df: DataFrame, columns: Sequence[str] | None = None, thresho
     return rank_features(report, F.abs("skewness"), "skew_rank")
 
 
-_CELL_TYPE = "struct<feature: string, integer: bigint, real: double, text: string>"
-
-
-def _typed_cell(df: DataFrame, name: str) -> Column:
-    """A value in the slots that keep it exact; a double would merge large ids, and text is slow for numbers."""
+def _slot_of(df: DataFrame, name: str) -> tuple[str, Column]:
     data_type = df.schema[name].dataType
-    nothing = F.lit(None)
-    return F.struct(
-        F.lit(name).alias("feature"),
-        (column(name) if isinstance(data_type, IntegralType) else nothing).alias("integer"),
-        (as_number(df, name) if isinstance(data_type, FractionalType) else nothing).alias("real"),
-        (nothing if isinstance(data_type, (IntegralType, DoubleType)) else as_text(df, name)).alias("text"),
-    )
+    if isinstance(data_type, IntegralType):
+        return "integer", column(name).cast("bigint")
+    if isinstance(data_type, FractionalType):
+        return "real", as_number(df, name)
+    return "text", as_text(df, name)
 
 
 def _has_value() -> Column:

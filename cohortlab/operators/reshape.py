@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import as_number, as_text, column
-from cohortlab.operators.lookup import estimated_bytes
-from cohortlab.sources.tables import local_table
+from cohortlab.sources.tables import local_table, source_bytes
 
-_SPLITTABLE_BYTES_PER_CORE = 1024 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 3 * 1024 * 1024
 
 
 def melt(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -58,6 +57,6 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     partition that has to be recomputed comes out the same.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE:
+    if source_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE:
         return df
     return df.repartition(cores, column(key)).sortWithinPartitions(column(key))

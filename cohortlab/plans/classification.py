@@ -5,7 +5,8 @@ A model is one fitted pipeline, from raw exam columns to a prediction, and is sa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,7 +40,7 @@ RANKED_FEATURES = [name for name in study.PREDICTORS if name not in ("ca", "thal
 
 def random_forest() -> RandomForestClassifier:
     """The study's random forest."""
-    return RandomForestClassifier(numTrees=24, maxDepth=7, seed=study.SEED)
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=study.SEED)
 
 
 def boosted_trees(max_depth: int = 4, n_rounds: int = 12) -> GBTClassifier:
@@ -60,7 +61,6 @@ def feature_pipeline(columns: Sequence[str] = tuple(study.PREDICTORS)) -> Pipeli
             ConstantImputer(categories),
             LabelMeanEncoder(categories),
             ZScoreScaler([name for name in columns if name not in categories], gaps_to_zero=True),
-            FeatureVector(list(columns)),
         ]
     )
 
@@ -68,18 +68,19 @@ def feature_pipeline(columns: Sequence[str] = tuple(study.PREDICTORS)) -> Pipeli
 def disease_classifier(kind: str, columns: Sequence[str] = tuple(study.PREDICTORS)) -> Pipeline:
     """The stages that follow :func:`feature_pipeline` and end in a ``score``, for one of ``MODEL_KINDS``."""
     if kind == "random_forest":
-        return Pipeline(stages=[random_forest(), PositiveScore()])
+        return Pipeline(stages=[FeatureVector(columns), random_forest(), PositiveScore()])
     if kind == "boosted_trees":
-        return Pipeline(stages=[boosted_trees(), PositiveScore()])
+        return Pipeline(stages=[FeatureVector(columns), boosted_trees(), PositiveScore()])
     if kind == "adaboost":
         return Pipeline(stages=[AdaBoost(columns)])
     raise ValueError(f"Unknown kind of model: {kind}. Choose from {', '.join(MODEL_KINDS)}")
 
 
-def prepare_training(
+@contextmanager
+def training_set(
     exams: DataFrame, label: Column | None = None, columns: Sequence[str] = tuple(study.PREDICTORS)
-) -> tuple[PipelineModel, DataFrame]:
-    """Fit the features on the exams with a known outcome; returns that fit and the rows to train on.
+) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """Fit the features on the exams with a known outcome; gives that fit and the cached rows to train on.
 
     The ``label`` is by default whether there is disease.
     """
@@ -87,7 +88,8 @@ def prepare_training(
     label = class_label(study.has_disease(), 2) if label is None else label
     rows = study.labelled(exams).select(study.KEY, *columns, label)
     preparation = feature_pipeline(columns).fit(rows)
-    return preparation, preparation.transform(spread(rows, study.KEY))
+    with cached(preparation.transform(spread(rows, study.KEY))) as prepared:
+        yield preparation, prepared
 
 
 def train_disease_model(
@@ -95,8 +97,8 @@ def train_disease_model(
 ) -> PipelineModel:
     """Train a model that gives raw exams a ``score`` for disease."""
     classifier = disease_classifier(kind, columns)
-    preparation, rows = prepare_training(exams, columns=columns)
-    return PipelineModel([preparation, *classifier.fit(rows).stages])
+    with training_set(exams, columns=columns) as (preparation, rows):
+        return PipelineModel([preparation, *classifier.fit(rows).stages])
 
 
 def disease_predictions(model: PipelineModel, exams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -110,13 +112,13 @@ def predict_disease(spark: SparkSession, source: str, cohort: str, output: str,
     """Train one kind of disease model, save it, and write its ``predictions`` for a later cohort."""
     model = train_disease_model(spark.read.parquet(source), kind)
     save_state(spark, model, files.join(output, MODEL_STATE))
-    return score_cohort(spark, cohort, output, output)
+    return write_table(disease_predictions(model, spark.read.parquet(cohort)), output, "predictions")
 
 
 def score_cohort(spark: SparkSession, source: str, fitted: str, output: str) -> DataFrame:
     """Write ``predictions`` for a table of exams with the disease model that an earlier run saved in ``fitted``."""
     model = load_state(spark, files.join(fitted, MODEL_STATE))
-    return write_table(disease_predictions(model, spread(spark.read.parquet(source), study.KEY)), output, "predictions")
+    return write_table(disease_predictions(model, spark.read.parquet(source)), output, "predictions")
 
 
 def predict_severity(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
@@ -128,11 +130,12 @@ def predict_severity(spark: SparkSession, source: str, cohort: str, output: str)
     classes = sorted(int(row[0]) for row in found)
 
     index = F.array_position(constant(classes, "array<bigint>"), F.col(study.OUTCOME)) - 1
-    preparation, rows = prepare_training(exams, class_label(index, len(classes)))
-    model = PipelineModel([preparation, random_forest().fit(rows), LikeliestClass(classes)])
+    classifier = Pipeline(stages=[FeatureVector(study.PREDICTORS), random_forest(), LikeliestClass(classes)])
+    with training_set(exams, class_label(index, len(classes))) as (preparation, rows):
+        model = PipelineModel([preparation, *classifier.fit(rows).stages])
     save_state(spark, model, files.join(output, MODEL_STATE))
 
-    scored = load_state(spark, files.join(output, MODEL_STATE)).transform(spread(spark.read.parquet(cohort), study.KEY))
+    scored = model.transform(spark.read.parquet(cohort))
     predictions = scored.select(study.KEY, F.col(study.OUTCOME).alias("actual"), "predicted", "confidence")
     return write_table(predictions, output, "predictions")
 
@@ -143,23 +146,22 @@ def compare_classifiers(spark: SparkSession, source: str, cohort: str, output: s
     Each kind gets a subfolder with its model and its ``predictions``. From those follow the
     tables ``roc_curves``, ``confusion_matrices`` and the returned ``comparison``.
     """
-    exams = spark.read.parquet(source)
-    test = spread(study.labelled(spark.read.parquet(cohort)), study.KEY)
-    preparation, rows = prepare_training(exams)
+    test = study.labelled(spark.read.parquet(cohort))
+    with training_set(spark.read.parquet(source)) as (preparation, rows):
+        n_train = rows.count()
 
-    def train_and_test(kind: str) -> DataFrame:
-        model = PipelineModel([preparation, *disease_classifier(kind).fit(rows).stages])
-        save_state(spark, model, files.join(output, kind, MODEL_STATE))
-        written = write_table(disease_predictions(model, test), files.join(output, kind), "predictions")
-        return written.withColumn("model", F.lit(kind))
+        def train_and_test(kind: str) -> DataFrame:
+            model = PipelineModel([preparation, *disease_classifier(kind).fit(rows).stages])
+            save_state(spark, model, files.join(output, kind, MODEL_STATE))
+            written = write_table(disease_predictions(model, test), files.join(output, kind), "predictions")
+            return written.withColumn("model", F.lit(kind))
 
-    with cached(rows):
         predictions = reduce(DataFrame.unionByName, run_concurrently(spark, train_and_test, MODEL_KINDS))
 
     roc = RocAnalysis(predictions, ["model"])
     comparison = roc.metrics().select(
         "model",
-        F.lit(study.labelled(exams).count()).cast("bigint").alias("n_train"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
         F.col("n").alias("n_test"),
         (F.col("tp") + F.col("fn")).alias("n_positive"),
         *("tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1", "auc"),

@@ -12,7 +12,7 @@ from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.scaling import UnitConverter
 from cohortlab.sources import files
 from cohortlab.sources.delimited import parse_csv_lines
-from cohortlab.sources.scratch import materialize
+from cohortlab.sources.scratch import cached
 from cohortlab.sources.tables import write_table
 from cohortlab.sources.versions import KeyedTable
 
@@ -34,12 +34,11 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     status = F.when(~F.col("well_formed"), "bad_shape").when(F.col(study.KEY).isNull(), "bad_id").otherwise("ok")
     is_ok = F.col("status") == "ok"
     judged = parse_csv_lines(lines, text, study.EXAM_SCHEMA).withColumn("status", status)
-    values = [F.when(is_ok, F.col(name)).alias(name) for name in study.EXAM_SCHEMA.names]
-    parsed = materialize(judged.select(*place, "status", *values, F.when(~is_ok, F.col("line")).alias("line")))
-
-    write_table(parsed.where(is_ok).select(*study.EXAM_SCHEMA.names, *place), output, "exams")
-    write_table(parsed.where(~is_ok).select(*place, "line", "status"), output, "quarantine")
-    return parsed.drop("line")
+    with cached(judged.withColumn("line", F.when(~is_ok, F.col("line")))) as parsed:
+        exams = write_table(parsed.where(is_ok).select(*study.EXAM_SCHEMA.names, *place), output, "exams")
+        quarantine = write_table(parsed.where(~is_ok).select(*place, "line", "status"), output, "quarantine")
+    accepted = exams.select(*place, F.lit("ok").alias("status"), *study.EXAM_SCHEMA.names)
+    return accepted.unionByName(quarantine.drop("line"), allowMissingColumns=True)
 
 
 def harmonize_forms(spark: SparkSession, source: str, sites: str, output: str) -> DataFrame:

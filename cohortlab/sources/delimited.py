@@ -11,6 +11,8 @@ from cohortlab.functions.parsing import parse_boolean, parse_double, parse_long
 # A field under RFC 4180: quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 # Possessive quantifiers let lines of any length match without deep recursion.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# ``from_csv`` takes U+FFFF for the end of the line and loses NUL, so both pass through it in an escaped form.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1", "\x00": "\ufffe2"}
 
 
 def parse_csv_lines(df: DataFrame, line: Column, schema: StructType) -> DataFrame:
@@ -22,6 +24,8 @@ def parse_csv_lines(df: DataFrame, line: Column, schema: StructType) -> DataFram
     """
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     as_text = StructType([StructField(field.name, StringType()) for field in schema]).toDDL()
+    for plain, escaped in _ESCAPES.items():
+        line = F.replace(line, F.lit(plain), F.lit(escaped))
     fields = F.from_csv(F.when(F.col("well_formed"), line), as_text, {"escape": '"'})
     split = df.withColumn("well_formed", well_formed).withColumn("_fields", fields)
     typed = {field.name: _read_field(F.col("_fields")[field.name], field.dataType) for field in schema}
@@ -30,7 +34,9 @@ def parse_csv_lines(df: DataFrame, line: Column, schema: StructType) -> DataFram
 
 def _read_field(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
-        return F.when(text != "", text)
+        for plain, escaped in reversed(_ESCAPES.items()):
+            text = F.replace(text, F.lit(escaped), F.lit(plain))
+        return F.nullif(text, F.lit(""))
     for kind, parse in ((IntegralType, parse_long), (FractionalType, parse_double), (BooleanType, parse_boolean)):
         if isinstance(data_type, kind):
             return parse(text, padding=" ").try_cast(data_type)

@@ -59,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no file {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

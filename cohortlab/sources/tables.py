@@ -34,6 +34,17 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects ``df`` to have. It takes no job to find."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the stored tables that ``df`` is computed from. It takes no job to find."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table from Python tuples.
 

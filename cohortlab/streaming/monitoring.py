@@ -15,7 +15,7 @@ from cohortlab.operators.metrics import binary_counts, binary_scores, decide
 from cohortlab.operators.moments import weighted_statistics
 from cohortlab.operators.reshape import melt, melt_numbers, melt_text, with_all_features
 from cohortlab.sources import files
-from cohortlab.sources.scratch import materialize
+from cohortlab.sources.scratch import cached
 from cohortlab.sources.versions import VersionLog
 from cohortlab.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -77,10 +77,11 @@ def daily_confusion(spark: SparkSession, source: str, scores: str, output: str,
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        # Counting per exam first keeps a much scored exam from skewing the join. Written out, the
+        # Counting per exam first keeps a much scored exam from skewing the join. Once computed, the
         # counts have a known size, so Spark can broadcast a small batch and leave the exams unshuffled.
-        per_exam = materialize(batch.groupBy(*keys, study.KEY, "predicted").count())
-        report.add(binary_counts(per_exam.join(outcomes, study.KEY), keys, weight="count"), number)
+        with cached(batch.groupBy(*keys, study.KEY, "predicted").count()) as per_exam:
+            per_exam.count()
+            report.add(binary_counts(per_exam.join(outcomes, study.KEY), keys, weight="count"), number)
 
     usable = read_stream(spark, scores, study.SCORE_SCHEMA, pace).dropna(subset=[study.KEY, "scorer", "score", "scored_at"])
     verdicts = usable.select(

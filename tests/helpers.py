@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +14,26 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortlab.sources import files
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_write(path_part: str) -> Iterator[None]:
+    """Stop a job just before it writes a marker, commit or state file whose path contains ``path_part``."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text, **options):
+        if path_part in path:
+            raise Stopped(path)
+        write_text(spark, path, text, **options)
+
+    with mock.patch.object(files, "write_text", write_or_stop):
+        yield
+
 
 def values(df: DataFrame, name: str) -> list:
     """One column of a small table, in row order."""
