@@ -11,7 +11,7 @@ from cohortlab.learning.hierarchy import DivisiveClustering
 from cohortlab.learning.kmeans import KMeans
 from cohortlab.learning.neighbours import neighbour_graph
 from cohortlab.operators.stage import load_state
-from cohortlab.plans import segmentation
+from cohortlab.plans import embedding, segmentation
 from cohortlab.queries import structure
 from cohortlab.sources.tables import read_table, table_path
 from tests.helpers import frame, load, rows, values
@@ -62,8 +62,9 @@ def assert_good_graph(graph: pd.DataFrame, points: pd.DataFrame, k: int) -> None
 
 
 def kept_neighbours(vectors: np.ndarray, positions: np.ndarray) -> float:
-    """The share of each point's ten nearest that are among its thirty nearest in the layout."""
-    near, drawn = (distances(space[:300], space).argsort()[:, 1 : k + 1] for space, k in ((vectors, 10), (positions, 30)))
+    """For the last 300 points, the share of their ten nearest that are among their thirty nearest in the layout."""
+    near = distances(vectors[-300:], vectors).argsort()[:, 1:11]
+    drawn = distances(positions[-300:], positions).argsort()[:, 1:31]
     return np.mean([np.isin(true, shown).mean() for true, shown in zip(near, drawn)])
 
 
@@ -163,7 +164,7 @@ def test_mesh_forces_approximate_the_sum_over_all_pairs(method):
         return offsets * method.repulsion(np.abs(offsets) ** 2)
 
     positions = np.random.default_rng(0).normal(size=(500, 2)) @ [2, 2j]
-    mesh, exact = Mesh(positions, 256, push), push(positions[:, None] - positions).sum(axis=1)
+    mesh, exact = Mesh(positions, push, method.resolution), push(positions[:, None] - positions).sum(axis=1)
     assert np.linalg.norm(mesh.read(mesh.field(positions), positions) - exact) < 0.03 * np.linalg.norm(exact)
 
 
@@ -192,14 +193,16 @@ def test_layout_keeps_planted_groups_and_their_inner_order(table, monkeypatch, m
     assert (groups[distances(placed, mapped).argmin(axis=1)] == groups[2000:]).all()
 
 
-def test_exam_maps_hold_every_exam_and_put_similar_ones_together(spark, awkward_data):
-    def agreement(positions, exams, on):
-        nearest = distances(positions, on.to_numpy()).argsort()[:, 1]
-        return (exams.exang.to_numpy() == studied.exang.to_numpy()[nearest]).mean()
-
-    studied, later = load(awkward_data, "exams"), load(awkward_data, "holdout_exams")
-    tsne = frame(structure.tsne_embedding(spark, awkward_data))
+def test_exam_maps_hold_every_exam_and_keep_far_more_neighbours_than_two_components(spark, awkward_data):
+    cohorts = [read_table(spark, awkward_data, name) for name in ("exams", "holdout_exams")]
+    preparation = embedding.fit_preparation(cohorts[0])
+    studied, later = (frame(embedding.prepared_points(preparation, exams)) for exams in cohorts)
     both = structure.umap_embedding(spark, awkward_data)
     umap, placed = (frame(both.where(both.cohort == name).drop("cohort")) for name in ("study", "holdout"))
-    for positions, exams, on in ((tsne, studied, tsne), (umap, studied, umap), (placed, later, umap)):
-        assert positions.index.equals(exams.index) and agreement(positions, exams, on) > 0.7
+    tsne = frame(structure.tsne_embedding(spark, awkward_data))
+
+    for positions, points in ((tsne, studied), (umap, studied), (pd.concat([umap, placed]), pd.concat([studied, later]))):
+        vectors = np.stack(points.vector)
+        assert positions.index.equals(points.index)
+        linear = kept_neighbours(vectors, vectors @ axes_of(vectors)[1][:2].T)
+        assert kept_neighbours(vectors, positions.to_numpy()) > 2 * linear
