@@ -121,10 +121,14 @@ def points_and_sample(df: DataFrame, columns: Sequence[str], key: str, seed: int
 
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest centre, ties going to the earlier one, and its squared distance to it."""
-    squares = np.zeros((len(centres), len(rows)))
-    for coordinates, centre_coordinates in zip(rows.T, centres.T):
-        squares += (coordinates - centre_coordinates[:, None]) ** 2
-    return squares.argmin(axis=0), squares.min(axis=0)
+    nearest, least = np.zeros(len(rows), np.int64), np.full(len(rows), np.inf)
+    coordinates = np.ascontiguousarray(rows.T)
+    for number, centre in enumerate(centres):
+        offsets = coordinates - centre[:, None]
+        squares = np.einsum("ij,ij->j", offsets, offsets)
+        np.maximum(nearest, (squares < least) * number, out=nearest)
+        np.minimum(least, squares, out=least)
+    return nearest, least
 
 
 def starting_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -10,61 +10,50 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import is_missing, named_or_numeric, require_columns
 from cohortlab.functions.numeric import FENCE_TOLERANCE, clip
 from cohortlab.operators.cleaning import NullBelowBounds, OutlierCapper, OutlierCapperModel, SparseColumnDropperModel
-from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.moments import count_missing, sample_skewness
 from cohortlab.operators.profiling import skew_type
-from cohortlab.operators.reshape import melt_numbers, with_all_features
+from cohortlab.operators.reshape import melt_numbers, per_feature, with_all_features
 from cohortlab.sources.tables import local_table
 
 
-def fence_table(spark: SparkSession, capper: OutlierCapperModel) -> DataFrame:
-    """The quartiles and fences of a fitted capper, one row per ``feature``."""
-    parts = ("q1", "median", "q3", "lower", "upper")
-    return local_table(
-        spark,
-        [(name, *(fence[part] for part in parts)) for name, fence in capper.fences.items()],
-        "feature string, q1 double, median double, q3 double, lower_fence double, upper_fence double",
-    )
-
-
-def values_with_fences(df: DataFrame, capper: OutlierCapperModel, keep: Sequence[str] = ()) -> DataFrame:
-    """The capper's columns in long form, each ``value`` beside the fences of its ``feature``."""
+def melt_with_capped(df: DataFrame, capper: OutlierCapperModel, keep: Sequence[str] = ()) -> DataFrame:
+    """The capper's columns in long form, each ``value`` beside what it would be ``capped`` to."""
+    lower, upper = (per_feature([fence[side] for fence in capper.fences.values()]) for side in ("lower", "upper"))
     values = melt_numbers(df, require_columns(df, capper.fences), keep)
-    return join_lookup(values, fence_table(df.sparkSession, capper), ["feature"], "inner")
-
+    return values.withColumn("capped", clip(F.col("value"), lower, upper))
 
-def below_fence(tolerance: float = FENCE_TOLERANCE) -> Column:
-    """On :func:`values_with_fences`, whether the value lies more than ``tolerance`` below the lower fence."""
-    return F.col("lower_fence") - F.col("value") > tolerance
 
-
-def above_fence(tolerance: float = FENCE_TOLERANCE) -> Column:
-    """On :func:`values_with_fences`, whether the value lies more than ``tolerance`` above the upper fence."""
-    return F.col("value") - F.col("upper_fence") > tolerance
+def is_outlier() -> Column:
+    """On :func:`melt_with_capped`, whether capping moves the value by more than a rounding error."""
+    return F.abs(F.col("capped") - F.col("value")) > FENCE_TOLERANCE
 
 
 def fence_report(df: DataFrame, capper: OutlierCapperModel) -> DataFrame:
     """Per column: its ``n`` values, the capper's quartiles and fences, and the ``n_capped`` values beyond them."""
+    parts = ("q1", "median", "q3", "lower", "upper")
+    fences = local_table(
+        df.sparkSession,
+        [(name, *(fence[part] for part in parts)) for name, fence in capper.fences.items()],
+        "feature string, q1 double, median double, q3 double, lower_fence double, upper_fence double",
+    )
     counts = (
-        values_with_fences(df, capper)
+        melt_with_capped(df, capper)
         .groupBy("feature")
-        .agg(F.count("value").alias("n"), F.count_if(below_fence(0.0) | above_fence(0.0)).alias("n_capped"))
+        .agg(F.count("value").alias("n"), F.count_if(F.col("capped") != F.col("value")).alias("n_capped"))
     )
-    report = fence_table(df.sparkSession, capper).join(counts, "feature", "left").fillna(0, ["n", "n_capped"])
-    return report.select("feature", "n", "q1", "median", "q3", "lower_fence", "upper_fence", "n_capped")
+    report = fences.join(counts, "feature", "left").fillna(0, ["n", "n_capped"])
+    return report.select("feature", "n", *fences.columns[1:], "n_capped")
 
 
 def capping_effect(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: how many values outlier capping changes, and the skewness before and after it."""
     columns = named_or_numeric(df, columns)
-    capped = clip(F.col("value"), F.col("lower_fence"), F.col("upper_fence"))
     measured = (
-        values_with_fences(df, OutlierCapper(columns).fit(df))
-        .withColumn("capped", capped)
+        melt_with_capped(df, OutlierCapper(columns).fit(df))
         .groupBy("feature")
         .agg(
             F.count("value").alias("n"),
-            F.count_if(below_fence() | above_fence()).alias("n_capped"),
+            F.count_if(is_outlier()).alias("n_capped"),
             sample_skewness(F.col("value")).alias("skew_before"),
             sample_skewness(F.col("capped")).alias("skew_after"),
         )
@@ -74,27 +63,24 @@ def capping_effect(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
-def cleaning_audit(df: DataFrame, columns: Sequence[str], bounds: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def cleaning_audit(
+    df: DataFrame, columns: Sequence[str], bounds: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
     """Sort each group's values of every column into missing, invalid, below, above or inside the fences.
 
     A value is invalid below its column's bound. The fences come from the valid values of the whole table.
     """
     capper = OutlierCapper(columns).fit(NullBelowBounds(dict(bounds)).transform(df))
-    value = F.col("value")
-    invalid = F.lit(False)
-    for name, bound in bounds.items():
-        invalid |= (value < bound) & (F.col("feature") == name)
-    return (
-        values_with_fences(df, capper, by)
-        .groupBy(*by, "feature")
-        .agg(
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.count_if(invalid).alias("n_invalid"),
-            F.count_if(~invalid & below_fence()).alias("n_below"),
-            F.count_if(~invalid & above_fence()).alias("n_above"),
-            F.count_if(~(invalid | below_fence() | above_fence())).alias("n_inside"),
-        )
+    value, verdicts = F.col("value"), ["missing", "invalid", "below", "above", "inside"]
+    verdict = (
+        F.when(value.isNull(), verdicts.index("missing"))
+        .when(value < per_feature([bounds.get(name) for name in columns]), verdicts.index("invalid"))
+        .when(~is_outlier(), verdicts.index("inside"))
+        .when(value < F.col("capped"), verdicts.index("below"))
+        .otherwise(verdicts.index("above"))
     )
+    counts = [F.count_if(F.col("verdict") == code).alias(f"n_{name}") for code, name in enumerate(verdicts)]
+    return melt_with_capped(df, capper, by).withColumn("verdict", verdict).groupBy(*by, "feature").agg(*counts)
 
 
 def column_verdicts(spark: SparkSession, dropper: SparseColumnDropperModel, named: Sequence[str] = ()) -> DataFrame:

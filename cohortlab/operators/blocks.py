@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import quoted
 
 # Records bound for the same group travel as one row, so a shuffle moves blocks instead of single values.
-PARCEL_SCHEMA = "group bigint, records binary"
+PARCEL_SCHEMA = "group int, records binary"
 
 
 def plain_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def to_parcels(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """Pack records into one row of ``PARCEL_SCHEMA`` for each of their groups."""
     parcels = {group: members.tobytes() for group, members in split_by(groups, records)}
     return pa.record_batch(
-        {"group": pa.array(parcels.keys(), pa.int64()), "records": pa.array(parcels.values(), pa.binary())}
+        {"group": pa.array(parcels.keys(), pa.int32()), "records": pa.array(parcels.values(), pa.binary())}
     )
 
 

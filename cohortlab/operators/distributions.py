@@ -155,7 +155,12 @@ class NumericProfile:
         return self._with(outline, self.boxes.drop("min_value", "max_value"))
 
     def _with(self, rows: DataFrame, per_curve: DataFrame) -> DataFrame:
-        return join_lookup(rows, per_curve, self._keys, "inner", match_nulls=bool(self._by))
+        """Add to each row the columns of its curve. Melted rows are many, and are joined by position for speed."""
+        keys = self._keys
+        if "position" in rows.columns:
+            position = F.array_position(constant(self._columns, "array<string>"), F.col("feature")) - 1
+            per_curve, keys = per_curve.withColumn("position", position).drop("feature"), ["position", *self._by]
+        return join_lookup(rows, per_curve, keys, "inner", match_nulls=bool(self._by))
 
     def _kernel_centres(self, grids: DataFrame, approximate: bool) -> DataFrame:
         weight = F.sum("weight").alias("weight")

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import MISSING_CATEGORY, require_columns
 from cohortlab.functions.numeric import percentage
-from cohortlab.operators.audit import above_fence, below_fence, values_with_fences
+from cohortlab.operators.audit import is_outlier, melt_with_capped
 from cohortlab.operators.cleaning import OutlierCapper
-from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.moments import column_moments
-from cohortlab.operators.reshape import melt_text, with_all_features
+from cohortlab.operators.reshape import melt_text, per_feature, with_all_features
 from cohortlab.operators.scaling import LEAST_DIVISOR
-from cohortlab.sources.tables import local_table
 
 
 def category_shift(fitted: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,26 +46,20 @@ def numeric_shift(fitted: DataFrame, new: DataFrame, columns: Sequence[str]) ->
     Without drift ``mean_z`` is near 0, ``std_z`` is near 1, and few values lie outside
     the fitted range or beyond the fitted outlier fences.
     """
-    learned = local_table(
-        new.sparkSession,
-        [
-            (name, found.mean, max(found.std or 0.0, LEAST_DIVISOR), found.lo, found.hi)
-            for name, found in column_moments(fitted, require_columns(fitted, columns)).items()
-        ],
-        "feature string, mean double, divisor double, lo double, hi double",
-    )
+    learned = column_moments(fitted, require_columns(fitted, columns)).values()
+    mean, lo, hi = (per_feature([getattr(found, part) for found in learned]) for part in ("mean", "lo", "hi"))
     value = F.col("value")
-    z = (value - F.col("mean")) / F.col("divisor")
+    z = (value - mean) / per_feature([max(found.std or 0.0, LEAST_DIVISOR) for found in learned])
     measured = (
-        join_lookup(values_with_fences(new, OutlierCapper(columns).fit(fitted)), learned, ["feature"], "inner")
+        melt_with_capped(new, OutlierCapper(columns).fit(fitted))
         .groupBy("feature")
         .agg(
             F.count(value).alias("n_present"),
             F.count_if(value.isNull()).alias("n_missing"),
             F.avg(z).alias("mean_z"),
             F.when(F.min(z) == F.max(z), 0.0).otherwise(F.stddev_pop(z)).alias("std_z"),
-            F.count_if(~value.between(F.col("lo"), F.col("hi"))).alias("n_outside_range"),
-            F.count_if(below_fence() | above_fence()).alias("n_beyond_fences"),
+            F.count_if(~value.between(lo, hi)).alias("n_outside_range"),
+            F.count_if(is_outlier()).alias("n_beyond_fences"),
         )
     )
     return with_all_features(measured, columns, ["n_present", "n_missing", "n_outside_range", "n_beyond_fences"])

@@ -80,7 +80,7 @@ class LabelEncoder(Learner):
 
     def _fit(self, df: DataFrame) -> MappingEncoder:
         columns = require_columns(df, self.columns)
-        vocabulary = melt_text(df, columns).fillna({"value": MISSING_LABEL}).distinct()
+        vocabulary = melt_text(df, columns).drop("position").fillna({"value": MISSING_LABEL}).distinct()
 
         entries = rows_if_small(vocabulary, INLINE_ENTRIES * len(columns))
         if entries is None:

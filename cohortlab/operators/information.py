@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import draws
-from cohortlab.functions.columns import as_number, column, constant, named_or_numeric, observed, require_columns
+from cohortlab.functions.columns import as_number, column, named_or_numeric, observed, require_columns
 from cohortlab.functions.numeric import digamma
 from cohortlab.operators.blocks import PARCEL_SCHEMA, as_matrix, from_parcels, split_by, to_parcels
 from cohortlab.operators.lookup import join_lookup
-from cohortlab.operators.reshape import rank_features, with_all_features
+from cohortlab.operators.reshape import rank_features
 from cohortlab.operators.sampling import sample_matrix
-from cohortlab.sources.scratch import freeze, materialize
+from cohortlab.sources.scratch import cached, freeze, materialize
 from cohortlab.sources.tables import local_table
 
 ROWS_PER_RANGE = 1_000_000
@@ -73,17 +73,19 @@ def mutual_information(
     )
     rows, n, class_term = _without_lone_rows(rows.dropna().withColumn("label", F.xxhash64("label")), neighbours)
 
+    scores = dict.fromkeys(features)
     if n and features:
         noises = {f"noise_{i}": draws.normal(F.col("key"), seed, name) for i, name in enumerate(features)}
-        balls = _ball_sizes(rows.withColumns(noises), [*values, *noises], n, neighbours, seed)
-        ball_term = F.sum(digamma(F.col("m")) * F.col("times"))
-        estimate = F.greatest(digamma(F.lit(n)) + (class_term - ball_term) / n, F.lit(0.0))
-        name = constant(features, "array<string>")[F.col("feature")]
-        scores = balls.groupBy(name.alias("feature")).agg(estimate.alias("mutual_information"))
-    else:
-        scores = local_table(df.sparkSession, [], "feature string, mutual_information double")
-        scores = with_all_features(scores, features)
-    report = scores.select("feature", F.lit(n).cast("bigint").alias("n"), "mutual_information")
+        points, cuts = _cut_into_ranges(rows.withColumns(noises), [*values, *noises], n, seed)
+        estimate = digamma(F.lit(n)) + (class_term - F.sum(digamma(F.col("m")) * F.col("times"))) / n
+        with cached(points):
+            estimates = _ball_sizes(points, cuts, neighbours).groupBy("feature").agg(estimate).collect()
+        scores = {features[position]: max(score, 0.0) for position, score in estimates}
+    report = local_table(
+        df.sparkSession,
+        [(name, n, score) for name, score in scores.items()],
+        "feature string, n bigint, mutual_information double",
+    )
     return rank_features(report, F.col("mutual_information"), "mi_rank")
 
 
@@ -100,30 +102,30 @@ def _without_lone_rows(rows: DataFrame, k: int) -> tuple[DataFrame, int, float]:
     return rows, n or 0, class_term
 
 
-def _ball_sizes(rows: DataFrame, columns: list[str], n: int, k: int, seed: int) -> DataFrame:
-    """How many ``times`` a ball of each ``feature`` holds ``m`` points. ``columns`` are all values, then all noises."""
+def _cut_into_ranges(rows: DataFrame, columns: list[str], n: int, seed: int) -> tuple[DataFrame, Broadcast]:
+    """Parcels of points, grouped by range, and each feature's cuts. ``columns`` are all values, then all noises."""
     context = rows.sparkSession.sparkContext
     n_features = len(columns) // 2
-    n_ranges = max(math.ceil(n / ROWS_PER_RANGE), math.ceil(context.defaultParallelism / n_features), 2)
+    n_ranges = max(math.ceil(n / ROWS_PER_RANGE), math.ceil(context.defaultParallelism / n_features), 4)
     sample = np.sort(_as_points(sample_matrix(rows, columns, "key", 1000 + n_ranges * _SAMPLES_PER_RANGE, n, seed)))
     # One cut per task, so the size follows the parallelism, as with Spark's own range partitioning.
     cuts = context.broadcast(sample[:, np.arange(1, n_ranges) * sample.shape[1] // n_ranges])
+    parcels = rows.mapInArrow(lambda batches: _route_points(batches, columns, cuts), PARCEL_SCHEMA)
+    return parcels.repartitionById(max(context.defaultParallelism, n * n_features // ROWS_PER_RANGE), "group"), cuts
 
-    def by_range(parcels: DataFrame) -> DataFrame:
-        numbered = parcels.withColumn("group", F.col("group").cast("int"))
-        return numbered.repartition(max(context.defaultParallelism, n * n_features // ROWS_PER_RANGE), "group")
 
-    points = by_range(rows.mapInArrow(lambda batches: _route_points(batches, columns, cuts), PARCEL_SCHEMA))
+def _ball_sizes(points: DataFrame, cuts: Broadcast, k: int) -> DataFrame:
+    """How many ``times`` a ball of each ``feature``, given by position, holds ``m`` points."""
     pieces = points.groupBy("group").applyInArrow(
         lambda parcels: _count_inner_balls(parcels, k),
         "group int, label bigint, size bigint, records binary, balls map<bigint, bigint>",
     )
-    pieces = materialize(pieces.withColumn("feature", F.floor(F.col("group") / n_ranges).cast("int")))
+    pieces = materialize(pieces.withColumn("feature", F.floor(F.col("group") / (cuts.value.shape[1] + 1))))
 
-    probes = pieces.select("feature", "label", "records").groupBy("feature", "label")
-    probes = by_range(probes.applyInArrow(lambda parcels: _probe_pending_balls(parcels, cuts, k), PARCEL_SCHEMA))
-    answers = points.groupBy("group").cogroup(probes.groupBy("group"))
-    answers = answers.applyInArrow(_count_below, "group int, label bigint, ball bigint, sign bigint, below bigint")
+    borders = pieces.select("feature", "label", "records").groupBy("feature", "label")
+    probes = borders.applyInArrow(lambda parcels: _probe_pending_balls(parcels, cuts, k), PARCEL_SCHEMA)
+    ranges = points.groupBy("group").cogroup(probes.groupBy("group"))
+    answers = ranges.applyInArrow(_count_below, "group int, label bigint, ball bigint, sign bigint, below bigint")
 
     earlier = F.sum("size").over(Window.partitionBy("feature").orderBy("group")) - F.col("size")
     offsets = pieces.groupBy("feature", "group").agg(F.sum("size").alias("size")).withColumn("earlier", earlier)

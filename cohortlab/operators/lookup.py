@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import column
-from cohortlab.sources.tables import estimated_bytes
+from cohortlab.functions.columns import column, numeric_columns
+from cohortlab.sources.tables import is_in_plan, source_bytes
 
-# A lookup table is broadcast only if Spark's estimate of its size is at most this.
-BROADCAST_BYTES = 8 * 1024 * 1024
+# A lookup table is broadcast only if its rows are found to take at most this much memory.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # The most frequent keys in a sample of the rows are salted; adaptive execution splits milder skew.
 SALTED_KEYS = 256
@@ -36,16 +36,17 @@ def join_lookup(
         match_nulls: whether a null key finds the lookup row whose key is null.
         keys_from: a table with the same keys as ``df`` that is cheaper to sample.
     """
+    is_small = _fits_in_a_broadcast(lookup)
     renamed = {name: f"_lookup_key_{position}" for position, name in enumerate(on)}
     lookup = lookup.withColumnsRenamed(renamed)
     pairs = [(column(name), F.col(other)) for name, other in renamed.items()]
     same_key = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
 
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if is_small:
         return df.join(F.broadcast(lookup), same_key, how).drop(*renamed.values())
     if df.isStreaming:
         # A stream cannot be sampled ahead of time; the size of a micro-batch bounds its keys instead.
-        return df.join(lookup, same_key, how).drop(*renamed.values())
+        return df.join(lookup.hint("merge"), same_key, how).drop(*renamed.values())
 
     row_hash = F.xxhash64(*map(column, on))
     key_types = df.schema.toNullable()
@@ -56,10 +57,25 @@ def join_lookup(
     salted = df.withColumn("_salt", F.when(row_hash.isin(frequent), F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(lookup_hash.isin(frequent), salts - 1).otherwise(0)
     copies = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = salted.join(copies, [*same_key, F.col("_salt") == F.col("_lookup_salt")], how)
+    joined = salted.join(copies.hint("merge"), [*same_key, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*renamed.values(), "_salt", "_lookup_salt")
 
 
+def _fits_in_a_broadcast(lookup: DataFrame) -> bool:
+    """Measure a lookup table, unless its sources are so large that measuring would cost more than it can save.
+
+    The planner's estimate will not do: it comes from compressed file sizes, and can be many times too low.
+    """
+    if source_bytes(lookup) > 2 * BROADCAST_BYTES:
+        return False
+    if is_in_plan(lookup):
+        return True
+    numeric = numeric_columns(lookup)
+    lengths = [F.octet_length(column(name).cast("string")) for name in lookup.columns if name not in numeric]
+    n_rows, *text_bytes = lookup.agg(F.count("*"), *map(F.sum, lengths)).first()
+    return n_rows * 8 * (len(lookup.columns) + 1) + sum(filter(None, text_bytes)) <= BROADCAST_BYTES
+
+
 def _frequent_values(df: DataFrame, value: Column) -> list[int]:
     counts = df.select(value.alias("value")).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy("value").count()
     repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "value")

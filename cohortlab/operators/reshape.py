@@ -7,23 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import as_number, as_text, column
+from cohortlab.functions.columns import as_number, as_text, column, constant
 from cohortlab.sources.tables import local_table, source_bytes
 
 _SPLITTABLE_BYTES_PER_CORE = 3 * 1024 * 1024
 
 
 def melt(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and entry of ``values``: the ``keep`` columns, ``feature`` and ``value``.
+    """One row per input row and entry of ``values``: the ``keep`` columns, ``position``, ``feature`` and ``value``.
 
     A single small aggregate on this form covers any number of columns in one
     scan, where a wide one would outgrow whole-stage code generation.
     """
-    kept = [column(name) for name in keep]
-    if not values:
-        nothing = F.lit(None)
-        return df.select(*kept, nothing.cast("string").alias("feature"), nothing.cast("double").alias("value")).limit(0)
-    return df.unpivot(kept, [value.alias(name) for name, value in values.items()], "feature", "value")
+    entries = F.array(*values.values()) if values else constant([], "array<double>")
+    cells = df.select(*map(column, keep), F.posexplode(entries).alias("position", "value"))
+    named = cells.select(*map(column, keep), "position", per_feature(list(values), "string").alias("feature"), "value")
+    return named if values else named.limit(0)
+
+
+def per_feature(entries: Sequence, data_type: str = "double") -> Column:
+    """On a melted table, the one of ``entries`` that belongs to the row's feature. This is much cheaper than a join."""
+    return constant(list(entries), f"array<{data_type}>")[F.col("position")]
 
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -34,9 +34,9 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's planner expects ``df`` to have. It takes no job to find."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_in_plan(df: DataFrame) -> bool:
+    """Whether the rows of ``df`` are held in its plan, as those of :func:`local_table` are."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
 def source_bytes(df: DataFrame) -> int:

@@ -110,7 +110,8 @@ def class_balance(spark: SparkSession, feed: str, output: str, pace: Pace = UNTI
         return classes.join(totals, "feature").select(*sums.columns, share.alias("percentage"))
 
     def classes_of(changes: DataFrame) -> DataFrame:
-        return melt_text(changes, columns, ["sign"]).dropna().toDF("instances", "feature", "class_label")
+        cells = melt_text(changes, columns, ["sign"]).dropna()
+        return cells.selectExpr("feature", "value AS class_label", "sign AS instances")
 
     report = RunningTotals(spark, files.join(output, "class_balance"), ["feature", "class_label"], with_shares)
     _count_latest_versions(spark, feed, output, "class_balance", pace, columns, report, classes_of)
@@ -130,7 +131,7 @@ def running_moments(spark: SparkSession, feed: str, output: str, pace: Pace = UN
 
     def values_of(changes: DataFrame) -> DataFrame:
         valid = NullBelowBounds(study.LOWER_BOUNDS).transform(changes)
-        return melt_numbers(valid, study.MEASURES, ["sign"]).dropna().withColumnRenamed("sign", "n")
+        return melt_numbers(valid, study.MEASURES, ["sign"]).dropna().selectExpr("feature", "value", "sign AS n")
 
     def publish(version: int) -> None:
         report.publish(with_all_features(weighted_statistics(counts.read()), study.MEASURES, ["n"]), version)
