@@ -121,7 +121,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default, text = f"--{parameter.name.replace('_', '-')}", parameter.default, _OPTION_HELP.get(parameter.name, "")
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    text = _OPTION_HELP.get(parameter.name, "")
     if isinstance(default, Pace):
         command.add_argument("--poll-seconds", type=float, help="keep running, and look for new files this often")
         command.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
@@ -129,6 +130,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is parameter.empty:
         command.add_argument(flag, required=True, help=text)
     elif isinstance(default, tuple):
-        command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"{text} (default {default})")
+        listed = " ".join(map(str, default))
+        command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"{text} (default {listed})")
     else:
         command.add_argument(flag, type=type(default), default=default, help=f"{text} (default {default})")

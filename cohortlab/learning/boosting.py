@@ -97,7 +97,8 @@ class AdaBoostModel(Step):
         return local_table(
             spark,
             [(number, *(stump[part] for part in parts)) for number, stump in enumerate(self.stumps, start=1)],
-            "round_no int, feature string, threshold double, positive_above boolean, weighted_error double, alpha double",
+            "round_no int, feature string, threshold double, positive_above boolean, "
+            "weighted_error double, alpha double",
         )
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _weights_per_value(blocks: DataFrame, columns: list[str], stumps: list[dict]) -> DataFrame:
-    """The weight of the ``positive`` and the ``negative`` rows at each ``value`` of the feature at each ``position``."""
+    """The weight of the ``positive`` and ``negative`` rows at each ``value`` of the feature at each ``position``."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
@@ -169,7 +170,8 @@ def _best_split(weights: DataFrame) -> _Split:
     amounts = {f"{name}_so_far": F.col(name) for name in ("positive", "negative")}
     table = running_totals(weights, ["position"], ["value"], amounts)
     above, below = _errors(table)
-    with cached(table.select("position", "value", above.alias("above"), F.least(above, below).alias("error"))) as splits:
+    splits = table.select("position", "value", above.alias("above"), F.least(above, below).alias("error"))
+    with cached(splits):
         least = splits.agg(F.min("error")).first()[0]
         first = splits.where(F.col("error") <= least + TIE_TOLERANCE).orderBy("position", "value").first()
     return _Split(first["position"], first["value"], first["above"], max(least, 0.0))

@@ -82,7 +82,7 @@ class PositiveScore(Step):
 
 @dataclass
 class LikeliestClass(Step):
-    """After an MLlib classifier trained on indexes into ``classes``, give the ``predicted`` one and its ``confidence``."""
+    """After an MLlib classifier of indexes into ``classes``, give the ``predicted`` class and its ``confidence``."""
 
     classes: list[int]
 

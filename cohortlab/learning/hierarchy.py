@@ -77,7 +77,9 @@ def _cluster_of(splits: list[dict], rows: np.ndarray) -> np.ndarray:
     return clusters
 
 
-def _propose_splits(points: DataFrame, sample: np.ndarray, splits: list[dict], random: np.random.Generator) -> list[dict]:
+def _propose_splits(
+    points: DataFrame, sample: np.ndarray, splits: list[dict], random: np.random.Generator
+) -> list[dict]:
     """A split of every present cluster that has distinct rows, those that lower the inertia most coming first."""
     in_sample = _cluster_of(splits, sample)
     starts = {}
@@ -91,5 +93,6 @@ def _propose_splits(points: DataFrame, sample: np.ndarray, splits: list[dict], r
         (first, second), sizes = halves[cluster].means, halves[cluster].sizes.astype(float)
         return ((first - second) ** 2).sum() * sizes.prod() / sizes.sum()
 
-    divisible = sorted((cluster for cluster, found in halves.items() if len(found.centres) == 2), key=gain, reverse=True)
+    divisible = [cluster for cluster, found in halves.items() if len(found.centres) == 2]
+    divisible.sort(key=gain, reverse=True)
     return [{"parent": cluster, "centres": halves[cluster].centres.tolist()} for cluster in divisible]

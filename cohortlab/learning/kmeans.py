@@ -93,7 +93,9 @@ class Clustering:
     inertias: np.ndarray | None = None
 
 
-def fit_for_each_k(df: DataFrame, columns: Sequence[str], key: str, ks: Sequence[int], seed: int = 0) -> dict[int, KMeansModel]:
+def fit_for_each_k(
+    df: DataFrame, columns: Sequence[str], key: str, ks: Sequence[int], seed: int = 0
+) -> dict[int, KMeansModel]:
     """Fit k-means for several numbers of clusters in shared passes. The inertia never rises with ``k``."""
     columns, ks = require_columns(df, columns), sorted(ks)
     random = np.random.default_rng(seed)
@@ -111,7 +113,9 @@ def fit_for_each_k(df: DataFrame, columns: Sequence[str], key: str, ks: Sequence
 
 
 @contextmanager
-def points_and_sample(df: DataFrame, columns: Sequence[str], key: str, seed: int) -> Iterator[tuple[DataFrame, np.ndarray]]:
+def points_and_sample(
+    df: DataFrame, columns: Sequence[str], key: str, seed: int
+) -> Iterator[tuple[DataFrame, np.ndarray]]:
     """The rows to cluster, cached for repeated passes, and a bounded sample of them to start from."""
     with cached(spread(df.select(column(key), *map(column, columns)), key)) as rows:
         n_rows = rows.count()

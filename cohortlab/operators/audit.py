@@ -95,7 +95,9 @@ def column_verdicts(spark: SparkSession, dropper: SparseColumnDropperModel, name
     )
 
 
-def null_threshold_sweep(df: DataFrame, columns: Sequence[str], percents: Sequence[int] = range(0, 101, 10)) -> DataFrame:
+def null_threshold_sweep(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = range(0, 101, 10)
+) -> DataFrame:
     """For each candidate null threshold: the columns lost, the cells left to fill and the complete rows.
 
     It takes two scans for any number of thresholds. Thresholds drop the sparsest columns first,

@@ -75,7 +75,7 @@ class NumericProfile:
         A constant column spans its value plus and minus 0.5.
         """
         padding = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
-        spans = self._moments.select(*self._keys, (F.col("lo") - padding).alias("lo"), (F.col("hi") + padding).alias("hi"))
+        spans = self._moments.withColumns({"lo": F.col("lo") - padding, "hi": F.col("hi") + padding})
         lo, hi = F.col("lo"), F.col("hi")
         counts = (
             self._with(self._values, spans)
@@ -110,7 +110,8 @@ class NumericProfile:
         value, point = F.col("value"), F.col("point")
         x = start + point * (end - start) / (points - 1)
         position, reach = ((length * (points - 1) / (end - start)) for length in (value - start, h * _KERNEL_REACH))
-        first, last = F.greatest(F.floor(position - reach), F.lit(0)), F.least(F.ceil(position + reach), F.lit(points - 1))
+        first = F.greatest(F.floor(position - reach), F.lit(0))
+        last = F.least(F.ceil(position + reach), F.lit(points - 1))
         sums = (
             self._with(self._kernel_centres(grids, approximate), grids)
             .withColumn("point", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
@@ -238,9 +239,11 @@ def index_profile(df: DataFrame, order: str, columns: Sequence[str] | None = Non
         F.avg("value").alias("mean_value"),
         F.max("value").alias("max_value"),
     )
+    numbers = constant([bucket_at[start] for start in starts], "array<int>")
+    firsts = constant(starts, "array<bigint>" if is_whole else "array<double>")
     return summaries.select(
         "feature",
-        constant([bucket_at[start] for start in starts], "array<int>")[F.col("_run")].alias("bucket"),
-        constant(starts, "array<bigint>" if is_whole else "array<double>")[F.col("_run")].alias(f"first_{order}"),
+        F.get(numbers, "_run").alias("bucket"),
+        F.get(firsts, "_run").alias(f"first_{order}"),
         *summaries.columns[2:],
     )

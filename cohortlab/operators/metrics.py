@@ -52,7 +52,7 @@ def binary_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The full matrix over the labels that occur in a group, empty cells included, with each cell's share of its row."""
+    """The full matrix over a group's labels, empty cells included, with each cell's share of its row."""
     cells = _cells(df, by)
     # From here on the size depends on the number of labels, not on the rows.
     labels = cells.select("group", F.explode(F.array("actual", "predicted")).alias("label")).distinct()

@@ -61,7 +61,8 @@ class ValueProfile:
         shared: bool = False,
     ) -> None:
         self._df = df
-        self._columns = [name for name in require_columns(df, df.columns if columns is None else columns) if name not in by]
+        named = df.columns if columns is None else require_columns(df, columns)
+        self._columns = [name for name in named if name not in by]
         self._by = list(by)
         self._keys = [*by, "feature"]
 
@@ -195,7 +196,9 @@ def skew_type(skewness: Column, threshold: float = SKEW_THRESHOLD) -> Column:
     )
 
 
-def skewness_report(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = SKEW_THRESHOLD) -> DataFrame:
+def skewness_report(
+    df: DataFrame, columns: Sequence[str] | None = None, threshold: float = SKEW_THRESHOLD
+) -> DataFrame:
     """The sample skewness of columns, by default all numeric ones, labelled and ranked by magnitude."""
     columns = named_or_numeric(df, columns)
     measured = (
@@ -203,7 +206,8 @@ def skewness_report(df: DataFrame, columns: Sequence[str] | None = None, thresho
         .groupBy("feature")
         .agg(F.count("value").alias("n"), sample_skewness(F.col("value")).alias("skewness"))
     )
-    report = with_all_features(measured, columns, ["n"]).withColumn("skew_type", skew_type(F.col("skewness"), threshold))
+    report = with_all_features(measured, columns, ["n"])
+    report = report.withColumn("skew_type", skew_type(F.col("skewness"), threshold))
     return rank_features(report, F.abs("skewness"), "skew_rank")
 
 

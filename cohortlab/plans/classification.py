@@ -108,7 +108,9 @@ def disease_predictions(model: PipelineModel, exams: DataFrame, keep: Sequence[s
     )
 
 
-def predict_disease(spark: SparkSession, source: str, cohort: str, output: str, kind: str = "random_forest") -> DataFrame:
+def predict_disease(
+    spark: SparkSession, source: str, cohort: str, output: str, kind: str = "random_forest"
+) -> DataFrame:
     """Train one kind of disease model, save it, and write its ``predictions`` for a later cohort."""
     model = train_disease_model(spark.read.parquet(source), kind)
     save_state(spark, model, files.join(output, MODEL_STATE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import study
-from cohortlab.functions.columns import count_true, observed
+from cohortlab.functions.columns import conform, count_true, observed
 from cohortlab.operators.cleaning import NullBelowBounds, ParseNumbers
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.scaling import UnitConverter
@@ -59,7 +59,7 @@ def harmonize_forms(spark: SparkSession, source: str, sites: str, output: str) -
         "form_id",
         F.col("listed").isNotNull().alias("site_known"),
         *(observed(converted, name).alias(name) for name in study.MEASURES),
-        count_true(F.col(name) < bound for name, bound in study.LOWER_BOUNDS.items()).alias("n_invalid"),
+        count_true(map(study.is_impossible, study.LOWER_BOUNDS)).alias("n_invalid"),
     )
     return write_table(NullBelowBounds(study.LOWER_BOUNDS).transform(counted), output, "harmonized")
 
@@ -74,10 +74,9 @@ def merge_feed(spark: SparkSession, source: str, feed: str, output: str) -> Data
     """
 
     def stored_form(df: DataFrame, in_source: bool) -> DataFrame:
-        values = [observed(df, name).alias(name) for name in study.EXAM_SCHEMA.names]
-        order = [F.lit(None) if in_source else F.col(name) for name in study.MESSAGE_ORDER]
-        typed = [part.cast(study.FEED_SCHEMA[name].dataType).alias(name) for name, part in zip(study.MESSAGE_ORDER, order)]
-        return df.select(*values, *typed, F.lit(in_source).alias("in_source"))
+        typed = conform(df, study.FEED_SCHEMA)
+        values = [observed(typed, name).alias(name) for name in study.EXAM_SCHEMA.names]
+        return typed.select(*values, *study.MESSAGE_ORDER, F.lit(in_source).alias("in_source"))
 
     table = KeyedTable(spark, files.join(output, "exams"), study.KEY, study.MESSAGE_ORDER)
     if not table.exists():

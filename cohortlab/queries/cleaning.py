@@ -59,7 +59,8 @@ def clean_holdout_with_saved_state(spark: SparkSession, data: str) -> DataFrame:
 
 def drop_named_columns(spark: SparkSession, data: str) -> DataFrame:
     """The paper forms without the free-text fields that could identify a person."""
-    return DropColumns(["referrer", "reviewer", "remark", "signature"]).transform(read_table(spark, data, "paper_forms"))
+    forms = read_table(spark, data, "paper_forms")
+    return DropColumns(["referrer", "reviewer", "remark", "signature"]).transform(forms)
 
 
 def drop_sparse_columns(spark: SparkSession, data: str) -> DataFrame:

@@ -61,5 +61,6 @@ def _grades(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data: str, keep: Sequence[str] = ()) -> DataFrame:
-    pairs = scores_with_outcomes(read_table(spark, data, "risk_scores"), read_table(spark, data, "exams"), "score", keep)
+    scores, exams = read_table(spark, data, "risk_scores"), read_table(spark, data, "exams")
+    pairs = scores_with_outcomes(scores, exams, "score", keep)
     return pairs.withColumn("actual", study.has_disease())

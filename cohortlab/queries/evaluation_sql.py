@@ -15,11 +15,14 @@ _RATES = """
 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
 """
 # The Mann-Whitney statistic, from the mean rank that tied scores share.
-_MID_RANK = "rank() OVER (PARTITION BY {0} ORDER BY score) + (count(*) OVER (PARTITION BY {0}, score) - 1) / 2 AS mid_rank"
+_MID_RANK = """
+rank() OVER (PARTITION BY {0} ORDER BY score) + (count(*) OVER (PARTITION BY {0}, score) - 1) / 2 AS mid_rank
+"""
 _AUC = "(avg(mid_rank) FILTER (sick) - (count(*) FILTER (sick) + 1) / 2) / nullif(count(*) FILTER (NOT sick), 0) AS auc"
 _STEPS = f"""(
     SELECT scorer, row_number() OVER down AS point, score AS threshold,
-           (sum(count(*) FILTER (sick)) OVER down)::BIGINT AS tp, (sum(count(*) FILTER (NOT sick)) OVER down)::BIGINT AS fp
+           (sum(count(*) FILTER (sick)) OVER down)::BIGINT AS tp,
+           (sum(count(*) FILTER (NOT sick)) OVER down)::BIGINT AS fp
     FROM {SCORED} GROUP BY scorer, score WINDOW down AS (PARTITION BY scorer ORDER BY score DESC)
 )"""
 
@@ -35,7 +38,8 @@ FROM grid LEFT JOIN cells USING (scorer, actual, predicted)
 PER_CLASS_METRICS = f"""
 WITH graded AS {_GRADED}, labels AS {_LABELS},
 classes AS (
-    SELECT scorer, label, count(*) FILTER (actual = label) AS support, count(*) FILTER (predicted = label) AS n_predicted,
+    SELECT scorer, label, count(*) FILTER (actual = label) AS support,
+           count(*) FILTER (predicted = label) AS n_predicted,
            count(*) FILTER (actual = label AND predicted = label) AS n_correct,
            n_correct / nullif(n_predicted, 0) AS "precision", n_correct / nullif(support, 0) AS recall,
            2 * n_correct / (support + n_predicted) AS f1
@@ -55,7 +59,8 @@ FROM (SELECT *, {_MID_RANK.format("scorer, site")} FROM {SCORED}) GROUP BY score
 ROC_CURVES = f"""
 WITH steps AS {_STEPS}
 SELECT *, tp / nullif(max(tp) OVER tool, 0) AS tpr, fp / nullif(max(fp) OVER tool, 0) AS fpr
-FROM (SELECT * FROM steps UNION ALL SELECT DISTINCT scorer, 0, NULL, 0, 0 FROM steps) WINDOW tool AS (PARTITION BY scorer)
+FROM (SELECT * FROM steps UNION ALL SELECT DISTINCT scorer, 0, NULL, 0, 0 FROM steps)
+WINDOW tool AS (PARTITION BY scorer)
 """
 
 ROC_AREAS = f"""
@@ -65,7 +70,8 @@ FROM (SELECT *, {_MID_RANK.format("scorer")} FROM {SCORED}) GROUP BY scorer
 
 BEST_F1_THRESHOLDS = f"""
 WITH candidates AS (
-    SELECT scorer, threshold, max(tp + fp) OVER tool AS n, tp, fp, max(fp) OVER tool - fp AS tn, max(tp) OVER tool - tp AS fn
+    SELECT scorer, threshold, max(tp + fp) OVER tool AS n, tp, fp,
+           max(fp) OVER tool - fp AS tn, max(tp) OVER tool - tp AS fn
     FROM {_STEPS} WINDOW tool AS (PARTITION BY scorer)
 )
 SELECT *, {_RATES} FROM candidates QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY f1 DESC, threshold DESC) = 1

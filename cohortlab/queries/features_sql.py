@@ -75,7 +75,8 @@ FROM paper_forms
 """
 
 FORM_ORDINAL_CODES = """
-SELECT form_id, coalesce(list_position(['none', 'light', 'moderate', 'vigorous'], activity) - 1, -1)::BIGINT AS activity,
+SELECT form_id,
+       coalesce(list_position(['none', 'light', 'moderate', 'vigorous'], activity) - 1, -1)::BIGINT AS activity,
        coalesce(list_position(['I', 'II', 'III', 'IV'], pain_grade) - 1, -1)::BIGINT AS pain_grade
 FROM paper_forms
 """
@@ -109,7 +110,9 @@ PANELS_FROM_0_TO_10 = _scaled_panels("min(v) AS lo, max(v) AS hi", "10 * (v - lo
 ROBUST_SCALED_PANELS = _scaled_panels(QUARTILES, _ROBUST_SCORE)
 
 RANGE_SCALED_HOLDOUT = f"""
-WITH fitted AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM {long_form("exams", [*MEASURES, "ca"])} GROUP BY feature)
+WITH fitted AS (
+    SELECT feature, min(v) AS lo, max(v) AS hi FROM {long_form("exams", [*MEASURES, "ca"])} GROUP BY feature
+)
 SELECT id, {wide_form("(v - lo) / greatest(hi - lo, 1e-12)", [*MEASURES, "ca"])}
 FROM {long_form("holdout_exams", [*MEASURES, "ca"], "id")} LEFT JOIN fitted USING (feature) GROUP BY id
 """

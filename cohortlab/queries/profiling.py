@@ -58,7 +58,8 @@ def approx_data_dictionary(spark: SparkSession, data: str) -> DataFrame:
 
 def detect_categorical(spark: SparkSession, data: str) -> DataFrame:
     """For every column of three tables, its number of distinct values and whether to treat it as categorical."""
-    summaries = _for_each_table(spark, data, ["exams", "paper_forms", "lab_panels"], lambda df: ValueProfile(df).summary())
+    tables = ["exams", "paper_forms", "lab_panels"]
+    summaries = _for_each_table(spark, data, tables, lambda df: ValueProfile(df).summary())
     return summaries.select("table_name", "feature", "n_unique", "is_categorical")
 
 
@@ -96,7 +97,8 @@ def cleaning_audit_by_site(spark: SparkSession, data: str) -> DataFrame:
 
 def holdout_category_shift(spark: SparkSession, data: str) -> DataFrame:
     """Class shares in the study table and the later cohort, and the categories that only one of them has."""
-    return drift.category_shift(read_table(spark, data, "exams"), read_table(spark, data, "holdout_exams"), study.CATEGORIES)
+    exams, later = read_table(spark, data, "exams"), read_table(spark, data, "holdout_exams")
+    return drift.category_shift(exams, later, study.CATEGORIES)
 
 
 def holdout_numeric_shift(spark: SparkSession, data: str) -> DataFrame:

@@ -19,7 +19,8 @@ from cohortlab.study import CATEGORIES, EXAM_SCHEMA, FINDINGS, FORM_MEASURES, ME
 
 _NUMERIC_FINDINGS = [*MEASURES, "ca", "num"]
 _PANEL_COLUMNS = ["panel_id", "id", "dataset", *LAB_MEASURES]
-_FORM_TEXTS = ["dataset", *FORM_MEASURES, "activity", "pain_grade", "smoker", "dx_code", "referrer", "reviewer", "remark"]
+_FORM_ANSWERS = ["activity", "pain_grade", "smoker", "dx_code", "referrer", "reviewer", "remark"]
+_FORM_TEXTS = ["dataset", *FORM_MEASURES, *_FORM_ANSWERS]
 _EXAM_TYPES = {field.name: field.dataType.simpleString() for field in EXAM_SCHEMA}
 # Any value as text, with NaN as null and -0.0 as 0.0.
 _VALUE = f"if(typeof({{0}}) = 'DOUBLE', ({NUMBER.format('try_cast({0} AS DOUBLE)')} + 0.0)::VARCHAR, {TEXT})"
@@ -28,7 +29,8 @@ EXAM_COLUMN_SUMMARY = f"""
 WITH counted AS (
     SELECT feature, v, count(*) AS n FROM {long_form("exams", FINDINGS, read=_VALUE)} GROUP BY feature, v
 ), described AS (
-    SELECT feature, coalesce(sum(n) FILTER (v IS NOT NULL), 0)::BIGINT AS n_present, (sum(n) - n_present)::BIGINT AS n_missing,
+    SELECT feature, coalesce(sum(n) FILTER (v IS NOT NULL), 0)::BIGINT AS n_present,
+           (sum(n) - n_present)::BIGINT AS n_missing,
            count(v) AS n_unique, feature IN {CATEGORIES} OR n_unique <= 20 AS is_categorical,
            CASE WHEN is_categorical THEN 100 * max(n) FILTER (v IS NOT NULL) / n_present END AS top_percentage
     FROM counted GROUP BY feature
@@ -58,7 +60,8 @@ FROM {long_form("exams", FINDINGS, SITE, _VALUE)} WHERE feature <> 'dataset' GRO
 
 CATEGORICAL_COLUMNS = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, feature, count(DISTINCT v) AS n_unique, feature IN {texts} OR n_unique <= 20 AS is_categorical
+SELECT '{table}' AS table_name, feature, count(DISTINCT v) AS n_unique,
+       feature IN {texts} OR n_unique <= 20 AS is_categorical
 FROM {long_form(table, columns, read=_VALUE)} GROUP BY feature
 """
     for table, columns, texts in [
@@ -130,12 +133,14 @@ WITH cells AS (SELECT *, {IS_INVALID} AS invalid FROM {long_form("exams", MEASUR
 fences AS (SELECT feature, {FENCES} FROM cells WHERE NOT invalid GROUP BY feature)
 SELECT site, feature, count(*) - count(v) AS n_missing, count(*) FILTER (invalid) AS n_invalid,
        count(*) FILTER (NOT invalid AND v < lower - 1e-9) AS n_below,
-       count(*) FILTER (NOT invalid AND v > upper + 1e-9) AS n_above, count(v) - n_invalid - n_below - n_above AS n_inside
+       count(*) FILTER (NOT invalid AND v > upper + 1e-9) AS n_above,
+       count(v) - n_invalid - n_below - n_above AS n_inside
 FROM cells LEFT JOIN fences USING (feature) GROUP BY site, feature
 """
 
 HOLDOUT_CATEGORY_SHIFT = f"""
-SELECT feature, coalesce(v, 'Missing') AS category, count(*) FILTER (NOT later) AS n_fit, count(*) FILTER (later) AS n_new,
+SELECT feature, coalesce(v, 'Missing') AS category,
+       count(*) FILTER (NOT later) AS n_fit, count(*) FILTER (later) AS n_new,
        100 * n_fit / (SELECT nullif(count(*), 0) FROM exams) AS pct_fit,
        100 * n_new / (SELECT nullif(count(*), 0) FROM holdout_exams) AS pct_new,
        CASE WHEN n_fit = 0 THEN 'unseen' WHEN n_new = 0 THEN 'gone' ELSE 'shared' END AS status

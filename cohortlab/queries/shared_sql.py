@@ -23,7 +23,9 @@ CLIPPED = "CASE WHEN v < lower THEN lower WHEN v > upper THEN upper ELSE v END"
 MEAN = "CASE WHEN min(v) = max(v) THEN min(v) ELSE avg(v) END"
 DEVIATION = "CASE WHEN min(v) = max(v) THEN 0 ELSE stddev_pop(v) END"
 SKEWNESS = "CASE WHEN count({0}) < 3 THEN NULL WHEN min({0}) = max({0}) THEN 0 ELSE skewness({0}) END"
-SKEW_TYPE = "CASE WHEN {0} > 0.5 THEN 'Right-skewed' WHEN {0} < -0.5 THEN 'Left-skewed' ELSE 'Approximately symmetric' END"
+SKEW_TYPE = (
+    "CASE WHEN {0} > 0.5 THEN 'Right-skewed' WHEN {0} < -0.5 THEN 'Left-skewed' ELSE 'Approximately symmetric' END"
+)
 LATEST_MESSAGES = (
     "(SELECT * FROM exam_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, message_id DESC) = 1)"
 )

@@ -35,7 +35,8 @@ def stream_score_feed(spark: SparkSession, data: str) -> DataFrame:
 
 def stream_class_distribution(spark: SparkSession, data: str) -> DataFrame:
     """The class balance of the feed's exams, each in its latest version."""
-    return monitoring.class_balance(spark, table_path(data, "exam_feed"), new_folder(spark, "stream_class_distribution"))
+    output = new_folder(spark, "stream_class_distribution")
+    return monitoring.class_balance(spark, table_path(data, "exam_feed"), output)
 
 
 def stream_running_moments(spark: SparkSession, data: str) -> DataFrame:

@@ -55,7 +55,9 @@ class KeyedTable:
     or in another order, gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, order: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, order: Sequence[str], compact_after: int = 16
+    ) -> None:
         self._key = key
         self._order = list(order)
         self._compact_after = compact_after

@@ -42,10 +42,7 @@ def daily_quality(spark: SparkSession, feed: str, output: str, pace: Pace = UNTI
 
     def count(batch: DataFrame, number: int) -> None:
         # Null for a missing value, otherwise whether it is impossible.
-        verdicts = {
-            name: F.when(~is_missing(batch, name), name in study.LOWER_BOUNDS and F.col(name) < study.LOWER_BOUNDS[name])
-            for name in study.FINDINGS
-        }
+        verdicts = {name: F.when(~is_missing(batch, name), study.is_impossible(name)) for name in study.FINDINGS}
         dated = batch.withColumn("exam_date", F.coalesce("examined_at", "sent_at").cast("date"))
         counts = melt(dated, verdicts, ["exam_date"]).groupBy(*keys)
         report.add(
@@ -62,10 +59,13 @@ def daily_quality(spark: SparkSession, feed: str, output: str, pace: Pace = UNTI
     return report.read()
 
 
-def daily_confusion(spark: SparkSession, source: str, scores: str, output: str, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
+def daily_confusion(
+    spark: SparkSession, source: str, scores: str, output: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Judge the arriving scores of outside tools against the exams' outcomes, in the report ``daily_confusion``.
 
-    It has the confusion counts and the accuracy per tool and day. Every score counts once, and late ones revise past days.
+    It has the confusion counts and the accuracy per tool and day. Every score counts once,
+    and late ones revise past days.
     """
     keys = ["scorer", "score_date"]
     outcomes = study.labelled(spark.read.parquet(source)).select(study.KEY, study.has_disease().alias("actual"))
@@ -83,7 +83,8 @@ def daily_confusion(spark: SparkSession, source: str, scores: str, output: str,
             per_exam.count()
             report.add(binary_counts(per_exam.join(outcomes, study.KEY), keys, weight="count"), number)
 
-    usable = read_stream(spark, scores, study.SCORE_SCHEMA, pace).dropna(subset=[study.KEY, "scorer", "score", "scored_at"])
+    arriving = read_stream(spark, scores, study.SCORE_SCHEMA, pace)
+    usable = arriving.dropna(subset=[study.KEY, "scorer", "score", "scored_at"])
     verdicts = usable.select(
         "score_id",
         study.KEY,

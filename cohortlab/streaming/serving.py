@@ -31,7 +31,9 @@ from cohortlab.streaming.runner import (
 )
 
 
-def preprocess_feed(spark: SparkSession, source: str, feed: str, output: str, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
+def preprocess_feed(
+    spark: SparkSession, source: str, feed: str, output: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Encode and scale arriving exams, appending each message once to the table ``features``."""
     model = _fit_once(spark, source, files.join(output, PREPROCESSING_STATE), preprocessing_pipeline().fit)
     messages = first_deliveries(read_stream(spark, feed, study.FEED_SCHEMA, pace), study.MESSAGE_KEY)
@@ -53,7 +55,8 @@ def clean_feed(spark: SparkSession, source: str, feed: str, output: str, pace: P
 
     The outcome is left as it is. An older version never overwrites a newer one, however late it comes.
     """
-    model = _fit_once(spark, source, files.join(output, CLEANING_STATE), cleaning_pipeline(untouched=[study.OUTCOME]).fit)
+    cleaning = cleaning_pipeline(untouched=[study.OUTCOME])
+    model = _fit_once(spark, source, files.join(output, CLEANING_STATE), cleaning.fit)
     cleaned = model.transform(read_stream(spark, feed, study.FEED_SCHEMA, pace))
     table = latest_exams_table(cleaned, files.join(output, "cleaned"))
     for_each_batch(cleaned, lambda batch, _: table.upsert(batch), output, "cleaned", pace)
@@ -68,7 +71,9 @@ def latest_exams_table(messages: DataFrame, folder: str) -> KeyedTable:
     return table
 
 
-def _fit_once(spark: SparkSession, source: str, folder: str, fit: Callable[[DataFrame], PipelineModel]) -> PipelineModel:
+def _fit_once(
+    spark: SparkSession, source: str, folder: str, fit: Callable[[DataFrame], PipelineModel]
+) -> PipelineModel:
     if not has_state(spark, folder):
         exams = spark.read.parquet(source)
         study.validate_exams(exams)

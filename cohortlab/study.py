@@ -114,6 +114,11 @@ def has_disease() -> Column:
     return (F.col(OUTCOME) > 0).cast("int")
 
 
+def is_impossible(name: str) -> Column:
+    """Whether a finding lies below its physiological bound; never, for one that has no bound."""
+    return F.col(name) < LOWER_BOUNDS[name] if name in LOWER_BOUNDS else F.lit(False)
+
+
 def labelled(exams: DataFrame) -> DataFrame:
     """The exams whose outcome is known."""
     return exams.where(F.col(OUTCOME).isNotNull())

@@ -69,7 +69,8 @@ def run_sql(data: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     connection = duckdb.connect()
     for path in Path(data).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
     return pa.table(connection.sql(statement))
 
 

@@ -135,7 +135,8 @@ def _with_copies(table: pa.Table) -> pa.Table:
 
 
 def _times(random: np.random.Generator, n: int) -> np.ndarray:
-    return np.array([START + timedelta(hours=int(hours), microseconds=-1) for hours in random.integers(12, size=n) * 12])
+    half_days = random.integers(12, size=n).tolist()
+    return np.array([START + timedelta(hours=12 * count, microseconds=-1) for count in half_days])
 
 
 def _feed(random: np.random.Generator, ids: list[int]) -> pa.Table:
@@ -155,7 +156,8 @@ def _export_lines() -> pa.Table:
 def _forms(random: np.random.Generator) -> pa.Table:
     n = 900
     typos = [None, "", " 12\t", "\x0b7\n", "+5", "-0", ".5", "5.", "1.2e+02", "5,2", "140d", "NaN", "1e999", "１２", "."]
-    numbers = {name: _spoil(random, random.normal(45, 30, n).round(1).astype(str), 0.2, typos) for name in study.FORM_MEASURES}
+    typed = {name: random.normal(45, 30, n).round(1).astype(str) for name in study.FORM_MEASURES}
+    numbers = {name: _spoil(random, texts, 0.2, typos) for name, texts in typed.items()}
     referrers = np.array([f"Dr. {number}" for number in range(n)])
     return pa.table(
         {
@@ -179,7 +181,10 @@ def _panels(random: np.random.Generator, ids: list[int]) -> pa.Table:
     logs = 0.3 * (groups + random.normal(size=(n, 19)) * 0.6) + random.normal(size=19) * 3
     names = [*study.ROUTINE_ANALYTES, *study.RARE_ANALYTES]
     shares = [0.02] * 16 + [0.3, 0.5, 0.9]
-    values = {name: [None, *_spoil(random, np.exp(x), share, [None, NAN])[1:]] for name, x, share in zip(names, logs.T, shares)}
+    values = {
+        name: [None, *_spoil(random, np.exp(x), share, [None, NAN])[1:]]
+        for name, x, share in zip(names, logs.T, shares)
+    }
     table = pa.table(
         {
             "id": _spoil(random, np.array(_choose(random, ids[1:], n)), 0.05, [None, 123456]),

@@ -74,7 +74,8 @@ def test_lookup_equals_a_plain_join(table, either_size, how):
 
 
 def test_lookup_can_match_null_keys(table, either_size):
-    result = join_lookup(table("k int", [None] * 20), table("k int, name string", [(None, "null")]), ["k"], match_nulls=True)
+    lookup = table("k int, name string", [(None, "null")])
+    result = join_lookup(table("k int", [None] * 20), lookup, ["k"], match_nulls=True)
     assert values(result, "name") == ["null"] * 20
 
 
@@ -105,6 +106,7 @@ def test_leaving_a_group_out_is_accurate_beside_a_dominant_group(table, either_s
 
 
 def test_leaving_a_group_out_with_constant_or_no_other_values(table):
-    df = table("g string, x double, y double", [*[("a", 0.1, None), ("b", 0.1, None)] * 3, ("c", 0.1, 1.0), ("c", 1.1, 2.0)])
+    others = [("a", 0.1, None), ("b", 0.1, None)] * 3
+    df = table("g string, x double, y double", [*others, ("c", 0.1, 1.0), ("c", 1.1, 2.0)])
     result = scale_leaving_group_out(df, ["x", "y"], "g").where("g = 'c'")
     assert (values(result, "x"), values(result, "y")) == ([0.0, pytest.approx(1e12)], [None, None])

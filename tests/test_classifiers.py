@@ -57,7 +57,8 @@ def test_stumps_equal_those_of_a_search_over_every_rule(spark, data):
 def test_stumps_are_the_same_when_spark_compares_the_thresholds(spark, awkward_data, as_if_large, monkeypatch):
     monkeypatch.setattr(boosting, "LOCAL_THRESHOLDS", 10)
     exams = read_table(spark, awkward_data, "exams").withColumn("label", study.has_disease())
-    assert AdaBoost(study.MEASURES, 3).fit(exams).scorecard(spark).collect() == brute_force_stumps(load(awkward_data, "exams"), 3)
+    scorecard = AdaBoost(study.MEASURES, n_rounds=3).fit(exams).scorecard(spark)
+    assert scorecard.collect() == brute_force_stumps(load(awkward_data, "exams"), 3)
 
 
 def test_boosting_stops_at_a_perfect_or_a_useless_stump(table):
@@ -65,16 +66,20 @@ def test_boosting_stops_at_a_perfect_or_a_useless_stump(table):
     model = AdaBoost(["x.1"]).fit(separable)
     assert (model.stumps, values(model.transform(separable), "score")[:3]) == ([], [1, 1, 0])
     for hopeless in ([(1.0, 0), (1.0, 1)], []):
-        assert values(AdaBoost(["x.1"]).fit(table(separable.schema, hopeless)).transform(separable), "score") == [0.5] * 4
+        undecided = AdaBoost(["x.1"]).fit(table(separable.schema, hopeless))
+        assert values(undecided.transform(separable), "score") == [0.5] * 4
 
 
 def test_rare_and_unseen_categories_get_the_overall_mean(table):
     df = table("c string, label double", [("a", 1.0), ("a", 1.0), ("b", 0.0), ("b", 1.0), ("rare", 0.0)])
-    encoded = LabelMeanEncoder(["c"], least_share=0.3).fit(df).transform(table("c string", ["a", "b", "rare", "new", None]))
+    later = table("c string", ["a", "b", "rare", "new", None])
+    encoded = LabelMeanEncoder(["c"], least_share=0.3).fit(df).transform(later)
     assert values(encoded, "c") == [1, 0.5, 0.6, 0.6, 0.6]
 
 
-@pytest.mark.parametrize("query", [classifiers.random_forest_disease, classifiers.adaboost_disease, classifiers.boosted_trees_disease])
+@pytest.mark.parametrize(
+    "query", [classifiers.random_forest_disease, classifiers.adaboost_disease, classifiers.boosted_trees_disease]
+)
 def test_disease_models_beat_every_single_measure(spark, sample_data, query):
     assert_good_predictions(frame(query(spark, sample_data)), load(sample_data, "holdout_exams"))
 
@@ -101,8 +106,9 @@ def test_severity_model_beats_the_most_frequent_class(spark, data):
 
 
 def test_comparison_follows_from_saved_models_that_ignore_the_cohorts_labels(spark, awkward_data, tmp_path):
-    cohort_path, cohort = table_path(awkward_data, "holdout_exams"), load(awkward_data, "holdout_exams").dropna(subset="num")
-    comparison = frame(classification.compare_classifiers(spark, table_path(awkward_data, "exams"), cohort_path, tmp_path))
+    study_path, cohort_path = table_path(awkward_data, "exams"), table_path(awkward_data, "holdout_exams")
+    cohort = load(awkward_data, "holdout_exams").dropna(subset="num")
+    comparison = frame(classification.compare_classifiers(spark, study_path, cohort_path, tmp_path))
     write_table(spark.read.parquet(cohort_path).withColumn("num", F.lit(0)), tmp_path, "relabelled")
     assert set(comparison.n_train) == {load(awkward_data, "exams").num.count()}
 
@@ -111,7 +117,7 @@ def test_comparison_follows_from_saved_models_that_ignore_the_cohorts_labels(spa
         assert_good_predictions(written, cohort)
         assert (figures.n_test, figures.tp) == (len(written), (written.actual & written.predicted).sum())
         assert figures.auc == pytest.approx(auc(written.score, written.actual == 1))
-        again = classification.score_cohort(spark, table_path(tmp_path, "relabelled"), tmp_path / kind, tmp_path / "again")
+        again = classification.score_cohort(spark, table_path(tmp_path, "relabelled"), tmp_path / kind, tmp_path)
         assert frame(again).score[written.index].equals(written.score)
     assert read_table(spark, tmp_path, "confusion_matrices").count() == 12
     assert read_table(spark, tmp_path, "roc_curves").where("point = 0").count() == 3
@@ -122,7 +128,8 @@ def test_importances_sum_to_one_and_favour_the_best_single_split(spark, sample_d
     sick = exams.num > 0
 
     def best_gain(name):
-        sides = [exams[name] == v if name in study.CATEGORIES else exams[name] < v for v in exams[name].dropna().unique()]
+        x = exams[name]
+        sides = [x == value if name in study.CATEGORIES else x < value for value in x.dropna().unique()]
         return max((sick[s].mean() - sick[~s].mean()) ** 2 * s.mean() * (~s).mean() for s in sides if s.any())
 
     result = frame(classifiers.forest_feature_importance(spark, sample_data))
@@ -138,12 +145,15 @@ def test_a_networks_own_labels_never_reach_its_probabilities(spark, awkward_data
     assert auc(result.probability, result.actual == 1) >= best_single_measure(exams) + 0.15
 
     on_coast = result.network == "coast"
-    flipped = F.when(F.col("dataset") == exams.dataset[on_coast].iloc[0], 1 - study.has_disease()).otherwise(F.col("num"))
+    at_coastal_site = F.col("dataset") == exams.dataset[on_coast].iloc[0]
+    flipped = F.when(at_coastal_site, 1 - study.has_disease()).otherwise(F.col("num"))
     write_table(read_table(spark, awkward_data, "exams").withColumn("num", flipped), tmp_path, "flipped")
-    other = validation.cross_validate_networks(spark, table_path(tmp_path, "flipped"), table_path(awkward_data, "sites"), tmp_path)
+    sites = table_path(awkward_data, "sites")
+    other = validation.cross_validate_networks(spark, table_path(tmp_path, "flipped"), sites, tmp_path)
     unchanged = frame(other).probability == result.probability
     assert unchanged[on_coast].all() and not unchanged[~on_coast].any()
-    assert rows(read_table(spark, tmp_path, "fold_metrics").select("network", "n")) == sorted(result.network.value_counts().items())
+    per_fold = read_table(spark, tmp_path, "fold_metrics")
+    assert rows(per_fold.select("network", "n")) == sorted(result.network.value_counts().items())
 
 
 def test_tuning_saves_the_setting_with_the_best_mean_area(spark, awkward_data, tmp_path):

@@ -14,7 +14,8 @@ def test_every_job_has_help(job, capsys):
 
 
 def test_options_reach_the_job(spark, awkward_data, tmp_path):
-    cli.main(["clean", "--source", table_path(awkward_data, "exams"), "--output", str(tmp_path), "--null-threshold", "0.3"])
+    source = table_path(awkward_data, "exams")
+    cli.main(["clean", "--source", source, "--output", str(tmp_path), "--null-threshold", "0.3"])
     assert "slope" not in read_table(spark, tmp_path, "cleaned").columns
 
 

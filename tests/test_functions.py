@@ -21,7 +21,7 @@ def evaluate(df, expression):
 
 def test_only_finite_decimal_numbers_are_read(table):
     readable = {"1": 1, " 2.5\t": 2.5, "1e3": 1000, "-.5": -0.5, "5.": 5, "+007": 7, "1E-2\n": 0.01, "1e-999": 0}
-    unreadable = ["abc", "", " ", ".", "1d", "1f", "NaN", "Infinity", "5,2", "1 2", "0x10", "１２", "1e", "1e999", "\x001"]
+    unreadable = ["", " ", "1 2", "\x001", *"abc . 1d 1f NaN Infinity 5,2 0x10 １２ 1e 1e999".split()]
     texts = table("text string", [*readable, *unreadable, None, "9" * 50_000 + "x"])
     assert evaluate(texts, parse_double(texts.text)) == [*readable.values(), *[None] * (len(unreadable) + 2)]
 
@@ -69,7 +69,8 @@ def test_rounded_percentage_takes_true_ties_to_even(table):
 
 def test_fraction_key_orders_fractions_that_doubles_merge(table):
     big = 10**12
-    fractions = [(big + 1, 2 * big + 3), (1, 1), (big, 2 * big + 1), (0, 5), (big + 2, 2 * big + 5), (2 * big, 4 * big + 2)]
+    close = [(big + step, 2 * (big + step) + 1) for step in range(3)]
+    fractions = [close[1], (1, 1), close[0], (0, 5), close[2], (2 * big, 4 * big + 2)]
     assert fractions[0][0] / fractions[0][1] == fractions[2][0] / fractions[2][1]
     df = table("top bigint, bottom bigint", fractions)
     keys = dict(zip(fractions, evaluate(df, numeric.fraction_sort_key(df.top, df.bottom))))
@@ -84,7 +85,7 @@ def test_interval_index_finds_the_last_start(table):
 
 def test_normal_draws_are_normal_and_independent(spark):
     key = F.col("id")
-    variants = [draws.normal(key, 1, "a"), draws.normal(key, 1, "b"), draws.normal(key, 2, "a"), draws.normal(key + 1, 1, "a")]
+    variants = [draws.normal(*inputs) for inputs in ((key, 1, "a"), (key, 1, "b"), (key, 2, "a"), (key + 1, 1, "a"))]
     sample = np.array(spark.range(40_000).select(*variants).collect())
     assert kolmogorov_distance(sample[:, 0], normal_cdf) < 2 / math.sqrt(len(sample))
     assert np.abs(np.corrcoef(sample.T) - np.eye(4)).max() < 0.02

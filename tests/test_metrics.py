@@ -34,7 +34,8 @@ def test_a_label_that_is_only_predicted_still_gets_its_cells(table):
 
 def test_tied_scores_make_one_point_and_count_half(table):
     roc = RocAnalysis(table(SCORED, [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1), (1, float("nan"))]))
-    assert rows(roc.curve().select("point", "threshold", "tp", "fp")) == [(0, None, 0, 0), (1, 0.9, 1, 0), (2, 0.5, 2, 1), (3, 0.1, 2, 2)]
+    points = rows(roc.curve().select("point", "threshold", "tp", "fp"))
+    assert points == [(0, None, 0, 0), (1, 0.9, 1, 0), (2, 0.5, 2, 1), (3, 0.1, 2, 2)]
     assert rows(roc.area()) == [(2, 2, 0.875)]
 
 
@@ -52,6 +53,7 @@ def test_approximate_curves_follow_the_exact_ones(spark, data):
 
 
 def test_approximate_curve_with_many_scores_a_heap_and_a_rare_class(spark):
-    df = spark.range(100_000).selectExpr("int(id % 50 = 0) AS actual", "IF(id % 3 = 0, 0.5, randn(1) + actual) AS score")
+    score = "IF(id % 3 = 0, 0.5, randn(1) + actual) AS score"
+    df = spark.range(100_000).selectExpr("int(id % 50 = 0) AS actual", score)
     exact = frame(RocAnalysis(df).curve())
     assert_follows(frame(approximate_roc_curve(df)), exact.fpr, exact.tpr)

@@ -57,7 +57,8 @@ def assert_cleaned(result: pd.DataFrame, raw: pd.DataFrame, fitted_on: pd.DataFr
                 assert result[name][gaps].isna().all()
                 continue
             cdf = draw_cdf(valid(fitted_on, name), name)
-            distance = kolmogorov_distance(result[name][gaps], lambda x: np.select([x < lower, x < upper], [0, cdf(x)], 1))
+            filled = result[name][gaps]
+            distance = kolmogorov_distance(filled, lambda x: np.select([x < lower, x < upper], [0, cdf(x)], 1))
             assert distance < 2.5 / math.sqrt(gaps.sum()), name
 
 
@@ -72,7 +73,8 @@ def test_cleaning_state_matches_the_data(spark, data):
         fill = (observed.mean(), observed.std()) if n_gaps else (math.nan, math.nan)
         assert (learned.n_gaps, learned.fill_mean, learned.fill_std) == pytest.approx((n_gaps, *fill), nan_ok=True)
         for level, quartile in ((0.25, learned.q1), (0.75, learned.q3)):
-            below, up_to = ((observed < x).sum() + n_gaps * draw_cdf(observed, name)(x) for x in quartile + np.array([-1e-7, 1e-7]))
+            either_side = (quartile - 1e-7, quartile + 1e-7)
+            below, up_to = ((observed < x).sum() + n_gaps * draw_cdf(observed, name)(x) for x in either_side)
             slack = 2.5 * math.sqrt(n_gaps) + 1
             assert below - slack <= level * (len(exams) - 1) <= up_to + slack
         assert learned.upper_fence == pytest.approx(learned.q3 + 1.5 * (learned.q3 - learned.q1))
@@ -141,7 +143,8 @@ def test_preprocessing_writes_named_indicators_in_the_fitted_layout(spark, awkwa
     raw = load(awkward_data, "holdout_exams")
     assert ["id", *later.columns] == study_features.columns
     assert not set(study.ONE_HOT) & set(later.columns) and later.ca.equals(raw.ca)
-    assert later["cp_typical"].equals((raw.cp == "typical") * 1.0) and later["cp_Typical__2"].equals((raw.cp == "Typical") * 1.0)
+    assert later["cp_typical"].equals((raw.cp == "typical") * 1.0)
+    assert later["cp_Typical__2"].equals((raw.cp == "Typical") * 1.0)
     assert later.filter(like="cp_").sum(axis=1).equals((raw.cp != "unseen") * 1.0)
 
 
@@ -156,7 +159,8 @@ def test_unusable_input_is_refused_before_anything_is_written(spark, awkward_dat
 
 
 def test_model_table_is_the_cleaned_table_encoded_and_scaled(spark, data):
-    result, cleaned = frame(feature_queries.prepare_model_table(spark, data)), frame(cleaning_queries.clean_exams(spark, data))
+    result = frame(feature_queries.prepare_model_table(spark, data))
+    cleaned = frame(cleaning_queries.clean_exams(spark, data))
     assert result.num.equals(load(data, "exams").num) and result.drop(columns="num").notna().all(axis=None)
     measures = cleaned[study.Z_SCORED]
     np.testing.assert_allclose(result[study.Z_SCORED], (measures - measures.mean()) / measures.std(ddof=0), atol=1e-9)
@@ -181,7 +185,8 @@ def test_model_table_resumes_after_a_stop_and_notices_new_settings(spark, awkwar
     assert rows(model_table.prepare(spark, source, tmp_path)) == resumed
     assert (files_of("cleaned"), files_of("features")) == (cleaned_files, feature_files)
 
-    stricter = preprocessing.compact_features(model_table.prepare(spark, source, tmp_path, null_threshold=0.3), tmp_path)
+    narrower = model_table.prepare(spark, source, tmp_path, null_threshold=0.3)
+    stricter = preprocessing.compact_features(narrower, tmp_path)
     assert frame(stricter).slope_slot.isna().all()
 
 
@@ -200,7 +205,8 @@ def test_merging_in_pieces_twice_and_across_a_stop_gives_the_same_table(spark, a
         write_table(feed.where(piece), tmp_path, name)
 
     def merge(piece):
-        return ingestion.merge_feed(spark, table_path(awkward_data, "exams"), table_path(tmp_path, piece), tmp_path / "out")
+        source = table_path(awkward_data, "exams")
+        return ingestion.merge_feed(spark, source, table_path(tmp_path, piece), tmp_path / "out")
 
     half_way = merge("odd").toArrow()
     with stop_at_write("changes/_commits"), pytest.raises(Stopped):

@@ -16,7 +16,7 @@ from cohortlab.operators.profiling import ValueProfile, approximate_data_diction
 from cohortlab.operators.sampling import stratified_sample
 from cohortlab.plans import exploration
 from cohortlab.queries import charts, profiling
-from cohortlab.sources.tables import read_table, table_path
+from cohortlab.sources.tables import read_table, table_path, write_table
 from tests.helpers import by_key, frame, kolmogorov_distance, load, rows, values
 
 X = [1, 2, 3, 4, 100, None]
@@ -66,7 +66,8 @@ def test_dictionary_covers_any_type(spark, table):
 def test_histogram_closes_its_last_bin_and_widens_a_constant(table):
     bins = NumericProfile(table("x double, c int", zip(X, [7] * 6))).histogram(bins=3)
     assert rows(bins.where("feature = 'x'")) == [("x", 0, 1, 34, 4), ("x", 1, 34, 67, 0), ("x", 2, 67, 100, 1)]
-    assert rows(bins.where("feature = 'c'").agg(F.min("lower_edge"), F.max("upper_edge"), F.max_by("bin", "n"))) == [(6.5, 7.5, 1)]
+    span = bins.where("feature = 'c'").agg(F.min("lower_edge"), F.max("upper_edge"), F.max_by("bin", "n"))
+    assert rows(span) == [(6.5, 7.5, 1)]
 
 
 def test_violin_has_scotts_bandwidth_and_whiskers_on_values(table):
@@ -77,11 +78,13 @@ def test_violin_has_scotts_bandwidth_and_whiskers_on_values(table):
 
 def test_index_profile_of_fewer_rows_than_buckets(table):
     result = index_profile(table("id int, x double", [(30, None), (10, 1.0), (20, 2.0)]), "id")
-    assert rows(result.select("bucket", "first_id", "n", "mean_value")) == [(0, 10, 1, 1.0), (33, 20, 1, 2.0), (66, 30, 0, None)]
+    buckets = rows(result.select("bucket", "first_id", "n", "mean_value"))
+    assert buckets == [(0, 10, 1, 1.0), (33, 20, 1, 2.0), (66, 30, 0, None)]
 
 
-def test_profiles_of_an_empty_table(table):
-    df = table("id int, x double, y double, c string", [])
+def test_profiles_of_an_empty_table(table, tmp_path):
+    # Stored, because Spark would optimize away any plan over an empty literal.
+    df = write_table(table("id int, x double, y double, c string", []), tmp_path, "empty")
     shapes, counts = NumericProfile(df), ValueProfile(df)
     for report in (shapes.histogram(), shapes.violins(), counts.unique_values(), class_distribution(df)):
         assert report.collect() == []
@@ -133,7 +136,8 @@ def test_a_sample_ignores_the_order_of_rows(spark):
 
 
 def test_information_of_two_separate_classes(table):
-    df = table("x int, c string", [(x + offset, label) for offset, label in ((0, "a"), (100, "b")) for x in (0, 1, 3, 7)])
+    offsets = {"a": 0, "b": 100}
+    df = table("x int, c string", [(x + offset, label) for label, offset in offsets.items() for x in (0, 1, 3, 7)])
     assert mutual_information(df, "c").collect() == [("x", 8, pytest.approx(0.759524), 1)]
 
 
@@ -168,7 +172,8 @@ def test_information_queries_agree_with_brute_force(spark, sample_data):
         for name in result.index:
             x = complete[name].to_numpy() + 1e-8 * random.normal(size=len(complete))
             tolerance = 1e-6 + 3 * math.sqrt(complete[name].duplicated(keep=False).sum()) / len(complete)
-            assert abs(result.mutual_information[name] - brute_force_information(x, complete.num.to_numpy())) < tolerance
+            expected = brute_force_information(x, complete.num.to_numpy())
+            assert result.mutual_information[name] == pytest.approx(expected, abs=tolerance)
     assert result.selected.equals(result.mi_rank <= 5)
 
 
@@ -176,7 +181,11 @@ def test_dictionary_is_one_csv_file_that_a_rerun_replaces(spark, awkward_data, t
     target = tmp_path / "reports" / "new" / "dictionary.csv"
     for name in ("exams", "dx_codes"):
         exploration.export_dictionary(spark, table_path(awkward_data, name), str(target))
-    assert target.read_text() == "Column,Data Type,% Missing,Unique Values\ndx_code,string,0.0,4\ndx_group,bigint,25.0,3\n"
+    assert target.read_text().splitlines() == [
+        "Column,Data Type,% Missing,Unique Values",
+        "dx_code,string,0.0,4",
+        "dx_group,bigint,25.0,3",
+    ]
 
 
 def test_exploration_writes_every_report_and_a_rerun_replaces_them(spark, awkward_data, tmp_path):

@@ -37,9 +37,11 @@ def test_rewriting_a_table_leaves_the_rest_of_the_folder(table, tmp_path):
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "job").startswith("hdfs:///shared/job-")
+    folder = scratch.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "job")
+    assert folder.startswith("hdfs:///shared/job-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
 

@@ -134,7 +134,8 @@ def test_normal_imputer_refuses_a_column_it_cannot_draw_for(table, numbers, reas
 
 
 def test_mode_ties_go_to_the_smallest_and_null_is_no_candidate(table):
-    df = table("s string, b boolean, e string, n int", [("b", True, None, 1), ("a", False, None, 1), *[(None,) * 4] * 3])
+    tied = [("b", True, None, 1), ("a", False, None, 1)]
+    df = table("s string, b boolean, e string, n int", [*tied, *[(None,) * 4] * 3])
     assert apply(ModeImputer(), df).collect()[-1] == ("a", "False", "Missing", None)
 
 
@@ -181,11 +182,13 @@ def test_indicators_whose_names_would_clash_are_kept_apart(spark, table, tmp_pat
     df = table("c string", ["up", "up", "Up", "nan", None])
     apply(OneHotEncoder(["c"]), df).write.parquet(str(tmp_path / "encoded"))
     stored = spark.read.parquet(str(tmp_path / "encoded"))
-    assert dict(zip(stored.columns, stored.groupBy().sum().first())) == {"c_Up__2": 1, "c_nan": 1, "c_up": 2, "c_nan__2": 1}
+    sums = dict(zip(stored.columns, stored.groupBy().sum().first()))
+    assert sums == {"c_Up__2": 1, "c_nan": 1, "c_up": 2, "c_nan__2": 1}
 
 
 def test_units_are_converted(table):
-    assert values(UnitConverter({"days": 1 / 365, "absent": 2}).transform(table("days int", [730, None])), "days") == [2, None]
+    converter = UnitConverter({"days": 1 / 365, "absent": 2})
+    assert values(converter.transform(table("days int", [730, None])), "days") == [2, None]
 
 
 def test_z_scores_use_the_population_deviation(table):
@@ -200,7 +203,8 @@ def test_range_scaling_does_not_clip_later_values(table, top):
 
 
 def test_robust_scaling_reads_text_and_floors_its_divisor(table):
-    assert values(apply(RobustScaler(["x", "absent"]), table("x double", X)), "x") == [-1, -0.5, 0, 0.5, 48.5, None, None]
+    scaled = apply(RobustScaler(["x", "absent"]), table("x double", X))
+    assert values(scaled, "x") == [-1, -0.5, 0, 0.5, 48.5, None, None]
     assert values(apply(RobustScaler(["x"]), table("x string", [*"00001", "?"])), "x") == [0, 0, 0, 0, 1e12, None]
 
 
@@ -230,7 +234,11 @@ def test_a_named_column_must_exist(mixed, stage):
 
 
 def test_unusable_settings_are_refused(mixed):
-    for build in (lambda: SparseColumnDropper(40), lambda: OutlierCapper(factor=-1), lambda: OrdinalEncoder({"c": [1, 1]})):
+    for build in (
+        lambda: SparseColumnDropper(40),
+        lambda: OutlierCapper(factor=-1),
+        lambda: OrdinalEncoder({"c": [1, 1]}),
+    ):
         with pytest.raises(ValueError):
             build()
     with pytest.raises(ValueError, match="use a LabelEncoder"):

@@ -93,7 +93,8 @@ def test_features_are_appended_once_with_their_state_on_disk(spark, awkward_data
 def test_scores_are_appended_once_and_equal_batch_scores(spark, awkward_data, inbox):
     scores = inbox.run_with_a_restart(partial(serving.score_feed, spark, table_path(awkward_data, "exams")))
     at_once = load_state(spark, f"{inbox.output}/{MODEL_STATE}").transform(read_table(spark, awkward_data, "exam_feed"))
-    expected = at_once.selectExpr("message_id", "id", "score AS probability", "int(score >= 0.5) AS predicted").distinct()
+    columns = ["message_id", "id", "score AS probability", "int(score >= 0.5) AS predicted"]
+    expected = at_once.selectExpr(*columns).distinct()
     assert_same_table(scores.toArrow(), expected.toArrow())
 
 

@@ -72,13 +72,15 @@ def test_components_and_projections_match_a_singular_value_decomposition(spark,
     points = standardized(data, "lab_panels", study.ROUTINE_ANALYTES).to_numpy()
     variances, axes = axes_of(points)
     components = frame(structure.pca_components(spark, data))
-    np.testing.assert_allclose(components.pivot(columns="feature", values="loading")[study.ROUTINE_ANALYTES], axes, atol=1e-9)
+    loadings = components.pivot(columns="feature", values="loading")
+    np.testing.assert_allclose(loadings[study.ROUTINE_ANALYTES], axes, atol=1e-9)
     shares = variances / variances.sum()
     np.testing.assert_allclose(components.iloc[::16, 2:].T, [variances, shares, shares.cumsum()])
 
     projected = points @ axes[:4].T
     residual = ((points - projected @ axes[:4]) ** 2).sum(axis=1)
-    np.testing.assert_allclose(frame(structure.pca_projection(spark, data)), np.column_stack([projected, residual]), atol=1e-9)
+    result = frame(structure.pca_projection(spark, data))
+    np.testing.assert_allclose(result, np.column_stack([projected, residual]), atol=1e-9)
 
 
 def test_panel_clusters_are_settled(spark, data):
@@ -132,7 +134,8 @@ def test_segments_come_with_profiles_and_a_saved_state(spark, data, tmp_path):
 
 
 def test_panel_graph_finds_nearly_all_true_neighbours(spark, data):
-    assert_good_graph(frame(structure.nearest_neighbor_graph(spark, data)), standardized(data, "lab_panels", study.ROUTINE_ANALYTES), 10)
+    points = standardized(data, "lab_panels", study.ROUTINE_ANALYTES)
+    assert_good_graph(frame(structure.nearest_neighbor_graph(spark, data)), points, 10)
 
 
 def test_graph_with_indexed_pivots_tiny_cells_and_a_crowded_one(spark, awkward_data, monkeypatch):
@@ -201,7 +204,8 @@ def test_exam_maps_hold_every_exam_and_keep_far_more_neighbours_than_two_compone
     umap, placed = (frame(both.where(both.cohort == name).drop("cohort")) for name in ("study", "holdout"))
     tsne = frame(structure.tsne_embedding(spark, awkward_data))
 
-    for positions, points in ((tsne, studied), (umap, studied), (pd.concat([umap, placed]), pd.concat([studied, later]))):
+    together = (pd.concat([umap, placed]), pd.concat([studied, later]))
+    for positions, points in ((tsne, studied), (umap, studied), together):
         vectors = np.stack(points.vector)
         assert positions.index.equals(points.index)
         linear = kept_neighbours(vectors, vectors @ axes_of(vectors)[1][:2].T)
