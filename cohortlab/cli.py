@@ -41,6 +41,12 @@ _OPTION_HELP = {
     "target": "the file to write",
     "data": "the folder that holds the tables, each as <name>.parquet",
     "name": "a query in cohortlab.queries, such as evaluation.roc_auc",
+    "null_threshold": "the greatest share of gaps that a kept column may have",
+    "depths": "the tree depths to try",
+    "lengths": "the numbers of trees to try",
+    "n_folds": "the number of folds",
+    "n_components": "the number of principal components",
+    "n_segments": "the number of segments",
     "kind": f"one of {', '.join(classification.MODEL_KINDS)}",
 }
 

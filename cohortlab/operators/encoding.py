@@ -15,7 +15,7 @@ from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.reshape import melt_text
 from cohortlab.operators.running import number_rows
 from cohortlab.operators.stage import Learner, Step
-from cohortlab.sources.scratch import materialize, rows_if_small
+from cohortlab.sources.scratch import cached, rows_if_small
 from cohortlab.sources.tables import local_table
 
 UNKNOWN_CODE = -1
@@ -82,14 +82,14 @@ class LabelEncoder(Learner):
         columns = require_columns(df, self.columns)
         vocabulary = melt_text(df, columns).drop("position").fillna({"value": MISSING_LABEL}).distinct()
 
-        entries = rows_if_small(vocabulary, INLINE_ENTRIES * len(columns))
-        if entries is None:
-            numbered = number_rows(vocabulary, ["feature"], ["value"], "place")
-            codes = materialize(numbered.select("feature", "value", (F.col("place") - 1).alias("code")))
-            mappings = {name: codes.where(F.col("feature") == name).drop("feature") for name in columns}
-        else:
-            texts = {name: sorted(value for feature, value in entries if feature == name) for name in columns}
-            mappings = {name: dict(zip(ordered, count())) for name, ordered in texts.items()}
+        with cached(vocabulary):
+            entries = rows_if_small(vocabulary, INLINE_ENTRIES * len(columns))
+            if entries is None:
+                codes = number_rows(vocabulary, ["feature"], ["value"], "place").withColumn("code", F.col("place") - 1)
+                mappings = {name: codes.where(F.col("feature") == name).select("value", "code") for name in columns}
+            else:
+                texts = {name: sorted(value for feature, value in entries if feature == name) for name in columns}
+                mappings = {name: dict(zip(ordered, count())) for name, ordered in texts.items()}
         return MappingEncoder(mappings, null_as=MISSING_LABEL)
 
 

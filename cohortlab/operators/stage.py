@@ -15,6 +15,7 @@ dataclasses: the fields of a :class:`Step` are its whole state. To add one::
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass, fields
 from typing import Any
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.sources import files
 
+log = logging.getLogger(__name__)
+
 STATE_FILE = "state.json"
 
 _STEP_CLASSES: dict[str, type[Step]] = {}
@@ -77,6 +80,7 @@ def save_state(spark: SparkSession, model: Transformer, folder: str) -> None:
         raise TypeError(f"Cannot save a {type(item).__name__}")
 
     files.write_text(spark, files.join(folder, STATE_FILE), json.dumps(model, default=describe, indent=2))
+    log.info("Saved the fitted state in %s", folder)
 
 
 def load_state(spark: SparkSession, folder: str) -> Any:

@@ -55,6 +55,16 @@ def fingerprint(spark: SparkSession, path: str) -> list[dict]:
     return described
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use, creating missing parent folders."""
+    system, target = _locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)
@@ -92,5 +102,5 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = True)
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, target, options)
-    elif not system.rename(draft, target):
-        raise OSError(f"Could not write {path}")
+    else:
+        move(spark, draft.toString(), path)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
+import uuid
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from cohortlab.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder. It may be one Parquet file or a folder of them."""
@@ -27,11 +32,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of a job's output folder, and return it as stored.
 
-    A rerun replaces that table and leaves the rest of the folder alone.
+    A rerun replaces the table only once the new one is complete, so a failed run loses nothing.
+    The earlier table is kept in the subfolder ``_previous``.
     """
-    path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, table_path(folder, name)
+    if files.exists(spark, path):
+        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = table_path(files.join(folder, "_drafts"), version)
+        df.write.parquet(draft)
+        files.move(spark, path, table_path(files.join(folder, "_previous"), version))
+        files.move(spark, draft, path)
+    else:
+        df.write.parquet(path)
+    log.info("Wrote %s", path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_in_plan(df: DataFrame) -> bool:

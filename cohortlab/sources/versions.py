@@ -8,6 +8,7 @@ at a time is assumed.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cohortlab.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class VersionLog:
     """Numbered Parquet tables in one folder, each of which appears whole or not at all."""
@@ -36,6 +39,7 @@ class VersionLog:
         df.write.parquet(files.join(self._folder, name))
         commit = json.dumps({"data": name, "schema": df.schema.jsonValue()})
         files.write_text(self._spark, self._commit_file(number), commit, replace=False)
+        log.info("Committed version %d of %s", number, self._folder)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default those of the latest."""

@@ -28,11 +28,12 @@ def test_text_files_are_replaced_only_on_request(spark, tmp_path):
     assert files.read_text(spark, path) == "zweite Fassung, größer"
 
 
-def test_rewriting_a_table_leaves_the_rest_of_the_folder(table, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    write_table(table("x int", [1, 2]), tmp_path, "result")
-    assert rows(write_table(table("x int", [3]), tmp_path, "result")) == [(3,)]
-    assert (tmp_path / "notes.txt").exists()
+def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, table, tmp_path):
+    first = write_table(table("x int", [1, 2]), tmp_path, "result")
+    with pytest.raises(Exception, match="halfway"):
+        write_table(first.where("assert_true(x < 2, 'halfway') IS NULL"), tmp_path, "result")
+    assert rows(write_table(first.selectExpr("-x AS x"), tmp_path, "result")) == [(-1,), (-2,)]
+    assert rows(spark.read.parquet(*map(str, (tmp_path / "_previous").iterdir()))) == [(1,), (2,)]
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
