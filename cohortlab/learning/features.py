@@ -27,7 +27,7 @@ class LabelMeanEncoder(Learner):
 
     For two classes the best split of a tree on categories is a threshold in this order (Breiman
     et al., "Classification and regression trees", 1984), so one column does the work of many
-    indicators. Categories with less than ``least_share`` of the rows have too few to judge by and
+    indicators. Categories with less than ``least_share`` of the rows have too few to learn from and
     get the overall mean, as do unseen ones. That also bounds the state, whatever the vocabulary.
     """
 

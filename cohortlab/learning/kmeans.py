@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import column, require_columns
+from cohortlab.functions.columns import require_columns
 from cohortlab.functions.numeric import squared_distance
-from cohortlab.operators.blocks import as_matrix, plain_columns, sum_blocks
+from cohortlab.operators.blocks import matrices, pack_rows, plain_columns, sum_blocks
 from cohortlab.operators.reshape import spread
 from cohortlab.operators.sampling import sample_matrix
 from cohortlab.operators.stage import Learner, Step
@@ -117,10 +117,10 @@ def points_and_sample(
     df: DataFrame, columns: Sequence[str], key: str, seed: int
 ) -> Iterator[tuple[DataFrame, np.ndarray]]:
     """The rows to cluster, cached for repeated passes, and a bounded sample of them to start from."""
-    with cached(spread(df.select(column(key), *map(column, columns)), key)) as rows:
-        n_rows = rows.count()
-        size = min(max(n_rows // 10, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
-        yield plain_columns(rows, columns), sample_matrix(rows, columns, key, size, n_rows, seed)
+    n_rows = df.count()
+    sample = sample_matrix(df, columns, key, min(max(n_rows // 10, _SMALLEST_SAMPLE), _LARGEST_SAMPLE), n_rows, seed)
+    with cached(pack_rows(plain_columns(spread(df, key), columns))) as points:
+        yield points, sample
 
 
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +204,8 @@ def _tally(
 ) -> dict[int, np.ndarray]:
     """One pass. Per trial centre: its rows, their inertia, how many had another ``previous`` centre, and their sums."""
     trials = dict(trials)
-    shape = (len(trials), max(map(len, trials.values())), 3 + len(points.columns))
+    most_centres, n_columns = max(centres.shape for centres in trials.values())
+    shape = (len(trials), most_centres, 3 + n_columns)
 
     def summarize(block: np.ndarray) -> np.ndarray:
         tallies = np.zeros(shape)
@@ -225,7 +226,7 @@ def _furthest_row(points: DataFrame, centres: np.ndarray, route: Callable | None
     """The row furthest from all ``centres``, as the start of one more cluster; none if all rows lie on them."""
 
     def furthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(as_matrix, batches):
+        for block in matrices(batches):
             rows = block[route(block) == number] if route else block
             if len(rows):
                 squares = nearest_centre(rows, centres)[1]

@@ -15,6 +15,8 @@ from cohortlab.functions.columns import quoted
 # Records bound for the same group travel as one row, so a shuffle moves blocks instead of single values.
 PARCEL_SCHEMA = "group int, records binary"
 
+_PACKED = "packed_rows"
+
 
 def plain_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Only the given columns, named by position, because ``mapInArrow`` cannot pass names that contain dots."""
@@ -74,6 +76,24 @@ def unpack_arrays(value: pa.BinaryScalar) -> Iterator[np.ndarray]:
         yield np.load(packed)
 
 
+def pack_rows(df: DataFrame) -> DataFrame:
+    """A numeric table as packed matrices. Cached in this form, it reaches NumPy without a conversion per row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({_PACKED: [pack_arrays(as_matrix(batch))]}) for batch in batches)
+
+    return df.mapInArrow(pack, f"{_PACKED} binary")
+
+
+def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The blocks of rows in a partition of a numeric table, whether or not :func:`pack_rows` has packed it."""
+    for batch in batches:
+        if batch.column_names == [_PACKED]:
+            yield from (matrix for packed in batch[_PACKED] for matrix in unpack_arrays(packed))
+        else:
+            yield as_matrix(batch)
+
+
 def sum_blocks(df: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Apply ``summarize`` to every block of rows of a numeric table, and add up the arrays that it returns.
 
@@ -81,7 +101,7 @@ def sum_blocks(df: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], sha
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((summarize(as_matrix(batch)) for batch in batches), np.zeros(shape)).ravel()
+        total = sum(map(summarize, matrices(batches)), np.zeros(shape)).ravel()
         slots = np.flatnonzero(total)
         yield pa.record_batch({"slot": slots, "amount": total[slots]})
 

@@ -55,7 +55,7 @@ class SparseColumnDropper(Learner):
 
 @dataclass
 class SparseColumnDropperModel(DropColumns):
-    """The sparse columns, with the counts that they were judged by."""
+    """The sparse columns, with the counts that decided it."""
 
     n_rows: int
     n_missing: dict[str, int]

@@ -38,6 +38,8 @@ from cohortlab.sources.scratch import cached, freeze, materialize
 from cohortlab.sources.tables import local_table
 
 ROWS_PER_RANGE = 1_000_000
+# This bounds the sample and the cuts that are broadcast. Beyond it, ranges grow instead.
+MOST_RANGES = 100_000
 _SAMPLES_PER_RANGE = 20
 
 _POINT = np.dtype([("x", np.complex128), ("label", np.int64)])
@@ -106,12 +108,12 @@ def _cut_into_ranges(rows: DataFrame, columns: list[str], n: int, seed: int) ->
     """Parcels of points, grouped by range, and each feature's cuts. ``columns`` are all values, then all noises."""
     context = rows.sparkSession.sparkContext
     n_features = len(columns) // 2
-    n_ranges = max(math.ceil(n / ROWS_PER_RANGE), math.ceil(context.defaultParallelism / n_features), 4)
+    n_ranges = min(math.ceil(max(n / ROWS_PER_RANGE, context.defaultParallelism / n_features, 4)), MOST_RANGES)
     sample = np.sort(_as_points(sample_matrix(rows, columns, "key", 1000 + n_ranges * _SAMPLES_PER_RANGE, n, seed)))
-    # One cut per task, so the size follows the parallelism, as with Spark's own range partitioning.
     cuts = context.broadcast(sample[:, np.arange(1, n_ranges) * sample.shape[1] // n_ranges])
     parcels = rows.mapInArrow(lambda batches: _route_points(batches, columns, cuts), PARCEL_SCHEMA)
-    return parcels.repartitionById(max(context.defaultParallelism, n * n_features // ROWS_PER_RANGE), "group"), cuts
+    n_tasks = min(max(context.defaultParallelism, n * n_features // ROWS_PER_RANGE), n_ranges * n_features)
+    return parcels.repartitionById(n_tasks, "group"), cuts
 
 
 def _ball_sizes(points: DataFrame, cuts: Broadcast, k: int) -> DataFrame:

@@ -26,7 +26,7 @@ def binary_counts(df: DataFrame, by: Sequence[str] = (), weight: str | None = No
     actual, predicted = F.col("actual") == 1, F.col("predicted") == 1
     cells = {"tp": actual & predicted, "fp": ~actual & predicted, "tn": ~actual & ~predicted, "fn": actual & ~predicted}
     times = F.lit(1) if weight is None else F.col(weight)
-    return _judged(df).groupBy(*by).agg(*(sum_if(cell, times).alias(name) for name, cell in cells.items()))
+    return _with_both_labels(df).groupBy(*by).agg(*(sum_if(cell, times).alias(name) for name, cell in cells.items()))
 
 
 def binary_scores() -> list[Column]:
@@ -92,11 +92,11 @@ def per_class_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _judged(df: DataFrame) -> DataFrame:
+def _with_both_labels(df: DataFrame) -> DataFrame:
     return df.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
 
 
 def _cells(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """The occupied cells. The ``by`` columns become one struct, which joins even where they are null."""
-    cells = _judged(df).groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n"))
+    cells = _with_both_labels(df).groupBy(*by, "actual", "predicted").agg(F.count("*").alias("n"))
     return cells.select(F.struct(*by).alias("group"), "actual", "predicted", "n")

@@ -24,7 +24,7 @@ from cohortlab.functions.columns import (
 from cohortlab.functions.numeric import percentage, rounded_percentage
 from cohortlab.functions.parsing import format_decimal
 from cohortlab.operators.moments import sample_skewness
-from cohortlab.operators.reshape import melt, melt_numbers, rank_features, with_all_features
+from cohortlab.operators.reshape import melt, melt_numbers, merge_shard, rank_features, with_all_features
 from cohortlab.operators.running import number_rows, running_totals
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.tables import local_table
@@ -107,23 +107,23 @@ class ValueProfile:
         )
         return summary.withColumns(
             {
-                "data_type": constant(dict(self._df.dtypes), "map<string,string>")[F.col("feature")],
+                "data_type": _data_type(self._df),
                 "is_categorical": self._is_categorical(F.col("n_unique"), max_classes),
             }
         )
 
     def data_dictionary(self) -> DataFrame:
-        """Name, type, percentage missing (4 decimals) and distinct count; ``row_no`` orders the columns by name."""
-        return self.summary().select(
+        """Name, type, percentage missing (4 decimals) and distinct count, sorted and numbered by name."""
+        row_no = F.array_position(constant(sorted(self._columns), "array<string>"), F.col("feature"))
+        entries = self.summary().select(
             *self._by,
             F.col("feature").alias("column_name"),
             "data_type",
             rounded_percentage(F.col("n_missing"), F.col("n_rows"), 4).alias("pct_missing"),
             F.col("n_unique").alias("unique_values"),
-            F.array_position(constant(sorted(self._columns), "array<string>"), F.col("feature"))
-            .cast("int")
-            .alias("row_no"),
+            row_no.cast("int").alias("row_no"),
         )
+        return entries.orderBy(*self._by, "row_no")
 
     def unique_values(self) -> DataFrame:
         """Every distinct value, numbered within its column: numbers ascending, other values as first seen."""
@@ -168,23 +168,16 @@ def class_distribution(df: DataFrame, max_classes: int = MAX_CLASSES) -> DataFra
     """
     textual = category_columns(df)
     others = [name for name in df.columns if name not in textual]
-    _, *estimates = df.agg(F.count("*"), *(_estimate_distinct(df, name) for name in others)).first()
-    candidates = [name for name, estimate in zip(others, estimates) if estimate <= 2 * max_classes]
+    estimates = _sketch_columns(df, others).select("feature", "unique_estimate").collect() if others else []
+    candidates = [name for name, estimate in estimates if estimate <= 2 * max_classes]
     return ValueProfile(df, [*textual, *candidates]).class_distribution(max_classes)
 
 
 def approximate_data_dictionary(df: DataFrame) -> DataFrame:
     """A data dictionary with exact shares of gaps and estimated distinct counts. Only sketches are shuffled."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            percentage(F.count("*") - F.count(observed(df, name)), F.count("*")).alias("pct_missing"),
-            _estimate_distinct(df, name).alias("unique_estimate"),
-        )
-        for name, data_type in df.dtypes
-    ]
-    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return with_all_features(_sketch_columns(df, df.columns), df.columns, ["unique_estimate"]).select(
+        F.col("feature").alias("column_name"), _data_type(df).alias("data_type"), "pct_missing", "unique_estimate"
+    )
 
 
 def skew_type(skewness: Column, threshold: float = SKEW_THRESHOLD) -> Column:
@@ -224,7 +217,28 @@ def _has_value() -> Column:
     return F.expr("integer IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL")
 
 
-def _estimate_distinct(df: DataFrame, name: str) -> Column:
-    # Hashing first lets the sketch take any type, and keeps it from skipping empty text.
-    hashed = F.when(~is_missing(df, name), F.xxhash64(column(name)))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+def _data_type(df: DataFrame) -> Column:
+    return constant(dict(df.dtypes), "map<string,string>")[F.col("feature")]
+
+
+def _sketch_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``feature`` of a table that has rows: the exact ``pct_missing`` and a ``unique_estimate``."""
+
+    def sketch(name: str) -> Column:
+        # Hashing first lets the sketch take any type, and keeps it from skipping empty text.
+        hashed = F.when(~is_missing(df, name), F.xxhash64(column(name)))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(observed(df, name)).alias("n"),
+            F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("sketch"),
+        )
+
+    shards = df.groupBy(merge_shard()).agg(F.count("*").alias("n_rows"), F.array(*map(sketch, columns)).alias("all"))
+    return (
+        shards.select("n_rows", F.inline("all"))
+        .groupBy("feature")
+        .agg(
+            percentage(F.sum("n_rows") - F.sum("n"), F.sum("n_rows")).alias("pct_missing"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_estimate"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import as_number, as_text, column, constant
 from cohortlab.sources.tables import local_table, source_bytes
 
+MERGE_SHARDS = 128
 _SPLITTABLE_BYTES_PER_CORE = 3 * 1024 * 1024
 
 
@@ -54,6 +55,11 @@ def rank_features(report: DataFrame, score: Column, name: str) -> DataFrame:
     return report.withColumn(name, F.row_number().over(Window.orderBy(score.desc_nulls_last(), "feature")))
 
 
+def merge_shard() -> Column:
+    """An extra grouping key for sketches. Every task sends one, and no single task should have to merge them all."""
+    return F.spark_partition_id() % MERGE_SHARDS
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table too small for Spark to split well, ahead of heavy work per row.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.numeric import fraction_sort_key, sum_if
 from cohortlab.operators.metrics import DECISION_THRESHOLD, binary_scores
+from cohortlab.operators.reshape import merge_shard
 from cohortlab.operators.running import running_totals
 
 # A class stands in as this many quantiles of its scores, each within 1 / _SKETCH_ACCURACY of its rank.
@@ -29,7 +30,7 @@ class RocAnalysis:
     def __init__(self, df: DataFrame, by: Sequence[str] = ()) -> None:
         self._by = list(by)
         self._steps = running_totals(
-            _score_counts(df, by),
+            _score_counts(df, by, F.lit(1)),
             by,
             [F.desc("score")],
             {"point": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")},
@@ -86,30 +87,33 @@ class RocAnalysis:
 def approximate_roc_curve(df: DataFrame, by: Sequence[str] = (), steps: int = 100) -> DataFrame:
     """The ROC curve at ``steps + 1`` evenly spaced false positive rates, and its area, from one scan.
 
-    Only a quantile sketch per class is shuffled. Groups that lack a class have no rows.
+    Only quantile sketches are shuffled. Groups that lack a class have no rows.
     """
     levels = ", ".join(f"{(i + 0.5) / _SKETCH_QUANTILES}D" for i in range(_SKETCH_QUANTILES))
     quantiles = F.percentile_approx("score", F.expr(f"array({levels})"), _SKETCH_ACCURACY)
-    sketches = df.dropna(subset=["actual", "score"]).groupBy(*by, "actual").agg(quantiles.alias("scores"))
-    stand_ins = sketches.select(*by, "actual", F.explode("scores").alias("score"))
+    shards = df.dropna(subset=["actual", "score"]).groupBy(*by, "actual", merge_shard())
+    sketches = shards.agg(quantiles.alias("scores"), F.count("*").alias("weight"))
+    stand_ins = sketches.select(*by, "actual", "weight", F.explode("scores").alias("score"))
 
-    # A group now has at most 2 * _SKETCH_QUANTILES rows, so plain windows will do.
+    # A group now has a bounded number of rows, _SKETCH_QUANTILES per class and shard, so plain windows will do.
     group = Window.partitionBy(*by)
     so_far = group.orderBy(F.desc("score"))
     counted = {"tp": F.sum("positives"), "fp": F.sum("negatives")}
     segments = (
-        _score_counts(stand_ins, by)
+        _score_counts(stand_ins, by, F.col("weight"))
         .withColumns({name: total.over(so_far) for name, total in counted.items()})
         .withColumns({f"{name}_total": total.over(group) for name, total in counted.items()})
         .withColumn("auc", F.sum(_area_under_step()).over(group))
         .where(F.col("auc").isNotNull())
     )
 
+    # Lengths along the false positives are kept times ``steps``, which makes them whole numbers.
     def short_of_end(point: Column) -> Column:
-        return F.col("fp") - point * F.col("fp_total") / steps
+        return F.col("fp") * steps - point * F.col("fp_total")
 
-    crossed = F.filter(F.sequence(F.lit(0), F.lit(steps)), lambda p: short_of_end(p).between(0, F.col("negatives")))
-    part_left = F.coalesce(F.try_divide(short_of_end(F.col("point")), F.col("negatives")), F.lit(0.0))
+    length = F.col("negatives") * steps
+    crossed = F.filter(F.sequence(F.lit(0), F.lit(steps)), lambda point: short_of_end(point).between(0, length))
+    part_left = F.coalesce(F.try_divide(short_of_end(F.col("point")), length), F.lit(0.0))
     tpr = (F.col("tp") - F.col("positives") * part_left) / F.col("tp_total")
     return (
         segments.withColumn("point", F.explode(crossed))
@@ -119,12 +123,12 @@ def approximate_roc_curve(df: DataFrame, by: Sequence[str] = (), steps: int = 10
     )
 
 
-def _score_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def _score_counts(df: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
     is_positive = F.col("actual") == 1
     return (
         df.dropna(subset=["actual", "score"])
         .groupBy(*by, "score")
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(sum_if(is_positive, weight).alias("positives"), sum_if(~is_positive, weight).alias("negatives"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Training disease classifiers on the study table, and judging them on a later cohort.
+"""Training disease classifiers on the study table, and evaluating them on a later cohort.
 
 A model is one fitted pipeline, from raw exam columns to a prediction, and is saved as such.
 """

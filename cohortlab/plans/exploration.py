@@ -79,7 +79,7 @@ def explore(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def _save_dictionary(profile: ValueProfile, target: str) -> DataFrame:
     dictionary = profile.data_dictionary()
-    rows = sorted(dictionary.collect(), key=lambda row: row["row_no"])
+    rows = dictionary.collect()
     lines = [[row[name] for name in DICTIONARY_HEADINGS] for row in rows]
     write_csv_file(dictionary.sparkSession, target, list(DICTIONARY_HEADINGS.values()), lines)
     return local_table(dictionary.sparkSession, rows, dictionary.schema)

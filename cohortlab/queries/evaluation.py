@@ -1,4 +1,4 @@
-"""Queries that judge outside triage tools against the outcomes of the exams that they scored."""
+"""Queries that evaluate outside triage tools against the outcomes of the exams that they scored."""
 
 from __future__ import annotations
 

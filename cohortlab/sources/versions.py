@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.sources import files
+from cohortlab.sources.tables import source_bytes
 
 log = logging.getLogger(__name__)
 
+# However small they are, a reader should not have to open more change sets than this.
+MOST_CHANGE_SETS = 512
+
 
 class VersionLog:
     """Numbered Parquet tables in one folder, each of which appears whole or not at all."""
@@ -55,8 +59,9 @@ class KeyedTable:
     """A table with one row per ``key``, in which a row yields only to one that is greater in ``order``.
 
     It is stored as a snapshot and the change sets since, so an upsert writes only what it changes.
-    Every ``compact_after`` change sets a new snapshot is written. Upserting the same rows again,
-    or in another order, gives the same table.
+    A new snapshot is written once at least ``compact_after`` change sets have reached a quarter of its
+    size, which keeps rewriting in proportion to what arrives. Upserting the same rows again, or in
+    another order, gives the same table.
     """
 
     def __init__(
@@ -118,5 +123,13 @@ class KeyedTable:
 
         version = self.version() + 1
         self._changes.publish(changes, version)
-        if version - self._snapshots.latest() >= self._compact_after:
+        if self._is_due_for_a_snapshot():
             self._snapshots.publish(self.read(), version)
+
+    def _is_due_for_a_snapshot(self) -> bool:
+        base = self._snapshots.latest()
+        n_change_sets = self.version() - base
+        if n_change_sets < self._compact_after:
+            return False
+        have_grown = 4 * source_bytes(self.changes_since(base)) >= source_bytes(self._snapshots.read())
+        return have_grown or n_change_sets >= MOST_CHANGE_SETS

@@ -62,7 +62,7 @@ def daily_quality(spark: SparkSession, feed: str, output: str, pace: Pace = UNTI
 def daily_confusion(
     spark: SparkSession, source: str, scores: str, output: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Judge the arriving scores of outside tools against the exams' outcomes, in the report ``daily_confusion``.
+    """Check the arriving scores of outside tools against the exams' outcomes, in the report ``daily_confusion``.
 
     It has the confusion counts and the accuracy per tool and day. Every score counts once,
     and late ones revise past days.

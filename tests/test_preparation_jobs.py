@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from cohortlab import study
+from cohortlab.operators.cleaning import complete_cases
 from cohortlab.operators.stage import load_state
 from cohortlab.plans import cleaning, ingestion, model_table, preprocessing
 from cohortlab.queries import cleaning as cleaning_queries
@@ -99,6 +100,14 @@ def test_cleaning_writes_its_table_and_state_and_ignores_row_order(spark, awkwar
     assert rows(written) == rows(load_state(spark, tmp_path / cleaning.CLEANING_STATE).transform(exams).drop("id"))
 
 
+def test_exams_without_ids_can_be_cleaned_and_then_preprocessed(spark, awkward_data, tmp_path):
+    write_table(read_table(spark, awkward_data, "exams").drop("id"), tmp_path, "anonymous")
+    cleaning.clean(spark, table_path(tmp_path, "anonymous"), tmp_path)
+    features = preprocessing.preprocess(spark, table_path(tmp_path, "cleaned"), tmp_path)
+    assert complete_cases(features).count() == 1500
+    assert {kind for _, kind in features.dtypes} == {"double", "bigint"}
+
+
 def test_cleaning_refuses_to_fill_a_column_without_values(spark, awkward_data, tmp_path):
     exams = read_table(spark, awkward_data, "exams")
     write_table(exams.withColumn("chol", exams.age * 0.0), tmp_path, "unmeasured")

@@ -18,7 +18,7 @@ from cohortlab.queries import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql
 
 STATEMENTS = {
     ingestion.ingest_exam_exports: ingestion_sql.INGESTED_LINES,
@@ -96,8 +96,10 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data, query):
-    assert_same_table(query(spark, data).toArrow(), run_sql(data, STATEMENTS[query]))
+def test_query_matches_its_sql_without_a_cross_join(spark, data, query):
+    result = query(spark, data)
+    assert_same_table(result.toArrow(), run_sql(data, STATEMENTS[query]))
+    assert not any(node in physical_plan(result) for node in ("CartesianProduct", "NestedLoopJoin"))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)

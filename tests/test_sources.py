@@ -78,6 +78,15 @@ def test_upserts_keep_the_newest_row_in_any_order(spark, table, tmp_path, compac
         stored.upsert(table(VERSIONED, batch))
     assert rows(stored.read()) == [(1, 5, "new"), (2, None, "untouched"), (3, 3, None)]
     assert rows(stored.changes_since(2)) == [(3, 2, "second", -1), (3, 3, None, 1)]
+    assert VersionLog(spark, str(tmp_path / "snapshots")).latest() == (2 if compact_after == 2 else 0)
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k", ["version"], compact_after=1)
+    stored.create(spark.range(50_000).selectExpr("int(id) AS k", "0 AS version", "string(id) AS text"))
+    stored.upsert(table(VERSIONED, [(1, 1, "corrected")]))
+    assert VersionLog(spark, str(tmp_path / "snapshots")).latest() == 0
+    assert rows(stored.read().where("k < 2")) == [(0, 0, "0"), (1, 1, "corrected")]
 
 
 def test_a_version_is_invisible_until_it_is_committed(spark, table, tmp_path):
