@@ -60,13 +60,16 @@ def merge_shard() -> Column:
     return F.spark_partition_id() % MERGE_SHARDS
 
 
+def deal_out(df: DataFrame, key: str, partitions_per_core: int = 1) -> DataFrame:
+    """Place and order the rows by ``key``, so that partitions come out the same whatever the files or the retries."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * partitions_per_core, column(key)).sortWithinPartitions(column(key))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table too small for Spark to split well, ahead of heavy work per row.
 
-    A larger table is returned as it is. Rows are placed and ordered by ``key``, so a
-    partition that has to be recomputed comes out the same.
+    A larger table is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if source_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE:
-        return df
-    return df.repartition(cores, column(key)).sortWithinPartitions(column(key))
+    return df if source_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE else deal_out(df, key)

@@ -5,6 +5,7 @@ A model is one fitted pipeline, from raw exam columns to a prediction, and is sa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -21,7 +22,7 @@ from cohortlab.learning.features import FeatureVector, LabelMeanEncoder, Likelie
 from cohortlab.operators.cleaning import NullBelowBounds
 from cohortlab.operators.imputation import ConstantImputer
 from cohortlab.operators.metrics import confusion_matrix, decide
-from cohortlab.operators.reshape import rank_features, spread
+from cohortlab.operators.reshape import deal_out, rank_features
 from cohortlab.operators.roc import RocAnalysis
 from cohortlab.operators.scaling import ZScoreScaler
 from cohortlab.operators.stage import load_state, save_state, stage_of
@@ -33,6 +34,7 @@ from cohortlab.sources.tables import local_table, write_table
 MODEL_STATE = "model"
 MODEL_KINDS = ("random_forest", "adaboost", "boosted_trees")
 MAX_SEVERITY_CLASSES = 1000
+TRAINING_ROWS_PER_PARTITION = 1_000_000
 
 # The vessel count and the scan are missing for most exams, which would distort a ranking of features.
 RANKED_FEATURES = [name for name in study.PREDICTORS if name not in ("ca", "thal")]
@@ -88,7 +90,10 @@ def training_set(
     label = class_label(study.has_disease(), 2) if label is None else label
     rows = study.labelled(exams).select(study.KEY, *columns, label)
     preparation = feature_pipeline(columns).fit(rows)
-    with cached(preparation.transform(spread(rows, study.KEY))) as prepared:
+    # MLlib draws its samples per partition. One shuffle makes the model independent of how the rows were stored.
+    rows_per_core = rows.count() / rows.sparkSession.sparkContext.defaultParallelism
+    dealt = deal_out(rows, study.KEY, math.ceil(rows_per_core / TRAINING_ROWS_PER_PARTITION))
+    with cached(preparation.transform(dealt)) as prepared:
         yield preparation, prepared
 
 

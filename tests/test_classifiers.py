@@ -147,7 +147,7 @@ def test_a_networks_own_labels_never_reach_its_probabilities(spark, awkward_data
     on_coast = result.network == "coast"
     at_coastal_site = F.col("dataset") == exams.dataset[on_coast].iloc[0]
     flipped = F.when(at_coastal_site, 1 - study.has_disease()).otherwise(F.col("num"))
-    write_table(read_table(spark, awkward_data, "exams").withColumn("num", flipped), tmp_path, "flipped")
+    write_table(read_table(spark, awkward_data, "exams").withColumn("num", flipped).repartition(3), tmp_path, "flipped")
     sites = table_path(awkward_data, "sites")
     other = validation.cross_validate_networks(spark, table_path(tmp_path, "flipped"), sites, tmp_path)
     unchanged = frame(other).probability == result.probability
