@@ -65,6 +65,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder whose name the caller drew, and which it filled, in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,15 +1,15 @@
 """Intermediate results, kept where they outlive any executor.
 
 Everything goes under the shared folder that the cluster names in
-``spark.checkpoint.dir``. Like Spark's own checkpoints it is left for the owner
-of that folder to expire, because lazy results may still be reading it.
+``spark.checkpoint.dir``. What lazy results may still be reading is left for the
+owner of that folder to expire, like Spark's own checkpoints.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +18,7 @@ from cohortlab.sources import files
 from cohortlab.sources.tables import local_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results of at most this many rows are cheaper to hold in the plan than to write.
 SMALL_RESULT_ROWS = 10_000
@@ -46,7 +47,27 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, and the result also has a known
     size and can be read column by column.
     """
-    path = new_folder(df.sparkSession, "intermediate")
+    return _write_and_read(df, new_folder(df.sparkSession, "intermediate"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block a form of :func:`materialize` whose tables are removed when the block ends.
+
+    Within the block Spark also frees the shuffle files of each finished write at once, so a job of
+    many steps needs the disk of its largest step. What the block returns must not read these tables.
+    """
+    folder = new_folder(spark, "working")
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield lambda df: _write_and_read(df, files.join(folder, uuid.uuid4().hex))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        files.remove_own_folder(spark, folder)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
