@@ -44,7 +44,7 @@ ROLE_WORDS = {
 }
 
 # What a context multiplies the weight of a word by.
-NEGATED, REPORTED, AIMED, THREATENED, ANNOUNCED = 0.03, 0.1, 2.0, 1.0, 5.0
+NEGATED, REPORTED, AIMED, THREATENED, ANNOUNCED = 0.02, 0.05, 2.0, 1.0, 5.0
 
 # How many other words may lie between a cue and the word that it bears on.
 _REACH = 3

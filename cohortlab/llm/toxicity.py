@@ -7,6 +7,7 @@ idiot" and "she called him an idiot" for little. With W the weight of all clause
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -40,7 +41,7 @@ _ROLES = {word: role for role, lists in ROLE_WORDS.items() for words in lists fo
 _ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 _NON_ASCII_SIGN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_LEAST_WEIGHT = 0.05
+_LEAST_CREDIT = 0.05
 _FIT_PASSES = 300
 
 
@@ -79,12 +80,9 @@ class ToxicityScorer:
     def _weigh(self, clauses: pa.Array) -> np.ndarray:
         """The grammar's weight for every clause. One without a weighted word has no path and need not be read."""
         words, bounds = _words(clauses)
-        own, stem = (
-            pc.index_in(terms, self._terms).fill_null(-1).to_numpy() for terms in _terms_of(words.dictionary)
-        )
-        positions = words.indices.to_numpy()
-        roles = self._roles[np.where(own >= 0, own, stem)][positions]
-        factors = (self._weights[own] + self._weights[stem])[positions]
+        own, stem = (pc.index_in(terms, self._terms) for terms in _terms_of(words.dictionary))
+        entries = pc.coalesce(own, stem).fill_null(-1).take(words.indices).to_numpy()
+        roles, factors = self._roles[entries], self._weights[entries]
 
         weights = np.zeros(len(clauses))
         for clause in np.flatnonzero(segment_sums(factors, bounds)):
@@ -102,30 +100,31 @@ def fit_toxicity_scorer(
 ) -> ToxicityScorer:
     """Learn insults and their weights from texts labelled 1 (toxic) or 0. Rows with a null label teach nothing.
 
-    Terms are counted in all labelled texts, and those that go with the toxic ones beyond chance become
-    candidates. Their weights are then fitted together, which leaves nothing for a term that merely stands
-    beside insults. Unless both labels occur, the built-in lexicon is used as it is.
+    Terms are counted in all labelled texts, copies once, and those that go with the toxic ones beyond chance
+    become candidates. These then compete to explain the toxic texts, which drops a term that merely stands
+    beside insults. A term that is left scores, on its own, the smoothed share of its texts that are toxic.
+    Unless both labels occur, the built-in lexicon is used as it is.
 
     Args:
         lexicon_size: the most candidates that the model may have.
         sample_rows: the bound on the labelled rows whose candidate terms are collected to fit the weights.
     """
     labelled = docs.select(text_or_empty(text_col).alias("text"), column(label_col).cast("boolean").alias("toxic"))
-    labelled = labelled.where(F.isnotnull("toxic"))
-    n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < n_toxic < n_rows:
-        return ToxicityScorer()
-
     seeds = [word for word, role in _ROLES.items() if role == INSULT]
-    terms = seeds + [term for term in _candidates(labelled, n_toxic / n_rows, lexicon_size) if term not in _ROLES]
-    priors = np.where(np.arange(len(terms)) < len(seeds), SEED_WEIGHT, 0.0)
-    weights = _fit_weights(_term_patterns(labelled, terms, sample_rows), priors)
-    wanted = (weights >= _LEAST_WEIGHT) | (priors > 0)
-    return ToxicityScorer({terms[slot]: float(weights[slot]) for slot in np.flatnonzero(wanted)})
+    with working_tables(docs.sparkSession) as store:
+        labelled = store(labelled.where(F.isnotnull("toxic")).distinct())
+        n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if("toxic")).first()
+        if not 0 < n_toxic < n_rows:
+            return ToxicityScorer()
+        candidates = _candidates(store(_term_counts(labelled)), n_toxic / n_rows, lexicon_size)
+        terms = seeds + [term for term in candidates if term not in _ROLES]
+        credits, weights = _fit_terms(_term_patterns(labelled, terms, sample_rows), len(terms))
+    kept = (credits >= _LEAST_CREDIT) | (np.arange(len(terms)) < len(seeds))
+    return ToxicityScorer({terms[slot]: float(weights[slot]) for slot in np.flatnonzero(kept)})
 
 
-def _candidates(labelled: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The terms whose texts are mostly toxic, and more so than chance would make those of any term."""
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """For every ``term`` of more than one text, the number ``n`` of its texts, of which ``n_toxic`` are toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, terms, rows, slots in _occurrences(batches):
@@ -133,14 +132,17 @@ def _candidates(labelled: DataFrame, toxic_share: float, most: int) -> list[str]
             yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
 
     counts = labelled.mapInArrow(count, "term string, n long, n_toxic long").groupBy("term")
-    n, share = F.col("n"), F.col("n_toxic") / F.col("n")
+    return counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1")
+
+
+def _candidates(counts: DataFrame, toxic_share: float, most: int) -> list[str]:
+    """The terms whose texts are mostly toxic, and more so than chance would make those of any term."""
+    share = F.col("n_toxic") / F.col("n")
     # By Chernoff's bound, a term gets so toxic a share by chance with probability exp(-evidence) at most.
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
-    evidence = n * (share * F.log(share / toxic_share) + clean_part)
-    with working_tables(labelled.sparkSession) as store:
-        counts = store(counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"))
-        telling = counts.where((share >= (1 + toxic_share) / 2) & (evidence >= float(np.log1p(counts.count()))))
-        return [row["term"] for row in telling.orderBy(evidence.desc(), "term").take(most)]
+    evidence = F.col("n") * (share * F.log(share / toxic_share) + clean_part)
+    telling = counts.where((share >= (1 + toxic_share) / 2) & (evidence >= math.log1p(counts.count())))
+    return [row["term"] for row in telling.orderBy(evidence.desc(), "term").take(most)]
 
 
 def _term_patterns(labelled: DataFrame, terms: Sequence[str], most: int) -> pa.Table:
@@ -158,19 +160,20 @@ def _term_patterns(labelled: DataFrame, terms: Sequence[str], most: int) -> pa.T
     return patterns.orderBy(F.desc("n"), F.xxhash64("toxic", "slots")).limit(most).toArrow()
 
 
-def _fit_weights(patterns: pa.Table, priors: np.ndarray) -> np.ndarray:
-    """Expectation maximization for ``P(toxic) = 1 - exp(-sum of weights)``; each prior counts as one text."""
-    if not patterns.num_rows:
-        return priors
+def _fit_terms(patterns: pa.Table, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's credit for the toxic texts, and the weight that it has on its own.
+
+    Credits are fitted by expectation maximization for ``P(toxic) = 1 - exp(-sum of a text's credits)``.
+    """
     rows, slots = pc.list_parent_indices(patterns["slots"]).to_numpy(), pc.list_flatten(patterns["slots"]).to_numpy()
     n, toxic = patterns["n"].to_numpy(), patterns["toxic"].to_numpy()
-    exposure = np.bincount(slots, n[rows], len(priors)) + 1
-    weights = np.full(len(priors), _LEAST_WEIGHT / 10)
+    n_texts, n_clean = (np.bincount(slots, counted[rows], n_terms) for counted in (n, n * ~toxic))
+    credits = np.full(n_terms, _LEAST_CREDIT / 10)
     for _ in range(_FIT_PASSES):
-        chances = -np.expm1(-np.bincount(rows, weights[slots], len(n)))
-        credit = np.divide(n, chances, out=np.zeros(len(n)), where=toxic)
-        weights = (weights * np.bincount(slots, credit[rows], len(priors)) + priors) / exposure
-    return weights
+        chances = -np.expm1(-np.bincount(rows, credits[slots], len(n)))
+        unexplained = np.divide(n, chances, out=np.zeros(len(n)), where=toxic)
+        credits *= np.bincount(slots, unexplained[rows], n_terms) / (n_texts + 1)
+    return credits, -np.log((n_clean + math.exp(-SEED_WEIGHT)) / (n_texts + 1))
 
 
 def _clauses(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
