@@ -29,9 +29,10 @@ def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
     return reduce(lambda total, term: total * x + term, reversed(coefficients[:-1]), F.lit(coefficients[-1]))
 
 
-def dot_product(columns: Sequence[str], weights: Sequence[float]) -> Column:
-    """The sum of the named columns, each times its weight."""
-    return F.expr(" + ".join(f"{quoted(name)} * {float(weight)!r}D" for name, weight in zip(columns, weights)))
+def dot_product(columns: Sequence[str], origin: Sequence[float], weights: Sequence[float]) -> Column:
+    """The sum of the named columns' offsets from ``origin``, each times its weight."""
+    terms = zip(columns, origin, weights)
+    return F.expr(" + ".join(f"({quoted(name)} - {float(at)!r}D) * {float(weight)!r}D" for name, at, weight in terms))
 
 
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
@@ -63,6 +64,17 @@ def interval_index(value: Column, starts: Sequence[float], first: int = 0) -> Co
     return F.when(value < starts[middle], below).otherwise(interval_index(value, starts[middle:], first + middle))
 
 
+def count_at_most(value: Column, ascending: Sequence, data_type: str) -> Column:
+    """How many of the ``ascending`` constants are at most ``value``. Unlike :func:`interval_index`, for long lists."""
+    entries = constant(list(ascending), f"array<{data_type}>")
+    steps = constant([2**power for power in reversed(range(len(ascending).bit_length()))], "array<int>")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(entries, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def sum_if(condition: Column, amount: Column) -> Column:
     """The aggregate that sums ``amount`` over the rows that meet ``condition``; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

@@ -19,7 +19,8 @@ _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def _only_if(text: Column, pattern: str, padding: str) -> Column:
-    return F.when(text.rlike(rf"\A[{padding}]*+(?:{pattern})[{padding}]*+\z"), text)
+    around = f"[{padding}]*+" if padding else ""
+    return F.when(text.rlike(rf"\A{around}(?:{pattern}){around}\z"), text)
 
 
 def parse_double(text: Column, padding: str = ASCII_WHITE_SPACE) -> Column:

@@ -1,17 +1,30 @@
-"""Bringing records from the sites into the study: CSV exports, paper forms and the correction feed."""
+"""Bringing records from the sites into the study: CSV files and exports, paper forms and the correction feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortlab import study
-from cohortlab.functions.columns import conform, count_true, observed
+from cohortlab.functions.columns import (
+    column,
+    columns_of_type,
+    conform,
+    constant,
+    count_true,
+    numeric_columns,
+    observed,
+)
 from cohortlab.operators.cleaning import NullBelowBounds, ParseNumbers
 from cohortlab.operators.lookup import join_lookup
+from cohortlab.operators.moments import moment_table
+from cohortlab.operators.profiling import ValueProfile
+from cohortlab.operators.reshape import melt
 from cohortlab.operators.scaling import UnitConverter
 from cohortlab.sources import files
 from cohortlab.sources.delimited import parse_csv_lines
+from cohortlab.sources.inputs import read_csv, read_source
 from cohortlab.sources.scratch import cached
 from cohortlab.sources.tables import write_table
 from cohortlab.sources.versions import KeyedTable
@@ -20,6 +33,29 @@ from cohortlab.sources.versions import KeyedTable
 SITE_UNIT_FACTORS = {"trestbps": "bp_factor", "chol": "chol_factor"}
 
 
+def import_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load any CSV file or folder without a schema, write it as the typed table ``dataset``, and describe its columns.
+
+    The returned report is also written, as ``columns``. It has each column's place, type, gaps and
+    distinct values, the extremes of a numeric one and the characters of a textual one.
+    """
+    dataset = write_table(read_csv(spark, source), output, "dataset")
+    texts = {name: F.length(column(name)) for name in columns_of_type(dataset, StringType)}
+    lengths = melt(dataset, texts).groupBy("feature").agg(F.sum("value").cast("bigint").alias("n_chars"))
+    extremes = moment_table(dataset, numeric_columns(dataset)).selectExpr("feature", "lo", "hi")
+    report = ValueProfile(dataset).summary().join(extremes, "feature", "left").join(lengths, "feature", "left")
+    position = F.array_position(constant(dataset.columns, "array<string>"), F.col("feature")) - 1
+    described = report.select(
+        F.col("feature").alias("column_name"),
+        position.cast("int").alias("position"),
+        *("data_type", "n_rows", "n_missing", "n_unique"),
+        F.col("lo").alias("min_value"),
+        F.col("hi").alias("max_value"),
+        F.when(F.col("data_type") == "string", F.coalesce("n_chars", F.lit(0))).alias("n_chars"),
+    )
+    return write_table(described, output, "columns")
+
+
 def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read the sites' CSV exports into typed exams, and set aside the lines that cannot be read.
 
@@ -29,7 +65,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     place = ["file_name", "line_no"]
     text = F.regexp_replace("line", r"\r\z", "")
-    lines = spark.read.parquet(source).select(*place, "line").where((F.col("line_no") != 1) & (text != "")).distinct()
+    lines = read_source(spark, source).select(*place, "line").where((F.col("line_no") != 1) & (text != "")).distinct()
 
     status = F.when(~F.col("well_formed"), "bad_shape").when(F.col(study.KEY).isNull(), "bad_id").otherwise("ok")
     is_ok = F.col("status") == "ok"
@@ -48,10 +84,10 @@ def harmonize_forms(spark: SparkSession, source: str, sites: str, output: str) -
     by its factors in the register ``sites``; an unregistered site's values stay as they are. Only then
     are impossible values removed, and counted in ``n_invalid``.
     """
-    numbers = ParseNumbers(study.FORM_MEASURES).transform(spark.read.parquet(source))
+    numbers = ParseNumbers(study.FORM_MEASURES).transform(read_source(spark, source))
     in_years = UnitConverter({"age_days": study.YEARS_PER_DAY}).transform(numbers).withColumnRenamed("age_days", "age")
 
-    register = spark.read.parquet(sites).select(study.SITE, *SITE_UNIT_FACTORS.values(), F.lit(True).alias("listed"))
+    register = read_source(spark, sites).select(study.SITE, *SITE_UNIT_FACTORS.values(), F.lit(True).alias("listed"))
     converted = join_lookup(in_years, register, [study.SITE]).withColumns(
         {name: F.col(name) * F.coalesce(factor, F.lit(1.0)) for name, factor in SITE_UNIT_FACTORS.items()}
     )
@@ -80,10 +116,10 @@ def merge_feed(spark: SparkSession, source: str, feed: str, output: str) -> Data
 
     table = KeyedTable(spark, files.join(output, "exams"), study.KEY, study.MESSAGE_ORDER)
     if not table.exists():
-        exams = spark.read.parquet(source)
+        exams = read_source(spark, source)
         study.validate_exams(exams)
         table.create(stored_form(exams, in_source=True))
-    table.upsert(stored_form(spark.read.parquet(feed), in_source=False), keep_stored=["in_source"])
+    table.upsert(stored_form(read_source(spark, feed), in_source=False), keep_stored=["in_source"])
 
     change = F.when(F.col(study.MESSAGE_KEY).isNull(), "kept").when(F.col("in_source"), "updated").otherwise("inserted")
     return table.read().select(*study.EXAM_SCHEMA.names, change.alias("change_type"), study.MESSAGE_KEY)

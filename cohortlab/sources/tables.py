@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -26,21 +27,33 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(committed_path(spark, table_path(folder, name)))
+
+
+def committed_path(spark: SparkSession, path: str) -> str:
+    """Where the current rows of the table at ``path`` are: there, unless a rerun was stopped before moving them in."""
+    commit = _beside(path, "_commits")
+    if not files.exists(spark, commit):
+        return str(path)
+    draft = files.join(_beside(path, "_drafts"), files.read_text(spark, commit))
+    return draft if files.exists(spark, draft) else str(path)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of a job's output folder, and return it as stored.
 
-    A rerun replaces the table only once the new one is complete, so a failed run loses nothing.
-    The earlier table is kept in the subfolder ``_previous``.
+    A rerun writes a draft and then names it in a commit file, in one atomic step. From then on the library
+    reads the new table, and before that the old one, wherever the run is stopped. The draft is finally
+    moved to the table's own path for other tools to find, and the earlier table is kept under ``_previous``.
     """
     spark, path = df.sparkSession, table_path(folder, name)
-    if files.exists(spark, path):
-        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = table_path(files.join(folder, "_drafts"), version)
+    if files.exists(spark, committed_path(spark, path)):
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = files.join(_beside(path, "_drafts"), version)
         df.write.parquet(draft)
-        files.move(spark, path, table_path(files.join(folder, "_previous"), version))
+        files.write_text(spark, _beside(path, "_commits"), version)
+        if files.exists(spark, path):
+            files.move(spark, path, table_path(files.join(folder, "_previous"), f"{name}-{version}"))
         files.move(spark, draft, path)
     else:
         df.write.parquet(path)
@@ -48,6 +61,11 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _beside(path: str, subfolder: str) -> str:
+    folder, name = posixpath.split(str(path).rstrip("/"))
+    return posixpath.join(folder, subfolder, name)
+
+
 def is_in_plan(df: DataFrame) -> bool:
     """Whether the rows of ``df`` are held in its plan, as those of :func:`local_table` are."""
     return df._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"

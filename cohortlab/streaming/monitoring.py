@@ -15,8 +15,9 @@ from cohortlab.operators.metrics import binary_counts, binary_scores, decide
 from cohortlab.operators.moments import weighted_statistics
 from cohortlab.operators.reshape import melt, melt_numbers, melt_text, with_all_features
 from cohortlab.sources import files
+from cohortlab.sources.inputs import read_source
 from cohortlab.sources.scratch import cached
-from cohortlab.sources.versions import VersionLog
+from cohortlab.sources.versions import KeyedTable, VersionLog
 from cohortlab.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
@@ -65,10 +66,14 @@ def daily_confusion(
     """Check the arriving scores of outside tools against the exams' outcomes, in the report ``daily_confusion``.
 
     It has the confusion counts and the accuracy per tool and day. Every score counts once,
-    and late ones revise past days.
+    and late ones revise past days. The first run stores the outcomes by ranges of exams, so
+    that a micro-batch reads only the ranges that it scores.
     """
     keys = ["scorer", "score_date"]
-    outcomes = study.labelled(spark.read.parquet(source)).select(study.KEY, study.has_disease().alias("actual"))
+    outcomes = KeyedTable(spark, files.join(output, "outcomes"), study.KEY)
+    if not outcomes.exists():
+        exams = study.labelled(read_source(spark, source))
+        outcomes.create(exams.select(study.KEY, study.has_disease().alias("actual")))
     report = RunningTotals(
         spark,
         files.join(output, "daily_confusion"),
@@ -77,11 +82,10 @@ def daily_confusion(
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        # Counting per exam first keeps a much scored exam from skewing the join. Once computed, the
-        # counts have a known size, so Spark can broadcast a small batch and leave the exams unshuffled.
+        # Counting per exam first keeps a much scored exam from skewing the join.
         with cached(batch.groupBy(*keys, study.KEY, "predicted").count()) as per_exam:
-            per_exam.count()
-            report.add(binary_counts(per_exam.join(outcomes, study.KEY), keys, weight="count"), number)
+            judged = per_exam.join(outcomes.read_around(per_exam), study.KEY)
+            report.add(binary_counts(judged, keys, weight="count"), number)
 
     arriving = read_stream(spark, scores, study.SCORE_SCHEMA, pace)
     usable = arriving.dropna(subset=[study.KEY, "scorer", "score", "scored_at"])
@@ -157,7 +161,7 @@ def _count_latest_versions(
     The totals record which version of the exams they cover, so after a stop between the two they catch up.
     """
     messages = read_stream(spark, feed, study.FEED_SCHEMA, pace).select(study.KEY, *study.MESSAGE_ORDER, *columns)
-    latest = latest_exams_table(messages, files.join(output, f"{name}_exams"))
+    latest = latest_exams_table(messages, files.join(output, f"{name}_exams"), log_changes=True)
 
     def update(batch: DataFrame, _: int) -> None:
         latest.upsert(batch)

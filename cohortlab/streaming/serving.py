@@ -19,6 +19,7 @@ from cohortlab.plans.classification import MODEL_STATE, train_disease_model
 from cohortlab.plans.cleaning import CLEANING_STATE, cleaning_pipeline
 from cohortlab.plans.preprocessing import PREPROCESSING_STATE, preprocessing_pipeline
 from cohortlab.sources import files
+from cohortlab.sources.inputs import read_source
 from cohortlab.sources.tables import local_table
 from cohortlab.sources.versions import KeyedTable
 from cohortlab.streaming.runner import (
@@ -63,9 +64,9 @@ def clean_feed(spark: SparkSession, source: str, feed: str, output: str, pace: P
     return table.read()
 
 
-def latest_exams_table(messages: DataFrame, folder: str) -> KeyedTable:
+def latest_exams_table(messages: DataFrame, folder: str, log_changes: bool = False) -> KeyedTable:
     """The table in ``folder`` that holds the latest of ``messages`` per exam; empty at first."""
-    table = KeyedTable(messages.sparkSession, folder, study.KEY, study.MESSAGE_ORDER)
+    table = KeyedTable(messages.sparkSession, folder, study.KEY, study.MESSAGE_ORDER, log_changes)
     if not table.exists():
         table.create(local_table(messages.sparkSession, [], messages.schema))
     return table
@@ -75,7 +76,7 @@ def _fit_once(
     spark: SparkSession, source: str, folder: str, fit: Callable[[DataFrame], PipelineModel]
 ) -> PipelineModel:
     if not has_state(spark, folder):
-        exams = spark.read.parquet(source)
+        exams = read_source(spark, source)
         study.validate_exams(exams)
         save_state(spark, fit(exams.select(*study.EXAM_SCHEMA.names)), folder)
     return load_state(spark, folder)

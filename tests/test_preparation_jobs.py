@@ -218,7 +218,7 @@ def test_merging_in_pieces_twice_and_across_a_stop_gives_the_same_table(spark, a
         return ingestion.merge_feed(spark, source, table_path(tmp_path, piece), tmp_path / "out")
 
     half_way = merge("odd").toArrow()
-    with stop_at_write("changes/_commits"), pytest.raises(Stopped):
+    with stop_at_write("exams/_commits"), pytest.raises(Stopped):
         merge("even")
     assert_same_table(merge("odd").toArrow(), half_way)
     assert_same_table(merge("even").toArrow(), run_sql(awkward_data, MERGED_EXAMS))
