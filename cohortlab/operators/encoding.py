@@ -24,6 +24,8 @@ MISSING_LABEL = "<MISSING>"
 # Spark searches a map literal entry by entry. Beyond this size a join is faster.
 INLINE_ENTRIES = 256
 
+MAX_CATEGORIES = 20_000
+
 
 @dataclass
 class MappingEncoder(Step):
@@ -36,11 +38,13 @@ class MappingEncoder(Step):
             a value, listed once, and its code.
         fallback: the code for values that are not listed, or listed without a code.
         null_as: the text under which nulls are looked up; by default they get the fallback.
+        code_type: the SQL type of the codes.
     """
 
-    mappings: dict[str, dict[Any, int] | DataFrame]
-    fallback: int = UNKNOWN_CODE
+    mappings: dict[str, dict[Any, float] | DataFrame]
+    fallback: float = UNKNOWN_CODE
     null_as: str | None = None
+    code_type: str = "bigint"
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -56,14 +60,14 @@ class MappingEncoder(Step):
         for position, name in enumerate(names):
             mapping = self.mappings[name]
             if isinstance(mapping, dict) and len(mapping) <= INLINE_ENTRIES:
-                codes[name] = F.try_element_at(constant(mapping, "map<string,bigint>"), column(name))
+                codes[name] = F.try_element_at(constant(mapping, f"map<string,{self.code_type}>"), column(name))
                 continue
             if isinstance(mapping, dict):
-                mapping = local_table(df.sparkSession, mapping.items(), "value string, code bigint")
+                mapping = local_table(df.sparkSession, mapping.items(), f"value string, code {self.code_type}")
             value, code = mapping.columns
             lookup = mapping.select(as_text(mapping, value).alias(name), column(code).alias(f"_code_{position}"))
             joined = join_lookup(joined, lookup, [name], keys_from=texts)
-            codes[name] = F.col(f"_code_{position}").cast("bigint")
+            codes[name] = F.col(f"_code_{position}").cast(self.code_type)
         coded = joined.withColumns({name: F.coalesce(code, F.lit(self.fallback)) for name, code in codes.items()})
         return coded.select(*map(column, df.columns))
 
@@ -122,13 +126,16 @@ class OneHotEncoder(Learner):
 
     columns: Sequence[str]
     drop_original: bool = True
-    max_categories: int = 20_000
+    max_categories: int = MAX_CATEGORIES
 
     def _fit(self, df: DataFrame) -> OneHotEncoderModel:
         columns = require_columns(df, self.columns)
         found = rows_if_small(melt_text(df, columns).groupBy("feature", "value").count(), self.max_categories)
         if found is None:
-            raise ValueError(f"{', '.join(columns)} have over {self.max_categories} categories; use a LabelEncoder")
+            raise ValueError(
+                f"{', '.join(columns)} have over {self.max_categories} categories; "
+                "use a LabelEncoder or raise max_categories"
+            )
 
         frequency = {(name, value): n for name, value, n in found}
         numeric = numeric_columns(df)
@@ -162,20 +169,30 @@ class OneHotEncoderModel(Step):
         """``<column>_<value>`` for all indicators, without the suffix that some column names need."""
         return [_label(name, value) for name, values in self.categories.items() for value in values]
 
-    def slot(self, name: str) -> Column:
-        """On an encoded table, the position among all indicators of the one set for ``name``; null if none is."""
+    def slot(self, df: DataFrame, name: str) -> Column:
+        """The position among all indicators of the one that is set for ``name``; null if none is.
+
+        It is looked up from the column itself if ``df`` has it, which is much cheaper than searching the indicators.
+        """
         indicators = self.indicators[name]
         if not indicators:
             return F.lit(None).cast("int")
-        place = F.expr(f"nullif(array_position(array({', '.join(map(quoted, indicators))}), 1D), 0)")
-        return (place - 1 + self.indicator_names.index(indicators[0])).cast("int")
+        if name in df.columns:
+            place = self._place(df, name)
+        else:
+            place = F.expr(f"array_position(array({', '.join(map(quoted, indicators))}), 1D)")
+        return (F.nullif(place, F.lit(0)) - 1 + self.indicator_names.index(indicators[0])).cast("int")
+
+    def _place(self, df: DataFrame, name: str) -> Column:
+        """The number, from 1, of the row's category; 0 if the fit did not see it."""
+        values = self.categories[name]
+        place = F.array_position(constant(values, "array<string>"), as_text(df, name))
+        return F.coalesce(place, F.lit(len(values) if None in values else 0))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        require_columns(df, self.categories)
         places, indicators = {}, []
-        for position, (name, values) in enumerate(self.categories.items()):
-            place = F.array_position(constant(values, "array<string>"), as_text(df, name))
-            places[f"_place_{position}"] = F.coalesce(place, F.lit(len(values) if None in values else 0))
+        for position, name in enumerate(require_columns(df, self.categories)):
+            places[f"_place_{position}"] = self._place(df, name)
             indicators += [
                 f"CAST(_place_{position} = {number} AS DOUBLE) AS {quoted(indicator)}"
                 for number, indicator in enumerate(self.indicators[name], start=1)

@@ -1,8 +1,9 @@
 """Pipeline stages, and saving what they have learned.
 
 Stages are ordinary ``pyspark.ml`` transformers and estimators, so they chain in
-a ``pyspark.ml.Pipeline`` together with MLlib's own. They are declared as
-dataclasses: the fields of a :class:`Step` are its whole state. To add one::
+a ``pyspark.ml.Pipeline`` together with MLlib's own, and are saved and loaded with it.
+They are declared as dataclasses: the fields of a :class:`Step` are its whole state.
+To add one, in a module that can be imported wherever it is loaded::
 
     @dataclass
     class Negate(Step):
@@ -17,44 +18,90 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, feature
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.session import run_concurrently
 from cohortlab.sources import files
 
 log = logging.getLogger(__name__)
 
 STATE_FILE = "state.json"
 
-_STEP_CLASSES: dict[str, type[Step]] = {}
+_STAGE_CLASSES: dict[str, type[_Stage]] = {}
 
 
-@dataclass
-class Step(Transformer):
-    """A stage that is ready to apply. Its fields must be JSON values or DataFrames."""
+class _Stage(MLWritable, MLReadable):
+    """What steps and learners share: MLlib's ``save`` and ``load``, of all their fields."""
 
     def __init_subclass__(cls) -> None:
         super().__init_subclass__()
-        _STEP_CLASSES[cls.__name__] = cls
+        _STAGE_CLASSES[cls.__name__] = cls
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader()
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: _Stage) -> None:
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
+        save_state(self.sparkSession, self._stage, path)
+
+
+class _StageReader(MLReader):
+    def load(self, path: str) -> _Stage:
+        return load_state(self.sparkSession, path)
+
+
+@dataclass
+class Step(Transformer, _Stage):
+    """A stage that is ready to apply. Its fields must be JSON values, DataFrames or other stages."""
 
     def __post_init__(self) -> None:
         super().__init__()
 
 
 @dataclass
-class Learner(Estimator):
+class Learner(Estimator, _Stage):
     """A stage that must see data first. ``fit`` returns a :class:`Step` and leaves the learner unchanged."""
 
     def __post_init__(self) -> None:
         super().__init__()
 
 
+@dataclass
+class SideBySide(Learner):
+    """Fit several learners at the same time, and apply them in order. None may read a column that another changes."""
+
+    learners: Sequence[Learner]
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        return PipelineModel(run_concurrently(df.sparkSession, lambda learner: learner.fit(df), self.learners))
+
+
+def stages_of(model: Transformer) -> list[Transformer]:
+    """The stages of a fitted pipeline, with those of inner pipelines in their place."""
+    if not isinstance(model, PipelineModel):
+        return [model]
+    return [stage for part in model.stages for stage in stages_of(part)]
+
+
 def stage_of(model: PipelineModel, kind: type) -> Any:
     """The first stage of a fitted pipeline that is of the given class."""
-    return next(stage for stage in model.stages if isinstance(stage, kind))
+    return next(stage for stage in stages_of(model) if isinstance(stage, kind))
 
 
 def save_state(spark: SparkSession, model: Transformer, folder: str) -> None:
@@ -67,7 +114,7 @@ def save_state(spark: SparkSession, model: Transformer, folder: str) -> None:
     def describe(item: Any) -> dict:
         if isinstance(item, PipelineModel):
             return {"$pipeline": item.stages}
-        if isinstance(item, Step):
+        if isinstance(item, _Stage):
             return {"$step": type(item).__name__, **{field.name: getattr(item, field.name) for field in fields(item)}}
         if isinstance(item, DataFrame):
             name = f"table-{uuid.uuid4().hex}"
@@ -90,7 +137,7 @@ def load_state(spark: SparkSession, folder: str) -> Any:
         if isinstance(item.get("$pipeline"), list):
             return PipelineModel(item["$pipeline"])
         if isinstance(item.get("$step"), str):
-            return _STEP_CLASSES[item.pop("$step")](**item)
+            return _STAGE_CLASSES[item.pop("$step")](**item)
         if isinstance(item.get("$table"), str):
             return spark.read.parquet(files.join(folder, item["$table"]))
         if isinstance(item.get("$mllib"), str):

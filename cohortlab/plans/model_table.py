@@ -9,22 +9,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import study
+from cohortlab.operators.encoding import MAX_CATEGORIES
 from cohortlab.operators.stage import save_state
 from cohortlab.plans.cleaning import CLEANING_STATE, cleaning_pipeline
 from cohortlab.plans.preprocessing import fit_preprocessing, write_features
 from cohortlab.sources import files
+from cohortlab.sources.inputs import read_source
 from cohortlab.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 
-def prepare(spark: SparkSession, source: str, output: str, null_threshold: float = study.NULL_THRESHOLD) -> DataFrame:
+def prepare(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    null_threshold: float = study.NULL_THRESHOLD,
+    max_categories: int = MAX_CATEGORIES,
+) -> DataFrame:
     """Turn raw exams into gap-free features, leaving the id and the outcome as they are.
 
     Writes the tables ``cleaned`` and ``features`` and the state of both stages. Run again with
     the same input and threshold, it reuses the stages that were finished and does the rest.
     """
-    exams = spark.read.parquet(source)
+    exams = read_source(spark, source)
     study.validate_exams(exams)
     settings = {"source": files.fingerprint(spark, source), "null_threshold": null_threshold}
 
@@ -36,7 +44,7 @@ def prepare(spark: SparkSession, source: str, output: str, null_threshold: float
     def preprocess() -> None:
         cleaned = read_table(spark, output, "cleaned")
         dropped = [name for name in exams.columns if name not in cleaned.columns]
-        write_features(fit_preprocessing(cleaned, output, without=dropped), cleaned, output)
+        write_features(fit_preprocessing(cleaned, output, dropped, max_categories), cleaned, output)
 
     _build_once(spark, output, "cleaned", settings, clean)
     _build_once(spark, output, "features", settings, preprocess)

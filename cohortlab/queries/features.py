@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import study
 from cohortlab.functions.columns import column, constant
+from cohortlab.operators.cleaning import DropColumns, NullBelowBounds, OutlierCapper, ParseNumbers
 from cohortlab.operators.encoding import LabelEncoder, MappingEncoder, OneHotEncoder, OrdinalEncoder
 from cohortlab.operators.grouped import scale_leaving_group_out, scale_robust_by_group
+from cohortlab.operators.imputation import ModeImputer
+from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.scaling import RangeScaler, RobustScaler, UnitConverter, ZScoreScaler
-from cohortlab.operators.stage import load_state, save_state
-from cohortlab.plans import model_table, preprocessing
+from cohortlab.operators.stage import Step, load_state, save_state
+from cohortlab.plans import chains, model_table, preprocessing
+from cohortlab.plans.ingestion import SITE_UNIT_FACTORS
 from cohortlab.queries.cleaning import read_analytes
 from cohortlab.sources.scratch import new_folder
 from cohortlab.sources.tables import read_table, table_path
@@ -34,21 +40,58 @@ CONVENTIONAL_UNITS = {
 def preprocess_exams(spark: SparkSession, data: str) -> DataFrame:
     """The study table after the whole preprocessing job, with its indicators reported as slots."""
     output = new_folder(spark, "preprocess_exams")
-    return preprocessing.compact_features(preprocessing.preprocess(spark, table_path(data, "exams"), output), output)
+    preprocessing.preprocess(spark, table_path(data, "exams"), output)
+    return preprocessing.compact_exams(read_table(spark, data, "exams"), output)
 
 
 def preprocess_holdout_with_saved_state(spark: SparkSession, data: str) -> DataFrame:
     """The later cohort, encoded and scaled with the state that was saved from the study table."""
     output = new_folder(spark, "preprocess_holdout")
     preprocessing.fit_preprocessing(read_table(spark, data, "exams"), output)
-    features = preprocessing.apply_preprocessing(spark, table_path(data, "holdout_exams"), output, output)
-    return preprocessing.compact_features(features, output)
+    preprocessing.apply_preprocessing(spark, table_path(data, "holdout_exams"), output, output)
+    return preprocessing.compact_exams(read_table(spark, data, "holdout_exams"), output)
 
 
 def prepare_model_table(spark: SparkSession, data: str) -> DataFrame:
     """The study table cleaned and then preprocessed: gap-free features, ready for modelling."""
     output = new_folder(spark, "prepare_model_table")
-    return preprocessing.compact_features(model_table.prepare(spark, table_path(data, "exams"), output), output)
+    model_table.prepare(spark, table_path(data, "exams"), output)
+    return preprocessing.compact_exams(read_table(spark, output, "cleaned"), output)
+
+
+@dataclass
+class SiteUnits(Step):
+    """A step as a user would write one: convert measures by the factors that ``sites`` has for the row's site.
+
+    ``factors`` names the column of ``sites`` for each measure. Without a site or a factor a value stays as it is.
+    """
+
+    sites: DataFrame
+    factors: dict[str, str]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        joined = join_lookup(df, self.sites.select(study.SITE, *self.factors.values()), [study.SITE])
+        converted = {name: F.col(name) * F.coalesce(factor, F.lit(1.0)) for name, factor in self.factors.items()}
+        return joined.withColumns(converted).drop(*self.factors.values())
+
+
+def prepare_forms_with_saved_chain(spark: SparkSession, data: str) -> DataFrame:
+    """The paper forms as features, by a chain of steps that is fitted, saved and loaded as one MLlib model."""
+    coded = ["dx_code", "referrer"]
+    forms = read_table(spark, data, "paper_forms")
+    forms = forms.select("form_id", study.SITE, *study.FORM_MEASURES, "activity", *coded)
+    steps = [
+        ParseNumbers(study.FORM_MEASURES),
+        SiteUnits(read_table(spark, data, "sites"), SITE_UNIT_FACTORS),
+        DropColumns([study.SITE]),
+        NullBelowBounds(study.LOWER_BOUNDS),
+        OutlierCapper(study.FORM_MEASURES),
+        RangeScaler(study.FORM_MEASURES),
+        ModeImputer(["activity"]),
+        OrdinalEncoder({"activity": FORM_ORDERS["activity"]}),
+        LabelEncoder(coded),
+    ]
+    return chains.run_chain(steps, forms, new_folder(spark, "form_chain"))
 
 
 def encode_label(spark: SparkSession, data: str) -> DataFrame:

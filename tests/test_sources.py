@@ -3,16 +3,21 @@
 import csv
 import io
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.sources import files, scratch
+from cohortlab.plans import cleaning, ingestion, preprocessing
+from cohortlab.sources import files, scratch, versions
 from cohortlab.sources.delimited import parse_csv_lines
-from cohortlab.sources.tables import write_table
+from cohortlab.sources.inputs import read_source
+from cohortlab.sources.tables import read_table, table_path, write_table
 from cohortlab.sources.versions import KeyedTable, VersionLog
-from tests.helpers import Stopped, rows, stop_at_write
+from tests.helpers import Stopped, assert_same_table, physical_plan, rows, stop_at_write, values
 
 VERSIONED = "k int, version int, text string"
 
@@ -70,23 +75,91 @@ def test_lines_written_by_the_csv_module_read_back_exactly(table):
     assert [row[1:] for row in parsed] == [(True, *(text or None for text in record)) for record in records]
 
 
-@pytest.mark.parametrize("compact_after", [2, 100])
-def test_upserts_keep_the_newest_row_in_any_order(spark, table, tmp_path, compact_after):
-    stored = KeyedTable(spark, str(tmp_path), "k", ["version"], compact_after)
+@pytest.mark.parametrize("rows_per_range", [1, 100])
+def test_upserts_keep_the_newest_row_in_any_order(spark, table, tmp_path, monkeypatch, rows_per_range):
+    monkeypatch.setattr(versions, "ROWS_PER_RANGE", rows_per_range)
+    stored = KeyedTable(spark, str(tmp_path), "k", ["version"], log_changes=True)
     stored.create(table(VERSIONED, [(1, None, "original"), (2, None, "untouched")]))
     for batch in ([(1, 5, "new"), (1, 5, "new"), (3, 1, "first")], [(1, 4, "late"), (3, 2, "second")], [(3, 3, None)]):
         stored.upsert(table(VERSIONED, batch))
     assert rows(stored.read()) == [(1, 5, "new"), (2, None, "untouched"), (3, 3, None)]
     assert rows(stored.changes_since(2)) == [(3, 2, "second", -1), (3, 3, None, 1)]
-    assert VersionLog(spark, str(tmp_path / "snapshots")).latest() == (2 if compact_after == 2 else 0)
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "k", ["version"], compact_after=1)
-    stored.create(spark.range(50_000).selectExpr("int(id) AS k", "0 AS version", "string(id) AS text"))
-    stored.upsert(table(VERSIONED, [(1, 1, "corrected")]))
-    assert VersionLog(spark, str(tmp_path / "snapshots")).latest() == 0
-    assert rows(stored.read().where("k < 2")) == [(0, 0, "0"), (1, 1, "corrected")]
+def test_an_upsert_costs_only_the_ranges_that_it_touches(spark, table, tmp_path, monkeypatch, as_if_large):
+    def numbered(start, stop):
+        return spark.range(start, stop).selectExpr("int(id) AS k", "0 AS version", "string(id) AS text")
+
+    monkeypatch.setattr(versions, "ROWS_PER_RANGE", 1000)
+    stored = KeyedTable(spark, str(tmp_path), "k", ["version"])
+    stored.create(numbered(0, 50_000))
+    before, batch = set(stored.read().inputFiles()), table(VERSIONED, [(k * 5000, 1, "new") for k in range(-1, 9)])
+    touched = set(stored.read_around(batch).inputFiles())
+    stored.upsert(batch)
+    assert len(touched) <= 10 < len(before) / 4 and before - set(stored.read().inputFiles()) == touched
+    assert rows(stored.read().where("k < 2")) == [(-5000, 1, "new"), (0, 1, "new"), (1, 0, "1")]
+    assert "Exchange" not in physical_plan(stored.read())
+
+    stored.upsert(numbered(49_000, 60_000))
+    sizes = values(stored.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == 60_001 and max(sizes) <= 2000
+
+
+@pytest.mark.parametrize("moves_done", [0, 1])
+def test_a_stop_at_any_step_of_a_rerun_leaves_a_whole_table(spark, table, tmp_path, moves_done):
+    write_table(table("x int", [1]), tmp_path, "result")
+    with stop_at_write("_commits"), pytest.raises(Stopped):
+        write_table(table("x int", [2]), tmp_path, "result")
+    assert rows(read_table(spark, tmp_path, "result")) == [(1,)]
+
+    move, own_path = files.move, table_path(tmp_path, "result")
+
+    def move_or_stop(session, path, new_path):
+        if ("_previous" in new_path, "_drafts" in path)[moves_done]:
+            raise Stopped(path)
+        move(session, path, new_path)
+
+    with mock.patch.object(files, "move", move_or_stop), pytest.raises(Stopped):
+        write_table(table("x int", [3]), tmp_path, "result")
+    assert rows(read_table(spark, tmp_path, "result")) == rows(read_source(spark, own_path)) == [(3,)]
+    write_table(table("x int", [4]), tmp_path, "result")
+    assert rows(read_table(spark, tmp_path, "result")) == rows(spark.read.parquet(own_path)) == [(4,)]
+
+
+def test_working_tables_are_removed_and_other_scratch_tables_stay(spark, table):
+    with scratch.working_tables(spark) as store:
+        working = store(table("x int", [1]))
+        result = scratch.materialize(working)
+    assert rows(result) == [(1,)] and not files.exists(spark, working.inputFiles()[0])
+
+
+def test_csv_columns_get_the_first_type_that_all_files_fit(spark, tmp_path):
+    # Fields that are made up for the test to trouble type inference and quoting.
+    header = "whole,huge,real,flag,padded,nan,empty,the.text\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(f'{header}+1,1,-0.0,TRUE,1,1.5,,"a, ""b""\nc"\n-2,2,0,false,2,NaN,"", 𝕎 \\\n')
+    (tmp_path / "in/b.csv").write_text(f"{header},9223372036854775808,1e2,, 3,1d,,#\n")
+    report = ingestion.import_csv(spark, str(tmp_path / "in"), str(tmp_path))
+    assert report.orderBy("position").drop("position").collect() == [
+        ("whole", "bigint", 3, 1, 2, -2, 1, None),
+        ("huge", "double", 3, 0, 3, 1, 2**63, None),
+        ("real", "double", 3, 0, 2, 0, 100, None),
+        ("flag", "boolean", 3, 1, 2, None, None, None),
+        ("padded", "string", 3, 0, 3, None, None, 4),
+        ("nan", "string", 3, 0, 3, None, None, 8),
+        ("empty", "string", 3, 3, 0, None, None, 0),
+        ("the.text", "string", 3, 0, 3, None, None, 13),
+    ]
+    assert sorted(values(read_table(spark, tmp_path, "dataset"), "the.text")) == [" 𝕎 \\", "#", 'a, "b"\nc']
+
+
+def test_jobs_take_csv_files_as_they_take_parquet(spark, sample_data, tmp_path):
+    exams = pd.read_parquet(table_path(sample_data, "exams")).replace("", None).astype({"num": "Int64"})
+    exams.to_parquet(tmp_path / "exams.parquet")
+    exams.to_csv(tmp_path / "exams.csv", index=False, encoding="utf-8-sig", lineterminator="\r\n")
+    for job in (cleaning.clean, preprocessing.preprocess):
+        results = [job(spark, str(tmp_path / f"exams.{kind}"), str(tmp_path / kind)) for kind in ("csv", "parquet")]
+        assert_same_table(*(result.toArrow() for result in results))
 
 
 def test_a_version_is_invisible_until_it_is_committed(spark, table, tmp_path):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlab.operators import encoding
@@ -20,7 +20,7 @@ from cohortlab.operators.cleaning import (
 from cohortlab.operators.encoding import LabelEncoder, MappingEncoder, OneHotEncoder, OrdinalEncoder
 from cohortlab.operators.imputation import ConstantImputer, ModeImputer, NormalImputer
 from cohortlab.operators.scaling import RangeScaler, RobustScaler, UnitConverter, ZScoreScaler
-from cohortlab.operators.stage import Step, load_state, save_state
+from cohortlab.operators.stage import SideBySide, Step, load_state, save_state
 from tests.helpers import rows, values
 
 NAN = float("nan")
@@ -257,3 +257,12 @@ def test_a_users_own_step_chains_and_saves_like_the_others(spark, table, tmp_pat
     save_state(spark, Pipeline(stages=[Negate("x"), RangeScaler()]).fit(df), tmp_path)
     assert json.loads((tmp_path / "state.json").read_text())["$pipeline"][1]["centres"] == {"x": -3}
     assert values(load_state(spark, tmp_path).transform(df), "x") == [1, 0]
+
+
+def test_pipelines_and_their_models_are_saved_and_loaded_as_mllib_does(table, tmp_path):
+    df = table("x double, c string", [(float(i) if i % 9 else None, f"c{i}") for i in range(400)])
+    stages = [NormalImputer(["x"], key=["c"]), SideBySide([RangeScaler(["x"]), LabelEncoder(["c"])])]
+    Pipeline(stages=stages).save(str(tmp_path / "pipeline"))
+    Pipeline.load(str(tmp_path / "pipeline")).fit(df).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert rows(loaded.transform(df)) == rows(Pipeline(stages=stages).fit(df).transform(df))
