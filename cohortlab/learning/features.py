@@ -9,9 +9,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import as_text, column, constant, require_columns
+from cohortlab.functions.columns import column, constant, require_columns
+from cohortlab.operators.encoding import MappingEncoder
 from cohortlab.operators.reshape import melt_text
 from cohortlab.operators.stage import Learner, Step
+from cohortlab.sources.scratch import materialize, rows_if_small
 
 LABEL = "label"
 
@@ -27,39 +29,30 @@ class LabelMeanEncoder(Learner):
 
     For two classes the best split of a tree on categories is a threshold in this order (Breiman
     et al., "Classification and regression trees", 1984), so one column does the work of many
-    indicators. Categories with less than ``least_share`` of the rows have too few to learn from and
-    get the overall mean, as do unseen ones. That also bounds the state, whatever the vocabulary.
+    indicators. Every category is kept. Its mean is drawn towards the overall mean as if it had
+    ``prior_rows`` more rows at that mean, which unseen categories get. A large vocabulary is kept as a table.
     """
 
     columns: Sequence[str]
-    least_share: float = 0.002
+    prior_rows: float = 20.0
 
-    def _fit(self, df: DataFrame) -> LabelMeanEncoderModel:
+    def _fit(self, df: DataFrame) -> MappingEncoder:
         columns = require_columns(df, self.columns)
         n_rows, overall = df.agg(F.count(LABEL), F.avg(LABEL)).first()
         if not n_rows:
             raise ValueError("There are no labelled rows to learn from")
-        categories = melt_text(df, columns, [LABEL]).dropna().groupBy("feature", "value")
-        common = categories.agg(F.avg(LABEL), F.count("*").alias("n")).where(F.col("n") >= n_rows * self.least_share)
-        means = {name: {} for name in columns}
-        for name, category, mean, _ in sorted(common.collect()):
-            means[name][category] = mean
-        return LabelMeanEncoderModel(means, overall)
-
-
-@dataclass
-class LabelMeanEncoderModel(Step):
-    """Per column the mean label of each common category, and the ``overall`` mean for all others."""
-
-    means: dict[str, dict[str, float]]
-    overall: float
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        def encode(name: str) -> Column:
-            known = F.try_element_at(constant(self.means[name], "map<string,double>"), as_text(df, name))
-            return F.coalesce(known, F.lit(self.overall))
-
-        return df.withColumns({name: encode(name) for name in require_columns(df, self.means)})
+        mean = (F.sum(LABEL) + self.prior_rows * overall) / (F.count("*") + self.prior_rows)
+        means = melt_text(df, columns, [LABEL]).dropna().groupBy("feature", "value").agg(mean.alias("mean"))
+
+        entries = rows_if_small(means)
+        if entries is None:
+            stored = materialize(means)
+            mappings = {name: stored.where(F.col("feature") == name).drop("feature") for name in columns}
+        else:
+            mappings = {name: {} for name in columns}
+            for name, category, value in sorted(entries):
+                mappings[name][category] = value
+        return MappingEncoder(mappings, fallback=overall, code_type="double")
 
 
 @dataclass

@@ -16,6 +16,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # The most frequent keys in a sample of the rows are salted; adaptive execution splits milder skew.
 SALTED_KEYS = 256
 KEY_SAMPLE_FRACTION = 0.01
+# A stream cannot be sampled ahead of time, so all its keys are spread, over this many tasks each.
+STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -45,17 +47,17 @@ def join_lookup(
     if is_small:
         return df.join(F.broadcast(lookup), same_key, how).drop(*renamed.values())
     if df.isStreaming:
-        # A stream cannot be sampled ahead of time; the size of a micro-batch bounds its keys instead.
-        return df.join(lookup.hint("merge"), same_key, how).drop(*renamed.values())
-
-    row_hash = F.xxhash64(*map(column, on))
-    key_types = df.schema.toNullable()
-    lookup_hash = F.xxhash64(*(F.col(other).try_cast(key_types[name].dataType) for name, other in renamed.items()))
-    frequent = _frequent_values(df if keys_from is None else keys_from, row_hash)
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random number, the partition id is the same when a task is retried.
-    salted = df.withColumn("_salt", F.when(row_hash.isin(frequent), F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(lookup_hash.isin(frequent), salts - 1).otherwise(0)
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*map(column, df.columns)), F.lit(STREAM_SALTS)))
+        last_salt = F.lit(STREAM_SALTS - 1)
+    else:
+        row_hash = F.xxhash64(*map(column, on))
+        types = df.schema.toNullable()
+        lookup_hash = F.xxhash64(*(F.col(other).try_cast(types[name].dataType) for name, other in renamed.items()))
+        frequent = _frequent_values(df if keys_from is None else keys_from, row_hash)
+        salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Unlike a random number, the partition id is the same when a task is retried.
+        salted = df.withColumn("_salt", F.when(row_hash.isin(frequent), F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(lookup_hash.isin(frequent), salts - 1).otherwise(0)
     copies = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     joined = salted.join(copies.hint("merge"), [*same_key, F.col("_salt") == F.col("_lookup_salt")], how)
     return joined.drop(*renamed.values(), "_salt", "_lookup_salt")

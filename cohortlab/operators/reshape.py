@@ -60,10 +60,9 @@ def merge_shard() -> Column:
     return F.spark_partition_id() % MERGE_SHARDS
 
 
-def deal_out(df: DataFrame, key: str, partitions_per_core: int = 1) -> DataFrame:
+def deal_out(df: DataFrame, key: str, n_partitions: int) -> DataFrame:
     """Place and order the rows by ``key``, so that partitions come out the same whatever the files or the retries."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores * partitions_per_core, column(key)).sortWithinPartitions(column(key))
+    return df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -72,4 +71,4 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A larger table is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if source_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE else deal_out(df, key)
+    return df if source_bytes(df) > cores * _SPLITTABLE_BYTES_PER_CORE else deal_out(df, key, cores)

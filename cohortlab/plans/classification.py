@@ -28,6 +28,7 @@ from cohortlab.operators.scaling import ZScoreScaler
 from cohortlab.operators.stage import load_state, save_state, stage_of
 from cohortlab.session import run_concurrently
 from cohortlab.sources import files
+from cohortlab.sources.inputs import read_source
 from cohortlab.sources.scratch import cached, rows_if_small
 from cohortlab.sources.tables import local_table, write_table
 
@@ -90,13 +91,20 @@ def training_set(
     label = class_label(study.has_disease(), 2) if label is None else label
     rows = study.labelled(exams).select(study.KEY, *columns, label)
     preparation = feature_pipeline(columns).fit(rows)
-    # MLlib draws its samples per partition. One shuffle makes the model independent of how the rows were stored.
-    rows_per_core = rows.count() / rows.sparkSession.sparkContext.defaultParallelism
-    dealt = deal_out(rows, study.KEY, math.ceil(rows_per_core / TRAINING_ROWS_PER_PARTITION))
-    with cached(preparation.transform(dealt)) as prepared:
+    with cached(deal_for_training(preparation.transform(rows), rows.count())) as prepared:
         yield preparation, prepared
 
 
+def deal_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition exams by their ids and their number alone.
+
+    MLlib draws its samples per partition, so this makes a model independent of the files and of the cores.
+    Partitions grow with the square root of the rows, up to ``TRAINING_ROWS_PER_PARTITION``.
+    """
+    rows_per_partition = min(80 * math.sqrt(n_rows + 1), TRAINING_ROWS_PER_PARTITION)
+    return deal_out(rows, study.KEY, int(n_rows / rows_per_partition) + 1)
+
+
 def train_disease_model(
     exams: DataFrame, kind: str = "random_forest", columns: Sequence[str] = tuple(study.PREDICTORS)
 ) -> PipelineModel:
@@ -117,23 +125,25 @@ def predict_disease(
     spark: SparkSession, source: str, cohort: str, output: str, kind: str = "random_forest"
 ) -> DataFrame:
     """Train one kind of disease model, save it, and write its ``predictions`` for a later cohort."""
-    model = train_disease_model(spark.read.parquet(source), kind)
+    model = train_disease_model(read_source(spark, source), kind)
     save_state(spark, model, files.join(output, MODEL_STATE))
-    return write_table(disease_predictions(model, spark.read.parquet(cohort)), output, "predictions")
+    return write_table(disease_predictions(model, read_source(spark, cohort)), output, "predictions")
 
 
 def score_cohort(spark: SparkSession, source: str, fitted: str, output: str) -> DataFrame:
     """Write ``predictions`` for a table of exams with the disease model that an earlier run saved in ``fitted``."""
     model = load_state(spark, files.join(fitted, MODEL_STATE))
-    return write_table(disease_predictions(model, spark.read.parquet(source)), output, "predictions")
+    return write_table(disease_predictions(model, read_source(spark, source)), output, "predictions")
 
 
-def predict_severity(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
+def predict_severity(
+    spark: SparkSession, source: str, cohort: str, output: str, max_classes: int = MAX_SEVERITY_CLASSES
+) -> DataFrame:
     """Train a random forest on the severity classes, save it, and write its ``predictions`` for a later cohort."""
-    exams = spark.read.parquet(source)
-    found = rows_if_small(study.labelled(exams).select(study.OUTCOME).distinct(), MAX_SEVERITY_CLASSES)
+    exams = read_source(spark, source)
+    found = rows_if_small(study.labelled(exams).select(study.OUTCOME).distinct(), max_classes)
     if found is None:
-        raise ValueError(f"{study.OUTCOME} has over {MAX_SEVERITY_CLASSES} values, so it is not a class")
+        raise ValueError(f"{study.OUTCOME} has over {max_classes} values; raise max_classes if they are all classes")
     classes = sorted(int(row[0]) for row in found)
 
     index = F.array_position(constant(classes, "array<bigint>"), F.col(study.OUTCOME)) - 1
@@ -142,7 +152,7 @@ def predict_severity(spark: SparkSession, source: str, cohort: str, output: str)
         model = PipelineModel([preparation, *classifier.fit(rows).stages])
     save_state(spark, model, files.join(output, MODEL_STATE))
 
-    scored = model.transform(spark.read.parquet(cohort))
+    scored = model.transform(read_source(spark, cohort))
     predictions = scored.select(study.KEY, F.col(study.OUTCOME).alias("actual"), "predicted", "confidence")
     return write_table(predictions, output, "predictions")
 
@@ -153,8 +163,8 @@ def compare_classifiers(spark: SparkSession, source: str, cohort: str, output: s
     Each kind gets a subfolder with its model and its ``predictions``. From those follow the
     tables ``roc_curves``, ``confusion_matrices`` and the returned ``comparison``.
     """
-    test = study.labelled(spark.read.parquet(cohort))
-    with training_set(spark.read.parquet(source)) as (preparation, rows):
+    test = study.labelled(read_source(spark, cohort))
+    with training_set(read_source(spark, source)) as (preparation, rows):
         n_train = rows.count()
 
         def train_and_test(kind: str) -> DataFrame:

@@ -12,10 +12,11 @@ from cohortlab import study
 from cohortlab.learning import boosting
 from cohortlab.learning.boosting import AdaBoost
 from cohortlab.learning.features import LabelMeanEncoder
-from cohortlab.operators.stage import load_state, stage_of
+from cohortlab.operators.stage import load_state, save_state, stage_of
 from cohortlab.plans import classification, validation
 from cohortlab.queries import classifiers, streams
 from cohortlab.sources.tables import read_table, table_path, write_table
+from cohortlab.streaming import serving
 from tests.helpers import auc, frame, load, rows, values
 
 
@@ -70,11 +71,49 @@ def test_boosting_stops_at_a_perfect_or_a_useless_stump(table):
         assert values(undecided.transform(separable), "score") == [0.5] * 4
 
 
-def test_rare_and_unseen_categories_get_the_overall_mean(table):
+def test_every_category_keeps_a_mean_that_shrinks_with_its_rarity(table, either_size):
     df = table("c string, label double", [("a", 1.0), ("a", 1.0), ("b", 0.0), ("b", 1.0), ("rare", 0.0)])
-    later = table("c string", ["a", "b", "rare", "new", None])
-    encoded = LabelMeanEncoder(["c"], least_share=0.3).fit(df).transform(later)
-    assert values(encoded, "c") == [1, 0.5, 0.6, 0.6, 0.6]
+    later = table("i int, c string", enumerate(["a", "b", "rare", "new", None]))
+    encoded = LabelMeanEncoder(["c"], prior_rows=2).fit(df).transform(later)
+    assert values(encoded.orderBy("i"), "c") == pytest.approx([0.8, 0.55, 0.4, 0.6, 0.6])
+
+
+@pytest.fixture(scope="module")
+def many_sites(spark, sample_data, tmp_path_factory) -> str:
+    """A made-up study of 800 small sites, in which the site alone decides the outcome."""
+    folder, site = tmp_path_factory.mktemp("many_sites"), F.pmod(F.xxhash64("id"), F.lit(800))
+    for name in ("exams", "holdout_exams", "exam_feed"):
+        changed = {"dataset": F.concat(F.lit("s"), site), "num": site % 2}
+        write_table(read_table(spark, sample_data, name).withColumns(changed), folder, name)
+    return str(folder)
+
+
+def test_a_forest_learns_from_many_small_sites(spark, many_sites):
+    assert frame(classifiers.forest_feature_importance(spark, many_sites)).importance_rank["dataset"] == 1
+    predictions = frame(classifiers.random_forest_disease(spark, many_sites))
+    assert (predictions.predicted == predictions.actual).mean() > 0.95
+
+
+def test_a_stream_is_scored_with_a_saved_vocabulary_too_large_to_broadcast(spark, many_sites, as_if_large, tmp_path):
+    model = classification.train_disease_model(read_table(spark, many_sites, "exams"), columns=["age", "dataset"])
+    save_state(spark, model, tmp_path / classification.MODEL_STATE)
+    assert list(tmp_path.glob(f"{classification.MODEL_STATE}/table-*"))
+    scores = frame(serving.score_feed(spark, "not read", table_path(many_sites, "exam_feed"), str(tmp_path)))
+    feed = load(many_sites, "exam_feed").groupby("message_id").head(1)
+    assert (scores.predicted == feed.num).mean() > 0.95
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(spark, awkward_data, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return frame(classifiers.random_forest_disease(spark, awkward_data)).score
+
+    assert scores(2).equals(scores(4))
+
+
+def test_too_many_classes_are_refused_by_an_option(spark, awkward_data, tmp_path):
+    with pytest.raises(ValueError, match="max_classes"):
+        classification.predict_severity(spark, table_path(awkward_data, "exams"), "not read", tmp_path, max_classes=2)
 
 
 @pytest.mark.parametrize(
