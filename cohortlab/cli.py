@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.plans import (
+    chains,
     classification,
     cleaning,
     embedding,
@@ -31,17 +32,22 @@ from cohortlab.streaming import monitoring, serving
 from cohortlab.streaming.runner import Pace
 
 _OPTION_HELP = {
-    "source": "the Parquet table to read",
+    "source": "the table to read: a Parquet or CSV file, or a folder of them",
     "output": "the folder to write to",
     "fitted": "the output folder of the run that did the fitting",
-    "cohort": "the Parquet table of a later cohort",
-    "sites": "the Parquet table of the site register",
+    "cohort": "the table of a later cohort",
+    "sites": "the table of the site register",
     "feed": "the Parquet files of exam messages",
     "scores": "the Parquet files of the outside tools' scores",
     "target": "the file to write",
     "data": "the folder that holds the tables, each as <name>.parquet",
     "name": "a query in cohortlab.queries, such as evaluation.roc_auc",
     "null_threshold": "the greatest share of gaps that a kept column may have",
+    "max_categories": "the most indicator columns to make before refusing",
+    "max_classes": "the most severity classes to accept",
+    "target_column": "the numeric column whose classes the others are held against",
+    "ignore": "columns to leave out",
+    "order": "a numeric column without repeats that gives the order of entry",
     "depths": "the tree depths to try",
     "lengths": "the numbers of trees to try",
     "n_folds": "the number of folds",
@@ -62,6 +68,7 @@ def run_query(spark: SparkSession, name: str, data: str, output: str) -> DataFra
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "import-csv": ingestion.import_csv,
     "ingest": ingestion.ingest_exports,
     "harmonize": ingestion.harmonize_forms,
     "merge": ingestion.merge_feed,
@@ -73,6 +80,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "preprocess": preprocessing.preprocess,
     "apply-preprocessing": preprocessing.apply_preprocessing,
     "prepare": model_table.prepare,
+    "apply-chain": chains.apply_chain,
     "predict-disease": classification.predict_disease,
     "predict-severity": classification.predict_severity,
     "score": classification.score_cohort,
@@ -139,4 +147,4 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         listed = " ".join(map(str, default))
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"{text} (default {listed})")
     else:
-        command.add_argument(flag, type=type(default), default=default, help=f"{text} (default {default})")
+        command.add_argument(flag, type=type(default), default=default, help=f"{text} (default {default or 'none'})")

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import quoted
 
-# Records bound for the same group travel as one row, so a shuffle moves blocks instead of single values.
-PARCEL_SCHEMA = "group int, records binary"
-
 _PACKED = "packed_rows"
 
 
@@ -47,19 +44,6 @@ def split_by(labels: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.nd
     return zip(distinct.tolist(), np.split(items[order], starts[1:]))
 
 
-def to_parcels(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Pack records into one row of ``PARCEL_SCHEMA`` for each of their groups."""
-    parcels = {group: members.tobytes() for group, members in split_by(groups, records)}
-    return pa.record_batch(
-        {"group": pa.array(parcels.keys(), pa.int32()), "records": pa.array(parcels.values(), pa.binary())}
-    )
-
-
-def from_parcels(parcels: pa.RecordBatch | pa.Table, layout: np.dtype) -> np.ndarray:
-    """All records that some parcels hold."""
-    return np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)
-
-
 def pack_arrays(*arrays: np.ndarray) -> bytes:
     """Several arrays as one binary value, for a block that tasks will work on again and again."""
     packed = io.BytesIO()

@@ -185,12 +185,10 @@ def pair_bin_counts(df: DataFrame, hue: str, columns: Sequence[str] | None = Non
     """A pair plot as counts: the occupied cells of a two-dimensional histogram, per pair of columns and ``hue``.
 
     A row with a gap is left out of that column's pairs only. The work per row grows with the
-    square of the number of columns, which are by default all numeric ones.
+    square of the number of columns, which are by default all numeric ones. Fewer than two give no rows.
     """
     require_columns(df, [hue])
     columns = named_or_numeric(df, columns, exclude=[hue])
-    if len(columns) < 2:
-        raise ValueError("A pair plot needs at least two numeric columns")
 
     def bin_of(name: str, lo: float | None, hi: float | None) -> Column:
         if lo is None:
@@ -203,7 +201,7 @@ def pair_bin_counts(df: DataFrame, hue: str, columns: Sequence[str] | None = Non
     names = constant(columns, "array<string>")
     x, y = F.col("x"), F.col("y")
     return (
-        df.select(column(hue).alias("hue"), row_bins.alias("bins"))
+        df.select(column(hue).alias("hue"), row_bins.cast("array<int>").alias("bins"))
         .select("hue", "bins", F.inline(constant(pairs, "array<struct<x: int, y: int>>")))
         .groupBy(x, y, "hue", F.col("bins")[x].alias("x_bin"), F.col("bins")[y].alias("y_bin"))
         .agg(F.count(F.col("bins")[x] + F.col("bins")[y]).alias("n"))

@@ -6,7 +6,7 @@ nearest neighbour of the same class, and ``m`` counts the values of any class in
 
     psi(n) + mean(psi(k) - psi(class size) - psi(m))
 
-Each feature is cut into ranges of about equal size, which tasks sort independently. A
+Spark cuts the values into ranges of about equal size, which tasks sort independently. A
 value with k of its class on both sides within its range has its whole ball there. Only
 the few others, at the ends of ranges, need a second look that crosses ranges.
 
@@ -19,34 +19,42 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlab.functions import draws
 from cohortlab.functions.columns import as_number, column, named_or_numeric, observed, require_columns
 from cohortlab.functions.numeric import digamma
-from cohortlab.operators.blocks import PARCEL_SCHEMA, as_matrix, from_parcels, split_by, to_parcels
+from cohortlab.operators.blocks import split_by
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.reshape import rank_features
-from cohortlab.operators.sampling import sample_matrix
-from cohortlab.sources.scratch import cached, freeze, materialize
+from cohortlab.sources.scratch import freeze, materialize, working_tables
 from cohortlab.sources.tables import local_table
 
-ROWS_PER_RANGE = 1_000_000
-# This bounds the sample and the cuts that are broadcast. Beyond it, ranges grow instead.
-MOST_RANGES = 100_000
-_SAMPLES_PER_RANGE = 20
+VALUES_PER_RANGE = 1_000_000
 
-_POINT = np.dtype([("x", np.complex128), ("label", np.int64)])
 # A point near the end of its range; ``pending`` if its own ball may reach beyond the range.
 _BORDER = np.dtype([("x", np.complex128), ("pending", np.bool_)])
 # One end of a pending point's ball: ``sign`` is -1 for the lower and +1 for the upper.
-_PROBE = np.dtype([("x", np.complex128), ("label", np.int64), ("ball", np.int64), ("sign", np.int64)])
+_PROBES = "feature int, label bigint, ball bigint, sign bigint, value double, noise double"
+# One feature within one range: its least point, all its sorted points, the sizes of the
+# balls that lie within it with how often each occurs, and the border points of each class.
+_RANGE = pa.schema(
+    {
+        "feature": pa.int32(),
+        "value": pa.float64(),
+        "noise": pa.float64(),
+        "size": pa.int64(),
+        "points": pa.binary(),
+        "balls": pa.map_(pa.int64(), pa.int64()),
+        "borders": pa.map_(pa.int64(), pa.binary()),
+    }
+)
 
 
 def mutual_information(
@@ -73,15 +81,22 @@ def mutual_information(
     rows = df.select(
         column(key).alias("key"), observed(df, target).alias("label"), *(v.alias(name) for name, v in values.items())
     )
-    rows, n, class_term = _without_lone_rows(rows.dropna().withColumn("label", F.xxhash64("label")), neighbours)
+    # Given ``dropna`` instead, the optimizer would derive a constraint for every subset of the features.
+    complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
+    rows, n, class_term = _without_lone_rows(complete.withColumn("label", F.xxhash64("label")), neighbours)
 
     scores = dict.fromkeys(features)
     if n and features:
-        noises = {f"noise_{i}": draws.normal(F.col("key"), seed, name) for i, name in enumerate(features)}
-        points, cuts = _cut_into_ranges(rows.withColumns(noises), [*values, *noises], n, seed)
+        noises = F.array(*(draws.normal(F.col("key"), seed, name) for name in features)).alias("noises")
+        melted = F.posexplode(F.array(*values)).alias("feature", "value")
+        points = rows.select("label", noises, *values).select("label", "noises", melted)
+        points = points.select("feature", "value", F.col("noises")[F.col("feature")].alias("noise"), "label")
+        n_ranges = max(math.ceil(n * len(features) / VALUES_PER_RANGE), df.sparkSession.sparkContext.defaultParallelism)
+        dealt = points.repartitionByRange(n_ranges, "feature", "value", "noise")
         estimate = digamma(F.lit(n)) + (class_term - F.sum(digamma(F.col("m")) * F.col("times"))) / n
-        with cached(points):
-            estimates = _ball_sizes(points, cuts, neighbours).groupBy("feature").agg(estimate).collect()
+        with working_tables(df.sparkSession) as store:
+            ranges = store(dealt.mapInArrow(partial(_describe_range, k=neighbours), from_arrow_schema(_RANGE)))
+            estimates = _ball_sizes(ranges, neighbours).groupBy("feature").agg(estimate).collect()
         scores = {features[position]: max(score, 0.0) for position, score in estimates}
     report = local_table(
         df.sparkSession,
@@ -104,55 +119,31 @@ def _without_lone_rows(rows: DataFrame, k: int) -> tuple[DataFrame, int, float]:
     return rows, n or 0, class_term
 
 
-def _cut_into_ranges(rows: DataFrame, columns: list[str], n: int, seed: int) -> tuple[DataFrame, Broadcast]:
-    """Parcels of points, grouped by range, and each feature's cuts. ``columns`` are all values, then all noises."""
-    context = rows.sparkSession.sparkContext
-    n_features = len(columns) // 2
-    n_ranges = min(math.ceil(max(n / ROWS_PER_RANGE, context.defaultParallelism / n_features, 4)), MOST_RANGES)
-    sample = np.sort(_as_points(sample_matrix(rows, columns, "key", 1000 + n_ranges * _SAMPLES_PER_RANGE, n, seed)))
-    cuts = context.broadcast(sample[:, np.arange(1, n_ranges) * sample.shape[1] // n_ranges])
-    parcels = rows.mapInArrow(lambda batches: _route_points(batches, columns, cuts), PARCEL_SCHEMA)
-    n_tasks = min(max(context.defaultParallelism, n * n_features // ROWS_PER_RANGE), n_ranges * n_features)
-    return parcels.repartitionById(n_tasks, "group"), cuts
-
-
-def _ball_sizes(points: DataFrame, cuts: Broadcast, k: int) -> DataFrame:
+def _ball_sizes(ranges: DataFrame, k: int) -> DataFrame:
     """How many ``times`` a ball of each ``feature``, given by position, holds ``m`` points."""
-    pieces = points.groupBy("group").applyInArrow(
-        lambda parcels: _count_inner_balls(parcels, k),
-        "group int, label bigint, size bigint, records binary, balls map<bigint, bigint>",
+    borders = ranges.select("feature", F.explode("borders").alias("label", "records")).groupBy("feature", "label")
+    probes = borders.applyInArrow(lambda own: _probe_pending_balls(own, k), _PROBES)
+
+    # In one order with the ranges' least points, each end of a ball follows the range that it lies in.
+    so_far = Window.partitionBy("feature").orderBy("value", "noise")
+    start = F.when(F.isnotnull("size"), F.struct("value", "noise"))
+    located = (
+        ranges.select("feature", "value", "noise", "size")
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumns({"start": F.max(start).over(so_far), "through_range": F.sum("size").over(so_far)})
+        .where("size IS NULL AND start IS NOT NULL")
     )
-    pieces = materialize(pieces.withColumn("feature", F.floor(F.col("group") / (cuts.value.shape[1] + 1))))
-
-    borders = pieces.select("feature", "label", "records").groupBy("feature", "label")
-    probes = borders.applyInArrow(lambda parcels: _probe_pending_balls(parcels, cuts, k), PARCEL_SCHEMA)
-    ranges = points.groupBy("group").cogroup(probes.groupBy("group"))
-    answers = ranges.applyInArrow(_count_below, "group int, label bigint, ball bigint, sign bigint, below bigint")
-
-    earlier = F.sum("size").over(Window.partitionBy("feature").orderBy("group")) - F.col("size")
-    offsets = pieces.groupBy("feature", "group").agg(F.sum("size").alias("size")).withColumn("earlier", earlier)
-    inside = F.sum(F.col("sign") * (F.col("earlier") + F.col("below")))
-    pending = answers.join(offsets, "group").groupBy("feature", "label", "ball").agg(inside.alias("m"))
-    return pieces.select("feature", F.explode("balls").alias("m", "times")).unionByName(
-        pending.select("feature", F.greatest("m", F.lit(1)).alias("m"), F.lit(1).alias("times"))
+    held = ranges.select("feature", start.alias("start"), "points").groupBy("feature", "start")
+    ranks = held.cogroup(located.groupBy("feature", "start")).applyInArrow(
+        _rank_probes, "feature int, label bigint, ball bigint, signed_rank bigint"
     )
+    pending = ranks.groupBy("feature", "label", "ball").agg(F.greatest(F.sum("signed_rank"), F.lit(1)).alias("m"))
+    inner = ranges.select("feature", F.explode("balls").alias("m", "times"))
+    return inner.unionByName(pending.select("feature", "m", F.lit(1).alias("times")))
 
 
-def _as_points(matrix: np.ndarray) -> np.ndarray:
-    values, noises = np.split(matrix.T, 2)
-    return values + 1j * noises
-
-
-def _range_of(x: np.ndarray, feature: int, cuts: Broadcast) -> np.ndarray:
-    own_cuts = cuts.value[feature]
-    return feature * (len(own_cuts) + 1) + np.searchsorted(own_cuts, x, side="right")
-
-
-def _route_points(batches: Iterator[pa.RecordBatch], columns: list[str], cuts: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        for feature, x in enumerate(_as_points(as_matrix(batch, columns))):
-            yield to_parcels(_range_of(x, feature, cuts), np.rec.fromarrays([x, labels], dtype=_POINT))
+def _as_points(table: pa.Table) -> np.ndarray:
+    return table["value"].to_numpy() + 1j * table["noise"].to_numpy()
 
 
 def _ball_ends(own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,52 +163,45 @@ def _ball_ends(own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return lower, upper
 
 
-def _count_inner_balls(parcels: pa.Table, k: int) -> pa.Table:
-    """Per class of one range: the sizes of the balls that lie within it, and the points near its ends."""
-    points = from_parcels(parcels, _POINT)
-    order = np.argsort(points["x"])
-    x = points["x"][order]
-    pieces = []
-    for label, own in split_by(points["label"][order], x):
-        lower, upper = _ball_ends(own, k)
-        m = np.maximum(np.searchsorted(x, upper[k:-k]) - np.searchsorted(x, lower[k:-k]), 1)
-        from_end = np.minimum(np.arange(len(own)), np.arange(len(own))[::-1])
-        near = from_end < 2 * k
-        borders = np.rec.fromarrays([own[near], from_end[near] < k], dtype=_BORDER)
-        pieces.append((label, len(own), borders.tobytes(), list(zip(*np.unique(m, return_counts=True)))))
-    labels, sizes, records, balls = zip(*pieces)
+def _describe_range(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """A row of ``_RANGE`` for each feature that has points in a partition."""
+    if not (batches := list(batches)):
+        return
+    table = pa.Table.from_batches(batches)
+    points, labels = _as_points(table), table["label"].to_numpy()
+    for feature, rows in split_by(table["feature"].to_numpy(), np.arange(len(table))):
+        rows = rows[np.argsort(points[rows])]
+        x, sizes, borders = points[rows], [], []
+        for label, own in split_by(labels[rows], x):
+            lower, upper = _ball_ends(own, k)
+            sizes.append(np.maximum(np.searchsorted(x, upper[k:-k]) - np.searchsorted(x, lower[k:-k]), 1))
+            from_end = np.minimum(np.arange(len(own)), np.arange(len(own))[::-1])
+            near = from_end < 2 * k
+            borders.append((label, np.rec.fromarrays([own[near], from_end[near] < k], dtype=_BORDER).tobytes()))
+        balls = list(zip(*np.unique(np.concatenate(sizes), return_counts=True)))
+        row = (feature, x[0].real, x[0].imag, len(x), x.tobytes(), balls, borders)
+        yield pa.record_batch([[entry] for entry in row], _RANGE)
+
+
+def _probe_pending_balls(own: pa.Table, k: int) -> pa.Table:
+    """From the at most 4k border points per range of one class, both ends of every pending ball."""
+    borders = np.frombuffer(b"".join(own["records"].to_pylist()), _BORDER)
+    borders = borders[np.argsort(borders["x"])]
+    ends = np.stack(_ball_ends(borders["x"], k))[:, borders["pending"]].ravel()
+    n_balls = len(ends) // 2
     return pa.table(
         {
-            "group": pa.repeat(parcels["group"][0], len(pieces)),
-            "label": pa.array(labels, pa.int64()),
-            "size": pa.array(sizes, pa.int64()),
-            "records": pa.array(records, pa.binary()),
-            "balls": pa.array(balls, pa.map_(pa.int64(), pa.int64())),
+            **{name: pa.repeat(own[name][0], len(ends)) for name in ("feature", "label")},
+            "ball": np.tile(np.arange(n_balls), 2),
+            "sign": np.repeat([-1, 1], n_balls),
+            "value": ends.real.copy(),
+            "noise": ends.imag.copy(),
         }
     )
 
 
-def _probe_pending_balls(parcels: pa.Table, cuts: Broadcast, k: int) -> pa.Table:
-    """From the at most 4k border points per range of one class, the ends of the pending balls, by range."""
-    borders = from_parcels(parcels, _BORDER)
-    borders = borders[np.argsort(borders["x"])]
-    ends = np.stack(_ball_ends(borders["x"], k))[:, borders["pending"]]
-    probes = np.empty(ends.shape, _PROBE)
-    probes["x"], probes["label"] = ends, parcels["label"][0].as_py()
-    probes["ball"], probes["sign"] = np.arange(ends.shape[1]), [[-1], [1]]
-    ranges = _range_of(ends.ravel(), parcels["feature"][0].as_py(), cuts)
-    return pa.Table.from_batches([to_parcels(ranges, probes.ravel())])
-
-
-def _count_below(point_parcels: pa.Table, probe_parcels: pa.Table) -> pa.Table:
-    """For the probes that fall in one range, how many of its points lie below each."""
-    probes = from_parcels(probe_parcels, _PROBE)
-    probes = probes[np.argsort(probes["x"])]
-    next_probe = np.searchsorted(probes["x"], from_parcels(point_parcels, _POINT)["x"], side="right")
-    return pa.table(
-        {
-            "group": np.resize(probe_parcels["group"].to_numpy(), len(probes)),
-            **{name: np.ascontiguousarray(probes[name]) for name in ("label", "ball", "sign")},
-            "below": np.bincount(next_probe, minlength=len(probes) + 1).cumsum()[:-1],
-        }
-    )
+def _rank_probes(held: pa.Table, probes: pa.Table) -> pa.Table:
+    """For the probes that fall in one range, how many points of the whole feature lie below each, times its sign."""
+    x = np.frombuffer(held["points"][0].as_buffer(), np.complex128)
+    ranks = probes["through_range"].to_numpy() - len(x) + np.searchsorted(x, _as_points(probes))
+    return probes.select(["feature", "label", "ball"]).append_column("signed_rank", [ranks * probes["sign"].to_numpy()])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -83,13 +82,6 @@ class ValueProfile:
         )
         self._counts = materialize(counts) if shared else counts
 
-    def without(self, *names: str) -> ValueProfile:
-        """The same profile less some columns, on the same counts."""
-        narrowed = copy.copy(self)
-        narrowed._columns = [name for name in self._columns if name not in names]
-        narrowed._counts = self._counts.where(~F.col("feature").isin(*names))
-        return narrowed
-
     def summary(self, max_classes: int = MAX_CLASSES) -> DataFrame:
         """One row per column: its type, gaps, exact distinct count and whether it is categorical.
 

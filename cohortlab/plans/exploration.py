@@ -1,18 +1,22 @@
-"""The exploration job: every profile of the study table, written to one folder."""
+"""The exploration job: every profile of a table, written to one folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import study
-from cohortlab.functions.columns import numeric_columns
+from cohortlab.functions.columns import column, numeric_columns, observed, require_columns
 from cohortlab.functions.numeric import percentage
 from cohortlab.operators.distributions import NumericProfile, index_profile, pair_bin_counts
 from cohortlab.operators.information import mutual_information
 from cohortlab.operators.profiling import ValueProfile, skewness_report
 from cohortlab.session import run_concurrently
 from cohortlab.sources import files
+from cohortlab.sources.inputs import read_source
+from cohortlab.sources.scratch import freeze, materialize
 from cohortlab.sources.tables import local_table, write_csv_file, write_table
 
 # The heading that each column of a data dictionary has in its CSV file.
@@ -23,10 +27,13 @@ DICTIONARY_HEADINGS = {
     "unique_values": "Unique Values",
 }
 
+# The columns of the summary that come from the ranking against the target.
+RANKING_COLUMNS = ("n", "mutual_information", "mi_rank")
+
 
 def export_dictionary(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Save the data dictionary of any table as the CSV file ``target``, replacing an earlier one."""
-    return _save_dictionary(ValueProfile(spark.read.parquet(source)), target)
+    return _save_dictionary(ValueProfile(read_source(spark, source)), target)
 
 
 def by_disease(exams: DataFrame) -> DataFrame:
@@ -34,37 +41,74 @@ def by_disease(exams: DataFrame) -> DataFrame:
     return study.labelled(exams).withColumn("hue", study.has_disease()).drop(study.KEY, study.OUTCOME)
 
 
-def explore(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write every profile of a table of exams, uncleaned, and return a summary per column.
+def explore(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    target_column: str = study.OUTCOME,
+    ignore: Sequence[str] = (study.KEY,),
+    order: str = "",
+) -> DataFrame:
+    """Write every profile of any table, uncleaned, against a numeric target, and return a summary per column."""
+    return explore_table(read_source(spark, source), target_column, output, ignore, order or None)
+
+
+def explore_table(
+    df: DataFrame,
+    target: str,
+    output: str,
+    ignore: Sequence[str] = (),
+    order: str | None = None,
+    hue: Column | None = None,
+) -> DataFrame:
+    """Write every profile of a table's columns, and a ``summary`` with one row for each, which is returned.
 
-    The values are counted once for all the reports that follow from counts, and the reports
-    are then written side by side. A rerun replaces them.
+    All numeric columns that have values are ranked by their mutual information with the classes of ``target``.
+    The values are counted once for all the reports that follow from counts, and the reports are then
+    written side by side. A rerun replaces them.
+
+    Args:
+        ignore: columns to leave out, such as ids; names that the table lacks are skipped.
+        order: a numeric column without nulls or repeats that gives the order of entry. It is not profiled.
+            Without one, a copy of the table is numbered in the order in which Spark reads it.
+        hue: the classes that pair plots show apart; by default those of ``target``.
     """
-    exams = spark.read.parquet(source)
-    study.validate_exams(exams)
-    numeric = numeric_columns(exams, exclude=[study.KEY])
-    everything = ValueProfile(exams, order=study.KEY, shared=True)
-    findings = everything.without(study.KEY)
-    shapes = NumericProfile(exams, numeric, counted=findings.numbers())
+    if require_columns(df, [target])[0] not in numeric_columns(df):
+        raise ValueError(f"The target {target} is {dict(df.dtypes)[target]}, not a number")
+    columns = [name for name in df.columns if name == target or name not in (*ignore, order)]
+    if order is None:
+        order = _unused_name(df, "row")
+        df = materialize(df.select(*map(column, columns), F.monotonically_increasing_id().alias(order)))
+    values = ValueProfile(df, columns, order=order, shared=True)
+    counts = freeze(values.summary())
+    filled = {row["feature"] for row in counts.where("n_unique > 0").collect()}
+
+    numeric = [name for name in numeric_columns(df) if name in columns]
+    features = [name for name in numeric if name != target and name in filled]
+    shapes = NumericProfile(df, numeric, counted=values.numbers())
+    hue_name = _unused_name(df, "hue")
+    classed = df.withColumn(hue_name, observed(df, target) if hue is None else hue).dropna(subset=hue_name)
 
     reports = {
-        "mutual_information": lambda: mutual_information(exams, study.OUTCOME, study.KEY, study.MEASURES),
+        "mutual_information": lambda: mutual_information(df, target, order, features),
         "violins": shapes.violins,
-        "index_profile": lambda: index_profile(exams, study.KEY, numeric),
-        "class_densities": lambda: NumericProfile(by_disease(exams), by=["hue"]).density(),
-        "pair_bin_counts": lambda: pair_bin_counts(by_disease(exams), "hue"),
-        "unique_values": findings.unique_values,
-        "class_distribution": findings.class_distribution,
-        "data_dictionary": lambda: _save_dictionary(everything, files.join(output, "data_dictionary.csv")),
-        "skewness": lambda: skewness_report(exams, numeric),
+        "index_profile": lambda: index_profile(df, order, numeric),
+        "class_densities": lambda: NumericProfile(classed, features, by=[hue_name]).density(),
+        "pair_bin_counts": lambda: pair_bin_counts(classed, hue_name, features),
+        "unique_values": values.unique_values,
+        "class_distribution": values.class_distribution,
+        "data_dictionary": lambda: _save_dictionary(values, files.join(output, "data_dictionary.csv")),
+        "skewness": lambda: skewness_report(df, numeric),
         "histograms": shapes.histogram,
         "densities": shapes.density,
     }
-    tables = run_concurrently(spark, lambda name: write_table(reports[name](), output, name), reports)
-    skewness = dict(zip(reports, tables))["skewness"]
+    written = run_concurrently(df.sparkSession, lambda name: write_table(reports[name](), output, name), reports)
+    tables = dict(zip(reports, written))
 
+    summary = counts
+    for part in (shapes.boxes, tables["skewness"].drop("n"), tables["mutual_information"]):
+        summary = summary.join(part, "feature", "left")
     n_present = F.col("n_rows") - F.col("n_missing")
-    summary = findings.summary().join(shapes.boxes, "feature", "left").join(skewness, "feature", "left")
     summary = summary.select(
         "feature",
         n_present.alias("n_present"),
@@ -72,11 +116,15 @@ def explore(spark: SparkSession, source: str, output: str) -> DataFrame:
         "n_unique",
         "is_categorical",
         F.when(F.col("is_categorical"), percentage(F.col("top_count"), n_present)).alias("top_percentage"),
-        *("min_value", "q1", "median", "q3", "max_value", "skewness", "skew_type"),
+        *("min_value", "q1", "median", "q3", "max_value", "skewness", "skew_type", *RANKING_COLUMNS),
     )
     return write_table(summary, output, "summary")
 
 
+def _unused_name(df: DataFrame, name: str) -> str:
+    return _unused_name(df, f"{name}_") if name in map(str.lower, df.columns) else name
+
+
 def _save_dictionary(profile: ValueProfile, target: str) -> DataFrame:
     dictionary = profile.data_dictionary()
     rows = dictionary.collect()

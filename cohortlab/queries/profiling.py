@@ -24,7 +24,26 @@ SELECTED_ANALYTES = 5
 
 def explore_exams_report(spark: SparkSession, data: str) -> DataFrame:
     """Write every profile of the study table, and return a summary per column."""
-    return exploration.explore(spark, table_path(data, "exams"), new_folder(spark, "explore_exams"))
+    exams, output = read_table(spark, data, "exams"), new_folder(spark, "explore_exams")
+    summary = exploration.explore_table(exams, study.OUTCOME, output, order=study.KEY, hue=study.has_disease())
+    return summary.drop(*exploration.RANKING_COLUMNS)
+
+
+def explore_any_table(spark: SparkSession, data: str) -> DataFrame:
+    """Explore the tools' scores against their grade and the lab panels against the outcome, and rank their columns."""
+    outcomes = read_table(spark, data, "exams").select(study.KEY, study.OUTCOME)
+    studied = {
+        "risk_scores": (read_table(spark, data, "risk_scores"), "grade"),
+        "lab_panels": (join_lookup(read_table(spark, data, "lab_panels"), outcomes, [study.KEY]), study.OUTCOME),
+    }
+
+    def explored(name: str) -> DataFrame:
+        output = new_folder(spark, f"explore_{name}")
+        summary = exploration.explore_table(*studied[name], output, ignore=["panel_id", "score_id", study.KEY])
+        described = ("feature", "n_missing", "n_unique", "is_categorical", *exploration.RANKING_COLUMNS)
+        return summary.select(F.lit(name).alias("table_name"), *described)
+
+    return reduce(DataFrame.unionByName, map(explored, studied))
 
 
 def export_data_dictionary(spark: SparkSession, data: str) -> DataFrame:

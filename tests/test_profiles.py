@@ -143,7 +143,7 @@ def test_information_of_two_separate_classes(table):
 
 @pytest.mark.parametrize("rows_per_range", [10**6, 9])
 def test_information_equals_brute_force_however_the_values_are_cut(table, monkeypatch, rows_per_range):
-    monkeypatch.setattr(information, "ROWS_PER_RANGE", rows_per_range)
+    monkeypatch.setattr(information, "VALUES_PER_RANGE", rows_per_range)
     random = np.random.default_rng(1)
     labels = np.array([*random.choice(3, 400, p=[0.7, 0.27, 0.03]), 3, 3, 4, 4, 4])
     smooth = random.normal(size=len(labels)) + labels
@@ -198,3 +198,33 @@ def test_exploration_writes_every_report_and_a_rerun_replaces_them(spark, awkwar
     assert run() == sizes
     direct = NumericProfile(read_table(spark, awkward_data, "exams").drop("id")).histogram()
     assert rows(read_table(spark, tmp_path, "histograms")) == rows(direct)
+
+
+def test_any_table_is_explored_against_any_numeric_target(spark, tmp_path):
+    lines = [f"{i},{i % 2},{i % 2 * 100 + i / 7},{'ab'[i % 3 > 0]}," for i in range(40)]
+    (tmp_path / "any.csv").write_text("\n".join(["serial,class,hue,value,never", *lines]))
+    source, output = str(tmp_path / "any.csv"), str(tmp_path / "out")
+    for target, reason in (("absent", "lacks"), ("value", "not a number")):
+        with pytest.raises(ValueError, match=reason):
+            exploration.explore(spark, source, output, target)
+
+    summary = exploration.explore(spark, source, output, "class", ignore=["serial"])
+    assert rows(summary.select("feature", "n_missing", "n_unique", "is_categorical", "n", "mi_rank")) == [
+        ("class", 0, 2, True, None, None),
+        ("hue", 0, 40, False, 40, 1),
+        ("never", 40, 0, True, None, None),
+        ("value", 0, 2, True, None, None),
+    ]
+    assert by_key(summary, "feature")["hue"].mutual_information == pytest.approx(math.log(2), abs=0.02)
+
+
+def test_scores_and_panels_are_explored_with_all_their_columns(spark, sample_data):
+    result = profiling.explore_any_table(spark, sample_data).toPandas().set_index(["table_name", "feature"])
+    panels = load(sample_data, "lab_panels").join(load(sample_data, "exams").num, on="id").drop(columns="id")
+    scores = load(sample_data, "risk_scores").drop(columns="id")
+    for name, raw in (("lab_panels", panels), ("risk_scores", scores)):
+        assert result.n_missing[name].to_dict() == raw.isna().sum().to_dict()
+        assert result.n_unique[name].to_dict() == raw.nunique().to_dict()
+    assert sorted(result.mi_rank["lab_panels"].dropna()) == list(range(1, 22))
+    in_shared_class = scores[["score", "grade"]].dropna().grade.duplicated(keep=False)
+    assert result.n["risk_scores"].dropna().to_dict() == {"score": in_shared_class.sum()}
