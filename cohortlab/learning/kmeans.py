@@ -8,7 +8,6 @@ that its rows would stay where they are.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,8 +25,6 @@ from cohortlab.operators.sampling import sample_matrix
 from cohortlab.operators.stage import Learner, Step
 from cohortlab.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 200
 # A clustering has settled when no centre is further than this from its rows' mean, in root
 # mean square distances of the rows, and no greater share of the rows is nearer to another mean.
@@ -185,8 +182,7 @@ def settle(
                 trials[number] = np.vstack([trials[number], *_furthest_row(points, trials[number], route, number)])
         if not trials:
             return results
-    log.warning("K-means had not settled after %d passes", MAX_PASSES)
-    return results
+    raise RuntimeError(f"K-means has not settled after {MAX_PASSES} passes")
 
 
 def _lacks_clusters(found: Clustering) -> bool:

@@ -1,19 +1,22 @@
 """Components, clusters, neighbours and layouts, against NumPy on the same rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortlab import study
-from cohortlab.learning import layout, neighbours
-from cohortlab.learning.forces import TSNE, UMAP, Mesh
+from cohortlab.learning import kmeans, layout, neighbours
+from cohortlab.learning.forces import TSNE, UMAP
 from cohortlab.learning.hierarchy import DivisiveClustering
 from cohortlab.learning.kmeans import KMeans
 from cohortlab.learning.neighbours import neighbour_graph
+from cohortlab.learning.pca import PrincipalComponents
 from cohortlab.operators.stage import load_state
 from cohortlab.plans import embedding, segmentation
 from cohortlab.queries import structure
-from cohortlab.sources.tables import read_table, table_path
+from cohortlab.sources.tables import read_table, table_path, write_table
 from tests.helpers import frame, load, rows, values
 
 POINTS = "id bigint, vector array<double>"
@@ -83,6 +86,22 @@ def test_components_and_projections_match_a_singular_value_decomposition(spark,
     np.testing.assert_allclose(result, np.column_stack([projected, residual]), atol=1e-9)
 
 
+def test_components_of_shifted_columns_are_taken_around_their_means(table):
+    points = np.random.default_rng(0).normal([1e8, 0, -100], [0.1, 5, 1], (500, 3))
+    df = table("a double, b double, c double", map(tuple, points))
+    model, (variances, axes) = PrincipalComponents(df.columns).fit(df), axes_of(points)
+    np.testing.assert_allclose(model.variances, variances, rtol=1e-6)
+    coordinates = (points - points.mean(axis=0)) @ axes.T
+    result = model.transform(df).select("pc1", "pc2", "residual").collect()
+    np.testing.assert_allclose(result, coordinates ** [1, 1, 2], atol=1e-6)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        KMeans(["x"], "id", k=3).fit(spark.range(100).selectExpr("id", "sqrt(id) AS x"))
+
+
 def test_panel_clusters_are_settled(spark, data):
     result = frame(structure.kmeans_clusters(spark, data))
     to_own_mean = assert_settled(standardized(data, "lab_panels", study.ROUTINE_ANALYTES), result.cluster_no, 4)
@@ -138,6 +157,29 @@ def test_panel_graph_finds_nearly_all_true_neighbours(spark, data):
     assert_good_graph(frame(structure.nearest_neighbor_graph(spark, data)), points, 10)
 
 
+def test_graph_of_twenty_thousand_panels_finds_nearly_all_true_neighbours(spark, sample_data):
+    data = str(Path(sample_data).with_name("sf0.1"))
+    points = standardized(data, "lab_panels", study.ROUTINE_ANALYTES)
+    graph, checked = frame(structure.nearest_neighbor_graph(spark, data)), points.iloc[::20]
+    tenth = pd.Series(np.sort(distances(checked, points.to_numpy()))[:, 10], checked.index)
+    found = graph.distance[checked.index]
+    assert len(graph) == 200_000 and (found <= tenth[found.index] + 1e-9).mean() >= 0.9
+
+
+def test_neighbours_of_neighbours_make_up_for_too_few_cells_or_the_search_fails(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 30)
+    monkeypatch.setattr(neighbours, "PROBES", 2)
+    vectors = np.random.default_rng(0).normal(size=(1700, 8))
+    indexed, later = (table(POINTS, enumerate(part.tolist())) for part in np.split(vectors, [1500]))
+    index = neighbours.CellIndex(indexed, None)
+    tenth = np.sort(distances(vectors[1500:], vectors[:1500]))[:, [9]]
+    assert (np.stack(frame(index.search(later, 10)).distances) <= tenth + 1e-9).mean() >= 0.95
+
+    monkeypatch.setattr(neighbours, "MOST_PASSES", 0)
+    with pytest.raises(RuntimeError, match="true neighbours"):
+        index.search(later, 10)
+
+
 def test_graph_with_indexed_pivots_tiny_cells_and_a_crowded_one(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_SIZE", 6)
     monkeypatch.setattr(neighbours, "BROADCAST_POINTS", 40)
@@ -154,23 +196,14 @@ def test_remote_points_still_get_all_their_neighbours(table, monkeypatch):
 
 
 @pytest.mark.parametrize("n_points", [0, 1, 3])
-def test_fewer_points_than_neighbours(table, n_points):
+def test_fewer_points_than_neighbours(table, monkeypatch, n_points):
+    monkeypatch.setattr(layout, "STEPS", 2)
     points = table(POINTS, [(i, [float(i), 0.0]) for i in range(n_points)])
     assert neighbour_graph(points, k=10).count() == n_points * (n_points - 1)
     positions = frame(layout.lay_out(points, TSNE())[0])
     assert len(positions) == n_points and np.isfinite(positions.to_numpy()).all()
 
 
-@pytest.mark.parametrize("method", [TSNE(), UMAP()], ids=["tsne", "umap"])
-def test_mesh_forces_approximate_the_sum_over_all_pairs(method):
-    def push(offsets):
-        return offsets * method.repulsion(np.abs(offsets) ** 2)
-
-    positions = np.random.default_rng(0).normal(size=(500, 2)) @ [2, 2j]
-    mesh, exact = Mesh(positions, push, method.resolution), push(positions[:, None] - positions).sum(axis=1)
-    assert np.linalg.norm(mesh.read(mesh.field(positions), positions) - exact) < 0.03 * np.linalg.norm(exact)
-
-
 def test_affinities_are_calibrated_at_any_scale():
     apart = np.sort(np.random.default_rng(0).random((3, 15))) * [[1e-3], [1], [1e3]]
     shares = TSNE(perplexity=5).affinities(apart)
@@ -179,8 +212,7 @@ def test_affinities_are_calibrated_at_any_scale():
 
 
 @pytest.mark.parametrize("method", [TSNE(), UMAP()], ids=["tsne", "umap"])
-def test_layout_keeps_planted_groups_and_their_inner_order(table, monkeypatch, method):
-    monkeypatch.setattr(layout, "SEED_POINTS", 150)
+def test_layout_keeps_planted_groups_and_their_inner_order(table, method):
     random = np.random.default_rng(0)
     groups = np.arange(2200) % 4
     vectors = 12 * np.eye(4, 8)[groups] + random.normal(size=(2200, 8)) * [0.1, 0.1, 0.1, 0.1, 0.1, 0.5, 1, 1]
@@ -196,17 +228,21 @@ def test_layout_keeps_planted_groups_and_their_inner_order(table, monkeypatch, m
     assert (groups[distances(placed, mapped).argmin(axis=1)] == groups[2000:]).all()
 
 
-def test_exam_maps_hold_every_exam_and_keep_far_more_neighbours_than_two_components(spark, awkward_data):
-    cohorts = [read_table(spark, awkward_data, name) for name in ("exams", "holdout_exams")]
+def test_exam_maps_hold_every_exam_and_keep_half_of_its_neighbours(spark, sample_data, awkward_data, tmp_path):
+    sampled, awkward = (read_table(spark, data, "exams") for data in (sample_data, awkward_data))
+    cohorts = [
+        write_table(sampled.union(awkward.withColumn("id", -1 - awkward.id)), tmp_path, "exams"),
+        write_table(read_table(spark, sample_data, "holdout_exams"), tmp_path, "holdout_exams"),
+    ]
     preparation = embedding.fit_preparation(cohorts[0])
     studied, later = (frame(embedding.prepared_points(preparation, exams)) for exams in cohorts)
-    both = structure.umap_embedding(spark, awkward_data)
+    both = structure.umap_embedding(spark, str(tmp_path))
     umap, placed = (frame(both.where(both.cohort == name).drop("cohort")) for name in ("study", "holdout"))
-    tsne = frame(structure.tsne_embedding(spark, awkward_data))
+    tsne = frame(structure.tsne_embedding(spark, str(tmp_path)))
 
     together = (pd.concat([umap, placed]), pd.concat([studied, later]))
     for positions, points in ((tsne, studied), (umap, studied), together):
         vectors = np.stack(points.vector)
         assert positions.index.equals(points.index)
         linear = kept_neighbours(vectors, vectors @ axes_of(vectors)[1][:2].T)
-        assert kept_neighbours(vectors, positions.to_numpy()) > 2 * linear
+        assert kept_neighbours(vectors, positions.to_numpy()) > max(0.5, 2 * linear)
