@@ -25,6 +25,9 @@ PIVOT_SAMPLE = 512
 
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _FIRST_BATCH = 64
+_STEPS = np.iinfo(np.int16).max
+# Integer inner products below each size are exact in this type. The narrowest is the fastest.
+_EXACT_BELOW = {2**24: np.float32, 2**53: np.float64, 2**63: np.int64}
 # Caps are raised by this share of the squares they are made from, which is far more than rounding can take.
 _ROUNDING = 1e-9
 
@@ -95,12 +98,18 @@ def top_inner_products(
 
 
 class PivotTable:
-    """One block of candidates with their distances to the pivots. ``n_scored`` counts the inner products taken."""
+    """One block of candidates with their distances to the pivots. ``n_scored`` counts the inner products taken.
+
+    Distances and caps are held in 16-bit steps, rounded to the safe side, so that
+    the table fits the processor's cache and candidates are ordered by a radix sort.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors, self._distances = ids, vectors, np.ascontiguousarray(distances.T)
+        self._ids, self._step = ids, max(distances.max(), 1) / _STEPS
+        self._distances = np.ascontiguousarray(self._in_steps(distances).T)
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
-        self._magnitudes = self._squares + np.square(distances).max(axis=1)
+        self._vectors = {limit: vectors.astype(kind) for limit, kind in _EXACT_BELOW.items()}
+        self._gaps = np.empty_like(self._distances)
         self.n_scored = 0
 
     def search(
@@ -108,12 +117,12 @@ class PivotTable:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` candidates for a query with these distances to the pivots."""
         square = np.square(vector, dtype=float).sum()
-        if square * self._squares.max() >= 2.0**126:
+        largest_score = np.sqrt(square * self._squares.max())
+        vectors = next((typed for limit, typed in self._vectors.items() if largest_score < limit), None)
+        if vectors is None:
             raise OverflowError("The vectors are too long for their inner products to fit in 64 bits")
-        gaps = self._distances - distances[:, None]
-        least_distances = np.abs(gaps, out=gaps).max(axis=0)
-        caps = (square + self._squares - least_distances**2) / 2 + _ROUNDING * (square + self._magnitudes)
-        order = np.argsort(-caps)
+        vector = vector.astype(vectors.dtype)
+        caps, order = self._caps(square, distances)
         if skipped_id is not None:
             order = order[self._ids[order] != skipped_id]
 
@@ -124,7 +133,7 @@ class PivotTable:
             start += len(batch)
             batch = batch[caps[batch] >= to_beat]
             self.n_scored += len(batch)
-            products = self._vectors.take(batch, axis=0) @ vector
+            products = (vectors.take(batch, axis=0) @ vector).astype(np.int64)
             good = products >= to_beat
             ids, scores = np.concatenate([ids, self._ids[batch[good]]]), np.concatenate([scores, products[good]])
             best = np.lexsort((ids, -scores))[:k]
@@ -132,6 +141,19 @@ class PivotTable:
             to_beat = scores[-1] if len(best) == k else to_beat
         return ids, scores
 
+    def _in_steps(self, distances: np.ndarray) -> np.ndarray:
+        return np.minimum(distances / self._step, _STEPS).astype(np.int16)
+
+    def _caps(self, square: float, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What no candidate's score can exceed, and the candidates from the highest cap down."""
+        gaps = np.subtract(self._distances, self._in_steps(distances)[:, None], out=self._gaps)
+        least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - 1, 0) * self._step
+        caps = (square + self._squares) * (0.5 + _ROUNDING) - np.square(least_distances) * (0.5 - _ROUNDING)
+        highest = caps.max()
+        step = max(highest - caps.min(), 1) / _STEPS
+        below_highest = ((highest - caps) / step).astype(np.int16)
+        return highest - below_highest * step, below_highest.argsort(stable=True)
+
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """The origin, whose bound is Cauchy and Schwarz's, and then each time the row farthest from all chosen."""
