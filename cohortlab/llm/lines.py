@@ -2,7 +2,11 @@
 
 The join is PPJoin (Xiao et al., WWW 2008). The tokens of each line are ordered from rare to frequent, and
 only a prefix of them is indexed. Two lines are compared only if their prefixes share a token, their lengths
-are close enough, and enough tokens follow that one in both. What is left is verified on the words themselves.
+are close enough, and enough tokens follow that one in both. What is left is verified on the whole sets.
+Tokens are compared by 64-bit hashes.
+
+Ordering tokens is the costly part, so the prefix filter is first applied with a rougher order that needs no
+counts. That clears the great majority of lines, which are like no other, and loses no match.
 
 Only the existence of an earlier match matters, which keeps large families of lines from becoming all their
 pairs: identical lines are merged before the join, and a line that matches one of its family's most copied
@@ -12,20 +16,26 @@ lines is settled without meeting the others.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import bind, column, constant
-from cohortlab.llm.corpus import WHITE_SPACE, ids_and_texts, single_spaced
+from cohortlab.functions.parsing import ASCII_WHITE_SPACE
+from cohortlab.llm.corpus import WHITE_SPACE, ids_and_texts
 from cohortlab.llm.similarity import JaccardThreshold
+from cohortlab.operators.lookup import join_lookup
 from cohortlab.sources.scratch import materialize, working_tables
 
 # Tokens are counted in this many bits of their hash, so that the table of rarities has a fixed size.
 _RARITY_BITS = 16
 # How many of the lines under a token every other line tries first.
 _FIRST_TRIES = 4
+# So many of the most frequent tokens of a sample are spread over all tasks. That affects speed, never results.
+_HOT_TOKENS, _SAMPLED_ONE_IN = 10_000, 100
 
 
 def remove_repeated_lines(
@@ -41,9 +51,10 @@ def remove_repeated_lines(
     Null text stays null and has no lines. A row with a null id takes no part and is returned as it is.
     Rows that repeat an id and its text count as one document, and each gets the same text.
     """
+    similar = JaccardThreshold(threshold)
     with working_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(ids_and_texts(docs, id_col, text_col)))
-        matched = _later_matches(lines, JaccardThreshold(threshold), shingle_words, store)
+        matched = _later_matches(_suspects(lines, similar, shingle_words, store), similar, shingle_words, store)
         kept = materialize(
             lines.join(matched, "place", "left_anti")
             .groupBy("place.doc_id")
@@ -52,55 +63,127 @@ def remove_repeated_lines(
 
     rows = docs.select(F.struct("*").alias("row"), column(id_col).cast("long").alias("doc_id"))
     rows = rows.join(kept.hint("shuffle_hash"), "doc_id", "left")
-    rows = rows.withColumn("lines", F.split(F.col("row")[text_col], "\n"))
-    untouched = F.transform("lines", lambda line, number: F.when(F.isnull("doc_id") | _is_blank(line), number))
-    numbers = F.array_union(F.array_compact(untouched), F.coalesce("kept", F.array()))
-    rows = rows.withColumn("numbers", F.sort_array(numbers))
-
-    n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "numbers"))
-    result = {name: F.col("row")[name] for name in docs.drop("n_lines", "n_removed").columns} | {
-        text_col: F.array_join(F.transform("numbers", lambda number: F.get("lines", number)), "\n"),
-        "n_lines": n_lines,
-        "n_removed": n_lines - n_kept,
-    }
+    rows = rows.withColumn("rebuilt", bind(F.split(F.col("row")[text_col], "\n"), _rebuilt))
+    result = {name: F.col("row")[name] for name in docs.drop("n_lines", "n_removed").columns}
+    result |= {text_col: F.col("rebuilt.text")} | {name: F.col("rebuilt")[name] for name in ("n_lines", "n_removed")}
     return rows.select(*(value.alias(name) for name, value in result.items()))
 
 
+def _rebuilt(lines: Column) -> Column:
+    """A document's ``text`` of the ``kept`` lines and of those that took no part, and the counts of its lines."""
+    untouched = F.transform(lines, lambda line, number: F.when(F.isnull("doc_id") | _is_blank(line), number))
+
+    def described(numbers: Column) -> Column:
+        n_lines, n_kept = (F.coalesce(F.array_size(part), F.lit(0)).cast("long") for part in (lines, numbers))
+        text = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+        return F.struct(text.alias("text"), n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"))
+
+    return bind(F.sort_array(F.array_union(F.array_compact(untouched), F.coalesce("kept", F.array()))), described)
+
+
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(f"[^{WHITE_SPACE}]")
+    return F.ltrim(line, F.lit(ASCII_WHITE_SPACE)) == ""
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalized ``line`` once, with the ``place`` where it first stands and its number of ``copies``."""
+    """Each ``line`` once, with the ``place`` where it first stands and its number of ``copies``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = texts.where(F.isnotnull("doc_id")).select("doc_id", numbered).where(~_is_blank(F.col("line")))
-    return lines.groupBy(F.trim(single_spaced(F.lower("line"))).alias("line")).agg(
-        F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("copies")
+    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("copies"))
+
+
+def _suspects(
+    lines: DataFrame, threshold: JaccardThreshold, width: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The lines that have as many tokens of their rough prefix in other prefixes as a match would need."""
+    sampled = _rough_prefixes(lines.where(_line_key() % _SAMPLED_ONE_IN == 0), threshold, width)
+    hot = sampled.groupBy("token").count().where("count > 1").orderBy(F.desc("count"), "token").limit(_HOT_TOKENS)
+    flagged = _rough_prefixes(lines, threshold, width).join(F.broadcast(store(hot)), "token", "left")
+    # A hot token is known to be shared. It becomes a negative number of its own, so that no task receives it all.
+    token = F.when(F.isnull("count"), F.col("token")).otherwise(F.xxhash64("entry").bitwiseOR(-(2**63)))
+    entries = flagged.select("entry", token.alias("token"))
+
+    # As long as neither side renames a column, Spark computes and shuffles the entries once for both.
+    is_shared = F.expr("own.token = other.token AND (own.entry != other.entry OR own.token < 0)")
+    shared = entries.alias("own").join(entries.alias("other").hint("merge"), is_shared, "left_semi")
+    line, needed = F.shiftright("entry", 16), F.shiftright("entry", 8).bitwiseAND(255)
+    keys = store(shared.groupBy(line.alias("key")).agg((F.count("*") >= F.min(needed)).alias("enough")).where("enough"))
+    return store(join_lookup(lines.withColumn("key", _line_key()), keys.select("key"), ["key"], "left_semi"))
+
+
+def _rough_prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -> DataFrame:
+    """Every ``token`` of each line's prefix, if tokens that start with a longer word count as rarer.
+
+    Tokens with different first words differ, so those that start with a line's p rarest words include its p
+    first tokens, and only they have to be hashed. Prefixes are a little longer than usual, and so two that
+    match share several tokens (Wang, Li and Feng, SIGMOD 2012), which one common phrase does not supply.
+    ``entry`` packs the line's key, a byte for how many it needs to share, and a byte of the token's position.
+    """
+
+    def rarity(word: Column) -> Column:
+        return F.shiftleft(F.octet_length(word), 16).bitwiseOR(F.shiftrightunsigned(F.hash(word), 16))
+
+    def extension(n_tokens: Column) -> Column:
+        return F.least(F.shiftright(n_tokens, 5) + 1, F.lit(254))
+
+    first_words = F.slice("words", 1, F.greatest(F.size("words") - width + 1, F.lit(1)))
+    rated = lines.select(_line_key().alias("key"), _words()).withColumn("rarities", F.transform(first_words, rarity))
+    rated = rated.withColumn("levels", F.sort_array(F.array_distinct("rarities")))
+    most_tokens, fewest_tokens = F.size("rarities"), F.size("levels")
+    length = threshold.prefix_length(most_tokens) + extension(most_tokens)
+    least_overlap = fewest_tokens - threshold.prefix_length(fewest_tokens) + 1
+    needed = F.least(least_overlap, extension(least_overlap) + 1)
+    cut = rated.select(
+        F.shiftleft("key", 16).bitwiseOR(F.shiftleft(needed, 8)).alias("entry"),
+        # If this could be null, Spark would test that at the scan by computing everything once more.
+        F.coalesce(F.col("levels")[F.greatest(fewest_tokens - length, F.lit(0))], F.lit(0)).alias("least"),
+        "words",
+        "rarities",
     )
+    chosen = cut.select("*", F.posexplode_outer("rarities").alias("start", "rarity")).where("rarity >= least")
+    start = F.coalesce("start", F.lit(0))
+    entry = F.col("entry").bitwiseOR(start.bitwiseAND(255))
+    return chosen.select(entry.alias("entry"), F.shiftrightunsigned(_token(start, width), 1).alias("token"))
+
+
+def _line_key() -> Column:
+    """48 bits that stand for a ``place``. A clash can only make one more line a suspect."""
+    return F.shiftright(F.xxhash64("place"), 16)
 
 
 def _later_matches(
     lines: DataFrame, threshold: JaccardThreshold, width: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The ``place`` of every distinct line that matches an earlier one."""
-    with working_tables(lines.sparkSession) as store_briefly:
-        prefixes = store_briefly(_prefixes(lines, threshold, width))
-        entries = prefixes.select("place", "copies", "size", F.posexplode("prefix").alias("position", "token"))
-        entries = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
-        # The shorter line of a pair has the first common token early enough to match a line of its own size.
-        is_early = threshold.is_met(F.col("rest"), F.col("size"), F.col("size"))
-        tokens = entries.groupBy("token").agg(((F.count("*") > 1) & F.bool_or(is_early)).alias("joins"))
-        joining = store_briefly(tokens.where("joins").select("token"))
-        entries = store(entries.join(joining.hint("shuffle_hash"), "token", "left_semi"))
-
-    suspects = lines.join(entries.select("place").distinct().hint("shuffle_hash"), "place", "left_semi")
-    sets = store(suspects.select("place", _shingles(width).alias("tokens")))
-
-    most_copied = Window.partitionBy("token").orderBy(F.desc("copies"), "place")
-    templates = store(entries.withColumn("rank", F.row_number().over(most_copied)).where(f"rank <= {_FIRST_TRIES}"))
-    settled = store(_verified(_candidates(entries, templates, threshold), sets, threshold))
-    unsettled = entries.join(settled, "place", "left_anti")
-    return settled.union(_verified(_candidates(unsettled, entries, threshold), sets, threshold))
+    sets = store(_ordered_sets(lines, width))
+    sized = sets.withColumn("size", F.size("tokens").cast("long"))
+    prefix = F.slice("tokens", 1, threshold.prefix_length(F.col("size")))
+    entries = sized.select("place", "copies", "size", F.posexplode(prefix).alias("position", "token"))
+    entries = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+    # The shorter line of a pair has the first common token early enough to match a line of its own size.
+    is_early = threshold.is_met(F.col("rest"), F.col("size"), F.col("size"))
+    tokens = entries.groupBy("token").agg(F.count("*").alias("n_lines"), F.bool_or(is_early).alias("is_early"))
+    joining = store(tokens.where("n_lines > 1 AND is_early").drop("is_early"))
+    entries = store(entries.join(joining.hint("shuffle_hash"), "token"))
+
+    is_crowded = F.col("n_lines") > 2 * _FIRST_TRIES
+    crowded = entries.where(is_crowded)
+    rank = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("copies"), "place"))
+    templates = crowded.withColumn("rank", rank).where(F.col("rank") <= _FIRST_TRIES).drop("rank")
+    tried_first = entries.where(~is_crowded).union(templates)
+    settled = store(_verified(_candidates(entries, tried_first, threshold), sets, threshold))
+    unsettled = crowded.join(settled, "place", "left_anti")
+    return settled.union(_verified(_candidates(unsettled, crowded, threshold), sets, threshold))
+
+
+def _words() -> Column:
+    """The lower-cased words of ``line``. Most lines have only lone spaces, at which splitting is much faster."""
+
+    def split(line: Column) -> Column:
+        is_irregular = reduce(or_, map(line.contains, ["  ", *"\t\v\f\r"]))
+        return F.when(is_irregular, F.split(line, f"[{WHITE_SPACE}]+")).otherwise(F.split(line, " "))
+
+    return bind(F.lower(F.btrim("line", F.lit(ASCII_WHITE_SPACE))), split).alias("words")
 
 
 def _starts(words: Column, width: int) -> Column:
@@ -112,22 +195,13 @@ def _token(start: Column, width: int) -> Column:
     return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
 
 
-def _shingles(width: int) -> Column:
-    """The tokens of ``line`` as text."""
-
-    def of(words: Column) -> Column:
-        return F.transform(_starts(words, width), lambda start: F.array_join(F.slice(words, start + 1, width), " "))
-
-    return F.array_distinct(bind(F.split("line", " "), of))
-
-
-def _prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -> DataFrame:
-    """The ``size`` of each line's token set and the ``prefix`` of its rarest tokens.
+def _ordered_sets(lines: DataFrame, width: int) -> DataFrame:
+    """The distinct ``tokens`` of each line, from rare to frequent.
 
-    All tokens of all lines are counted by the leading bits of their hashes, and those bits are then replaced
+    The tokens of these lines are counted by the leading bits of their hashes, and those bits are then replaced
     by the rank of their count. Tokens stay as distinct as they were, and sorting them orders them by rarity.
     """
-    split = lines.select("place", "copies", F.split("line", " ").alias("words"))
+    split = lines.select("place", "copies", _words())
     starts, low_bits = _starts(F.col("words"), width), 64 - _RARITY_BITS
     counted = split.select("words", F.explode(starts).alias("start"))
     counted = counted.groupBy(F.shiftrightunsigned(_token(F.col("start"), width), low_bits).alias("bucket")).count()
@@ -140,10 +214,7 @@ def _prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -> Data
         return F.shiftleft(rank, low_bits).bitwiseOR(token.bitwiseAND(2**low_bits - 1))
 
     tokens = F.transform(F.transform(starts, lambda start: _token(start, width)), by_rarity)
-    ordered = split.select("place", "copies", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
-    size = F.size("tokens").cast("long")
-    prefix = F.slice("tokens", 1, threshold.prefix_length(size))
-    return ordered.select("place", "copies", size.alias("size"), prefix.alias("prefix"))
+    return split.select("place", "copies", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: JaccardThreshold) -> DataFrame:
@@ -161,6 +232,6 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: JaccardThreshol
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    earlier = sets.toDF("earlier_place", "earlier_tokens")
+    earlier = sets.selectExpr("place AS earlier_place", "tokens AS earlier_tokens")
     compared = pairs.join(earlier.hint("merge"), "earlier_place").join(sets.hint("merge"), "place")
     return compared.where(threshold.matches(F.col("tokens"), F.col("earlier_tokens"))).select("place").distinct()
