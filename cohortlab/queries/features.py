@@ -118,10 +118,11 @@ def encode_one_hot(spark: SparkSession, data: str) -> DataFrame:
     columns = ["cp", "fbs", "restecg", "slope", "thal"]
     encoder = OneHotEncoder(columns).fit(read_table(spark, data, "exams"))
     labels = constant(encoder.labels, "array<string>")
-    return encoder.transform(read_table(spark, data, "holdout_exams")).select(
+    encoded = encoder.transform(read_table(spark, data, "holdout_exams"))
+    return encoded.select(
         study.KEY,
         F.array(*map(column, encoder.indicator_names)).cast("array<double>").alias("indicators"),
-        F.array_compact(F.array(*(labels[encoder.slot(name)] for name in columns))).alias("hot_names"),
+        F.array_compact(F.array(*(labels[encoder.slot(encoded, name)] for name in columns))).alias("hot_names"),
     )
 
 
