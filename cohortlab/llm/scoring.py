@@ -65,8 +65,14 @@ def score_documents(
     Null text is empty text. Null ids and repeated rows are scored like any other, and other columns are ignored.
     """
     texts = ids_and_texts(docs, id_col, text_col)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_blocks(texts, block_bytes)))
-    blocks = texts.withColumn("block", block).groupBy("block")
+    n_blocks = count_blocks(texts, block_bytes)
+    # With several partitions for each block, a task seldom gets more than one.
+    n_partitions = max(4 * n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_partitions, "block").groupBy("block")
+
+    blocks = by_block(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))))
     fetched = [_fetch(blocks, model.table, model.keys) for model in models]
     parameters = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), fetched)
     scorers = [(model.table.columns, model.score) for model in models]
@@ -80,7 +86,7 @@ def score_documents(
         return pa.table(result)
 
     schema = ", ".join(["doc_id long", *(model.schema for model in models)])
-    return blocks.cogroup(parameters.groupBy("block")).applyInArrow(score_block, schema)
+    return blocks.cogroup(by_block(parameters)).applyInArrow(score_block, schema)
 
 
 def _fetch(blocks: GroupedData, table: DataFrame, keys: Callable[[pa.Array], pa.Array]) -> DataFrame:
