@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from cohortlab.functions.columns import column
 from cohortlab.llm.buffers import MEGABYTE, SPACE, as_bytes, translate
 from cohortlab.llm.corpus import text_or_empty, with_scores
-from cohortlab.llm.ngrams import MARGIN, SparseRows, byte_ngrams, count_features, describe_all
+from cohortlab.llm.ngrams import MARGIN, SparseRows, byte_ngrams, count_features, describe_slices, stacked
 from cohortlab.llm.svm import Hyperplane, confidence, fit_hinge, sample_by_label
 
 UNDETERMINED = "und"
@@ -137,7 +137,7 @@ def fit_language_identifier(
     if n_machines * 4 * 2**bits > MOST_MODEL_BYTES:
         raise ValueError(f"{n_machines} machines are too many to broadcast; name smaller families or lower bits")
 
-    rows = describe_all([text for text, _ in lessons], lambda texts: _describe(texts, bits))
+    rows = stacked(describe_slices([text for text, _ in lessons], lambda texts: _describe(texts, bits)))
 
     def separate(these: np.ndarray, those: np.ndarray) -> Hyperplane:
         return fit_hinge(rows, these.astype(int) - those, 2**bits, cost)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cohortlab.llm.buffers import SLICE_ROWS, SPACE, offsets, owners, segment_sums, slices
+from cohortlab.llm.buffers import MEGABYTE, SLICE_ROWS, SPACE, offsets, owners, segment_sums, slices
 
 # A row number within a slice and a feature number share one 32-bit sort key.
 MOST_BITS = 32 - (SLICE_ROWS - 1).bit_length()
@@ -24,7 +24,7 @@ Occurrences = tuple[np.ndarray, np.ndarray]
 
 
 class SparseRows(NamedTuple):
-    """A matrix in compressed sparse row form."""
+    """A matrix in compressed sparse row form, with 32-bit unsigned columns and 32-bit float values."""
 
     bounds: np.ndarray
     columns: np.ndarray
@@ -71,9 +71,18 @@ def count_features(kinds: Iterable[Occurrences], n_rows: int, bits: int) -> Spar
     return SparseRows(bounds, distinct & np.uint32(2**bits - 1), np.diff(runs).astype(np.float32))
 
 
-def describe_all(texts: Sequence[str], describe: Callable[[pa.Array], SparseRows]) -> SparseRows:
-    """Apply ``describe`` to a training sample slice by slice, and stack the rows."""
+def describe_slices(texts: Sequence[str], describe: Callable[[pa.Array], SparseRows]) -> Iterator[SparseRows]:
+    """Apply ``describe`` to a training sample a little at a time."""
     column = pa.array(texts, pa.string())
-    bounds, columns, values = zip(*(describe(column[part]) for part in slices(column)))
-    lengths = np.concatenate([np.diff(part) for part in bounds])
-    return SparseRows(offsets(lengths), np.concatenate(columns), np.concatenate(values))
+    return (describe(column[part]) for part in slices(column, MEGABYTE // 8))
+
+
+def stacked(parts: Iterable[SparseRows]) -> SparseRows:
+    """The rows of all parts. The arrays grow in place, so no entry is held twice."""
+    lengths, columns, values = [], bytearray(), bytearray()
+    for part in parts:
+        lengths.append(np.diff(part.bounds))
+        columns += part.columns.data
+        values += part.values.data
+    bounds = offsets(np.concatenate(lengths))
+    return SparseRows(bounds, np.frombuffer(columns, np.uint32), np.frombuffer(values, np.float32))

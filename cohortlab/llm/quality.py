@@ -28,7 +28,7 @@ from cohortlab.llm.buffers import (
     word_spans,
 )
 from cohortlab.llm.corpus import text_or_empty, with_scores
-from cohortlab.llm.ngrams import MARGIN, Occurrences, SparseRows, byte_ngrams, count_features, describe_all
+from cohortlab.llm.ngrams import MARGIN, Occurrences, SparseRows, byte_ngrams, count_features, describe_slices, stacked
 from cohortlab.llm.svm import Hyperplane, confidence, fit_hinge, sample_by_label
 
 # Reduces a byte to its kind: small letter (as which all of UTF-8 beyond ASCII counts), capital, digit, or itself.
@@ -90,14 +90,19 @@ def fit_quality_classifier(
         nothing = np.zeros(width, np.float32)
         return QualityClassifier(nothing, Hyperplane(nothing, (True in sample) - (False in sample)), bits)
 
+    def described(texts: list[str]) -> Iterator[SparseRows]:
+        return describe_slices(texts, lambda some: _describe(some, bits))
+
     good, bad = sample[True], sample[False]
-    rows = describe_all(good + bad, lambda texts: _describe(texts, bits))
-    in_good, in_bad = (np.bincount(part, minlength=width) for part in np.split(rows.columns, [rows.bounds[len(good)]]))
+    in_good, in_bad = np.zeros((2, width))
+    for counts, texts in ((in_good, good), (in_bad, bad)):
+        for part in described(texts):
+            np.add.at(counts, part.columns, 1.0)
     seen = in_good + in_bad > 0
     in_good, in_bad = in_good + smoothing, in_bad + smoothing
     ratios = np.where(seen, np.log(in_good / in_good[seen].sum() * in_bad[seen].sum() / in_bad), 0).astype(np.float32)
 
-    rows = rows.unit_length(ratios.take(rows.columns))
+    rows = stacked(part.unit_length(ratios.take(part.columns)) for part in described(good + bad))
     return QualityClassifier(ratios, fit_hinge(rows, np.repeat([1, -1], [len(good), len(bad)]), width, cost), bits)
 
 
