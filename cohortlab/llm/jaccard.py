@@ -150,10 +150,12 @@ class _TokenGroupMatrix:
         """The rows of the matrix: bounded parts of groups, with their ``members`` and the ``union`` of these."""
         n_parts = F.ceil(F.sum(F.size("shared")) / PART_SHINGLES).alias("n_parts")
         sized = queries.join(self._store(queries.groupBy("group").agg(n_parts)).hint("merge"), "group")
-        parts = sized.groupBy("group", F.pmod(F.xxhash64("id"), "n_parts").alias("part")).agg(
+        # As one key, the parts of a group are shuffled apart instead of staying in the task that joined them.
+        parts = sized.groupBy(F.struct("group", F.pmod(F.xxhash64("id"), "n_parts")).alias("part")).agg(
             F.collect_list(F.struct("id", "size", "shared")).alias("members"), F.min("size").alias("least_size")
         )
-        return parts.withColumn("union", F.array_distinct(F.flatten("members.shared")))
+        union = F.array_distinct(F.flatten("members.shared"))
+        return parts.select("part.group", "members", "least_size", union.alias("union"))
 
     def _open_groups(self, own_too: bool) -> DataFrame:
         """Every set beside each part of a group whose union leaves room for a match that is no larger than itself."""
