@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from cohortlab.session import settings
 from cohortlab.sources import files
 from cohortlab.sources.tables import local_table
 
@@ -58,12 +59,10 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     many steps needs the disk of its largest step. What the block returns must not read these tables.
     """
     folder = new_folder(spark, "working")
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        yield lambda df: _write_and_read(df, files.join(folder, uuid.uuid4().hex))
+        with settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield lambda df: _write_and_read(df, files.join(folder, uuid.uuid4().hex))
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
         files.remove_own_folder(spark, folder)
 
 
