@@ -22,12 +22,14 @@ from operator import or_
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from cohortlab.functions.columns import bind, column, constant
 from cohortlab.functions.parsing import ASCII_WHITE_SPACE
-from cohortlab.llm.corpus import WHITE_SPACE, ids_and_texts
+from cohortlab.llm.corpus import ids_and_texts, single_spaced
 from cohortlab.llm.similarity import JaccardThreshold
 from cohortlab.operators.lookup import join_lookup
+from cohortlab.session import settings
 from cohortlab.sources.scratch import materialize, working_tables
 
 # Tokens are counted in this many bits of their hash, so that the table of rarities has a fixed size.
@@ -36,6 +38,11 @@ _RARITY_BITS = 16
 _FIRST_TRIES = 4
 # So many of the most frequent tokens of a sample are spread over all tasks. That affects speed, never results.
 _HOT_TOKENS, _SAMPLED_ONE_IN = 10_000, 100
+# Spark then joins by hashing if it has measured every partition to be this small, and otherwise by sorting.
+_HASH_SMALL_PARTITIONS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def remove_repeated_lines(
@@ -55,11 +62,7 @@ def remove_repeated_lines(
     with working_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(ids_and_texts(docs, id_col, text_col)))
         matched = _later_matches(_suspects(lines, similar, shingle_words, store), similar, shingle_words, store)
-        kept = materialize(
-            lines.join(matched, "place", "left_anti")
-            .groupBy("place.doc_id")
-            .agg(F.collect_list("place.line_no").alias("kept"))
-        )
+        kept = materialize(_kept_numbers(lines, matched))
 
     rows = docs.select(F.struct("*").alias("row"), column(id_col).cast("long").alias("doc_id"))
     rows = rows.join(kept.hint("shuffle_hash"), "doc_id", "left")
@@ -69,6 +72,14 @@ def remove_repeated_lines(
     return rows.select(*(value.alias(name) for name, value in result.items()))
 
 
+def _kept_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per ``doc_id``, as ``kept``, the numbers of its distinct lines that are not among the matched ones."""
+    gone = matched.select("place.doc_id", F.col("place.line_no").alias("gone"))
+    numbers = lines.select("place.*").unionByName(gone, allowMissingColumns=True)
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
+    return numbers.groupBy("doc_id").agg(kept.alias("kept"))
+
+
 def _rebuilt(lines: Column) -> Column:
     """A document's ``text`` of the ``kept`` lines and of those that took no part, and the counts of its lines."""
     untouched = F.transform(lines, lambda line, number: F.when(F.isnull("doc_id") | _is_blank(line), number))
@@ -86,10 +97,13 @@ def _is_blank(line: Column) -> Column:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each ``line`` once, with the ``place`` where it first stands and its number of ``copies``."""
+    """Each ``line`` once, lower-cased and with plain spaces, with its first ``place`` and its number of ``copies``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = texts.where(F.isnotnull("doc_id")).select("doc_id", numbered).where(~_is_blank(F.col("line")))
-    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("copies"))
+    has_other_spaces = reduce(or_, map(F.col("line").contains, "\t\v\f\r"))
+    plain = F.lower(F.when(has_other_spaces, single_spaced(F.col("line"))).otherwise(F.col("line")))
+    lines = lines.select(plain.alias("line"), F.struct("doc_id", "line_no").alias("place"))
+    return lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
 
 
 def _suspects(
@@ -105,10 +119,12 @@ def _suspects(
 
     # As long as neither side renames a column, Spark computes and shuffles the entries once for both.
     is_shared = F.expr("own.token = other.token AND (own.entry != other.entry OR own.token < 0)")
-    shared = entries.alias("own").join(entries.alias("other").hint("merge"), is_shared, "left_semi")
+    shared = entries.alias("own").join(entries.alias("other"), is_shared, "left_semi")
     line, needed = F.shiftright("entry", 16), F.shiftright("entry", 8).bitwiseAND(255)
-    keys = store(shared.groupBy(line.alias("key")).agg((F.count("*") >= F.min(needed)).alias("enough")).where("enough"))
-    return store(join_lookup(lines.withColumn("key", _line_key()), keys.select("key"), ["key"], "left_semi"))
+    counted = shared.groupBy(line.alias("key")).agg((F.count("*") >= F.min(needed)).alias("enough"))
+    with settings(lines.sparkSession, _HASH_SMALL_PARTITIONS):
+        keys = store(counted.where("enough").select("key"))
+    return store(join_lookup(lines.withColumn("key", _line_key()), keys, ["key"], "left_semi"))
 
 
 def _rough_prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -> DataFrame:
@@ -120,16 +136,13 @@ def _rough_prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -
     ``entry`` packs the line's key, a byte for how many it needs to share, and a byte of the token's position.
     """
 
-    def rarity(word: Column) -> Column:
-        return F.shiftleft(F.octet_length(word), 16).bitwiseOR(F.shiftrightunsigned(F.hash(word), 16))
-
     def extension(n_tokens: Column) -> Column:
         return F.least(F.shiftright(n_tokens, 5) + 1, F.lit(254))
 
-    first_words = F.slice("words", 1, F.greatest(F.size("words") - width + 1, F.lit(1)))
-    rated = lines.select(_line_key().alias("key"), _words()).withColumn("rarities", F.transform(first_words, rarity))
-    rated = rated.withColumn("levels", F.sort_array(F.array_distinct("rarities")))
-    most_tokens, fewest_tokens = F.size("rarities"), F.size("levels")
+    most_tokens, fewest_tokens = F.greatest(F.size("words") - width + 1, F.lit(1)), F.size("levels")
+    first_words = F.slice("words", 1, most_tokens)
+    rated = lines.select(_line_key().alias("key"), _words(_length_and_checksum))
+    rated = rated.withColumn("levels", F.sort_array(F.array_distinct(first_words)))
     length = threshold.prefix_length(most_tokens) + extension(most_tokens)
     least_overlap = fewest_tokens - threshold.prefix_length(fewest_tokens) + 1
     needed = F.least(least_overlap, extension(least_overlap) + 1)
@@ -138,9 +151,8 @@ def _rough_prefixes(lines: DataFrame, threshold: JaccardThreshold, width: int) -
         # If this could be null, Spark would test that at the scan by computing everything once more.
         F.coalesce(F.col("levels")[F.greatest(fewest_tokens - length, F.lit(0))], F.lit(0)).alias("least"),
         "words",
-        "rarities",
     )
-    chosen = cut.select("*", F.posexplode_outer("rarities").alias("start", "rarity")).where("rarity >= least")
+    chosen = cut.select("*", F.posexplode_outer(first_words).alias("start", "word")).where("word >= least")
     start = F.coalesce("start", F.lit(0))
     entry = F.col("entry").bitwiseOR(start.bitwiseAND(255))
     return chosen.select(entry.alias("entry"), F.shiftrightunsigned(_token(start, width), 1).alias("token"))
@@ -155,10 +167,11 @@ def _later_matches(
     lines: DataFrame, threshold: JaccardThreshold, width: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The ``place`` of every distinct line that matches an earlier one."""
-    sets = store(_ordered_sets(lines, width))
+    # Joins sort far faster by one number than by a place. Once it is stored, the number is fixed.
+    sets = store(_ordered_sets(lines, width).withColumn("id", F.monotonically_increasing_id()))
     sized = sets.withColumn("size", F.size("tokens").cast("long"))
     prefix = F.slice("tokens", 1, threshold.prefix_length(F.col("size")))
-    entries = sized.select("place", "copies", "size", F.posexplode(prefix).alias("position", "token"))
+    entries = sized.select("id", "place", "copies", "size", F.posexplode(prefix).alias("position", "token"))
     entries = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
     # The shorter line of a pair has the first common token early enough to match a line of its own size.
     is_early = threshold.is_met(F.col("rest"), F.col("size"), F.col("size"))
@@ -172,18 +185,19 @@ def _later_matches(
     templates = crowded.withColumn("rank", rank).where(F.col("rank") <= _FIRST_TRIES).drop("rank")
     tried_first = entries.where(~is_crowded).union(templates)
     settled = store(_verified(_candidates(entries, tried_first, threshold), sets, threshold))
-    unsettled = crowded.join(settled, "place", "left_anti")
+    unsettled = crowded.join(settled, "id", "left_anti")
     return settled.union(_verified(_candidates(unsettled, crowded, threshold), sets, threshold))
 
 
-def _words() -> Column:
-    """The lower-cased words of ``line``. Most lines have only lone spaces, at which splitting is much faster."""
+def _words(hashed: Callable[[Column], Column]) -> Column:
+    """The ``words`` of ``line``, each hashed once. They are given as bytes, which lambdas hash faster than strings."""
+    words = F.array_remove(F.split("line", " "), "").cast(ArrayType(BinaryType(), containsNull=False))
+    return F.transform(words, lambda word: hashed(word)).alias("words")
 
-    def split(line: Column) -> Column:
-        is_irregular = reduce(or_, map(line.contains, ["  ", *"\t\v\f\r"]))
-        return F.when(is_irregular, F.split(line, f"[{WHITE_SPACE}]+")).otherwise(F.split(line, " "))
 
-    return bind(F.lower(F.btrim("line", F.lit(ASCII_WHITE_SPACE))), split).alias("words")
+def _length_and_checksum(word: Column) -> Column:
+    """A cheap hash by which longer words sort later. A clash can only make one more line a suspect."""
+    return F.shiftleft(F.octet_length(word).cast("long"), 32).bitwiseOR(F.crc32(word))
 
 
 def _starts(words: Column, width: int) -> Column:
@@ -201,7 +215,7 @@ def _ordered_sets(lines: DataFrame, width: int) -> DataFrame:
     The tokens of these lines are counted by the leading bits of their hashes, and those bits are then replaced
     by the rank of their count. Tokens stay as distinct as they were, and sorting them orders them by rarity.
     """
-    split = lines.select("place", "copies", _words())
+    split = lines.select("place", "copies", _words(F.xxhash64))
     starts, low_bits = _starts(F.col("words"), width), 64 - _RARITY_BITS
     counted = split.select("words", F.explode(starts).alias("start"))
     counted = counted.groupBy(F.shiftrightunsigned(_token(F.col("start"), width), low_bits).alias("bucket")).count()
@@ -218,20 +232,24 @@ def _ordered_sets(lines: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    """Pairs of a ``place`` and an ``earlier_place`` that pass the prefix, length and positional filters."""
-    earlier = earlier.select("token", *(F.col(name).alias(f"earlier_{name}") for name in ("place", "size", "rest")))
+    """Pairs of an ``id`` and an ``earlier_id`` that pass the prefix, length and positional filters."""
+    renamed = (F.col(name).alias(f"earlier_{name}") for name in ("id", "place", "size", "rest"))
+    earlier = earlier.select("token", *renamed)
     sizes = F.col("size"), F.col("earlier_size")
     return (
         later.join(earlier.hint("merge"), "token")
         .where(F.col("earlier_place") < F.col("place"))
         .where(threshold.is_enough(F.least(*sizes), F.greatest(*sizes)))
         .where(threshold.is_met(F.least("rest", "earlier_rest"), *sizes))
-        .select("place", "earlier_place")
+        .select("id", "earlier_id")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    earlier = sets.selectExpr("place AS earlier_place", "tokens AS earlier_tokens")
-    compared = pairs.join(earlier.hint("merge"), "earlier_place").join(sets.hint("merge"), "place")
-    return compared.where(threshold.matches(F.col("tokens"), F.col("earlier_tokens"))).select("place").distinct()
+    """The ``place`` and ``id`` of every line that does match one of its candidates."""
+    earlier = sets.selectExpr("id AS earlier_id", "tokens AS earlier_tokens")
+    compared = pairs.join(earlier.hint("merge"), "earlier_id").join(sets.hint("merge"), "id")
+    matched = compared.where(threshold.matches(F.col("tokens"), F.col("earlier_tokens")))
+    # Not grouping by the key of the join leaves adaptive execution free to split a line with many candidates.
+    return matched.groupBy("place").agg(F.min("id").alias("id"))

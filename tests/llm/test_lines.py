@@ -2,7 +2,9 @@
 
 import re
 from fractions import Fraction
+from itertools import chain
 from random import Random
+from zlib import crc32
 
 import pytest
 
@@ -18,7 +20,9 @@ def expected_texts(docs, threshold, width):
         lines, kept = [] if text is None else text.split("\n"), []
         for line in lines:
             tokens = shingles_of(words_of(line.lower()), width)
-            if not any(jaccard(tokens, other) >= Fraction(str(threshold)) for other in earlier):
+            # An equal set, if there is one, is compared first: that spares 20,000 copies the long search.
+            others = chain(earlier & {tokens}, earlier)
+            if not any(jaccard(tokens, other) >= Fraction(str(threshold)) for other in others):
                 kept.append(line)
             earlier.add(tokens)
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
@@ -50,6 +54,12 @@ def test_null_ids_repeated_rows_and_clashing_columns(table):
     assert rows(result) == [(1, "a\nb", "x", 7, 3, 1)] * 2 + [(2, "", None, None, 1, 1), (None, "a\na", "z", 9, 2, 0)]
 
 
+def test_white_space_and_case_do_not_matter_but_equal_checksums_make_no_match(table):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    docs = [(1, "plumless\nOne  two"), (2, "buckeroo\n\tONE\v\ftwo \r\n one two")]
+    assert rows(remove_repeated_lines(table(DOCS, docs))) == [(1, "plumless\nOne  two", 2, 0), (2, "buckeroo", 3, 2)]
+
+
 def test_empty_table(table):
     assert rows(remove_repeated_lines(table(DOCS, []))) == []
 
