@@ -14,7 +14,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.learning.trees import MODEL_KINDS
 from cohortlab.plans import (
+    any_table,
     chains,
     classification,
     cleaning,
@@ -45,7 +47,11 @@ _OPTION_HELP = {
     "null_threshold": "the greatest share of gaps that a kept column may have",
     "max_categories": "the most indicator columns to make before refusing",
     "max_classes": "the most severity classes to accept",
-    "target_column": "the numeric column whose classes the others are held against",
+    "target_column": "the column whose classes the others are held against",
+    "key": "the column that identifies a row",
+    "group": "a column whose rows stay on one side of the split",
+    "positive": "the class whose chance is wanted, if not the greater one",
+    "test_share": "the share of the labelled rows that is kept for testing",
     "ignore": "columns to leave out",
     "order": "a numeric column without repeats that gives the order of entry",
     "depths": "the tree depths to try",
@@ -53,7 +59,7 @@ _OPTION_HELP = {
     "n_folds": "the number of folds",
     "n_components": "the number of principal components",
     "n_segments": "the number of segments",
-    "kind": f"one of {', '.join(classification.MODEL_KINDS)}",
+    "kind": f"one of {', '.join(MODEL_KINDS)}",
 }
 
 
@@ -85,6 +91,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "predict-severity": classification.predict_severity,
     "score": classification.score_cohort,
     "compare": classification.compare_classifiers,
+    "explain": classification.explain_classifiers,
+    "trace-boosting": classification.trace_boosting,
+    "classify": any_table.classify,
+    "score-table": any_table.score_table,
     "cross-validate": validation.cross_validate_networks,
     "tune": validation.tune_boosting,
     "segment": segmentation.segment,
@@ -144,7 +154,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is parameter.empty:
         command.add_argument(flag, required=True, help=text)
     elif isinstance(default, tuple):
-        listed = " ".join(map(str, default))
-        command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"{text} (default {listed})")
+        listed, kind = " ".join(map(str, default)) or "none", type(default[0]) if default else str
+        command.add_argument(flag, type=kind, nargs="+", default=default, help=f"{text} (default {listed})")
     else:
         command.add_argument(flag, type=type(default), default=default, help=f"{text} (default {default or 'none'})")

@@ -30,6 +30,12 @@ def uniform(key: Column, seed: int, stream: str = "") -> Column:
     return (bits + 0.5) * 2.0**-52
 
 
+def fold(key: Column, n_folds: int) -> Column:
+    """One of ``n_folds`` folds, by the MD5 digest of the key's text, so that any SQL engine can tell the same."""
+    digest = F.md5(F.coalesce(key.cast("string"), F.lit("")))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_folds).cast("int")
+
+
 def normal(key: Column, seed: int, stream: str = "") -> Column:
     """A standard normal draw, by the Box-Muller transform."""
     radius = F.sqrt(F.log(uniform(key, seed, f"{stream}/radius")) * -2.0)

@@ -9,15 +9,17 @@ dictionary-coded blocks, in which summing per value needs neither hashing nor so
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import as_number, require_columns
@@ -32,6 +34,8 @@ from cohortlab.sources.tables import local_table
 TIE_TOLERANCE = 1e-10
 # Up to this many candidate thresholds are compared in memory; more are compared by Spark.
 LOCAL_THRESHOLDS = 50_000
+# Quantiles are read from a sample with about this many rows for each of them.
+SAMPLE_ROWS_PER_THRESHOLD = 40
 
 _BATCHES_PER_BLOCK = 10
 _WEIGHT_COLUMNS = ["position", "value", "positive", "negative"]
@@ -50,10 +54,15 @@ class AdaBoost(Learner):
 
     Of equally good stumps it takes the earlier column, then the lower threshold. It stops
     early if the best stump is perfect or no better than chance.
+
+    Attributes:
+        max_thresholds: try only so many quantiles of each column, found in a sample, and not every value.
+            Every row still counts, but a round then shuffles a histogram per task instead of all distinct values.
     """
 
     columns: Sequence[str]
     n_rounds: int = 20
+    max_thresholds: int | None = None
 
     def _fit(self, df: DataFrame) -> AdaBoostModel:
         columns = require_columns(df, self.columns)
@@ -61,7 +70,8 @@ class AdaBoost(Learner):
         complete = numbers.toDF(*(f"c{position}" for position in range(1 + len(columns)))).dropna()
         stumps: list[dict] = []
         few_thresholds = True
-        with cached(complete.mapInArrow(_encode_blocks, "block binary")) as blocks:
+        thresholds = None if self.max_thresholds is None else _quantile_thresholds(complete, self.max_thresholds)
+        with cached(complete.mapInArrow(partial(_encode_blocks, thresholds=thresholds), "block binary")) as blocks:
             while len(stumps) < self.n_rounds:
                 weights = _weights_per_value(blocks, columns, stumps)
                 local = rows_if_small(weights, LOCAL_THRESHOLDS) if few_thresholds else None
@@ -101,26 +111,53 @@ class AdaBoostModel(Step):
             "weighted_error double, alpha double",
         )
 
+    def votes_by_round(self, df: DataFrame) -> Column:
+        """An array with the ``alpha`` that votes positive among the first stump, the first two, and so on."""
+        return F.array(*accumulate(self._votes(df))).cast("array<double>")
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        voters = [{**self.perfect, "alpha": 1.0}] if self.perfect else self.stumps
-        if not voters:
+        if not self._voters:
             return df.withColumn("score", F.lit(0.5))
-        require_columns(df, [stump["feature"] for stump in voters])
-        votes = [
-            F.when((as_number(df, stump["feature"]) > stump["threshold"]) == stump["positive_above"], stump["alpha"])
-            for stump in voters
-        ]
-        in_favour = sum(vote.otherwise(0.0) for vote in votes)
-        return df.withColumn("score", F.least(in_favour / sum(stump["alpha"] for stump in voters), F.lit(1.0)))
+        share = sum(self._votes(df)) / sum(stump["alpha"] for stump in self._voters)
+        return df.withColumn("score", F.least(share, F.lit(1.0)))
+
+    @property
+    def _voters(self) -> list[dict]:
+        return [{**self.perfect, "alpha": 1.0}] if self.perfect else self.stumps
+
+    def _votes(self, df: DataFrame) -> Iterator[Column]:
+        require_columns(df, [stump["feature"] for stump in self._voters])
+        for stump in self._voters:
+            is_above = as_number(df, stump["feature"]) > stump["threshold"]
+            yield F.when(is_above == stump["positive_above"], stump["alpha"]).otherwise(0.0)
+
 
+def _quantile_thresholds(rows: DataFrame, most: int) -> list[np.ndarray]:
+    """For each column after the label, its distinct values in a sample, or ``most`` quantiles if there are more."""
+    share = min(SAMPLE_ROWS_PER_THRESHOLD * most / max(rows.count(), 1), 1.0)
+    _, *features = as_matrix(rows.sample(share, seed=0).toArrow()).T
 
-def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows as their labels and, per feature, its distinct values and each row's index into them."""
+    def thresholds(values: np.ndarray) -> np.ndarray:
+        distinct, levels = np.unique(values), np.arange(1, most + 1) / (most + 1)
+        return distinct if len(distinct) <= most else np.unique(np.quantile(values, levels, method="lower"))
+
+    return list(map(thresholds, features))
+
+
+def _encode_blocks(batches: Iterator[pa.RecordBatch], thresholds: list[np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+    """Pack rows as their labels and, per feature, its distinct values and each row's index into them.
+
+    With ``thresholds`` a value stands for the next one at or above it, which falls on the same side of them all.
+    """
     while group := list(islice(batches, _BATCHES_PER_BLOCK)):
         labels, *features = as_matrix(pa.Table.from_batches(group)).T
         arrays = [labels > 0]
-        for feature in features:
-            values, codes = np.unique(feature, return_inverse=True)
+        for position, feature in enumerate(features):
+            if thresholds is None:
+                values, codes = np.unique(feature, return_inverse=True)
+            else:
+                values = np.append(thresholds[position], sys.float_info.max)
+                codes = np.searchsorted(thresholds[position], feature)
             arrays += [values, codes.astype(np.min_scalar_type(len(values)))]
         yield pa.record_batch({"block": [pack_arrays(*arrays)]})
 

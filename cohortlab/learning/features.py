@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,11 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import column, constant, require_columns
-from cohortlab.operators.encoding import MappingEncoder
-from cohortlab.operators.reshape import melt_text
-from cohortlab.operators.stage import Learner, Step
-from cohortlab.sources.scratch import materialize, rows_if_small
+from cohortlab.functions.columns import as_number, column, constant, numeric_columns, require_columns
+from cohortlab.operators.stage import Step
 
 LABEL = "label"
 
@@ -24,35 +22,31 @@ def class_label(index: Column, n_classes: int) -> Column:
 
 
 @dataclass
-class LabelMeanEncoder(Learner):
-    """Replace each category by the mean ``label`` of its training rows.
+class NumberedFeatures(Step):
+    """Keep each whole ``row`` as a struct, beside its ``columns`` under the names ``x0``, ``x1`` and so on.
 
-    For two classes the best split of a tree on categories is a threshold in this order (Breiman
-    et al., "Classification and regression trees", 1984), so one column does the work of many
-    indicators. Every category is kept. Its mean is drawn towards the overall mean as if it had
-    ``prior_rows`` more rows at that mean, which unseen categories get. A large vocabulary is kept as a table.
+    After this, no name in a table can clash with one that a later stage uses. Infinite numbers become missing.
     """
 
     columns: Sequence[str]
-    prior_rows: float = 20.0
-
-    def _fit(self, df: DataFrame) -> MappingEncoder:
-        columns = require_columns(df, self.columns)
-        n_rows, overall = df.agg(F.count(LABEL), F.avg(LABEL)).first()
-        if not n_rows:
-            raise ValueError("There are no labelled rows to learn from")
-        mean = (F.sum(LABEL) + self.prior_rows * overall) / (F.count("*") + self.prior_rows)
-        means = melt_text(df, columns, [LABEL]).dropna().groupBy("feature", "value").agg(mean.alias("mean"))
-
-        entries = rows_if_small(means)
-        if entries is None:
-            stored = materialize(means)
-            mappings = {name: stored.where(F.col("feature") == name).drop("feature") for name in columns}
-        else:
-            mappings = {name: {} for name in columns}
-            for name, category, value in sorted(entries):
-                mappings[name][category] = value
-        return MappingEncoder(mappings, fallback=overall, code_type="double")
+
+    @property
+    def names(self) -> list[str]:
+        """The new names."""
+        return [f"x{position}" for position in range(len(self.columns))]
+
+    def features(self, df: DataFrame) -> list[Column]:
+        """The columns of ``df`` under their new names."""
+        numeric = numeric_columns(df)
+
+        def read(name: str) -> Column:
+            number = as_number(df, name)
+            return F.when(F.abs(number) < math.inf, number) if name in numeric else column(name)
+
+        return [read(name).alias(new) for name, new in zip(require_columns(df, self.columns), self.names)]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.select(F.struct("*").alias("row"), *self.features(df))
 
 
 @dataclass

@@ -25,12 +25,13 @@ class RocAnalysis:
     """The true and false positives at every distinct score, counted once for any number of reports.
 
     Equal scores are combined before they are ordered, and a group may be of any size.
+    A row counts once, or as often as its column ``weight`` says.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, df: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> None:
         self._by = list(by)
         self._steps = running_totals(
-            _score_counts(df, by, F.lit(1)),
+            _score_counts(df, by, F.lit(1) if weight is None else F.col(weight)),
             by,
             [F.desc("score")],
             {"point": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")},

@@ -5,26 +5,30 @@ A model is one fitted pipeline, from raw exam columns to a prediction, and is sa
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import study
 from cohortlab.functions.columns import constant
-from cohortlab.learning.boosting import AdaBoost
-from cohortlab.learning.features import FeatureVector, LabelMeanEncoder, LikeliestClass, PositiveScore, class_label
-from cohortlab.operators.cleaning import NullBelowBounds
-from cohortlab.operators.imputation import ConstantImputer
+from cohortlab.learning.features import LABEL, FeatureVector, LikeliestClass, class_label
+from cohortlab.learning.inspection import permutation_importance, scores_by_round
+from cohortlab.learning.trees import (
+    MODEL_KINDS,
+    Features,
+    deal_for_training,
+    fit_features,
+    random_forest,
+    two_class_model,
+)
 from cohortlab.operators.metrics import confusion_matrix, decide
-from cohortlab.operators.reshape import deal_out, rank_features
+from cohortlab.operators.reshape import rank_features
 from cohortlab.operators.roc import RocAnalysis
-from cohortlab.operators.scaling import ZScoreScaler
 from cohortlab.operators.stage import load_state, save_state, stage_of
 from cohortlab.session import run_concurrently
 from cohortlab.sources import files
@@ -33,50 +37,16 @@ from cohortlab.sources.scratch import cached, rows_if_small
 from cohortlab.sources.tables import local_table, write_table
 
 MODEL_STATE = "model"
-MODEL_KINDS = ("random_forest", "adaboost", "boosted_trees")
+BOOSTED_KINDS = ("adaboost", "boosted_trees")
 MAX_SEVERITY_CLASSES = 1000
-TRAINING_ROWS_PER_PARTITION = 1_000_000
 
 # The vessel count and the scan are missing for most exams, which would distort a ranking of features.
 RANKED_FEATURES = [name for name in study.PREDICTORS if name not in ("ca", "thal")]
 
 
-def random_forest() -> RandomForestClassifier:
-    """The study's random forest."""
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=study.SEED)
-
-
-def boosted_trees(max_depth: int = 4, n_rounds: int = 12) -> GBTClassifier:
-    """The study's gradient-boosted trees."""
-    return GBTClassifier(maxDepth=max_depth, maxIter=n_rounds, stepSize=0.3, seed=study.SEED)
-
-
-def feature_pipeline(columns: Sequence[str] = tuple(study.PREDICTORS)) -> Pipeline:
-    """Clean, encode and scale predictors for trees, so that no gap or unseen category costs a row.
-
-    Trees need neither capped outliers nor random fills. A gap goes to the column's
-    mean, where a tree can single it out, and so even sparse columns are kept.
-    """
-    categories = [name for name in columns if name in study.CATEGORIES]
-    return Pipeline(
-        stages=[
-            NullBelowBounds(study.LOWER_BOUNDS),
-            ConstantImputer(categories),
-            LabelMeanEncoder(categories),
-            ZScoreScaler([name for name in columns if name not in categories], gaps_to_zero=True),
-        ]
-    )
-
-
-def disease_classifier(kind: str, columns: Sequence[str] = tuple(study.PREDICTORS)) -> Pipeline:
-    """The stages that follow :func:`feature_pipeline` and end in a ``score``, for one of ``MODEL_KINDS``."""
-    if kind == "random_forest":
-        return Pipeline(stages=[FeatureVector(columns), random_forest(), PositiveScore()])
-    if kind == "boosted_trees":
-        return Pipeline(stages=[FeatureVector(columns), boosted_trees(), PositiveScore()])
-    if kind == "adaboost":
-        return Pipeline(stages=[AdaBoost(columns)])
-    raise ValueError(f"Unknown kind of model: {kind}. Choose from {', '.join(MODEL_KINDS)}")
+def fit_exam_features(rows: DataFrame, columns: Sequence[str] = tuple(study.PREDICTORS)) -> Features:
+    """The features of exams that have a ``label``, with impossible values taken as gaps."""
+    return fit_features(rows, columns, study.KEY, study.LOWER_BOUNDS)
 
 
 @contextmanager
@@ -90,26 +60,16 @@ def training_set(
     study.validate_exams(exams)
     label = class_label(study.has_disease(), 2) if label is None else label
     rows = study.labelled(exams).select(study.KEY, *columns, label)
-    preparation = feature_pipeline(columns).fit(rows)
-    with cached(deal_for_training(preparation.transform(rows), rows.count())) as prepared:
+    preparation, training = fit_exam_features(rows, columns)
+    with cached(deal_for_training(training, study.KEY, rows.count())) as prepared:
         yield preparation, prepared
 
 
-def deal_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition exams by their ids and their number alone.
-
-    MLlib draws its samples per partition, so this makes a model independent of the files and of the cores.
-    Partitions grow with the square root of the rows, up to ``TRAINING_ROWS_PER_PARTITION``.
-    """
-    rows_per_partition = min(80 * math.sqrt(n_rows + 1), TRAINING_ROWS_PER_PARTITION)
-    return deal_out(rows, study.KEY, int(n_rows / rows_per_partition) + 1)
-
-
 def train_disease_model(
     exams: DataFrame, kind: str = "random_forest", columns: Sequence[str] = tuple(study.PREDICTORS)
 ) -> PipelineModel:
     """Train a model that gives raw exams a ``score`` for disease."""
-    classifier = disease_classifier(kind, columns)
+    classifier = two_class_model(kind, columns)
     with training_set(exams, columns=columns) as (preparation, rows):
         return PipelineModel([preparation, *classifier.fit(rows).stages])
 
@@ -168,13 +128,17 @@ def compare_classifiers(spark: SparkSession, source: str, cohort: str, output: s
         n_train = rows.count()
 
         def train_and_test(kind: str) -> DataFrame:
-            model = PipelineModel([preparation, *disease_classifier(kind).fit(rows).stages])
+            model = PipelineModel([preparation, *two_class_model(kind, study.PREDICTORS).fit(rows).stages])
             save_state(spark, model, files.join(output, kind, MODEL_STATE))
             written = write_table(disease_predictions(model, test), files.join(output, kind), "predictions")
             return written.withColumn("model", F.lit(kind))
 
         predictions = reduce(DataFrame.unionByName, run_concurrently(spark, train_and_test, MODEL_KINDS))
+    return write_evaluation(predictions, n_train, output)
+
 
+def write_evaluation(predictions: DataFrame, n_train: int, output: str) -> DataFrame:
+    """Write the returned ``comparison``, ``roc_curves`` and ``confusion_matrices`` of each ``model``'s test rows."""
     roc = RocAnalysis(predictions, ["model"])
     comparison = roc.metrics().select(
         "model",
@@ -188,7 +152,7 @@ def compare_classifiers(spark: SparkSession, source: str, cohort: str, output: s
         "roc_curves": roc.curve(),
         "confusion_matrices": confusion_matrix(predictions, ["model"]),
     }
-    return run_concurrently(spark, lambda name: write_table(reports[name], output, name), reports)[0]
+    return run_concurrently(predictions.sparkSession, lambda name: write_table(reports[name], output, name), reports)[0]
 
 
 def feature_importance(exams: DataFrame, columns: Sequence[str] = tuple(RANKED_FEATURES)) -> DataFrame:
@@ -198,3 +162,33 @@ def feature_importance(exams: DataFrame, columns: Sequence[str] = tuple(RANKED_F
     report = local_table(exams.sparkSession, shares, "feature string, importance double")
     ranked = rank_features(report, F.col("importance"), "importance_rank")
     return ranked.withColumn("n_train", F.lit(study.labelled(exams).count()).cast("bigint"))
+
+
+def explain_classifiers(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
+    """Write, as ``importances``, the ROC area that each kind of model loses on a later cohort without each feature."""
+    with training_set(read_source(spark, source)) as (preparation, rows):
+        fits = run_concurrently(spark, lambda kind: two_class_model(kind, study.PREDICTORS).fit(rows), MODEL_KINDS)
+    models = {kind: PipelineModel([preparation, fit]) for kind, fit in zip(MODEL_KINDS, fits)}
+    test = read_source(spark, cohort).select(study.KEY, *study.PREDICTORS, study.has_disease().alias("actual"))
+    return write_table(permutation_importance(models, test, study.PREDICTORS, study.KEY), output, "importances")
+
+
+def trace_boosting(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
+    """Write, as ``learning_curves``, the ROC area of both boosted models after every round.
+
+    It is measured on the rows that they were trained on (``train_auc``) and on a later cohort (``test_auc``).
+    A ``gap`` that widens shows a model that is learning its training rows by heart.
+    """
+    test = study.labelled(read_source(spark, cohort)).select(*study.PREDICTORS, class_label(study.has_disease(), 2))
+    with training_set(read_source(spark, source)) as (preparation, rows):
+        parts = {"train_auc": rows.drop(study.KEY), "test_auc": preparation.transform(test)}
+        both = reduce(DataFrame.unionByName, (part.withColumn("part", F.lit(name)) for name, part in parts.items()))
+
+        def trace(kind: str) -> DataFrame:
+            scores = scores_by_round(two_class_model(kind, study.PREDICTORS).fit(rows), both, ["part", LABEL])
+            areas = RocAnalysis(scores.withColumnRenamed(LABEL, "actual"), ["round_no", "part"]).area()
+            return areas.withColumn("model", F.lit(kind))
+
+        areas = reduce(DataFrame.union, run_concurrently(spark, trace, BOOSTED_KINDS))
+    curves = areas.groupBy("model", "round_no").pivot("part", list(parts)).max("auc")
+    return write_table(curves.withColumn("gap", F.col("train_auc") - F.col("test_auc")), output, "learning_curves")

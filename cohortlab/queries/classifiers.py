@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab import study
 from cohortlab.learning.boosting import AdaBoost
 from cohortlab.learning.features import LABEL
+from cohortlab.learning.label_means import LabelMeanEncoder
+from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.reshape import spread
-from cohortlab.plans import classification, validation
+from cohortlab.plans import any_table, classification, validation
+from cohortlab.session import run_concurrently
 from cohortlab.sources.scratch import new_folder
 from cohortlab.sources.tables import read_table, table_path
 
@@ -38,6 +44,47 @@ def train_and_compare_classifiers(spark: SparkSession, data: str) -> DataFrame:
     return classification.compare_classifiers(spark, *_paths(spark, data, "compare_classifiers"))
 
 
+def classify_any_table(spark: SparkSession, data: str) -> DataFrame:
+    """Disease as three models predict it for every lab panel and every outside score, each table modelled alone.
+
+    The rows of one exam share its outcome, so they are all trained on or all tested.
+    """
+    outcomes = read_table(spark, data, "exams").select(study.KEY, study.has_disease().alias("disease"))
+    keys = {"lab_panels": "panel_id", "risk_scores": "score_id"}
+
+    def classify(name: str) -> DataFrame:
+        table = join_lookup(read_table(spark, data, name), outcomes, [study.KEY])
+        output = new_folder(spark, f"classify_{name}")
+        scored = any_table.classify_table(table, "disease", output, key=keys[name], group=study.KEY)
+        return scored.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, run_concurrently(spark, classify, keys))
+
+
+def encode_label_means(spark: SparkSession, data: str) -> DataFrame:
+    """Every exam's categories as rates of disease: cross-fitted in the study table, and plain in the later cohort."""
+    encoder, encoded = LabelMeanEncoder(study.CATEGORIES).cross_fit(_labelled_categories(spark, data), study.KEY)
+    later = encoder.transform(read_table(spark, data, "holdout_exams"))
+    cohorts = {"study": encoded, "holdout": later}
+    parts = (rows.select(F.lit(name).alias("cohort"), study.KEY, *study.CATEGORIES) for name, rows in cohorts.items())
+    return reduce(DataFrame.union, parts)
+
+
+def category_leakage_audit(spark: SparkSession, data: str) -> DataFrame:
+    """How well each categorical column seems to tell disease by its rates, and how well it does once cross-fitted."""
+    return LabelMeanEncoder(study.CATEGORIES).leakage(_labelled_categories(spark, data), study.KEY)
+
+
+def holdout_permutation_importance(spark: SparkSession, data: str) -> DataFrame:
+    """The features ranked, for each kind of model, by the ROC area that shuffling them costs on the later cohort."""
+    return classification.explain_classifiers(spark, *_paths(spark, data, "explain_classifiers"))
+
+
+def boosting_learning_curves(spark: SparkSession, data: str) -> DataFrame:
+    """The ROC area of AdaBoost and of boosted trees after each round, on the study table and on the later cohort."""
+    return classification.trace_boosting(spark, *_paths(spark, data, "trace_boosting"))
+
+
 def adaboost_stump_rounds(spark: SparkSession, data: str) -> DataFrame:
     """A risk scorecard that people can read: twenty boosted rules on the raw measures, with their weights."""
     exams = read_table(spark, data, "exams").select(study.KEY, *study.MEASURES, study.has_disease().alias(LABEL))
@@ -61,6 +108,10 @@ def tune_boosted_trees(spark: SparkSession, data: str) -> DataFrame:
     return validation.tune_boosting(spark, table_path(data, "exams"), new_folder(spark, "tune_boosted_trees"))
 
 
+def _labelled_categories(spark: SparkSession, data: str) -> DataFrame:
+    return read_table(spark, data, "exams").select(study.KEY, *study.CATEGORIES, study.has_disease().alias(LABEL))
+
+
 def _paths(spark: SparkSession, data: str, label: str) -> tuple[str, str, str]:
     """The study table, the later cohort and a new output folder."""
     return table_path(data, "exams"), table_path(data, "holdout_exams"), new_folder(spark, label)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab import study
 from cohortlab.learning import boosting
 from cohortlab.learning.boosting import AdaBoost
-from cohortlab.learning.features import LabelMeanEncoder
+from cohortlab.learning.trees import MODEL_KINDS
 from cohortlab.operators.stage import load_state, save_state, stage_of
 from cohortlab.plans import classification, validation
 from cohortlab.queries import classifiers, streams
@@ -71,11 +71,49 @@ def test_boosting_stops_at_a_perfect_or_a_useless_stump(table):
         assert values(undecided.transform(separable), "score") == [0.5] * 4
 
 
-def test_every_category_keeps_a_mean_that_shrinks_with_its_rarity(table, either_size):
-    df = table("c string, label double", [("a", 1.0), ("a", 1.0), ("b", 0.0), ("b", 1.0), ("rare", 0.0)])
-    later = table("i int, c string", enumerate(["a", "b", "rare", "new", None]))
-    encoded = LabelMeanEncoder(["c"], prior_rows=2).fit(df).transform(later)
-    assert values(encoded.orderBy("i"), "c") == pytest.approx([0.8, 0.55, 0.4, 0.6, 0.6])
+def test_stumps_at_quantiles_are_the_best_of_those_thresholds_over_all_rows(spark, table):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(5000, 2))
+    label = x[:, 1] + random.normal(size=5000) > 0.3
+    df = table("a double, b double, label int", zip(*x.T.tolist(), label.astype(int).tolist()))
+    (stump,) = AdaBoost(["a", "b"], n_rounds=1, max_thresholds=31).fit(df).stumps
+    (exact,) = AdaBoost(["a", "b"], n_rounds=1).fit(df).stumps
+    assert stump["weighted_error"] == pytest.approx(((x[:, 1] > stump["threshold"]) != label).mean())
+    assert 0 <= stump["weighted_error"] - exact["weighted_error"] < 0.01
+    assert AdaBoost(["a"], max_thresholds=31).fit(df.limit(0)).stumps == []
+
+
+@pytest.fixture(scope="module")
+def noise_sites(spark, sample_data, tmp_path_factory) -> str:
+    """The sample exams, dealt at random to 4,000 made-up sites in three networks, so that a site tells nothing."""
+    folder, site = tmp_path_factory.mktemp("noise_sites"), F.expr("concat('s', pmod(xxhash64(id), 4000))")
+    for name in ("exams", "holdout_exams"):
+        write_table(read_table(spark, sample_data, name).withColumn("dataset", site), folder, name)
+    write_table(spark.range(4000).selectExpr("'s' || id AS dataset", "'n' || id % 3 AS network"), folder, "sites")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query", [classifiers.random_forest_disease, classifiers.adaboost_disease, classifiers.boosted_trees_disease]
+)
+def test_thousands_of_meaningless_sites_do_not_mislead_a_model(spark, noise_sites, query):
+    assert_good_predictions(frame(query(spark, noise_sites)), load(noise_sites, "holdout_exams"))
+
+
+def test_meaningless_sites_have_no_importance_and_show_as_leakage(spark, noise_sites):
+    site = frame(classifiers.forest_feature_importance(spark, noise_sites)).loc["dataset"]
+    assert site.importance_rank > 6 and site.importance < 0.03
+    audit = frame(classifiers.category_leakage_audit(spark, noise_sites))
+    assert audit.own_auc["dataset"] > 0.9 and audit.cross_fitted_auc["dataset"] == pytest.approx(0.5, abs=0.04)
+    assert audit.leakage.drop("dataset").abs().max() < 0.03
+
+
+def test_meaningless_sites_do_not_mislead_cross_validation(spark, noise_sites, tmp_path):
+    least = best_single_measure(load(noise_sites, "exams")) + 0.15
+    result = frame(classifiers.cross_validate_by_network(spark, noise_sites))
+    assert auc(result.probability, result.actual == 1) >= least
+    trial = validation.tune_boosting(spark, table_path(noise_sites, "exams"), tmp_path, [3], [6], n_folds=2).first()
+    assert trial.min_auc >= least
 
 
 @pytest.fixture(scope="module")
@@ -151,7 +189,7 @@ def test_comparison_follows_from_saved_models_that_ignore_the_cohorts_labels(spa
     write_table(spark.read.parquet(cohort_path).withColumn("num", F.lit(0)), tmp_path, "relabelled")
     assert set(comparison.n_train) == {load(awkward_data, "exams").num.count()}
 
-    for kind in classification.MODEL_KINDS:
+    for kind in MODEL_KINDS:
         written, figures = frame(read_table(spark, tmp_path / kind, "predictions")), comparison.loc[kind]
         assert_good_predictions(written, cohort)
         assert (figures.n_test, figures.tp) == (len(written), (written.actual & written.predicted).sum())

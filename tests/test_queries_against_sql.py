@@ -5,6 +5,8 @@ import pytest
 from cohortlab.queries import (
     charts,
     charts_sql,
+    classifiers,
+    classifiers_sql,
     cleaning,
     cleaning_sql,
     evaluation,
@@ -71,6 +73,8 @@ STATEMENTS = {
     streams.stream_running_moments: streams_sql.LATEST_MOMENTS,
     streams.stream_daily_quality: streams_sql.DAILY_QUALITY,
     streams.stream_daily_confusion: streams_sql.DAILY_CONFUSION,
+    classifiers.encode_label_means: classifiers_sql.CATEGORY_DISEASE_RATES,
+    classifiers.category_leakage_audit: classifiers_sql.CATEGORY_LEAKAGE,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRICES,
     evaluation.per_class_metrics: evaluation_sql.PER_CLASS_METRICS,
     evaluation.classification_metrics: evaluation_sql.METRICS_BY_TOOL,
@@ -89,6 +93,7 @@ SIZE_DEPENDENT = [
     profiling.unique_values,
     charts.index_profile,
     charts.class_densities,
+    classifiers.encode_label_means,
     evaluation.metrics_by_site,
     evaluation.roc_curve,
     evaluation.best_f1_threshold,
