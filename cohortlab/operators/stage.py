@@ -3,7 +3,8 @@
 Stages are ordinary ``pyspark.ml`` transformers and estimators, so they chain in
 a ``pyspark.ml.Pipeline`` together with MLlib's own, and are saved and loaded with it.
 They are declared as dataclasses: the fields of a :class:`Step` are its whole state.
-To add one, in a module that can be imported wherever it is loaded::
+A saved stage names its class by module and qualified name, so classes of the same name are kept
+apart, and loading imports what it needs. To add one, in a module that can be imported there::
 
     @dataclass
     class Negate(Step):
@@ -20,6 +21,8 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import reduce
+from importlib import import_module
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, feature
@@ -33,22 +36,27 @@ log = logging.getLogger(__name__)
 
 STATE_FILE = "state.json"
 
+# All stage classes so far, by their path. Those defined inside a function can be found in no other way.
 _STAGE_CLASSES: dict[str, type[_Stage]] = {}
 
 
+def _class_path(cls: type) -> str:
+    return f"{cls.__module__}:{cls.__qualname__}"
+
+
 class _Stage(MLWritable, MLReadable):
     """What steps and learners share: MLlib's ``save`` and ``load``, of all their fields."""
 
     def __init_subclass__(cls) -> None:
         super().__init_subclass__()
-        _STAGE_CLASSES[cls.__name__] = cls
+        _STAGE_CLASSES[_class_path(cls)] = cls
 
     def write(self) -> MLWriter:
         return _StageWriter(self)
 
     @classmethod
     def read(cls) -> MLReader:
-        return _StageReader()
+        return _StageReader(cls)
 
 
 class _StageWriter(MLWriter):
@@ -57,13 +65,23 @@ class _StageWriter(MLWriter):
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
+        # MLlib finds only top-level classes, so it is sent to the base class, and the state names the stage's own.
+        base = Step if isinstance(self._stage, Step) else Learner
+        loader = {"class": f"{base.__module__}.{base.__name__}"}
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, loader)
         save_state(self.sparkSession, self._stage, path)
 
 
 class _StageReader(MLReader):
+    def __init__(self, expected: type[_Stage]) -> None:
+        super().__init__()
+        self._expected = expected
+
     def load(self, path: str) -> _Stage:
-        return load_state(self.sparkSession, path)
+        stage = load_state(self.sparkSession, path)
+        if not isinstance(stage, self._expected):
+            raise TypeError(f"{path} holds a {_class_path(type(stage))}, not a {_class_path(self._expected)}")
+        return stage
 
 
 @dataclass
@@ -111,22 +129,30 @@ def save_state(spark: SparkSession, model: Transformer, folder: str) -> None:
     The file is written last, so a save that is stopped leaves the earlier state intact.
     """
 
-    def describe(item: Any) -> dict:
+    def describe(item: Any) -> Any:
+        if isinstance(item, list | tuple):
+            return list(map(describe, item))
+        if isinstance(item, dict):
+            # JSON would turn other keys into text, and a name from the data must not pass for one of the markers.
+            if all(isinstance(key, str) and not key.startswith("$") for key in item):
+                return {key: describe(value) for key, value in item.items()}
+            return {"$entries": describe(list(item.items()))}
         if isinstance(item, PipelineModel):
-            return {"$pipeline": item.stages}
+            return {"$pipeline": describe(item.stages)}
         if isinstance(item, _Stage):
-            return {"$step": type(item).__name__, **{field.name: getattr(item, field.name) for field in fields(item)}}
+            state = {field.name: describe(getattr(item, field.name)) for field in fields(item)}
+            return {"$step": _loadable_path(type(item), _Stage), **state}
         if isinstance(item, DataFrame):
             name = f"table-{uuid.uuid4().hex}"
             item.write.parquet(files.join(folder, name))
             return {"$table": name}
-        if isinstance(item, Transformer):
-            name = f"model-{uuid.uuid4().hex}"
-            _mllib_class(type(item).__name__).save(item, files.join(folder, name))
-            return {"$mllib": type(item).__name__, "folder": name}
-        raise TypeError(f"Cannot save a {type(item).__name__}")
+        if isinstance(item, MLWritable):
+            path, name = _loadable_path(type(item), MLReadable), f"model-{uuid.uuid4().hex}"
+            item.save(files.join(folder, name))
+            return {"$mllib": path, "folder": name}
+        return item
 
-    files.write_text(spark, files.join(folder, STATE_FILE), json.dumps(model, default=describe, indent=2))
+    files.write_text(spark, files.join(folder, STATE_FILE), json.dumps(describe(model), indent=2))
     log.info("Saved the fitted state in %s", folder)
 
 
@@ -134,14 +160,16 @@ def load_state(spark: SparkSession, folder: str) -> Any:
     """Load what :func:`save_state` saved. The table that it was fitted on is not needed."""
 
     def rebuild(item: dict) -> Any:
-        if isinstance(item.get("$pipeline"), list):
+        if "$entries" in item:
+            return dict(item["$entries"])
+        if "$pipeline" in item:
             return PipelineModel(item["$pipeline"])
-        if isinstance(item.get("$step"), str):
-            return _STAGE_CLASSES[item.pop("$step")](**item)
-        if isinstance(item.get("$table"), str):
+        if "$step" in item:
+            return _find_class(item.pop("$step"), _Stage)(**item)
+        if "$table" in item:
             return spark.read.parquet(files.join(folder, item["$table"]))
-        if isinstance(item.get("$mllib"), str):
-            return _mllib_class(item["$mllib"]).load(files.join(folder, item["folder"]))
+        if "$mllib" in item:
+            return _find_class(item["$mllib"], MLReadable).load(files.join(folder, item["folder"]))
         return item
 
     return json.loads(files.read_text(spark, files.join(folder, STATE_FILE)), object_hook=rebuild)
@@ -152,8 +180,25 @@ def has_state(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, files.join(folder, STATE_FILE))
 
 
-def _mllib_class(name: str) -> type:
-    for module in (classification, feature):
-        if name in module.__all__:
-            return getattr(module, name)
-    raise TypeError(f"{name} is neither a Step nor an MLlib classifier or feature transformer")
+def _loadable_path(cls: type, base: type) -> str:
+    """The path of a class, unless that would lead to another one, as after its name has been defined again."""
+    path = _class_path(cls)
+    if _find_class(path, base) is not cls:
+        raise TypeError(f"Cannot save a {path}: that name now stands for another class")
+    return path
+
+
+def _find_class(path: str, base: type) -> type:
+    """The subclass of ``base`` that a saved state names. Older states have a bare name, which must be unique."""
+    module, _, name = path.rpartition(":")
+    if not module:
+        known = [*_STAGE_CLASSES.values(), *vars(classification).values(), *vars(feature).values()]
+        found = {cls for cls in known if isinstance(cls, type) and cls.__name__ == name}
+    elif path in _STAGE_CLASSES:
+        found = {_STAGE_CLASSES[path]}
+    else:
+        found = {reduce(lambda owner, part: getattr(owner, part, None), name.split("."), import_module(module))}
+    suitable = [cls for cls in found if isinstance(cls, type) and issubclass(cls, base)]
+    if len(suitable) != 1:
+        raise TypeError(f"{path} names {len(suitable)} classes of stages that can be loaded, not one")
+    return suitable[0]
