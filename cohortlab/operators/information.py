@@ -94,7 +94,7 @@ def mutual_information(
         n_ranges = max(math.ceil(n * len(features) / VALUES_PER_RANGE), df.sparkSession.sparkContext.defaultParallelism)
         dealt = points.repartitionByRange(n_ranges, "feature", "value", "noise")
         estimate = digamma(F.lit(n)) + (class_term - F.sum(digamma(F.col("m")) * F.col("times"))) / n
-        with working_tables(df.sparkSession) as store:
+        with working_tables(df.sparkSession, free_shuffles=False) as store:
             ranges = store(dealt.mapInArrow(partial(_describe_range, k=neighbours), from_arrow_schema(_RANGE)))
             estimates = _ball_sizes(ranges, neighbours).groupBy("feature").agg(estimate).collect()
         scores = {features[position]: max(score, 0.0) for position, score in estimates}

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each setting that blocks have changed in a session: the session's own value, and those that the blocks want.
+_OVERRIDES: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_OVERRIDE_LOCK = Lock()
+
 
 def build_session(name: str, local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
     """Return the session of this application.
@@ -41,18 +46,35 @@ def build_session(name: str, local_cores: int | None = None, local_memory: str =
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Give the session other SQL settings for the length of a block, and then its own again."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
+    """Give the session other SQL settings for the length of a block, and then its own again.
+
+    All threads of the session see them, so this suits only settings that change no result. Blocks of
+    several threads may overlap in any way: the session gets its own value back when the last one ends.
+    """
+    with ExitStack() as stack:
         for name, value in values.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_override(spark, name, value))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _OVERRIDE_LOCK:
+        own, wanted = _OVERRIDES.get((spark, name)) or (spark.conf.get(name, None), [])
+        spark.conf.set(name, value)
+        wanted.append(value)
+        _OVERRIDES[spark, name] = own, wanted
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _OVERRIDE_LOCK:
+            wanted.remove(value)
+            if not wanted:
+                del _OVERRIDES[spark, name]
+            if (restored := wanted[-1] if wanted else own) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)
 
 
 def run_concurrently(

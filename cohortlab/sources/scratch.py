@@ -52,15 +52,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession, free_shuffles: bool = True) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a block a form of :func:`materialize` whose tables are removed when the block ends.
 
-    Within the block Spark also frees the shuffle files of each finished write at once, so a job of
-    many steps needs the disk of its largest step. What the block returns must not read these tables.
+    What the block returns must not read these tables.
+
+    Args:
+        free_shuffles: have Spark free the shuffle files of each finished write at once, so that a job of many steps
+            needs the disk of its largest. That is a setting of the session, and not for work that runs beside others.
     """
     folder = new_folder(spark, "working")
     try:
-        with settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        with settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"} if free_shuffles else {}):
             yield lambda df: _write_and_read(df, files.join(folder, uuid.uuid4().hex))
     finally:
         files.remove_own_folder(spark, folder)

@@ -1,7 +1,11 @@
 """Settings that hold for the length of a block."""
 
+from contextlib import ExitStack
+from unittest import mock
+
 import pytest
 
+from cohortlab.operators.information import mutual_information
 from cohortlab.session import settings
 
 PARTITIONS, THRESHOLD = "spark.sql.shuffle.partitions", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
@@ -13,3 +17,19 @@ def test_set_and_unset_settings_come_back_after_a_failure(spark):
         assert (spark.conf.get(PARTITIONS), spark.conf.get(THRESHOLD)) == ("77", "1m")
         raise KeyError
     assert (spark.conf.get(PARTITIONS), spark.conf.get(THRESHOLD, None)) == (before, None)
+
+
+def test_overlapping_blocks_leave_the_sessions_own_value_whichever_ends_first(spark):
+    before, first, second = spark.conf.get(PARTITIONS), ExitStack(), ExitStack()
+    first.enter_context(settings(spark, {PARTITIONS: "77"}))
+    second.enter_context(settings(spark, {PARTITIONS: "88"}))
+    first.close()
+    assert spark.conf.get(PARTITIONS) == "88"
+    second.close()
+    assert spark.conf.get(PARTITIONS) == before
+
+
+def test_mutual_information_changes_no_setting_of_reports_that_run_beside_it(spark, table):
+    df = table("key int, x double, y int", [(key, key / 7, key % 2) for key in range(20)])
+    with mock.patch.object(type(spark.conf), "set", side_effect=AssertionError):
+        assert mutual_information(df, "y", "key", ["x"]).count() == 1
