@@ -25,9 +25,9 @@ from cohortlab.operators.scaling import UnitConverter
 from cohortlab.sources import files
 from cohortlab.sources.delimited import parse_csv_lines
 from cohortlab.sources.inputs import read_csv, read_source
+from cohortlab.sources.keyed import KeyedTable
 from cohortlab.sources.scratch import cached
 from cohortlab.sources.tables import write_table
-from cohortlab.sources.versions import KeyedTable
 
 # Measures that sites record in units of their own, and the column of the site register that converts each.
 SITE_UNIT_FACTORS = {"trestbps": "bp_factor", "chol": "chol_factor"}
@@ -114,12 +114,12 @@ def merge_feed(spark: SparkSession, source: str, feed: str, output: str) -> Data
         values = [observed(typed, name).alias(name) for name in study.EXAM_SCHEMA.names]
         return typed.select(*values, *study.MESSAGE_ORDER, F.lit(in_source).alias("in_source"))
 
-    table = KeyedTable(spark, files.join(output, "exams"), study.KEY, study.MESSAGE_ORDER)
+    table = KeyedTable(spark, files.join(output, "exams"), study.KEY, study.MESSAGE_ORDER, keep_stored=["in_source"])
     if not table.exists():
         exams = read_source(spark, source)
         study.validate_exams(exams)
         table.create(stored_form(exams, in_source=True))
-    table.upsert(stored_form(read_source(spark, feed), in_source=False), keep_stored=["in_source"])
+    table.upsert(stored_form(read_source(spark, feed), in_source=False))
 
     change = F.when(F.col(study.MESSAGE_KEY).isNull(), "kept").when(F.col("in_source"), "updated").otherwise("inserted")
     return table.read().select(*study.EXAM_SCHEMA.names, change.alias("change_type"), study.MESSAGE_KEY)

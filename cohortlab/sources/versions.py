@@ -9,24 +9,18 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Sequence
-from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortlab.functions.numeric import count_at_most
 from cohortlab.sources import files
-from cohortlab.sources.scratch import cached
-from cohortlab.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# A keyed table is cut into ranges of about this many rows, or of more if that keeps them to about ``USUAL_RANGES``.
-ROWS_PER_RANGE = 50_000
-USUAL_RANGES = 50_000
+_DATA_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 class VersionLog:
@@ -60,6 +54,11 @@ class VersionLog:
         """A name for the data of a version that no other attempt uses."""
         return f"v{number:09d}-{uuid.uuid4().hex[:12]}"
 
+    def names_up_to(self, number: int) -> list[str]:
+        """The names of all data that was written for versions up to ``number``, whether or not it was committed."""
+        matches = map(_DATA_NAME.fullmatch, files.list_names(self._spark, self._folder))
+        return [match[0] for match in matches if match and int(match[1]) <= number]
+
     def path(self, name: str) -> str:
         """Where the named data lies."""
         return files.join(self._folder, name)
@@ -76,122 +75,3 @@ class VersionLog:
 
     def _commit_file(self, number: int) -> str:
         return self.path(f"_commits/{number:09d}.json")
-
-
-class _Range(NamedTuple):
-    """The file that holds the keys from ``first_key`` up to that of the next range."""
-
-    first_key: Any
-    n_rows: int
-    file: str
-
-
-class KeyedTable:
-    """A table with one row per integer or text ``key``, in which a row yields only to one greater in ``order``.
-
-    It is stored as one Parquet file per range of keys, and each commit lists the current files. An upsert
-    reads and rewrites only the ranges that its keys fall in, and splits those that have grown too large.
-    Reading is a plain scan. Upserting the same rows again, or in another order, gives the same table.
-
-    Args:
-        log_changes: also store what each upsert changes, for :meth:`changes_since`.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str, order: Sequence[str] = (), log_changes: bool = False
-    ) -> None:
-        self._spark = spark
-        self._key = key
-        self._order = list(order)
-        self._log_changes = log_changes
-        self._versions = VersionLog(spark, folder)
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self.version() >= 0
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table as version 0, from rows with distinct keys. Nulls in ``order`` count as oldest."""
-        n_rows = rows.count()
-        ranges = self._write_ranges(rows.withColumn("_range", F.lit(0)), {0: n_rows}, n_rows, version=0)
-        self._versions.commit(0, {"schema": rows.schema.jsonValue(), "ranges": ranges})
-
-    def version(self) -> int:
-        """The number of upserts so far."""
-        return self._versions.latest()
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(*self._manifest())
-
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """The current rows of just those ranges that the ``key`` column of ``keys`` falls in."""
-        schema, ranges = self._manifest()
-        touched = {number for (number,) in keys.select(self._range_of(schema, ranges)).distinct().collect()}
-        return self._scan(schema, [stored for number, stored in enumerate(ranges) if number in touched])
-
-    def changes_since(self, version: int) -> DataFrame:
-        """What upserts after an earlier ``version`` did: rows added have a ``sign`` of 1, rows replaced of -1."""
-        entries = [self._versions.entry(number) for number in range(version + 1, self.version() + 1)]
-        reader = self._spark.read.schema(StructType.fromJson(entries[0]["schema"]).add("sign", "integer"))
-        return reader.parquet(*(self._versions.path(entry["changes"]) for entry in entries))
-
-    def upsert(self, rows: DataFrame, keep_stored: Sequence[str] = ()) -> None:
-        """Insert new keys and replace older rows, whose values in the ``keep_stored`` columns carry over."""
-        (schema, ranges), version = self._manifest(), self.version() + 1
-        range_of_key, whole_row = self._range_of(schema, ranges), F.struct(*schema.names)
-        new, old = F.col("new"), F.col("old")
-        new_version, old_version = (F.struct(*(row[name].alias(name) for name in self._order)) for row in (new, old))
-        successor = new
-        for name in keep_stored:
-            successor = successor.withField(name, old[name])
-        added = F.when(old.isNull(), new).when(new_version > old_version, successor)
-
-        # Spark trims each key to its newest row before the shuffle, so a much revised key causes no skew.
-        newest_first = Window.partitionBy(self._key).orderBy(*map(F.desc, self._order))
-        newest = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
-        with cached(newest.select(self._key, whole_row.alias("new"))) as incoming:
-            sizes = dict(incoming.groupBy(range_of_key).count().collect())
-            touched = {number: stored for number, stored in enumerate(ranges) if number in sizes}
-            n_rows = sum(sizes.values()) + sum(stored.n_rows for stored in ranges)
-            sizes |= {number: sizes[number] + stored.n_rows for number, stored in touched.items()}
-            current = self._scan(schema, list(touched.values())).select(self._key, whole_row.alias("old"))
-
-            entry = {"schema": schema.jsonValue()}
-            if self._log_changes:
-                entry["changes"] = self._versions.new_name(version)
-                signed = F.array(added.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
-                changed = incoming.join(current, self._key, "left").where(added.isNotNull())
-                changed.select(F.inline(F.array_compact(signed))).write.parquet(self._versions.path(entry["changes"]))
-            merged = incoming.join(current, self._key, "full").select(F.inline(F.array(F.coalesce(added, old))))
-            written = self._write_ranges(merged.withColumn("_range", range_of_key), sizes, n_rows, version)
-        untouched = [stored for number, stored in enumerate(ranges) if number not in touched]
-        self._versions.commit(version, entry | {"ranges": sorted(untouched + written)})
-
-    def _manifest(self) -> tuple[StructType, list[_Range]]:
-        entry = self._versions.entry(self.version())
-        return StructType.fromJson(entry["schema"]), [_Range(*stored) for stored in entry["ranges"]]
-
-    def _range_of(self, schema: StructType, ranges: Sequence[_Range]) -> Column:
-        key_type = schema[self._key].dataType.simpleString()
-        return count_at_most(F.col(self._key), [stored.first_key for stored in ranges[1:]], key_type)
-
-    def _scan(self, schema: StructType, ranges: Sequence[_Range]) -> DataFrame:
-        if not ranges:
-            return local_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(self._versions.path(stored.file) for stored in ranges))
-
-    def _write_ranges(self, rows: DataFrame, sizes: dict[int, int], n_table_rows: int, version: int) -> list[_Range]:
-        """Write a file for each ``_range`` of ``rows``, or several for one that ``sizes`` shows to be too large."""
-        if not any(sizes.values()):
-            return []
-        usual_size = max(ROWS_PER_RANGE, n_table_rows // USUAL_RANGES)
-        too_large = F.col("_range").isin([number for number, size in sizes.items() if size > 2 * usual_size])
-        n_tasks = sum(sizes.values()) // usual_size + 1
-        dealt = rows.repartitionByRange(n_tasks, "_range", F.when(too_large, F.col(self._key)))
-        name = self._versions.new_name(version)
-        dealt.sortWithinPartitions("_range", self._key).write.partitionBy("_range").parquet(self._versions.path(name))
-
-        stored = self._spark.read.schema(rows.schema).parquet(self._versions.path(name))
-        described = stored.groupBy("_range", "_metadata.file_name").agg(F.min(self._key), F.count("*")).collect()
-        return sorted(_Range(first, n, f"{name}/_range={number}/{file}") for number, file, first, n in described)

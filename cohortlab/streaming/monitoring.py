@@ -16,8 +16,9 @@ from cohortlab.operators.moments import weighted_statistics
 from cohortlab.operators.reshape import melt, melt_numbers, melt_text, with_all_features
 from cohortlab.sources import files
 from cohortlab.sources.inputs import read_source
+from cohortlab.sources.keyed import KeyedTable
 from cohortlab.sources.scratch import cached
-from cohortlab.sources.versions import KeyedTable, VersionLog
+from cohortlab.sources.versions import VersionLog
 from cohortlab.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
@@ -67,7 +68,7 @@ def daily_confusion(
 
     It has the confusion counts and the accuracy per tool and day. Every score counts once,
     and late ones revise past days. The first run stores the outcomes by ranges of exams, so
-    that a micro-batch reads only the ranges that it scores.
+    that a micro-batch reads only the ranges that it scores, and shuffles only the exams that it scores.
     """
     keys = ["scorer", "score_date"]
     outcomes = KeyedTable(spark, files.join(output, "outcomes"), study.KEY)
@@ -84,7 +85,7 @@ def daily_confusion(
     def count(batch: DataFrame, number: int) -> None:
         # Counting per exam first keeps a much scored exam from skewing the join.
         with cached(batch.groupBy(*keys, study.KEY, "predicted").count()) as per_exam:
-            judged = per_exam.join(outcomes.read_around(per_exam), study.KEY)
+            judged = per_exam.join(outcomes.lookup(per_exam), study.KEY)
             report.add(binary_counts(judged, keys, weight="count"), number)
 
     arriving = read_stream(spark, scores, study.SCORE_SCHEMA, pace)

@@ -20,8 +20,8 @@ from cohortlab.plans.cleaning import CLEANING_STATE, cleaning_pipeline
 from cohortlab.plans.preprocessing import PREPROCESSING_STATE, preprocessing_pipeline
 from cohortlab.sources import files
 from cohortlab.sources.inputs import read_source
+from cohortlab.sources.keyed import KeyedTable
 from cohortlab.sources.tables import local_table
-from cohortlab.sources.versions import KeyedTable
 from cohortlab.streaming.runner import (
     UNTIL_CAUGHT_UP,
     Pace,
@@ -66,7 +66,7 @@ def clean_feed(spark: SparkSession, source: str, feed: str, output: str, pace: P
 
 def latest_exams_table(messages: DataFrame, folder: str, log_changes: bool = False) -> KeyedTable:
     """The table in ``folder`` that holds the latest of ``messages`` per exam; empty at first."""
-    table = KeyedTable(messages.sparkSession, folder, study.KEY, study.MESSAGE_ORDER, log_changes)
+    table = KeyedTable(messages.sparkSession, folder, study.KEY, study.MESSAGE_ORDER, log_changes=log_changes)
     if not table.exists():
         table.create(local_table(messages.sparkSession, [], messages.schema))
     return table

@@ -8,18 +8,15 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.plans import cleaning, ingestion, preprocessing
-from cohortlab.sources import files, scratch, versions
+from cohortlab.sources import files, scratch
 from cohortlab.sources.delimited import parse_csv_lines
 from cohortlab.sources.inputs import read_source
 from cohortlab.sources.tables import read_table, table_path, write_table
-from cohortlab.sources.versions import KeyedTable, VersionLog
-from tests.helpers import Stopped, assert_same_table, physical_plan, rows, stop_at_write, values
-
-VERSIONED = "k int, version int, text string"
+from cohortlab.sources.versions import VersionLog
+from tests.helpers import Stopped, assert_same_table, rows, stop_at_write, values
 
 
 def test_text_files_are_replaced_only_on_request(spark, tmp_path):
@@ -75,36 +72,6 @@ def test_lines_written_by_the_csv_module_read_back_exactly(table):
     assert [row[1:] for row in parsed] == [(True, *(text or None for text in record)) for record in records]
 
 
-@pytest.mark.parametrize("rows_per_range", [1, 100])
-def test_upserts_keep_the_newest_row_in_any_order(spark, table, tmp_path, monkeypatch, rows_per_range):
-    monkeypatch.setattr(versions, "ROWS_PER_RANGE", rows_per_range)
-    stored = KeyedTable(spark, str(tmp_path), "k", ["version"], log_changes=True)
-    stored.create(table(VERSIONED, [(1, None, "original"), (2, None, "untouched")]))
-    for batch in ([(1, 5, "new"), (1, 5, "new"), (3, 1, "first")], [(1, 4, "late"), (3, 2, "second")], [(3, 3, None)]):
-        stored.upsert(table(VERSIONED, batch))
-    assert rows(stored.read()) == [(1, 5, "new"), (2, None, "untouched"), (3, 3, None)]
-    assert rows(stored.changes_since(2)) == [(3, 2, "second", -1), (3, 3, None, 1)]
-
-
-def test_an_upsert_costs_only_the_ranges_that_it_touches(spark, table, tmp_path, monkeypatch, as_if_large):
-    def numbered(start, stop):
-        return spark.range(start, stop).selectExpr("int(id) AS k", "0 AS version", "string(id) AS text")
-
-    monkeypatch.setattr(versions, "ROWS_PER_RANGE", 1000)
-    stored = KeyedTable(spark, str(tmp_path), "k", ["version"])
-    stored.create(numbered(0, 50_000))
-    before, batch = set(stored.read().inputFiles()), table(VERSIONED, [(k * 5000, 1, "new") for k in range(-1, 9)])
-    touched = set(stored.read_around(batch).inputFiles())
-    stored.upsert(batch)
-    assert len(touched) <= 10 < len(before) / 4 and before - set(stored.read().inputFiles()) == touched
-    assert rows(stored.read().where("k < 2")) == [(-5000, 1, "new"), (0, 1, "new"), (1, 0, "1")]
-    assert "Exchange" not in physical_plan(stored.read())
-
-    stored.upsert(numbered(49_000, 60_000))
-    sizes = values(stored.read().groupBy(F.input_file_name()).count(), "count")
-    assert sum(sizes) == 60_001 and max(sizes) <= 2000
-
-
 @pytest.mark.parametrize("moves_done", [0, 1])
 def test_a_stop_at_any_step_of_a_rerun_leaves_a_whole_table(spark, table, tmp_path, moves_done):
     write_table(table("x int", [1]), tmp_path, "result")
