@@ -10,7 +10,8 @@ from cohortlab.functions.parsing import parse_boolean, parse_double, parse_long
 
 # A field under RFC 4180: quoted, with inner quotes doubled, or free of quotes, commas and line breaks.
 # Possessive quantifiers let lines of any length match without deep recursion.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED_FIELD}|[^",\r\n]*+)'
 # ``from_csv`` takes U+FFFF for the end of the line and loses NUL, so both pass through it in an escaped form.
 _ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1", "\x00": "\ufffe2"}
 
@@ -22,7 +23,7 @@ def parse_csv_lines(df: DataFrame, line: Column, schema: StructType) -> DataFram
     CSV parser alone would repair and accept many that are not. Other lines give only nulls. Empty
     fields are null, as are numbers and booleans that cannot be read after trimming spaces.
     """
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    well_formed = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
     as_text = StructType([StructField(field.name, StringType()) for field in schema]).toDDL()
     for plain, escaped in _ESCAPES.items():
         line = F.replace(line, F.lit(plain), F.lit(escaped))

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import parse_boolean, parse_double, parse_long
 from cohortlab.sources import files
+from cohortlab.sources.csv_files import read_fields
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.tables import committed_path
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
-# RFC 4180. A record with too few or too many fields, or a file with another header, is an error.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
-
 # A column gets the first of these types that all its values fit, and is text otherwise.
 _PARSERS = (parse_long, parse_double, parse_boolean)
 
@@ -33,9 +31,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted commas, quotes and line breaks are data, nothing is trimmed, and only empty fields are missing.
     Spark's own inference is not used, since it takes ``NaN`` and ``1d`` for numbers and changes padded text.
-    The files are parsed once, each by one task, because a quoted line break can hide where a record starts.
+    The files are parsed once, and the fields kept in the shared folder for all that a job does with them.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).csv(str(path))
+    raw = read_fields(spark, str(path))
     names, fields = raw.columns, [f"c{position}" for position in range(len(raw.columns))]
     texts = materialize(raw.toDF(*fields).select(*(F.nullif(field, F.lit("")).alias(field) for field in fields)))
 
@@ -47,4 +45,4 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         text, verdicts = F.col(fields[position]), fits.get(position, [])
         return _PARSERS[verdicts.index(True)](text, padding="") if any(verdicts) else text
 
-    return texts.select(*(typed(position).alias(name.removeprefix("\ufeff")) for position, name in enumerate(names)))
+    return texts.select(*(typed(position).alias(name) for position, name in enumerate(names)))
