@@ -25,9 +25,14 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def slices(texts: pa.Array, most_bytes: int = MEGABYTE, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Runs of whole texts that bound a task's memory. A text longer than ``most_bytes`` is a run of its own."""
-    bounds = offsets(pc.binary_length(texts).to_numpy())
+    return runs(pc.binary_length(texts).to_numpy(), most_bytes, most_rows)
+
+
+def runs(sizes: np.ndarray, most_bytes: int = MEGABYTE, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """As :func:`slices`, for any rows of the given sizes."""
+    bounds = offsets(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         fitting = int(np.searchsorted(bounds, bounds[start] + most_bytes, side="right")) - 1
         stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)

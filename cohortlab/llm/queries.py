@@ -1,8 +1,8 @@
 """The standard queries of the corpus operators. Each takes a session and a data folder, and reads whole tables.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) for some of the
-documents, and ``embeddings`` (vec_id, embedding). Queries that learn hold one fold of the ids out of
-training and flag it as ``held_out``, so that their results show how well the model carries over.
+documents, ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). Queries that learn from labels hold
+one fold of the ids out of training and flag it as ``held_out``, so that their results show how well it carries over.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import constant
 from cohortlab.llm.bpe import BytePairCodec
+from cohortlab.llm.chat import ChatFormatter, digest_conversations
 from cohortlab.llm.corpus import in_fold
 from cohortlab.llm.exact import find_exact_duplicates
 from cohortlab.llm.jaccard import near_duplicate_components
 from cohortlab.llm.language import fit_language_identifier
+from cohortlab.llm.lexical import index_documents
 from cohortlab.llm.lines import remove_repeated_lines
 from cohortlab.llm.packing import cut_into_pieces, pack_pieces
 from cohortlab.llm.ppm import fit_ppm_model
 from cohortlab.llm.pretokens import tokenizer_file
 from cohortlab.llm.quality import fit_quality_classifier
 from cohortlab.llm.scoring import score_documents
-from cohortlab.llm.search import quantize, top_inner_products
+from cohortlab.llm.search import top_inner_products
 from cohortlab.llm.toxicity import fit_toxicity_scorer
 from cohortlab.llm.unigram import fit_unigram_model
+from cohortlab.llm.vectors import quantize
+from cohortlab.llm.whitening import fit_whitener
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.reshape import spread
+from cohortlab.sources.scratch import working_tables
 from cohortlab.sources.tables import read_table
 
 RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -100,6 +106,51 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every usable vector, in integer steps of 1/256.
+
+    Each distinct vector counts once in the fit. There are ``n``, and ``deviation`` is the squared distance of a
+    vector from their mean, times ``n`` squared, which makes it a whole number; it is null if it exceeds 64 bits.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
+    with working_tables(spark) as store:
+        distinct = store(vectors.select("vector").distinct())
+        whitener = fit_whitener(distinct, n_components=4)
+        identity_error = whitener.identity_error(distinct)
+        sums = distinct.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
+
+    def squared_gap(x: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.coalesce(x, F.lit(0)), F.lit(whitener.n)), total)
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with("vector", constant([total for _, total in sorted(sums)], "array<long>"), squared_gap)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, square: F.try_add(so_far, square))
+    whitened = whitener.transform(vectors).withColumn("deviation", deviation)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(whitener.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        constant(whitener.explained.tolist(), "array<double>")[F.col("position")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score for its whole text."""
+    index = index_documents(read_documents(spark, folder))
+    found = index.search(read_table(spark, folder, "benchmark"), k=10, id_col="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), and give the counts and digests of what their output holds."""
+    formatter = ChatFormatter(tokenizer_file(TOKENIZER_FILE))
+    return digest_conversations(formatter.read_back(formatter.format(turns)))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` of a data folder, with a share for every core even if they lie in one small file."""
     return spread(read_table(spark, folder, "documents"), "doc_id")
