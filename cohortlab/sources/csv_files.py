@@ -51,11 +51,11 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
         return whole_files.toDF(*(_MARKED_NAME.sub(r"\1", name) for name in whole_files.columns))
 
     # There are no more different headers than files.
-    spellings = _records(lines.where("is_header")).distinct().collect()
+    spellings = _records(lines.where("is_header OR span = 0")).where("is_header").select("record").distinct().collect()
     header, *others = {tuple(next(csv.reader(io.StringIO(spelling, newline="")))) for (spelling,) in spellings}
     if others:
         raise ValueError(f"The files in {path} have different headers")
-    return _fields(_records(lines.where("NOT is_header")), len(header)).toDF(*_distinct_names(header))
+    return _fields(_records(lines).where("NOT is_header"), len(header)).toDF(*_distinct_names(header))
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -93,11 +93,12 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Every ``record`` of some placed lines, without its line end."""
+    """Every ``record`` of some placed lines, without its line end, and whether it ``is_header``."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    joined = lines.where(F.isnotnull("span")).groupBy("file", "span").agg(F.array_join(in_order, "\n").alias("line"))
-    records = lines.where(F.isnull("span")).select("line").union(joined.select("line"))
-    return records.select(F.rtrim("line", F.lit("\r")).alias("record"))
+    spans = lines.where(F.isnotnull("span")).groupBy("file", "span")
+    joined = spans.agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
+    records = lines.where(F.isnull("span")).select("line", "is_header").union(joined.select("line", "is_header"))
+    return records.select(F.rtrim("line", F.lit("\r")).alias("record"), "is_header")
 
 
 def _fields(records: DataFrame, n_fields: int) -> DataFrame:
