@@ -4,13 +4,18 @@ One linear support vector machine per family tells that family from all others.
 family, one machine per pair of languages votes. A pair's machine sees only those two languages, so all
 of its weight goes to the few spellings that tell close relatives apart. Features are hashed n-grams of
 two to four bytes of the whole lower-cased text.
+
+Labels whose family is not listed are grouped by how alike their n-grams are. No family is large, so the number
+of machines grows only in proportion to the number of languages, and each keeps just the weights that it uses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,11 @@ from cohortlab.functions.columns import column
 from cohortlab.llm.buffers import MEGABYTE, SPACE, as_bytes, translate
 from cohortlab.llm.corpus import text_or_empty, with_scores
 from cohortlab.llm.ngrams import MARGIN, SparseRows, byte_ngrams, count_features, describe_slices, stacked
-from cohortlab.llm.svm import Hyperplane, confidence, fit_hinge, sample_by_label
+from cohortlab.llm.svm import MACHINE_FIELDS, confidence, fit_hinge, fit_on_sample, spread_out
 
 UNDETERMINED = "und"
 
-# Families of closely related languages, by ISO 639-1 code. All other labels form one more family.
+# Families of closely related languages, by ISO 639-1 code. A label such as pt-BR goes by its first part.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -38,13 +43,27 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 OTHER_FAMILY = "other"
-
-# The model travels to every executor, so a larger one is refused.
-MOST_MODEL_BYTES = 128 * MEGABYTE
+# A family with more languages than this is divided into numbered families of languages that are alike.
+FAMILY_SIZE = 13
 
 _LETTER = r"\p{L}"
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
 _EXCERPT_WORDS = (2, 4, 8)
+_CENTROID_WIDTH = 4096
+
+
+@dataclass(frozen=True)
+class Machine:
+    """A hyperplane in ``width`` features, of which only ``columns`` have ``weights``."""
+
+    columns: np.ndarray
+    weights: np.ndarray
+    intercept: float
+    width: int
+
+    def margins(self, rows: SparseRows) -> np.ndarray:
+        """Above 0 for the rows that it takes for its own family, or for the first of its two languages."""
+        return rows.dot(spread_out(self.columns, self.weights, self.width)) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -53,8 +72,8 @@ class Family:
 
     name: str
     languages: list[str]
-    machine: Hyperplane
-    duels: dict[tuple[int, int], Hyperplane]
+    machine: Machine
+    duels: dict[tuple[int, int], Machine]
 
     def vote(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """For each row the language that wins most duels, and its confidence in its closest one."""
@@ -81,7 +100,8 @@ class LanguageIdentifier:
 
         Every row is judged alone, by its whole text. A text that is null or has no letter gets ``und``,
         score 0 and a null family, and so does every text if nothing was learned. Ties go to the
-        first name in alphabetical order.
+        first name in alphabetical order. Repeated rows are judged alike, and an empty table stays
+        empty. A very long text takes about fifty times its size in memory.
         """
         return with_scores(docs, text_col, self._predict, "lang_pred string, score double, family string")
 
@@ -92,8 +112,8 @@ class LanguageIdentifier:
             rows = _describe(texts, self.bits)
             margins = np.array([family.machine.margins(rows) for family in self.families])
             chosen = np.where(pc.match_substring_regex(texts, _LETTER).to_numpy(False), margins.argmax(axis=0), -1)
-            for number, family in enumerate(self.families):
-                members = chosen == number
+            for number in np.unique(chosen[chosen >= 0]):
+                family, members = self.families[number], chosen == number
                 languages[members], within = family.vote(rows.select(members))
                 scores[members] = confidence(margins[number, members]) * within
                 names[members] = family.name
@@ -113,9 +133,9 @@ def fit_language_identifier(
     """Learn the languages that ``label_col`` names. Rows without a label or without a letter teach nothing.
 
     Args:
-        families: the labels of each family.
-        sample_bytes: the bound on the labelled text that is collected to fit the machines.
-        bits: every machine has ``2 ** bits`` weights.
+        families: the labels of each family. Any number of other labels may occur.
+        sample_bytes: the bound on the labelled text that the machines are fitted on; see :func:`.svm.fit_on_sample`.
+        bits: there are ``2 ** bits`` features.
         cost: the weight of the hinge loss against the width of the margin.
     """
     examples = docs.select(
@@ -123,32 +143,20 @@ def fit_language_identifier(
         text_or_empty(text_col).alias("text"),
         column(label_col).cast("string").alias("label"),
     )
-    sample = sample_by_label(examples, sample_bytes)
-    lessons = [(part, label) for label, texts in sample.items() for text in texts for part in _with_excerpts(text)]
-    if not lessons:
-        return LanguageIdentifier([], bits)
-    labels = np.array([label for _, label in lessons], object)
-
-    family_of = {language: name for name, languages in families.items() for language in languages}
-    members: dict[str, list[str]] = {}
-    for language in sorted(set(labels)):
-        members.setdefault(family_of.get(language, OTHER_FAMILY), []).append(language)
-    n_machines = sum(1 + len(languages) * (len(languages) - 1) // 2 for languages in members.values())
-    if n_machines * 4 * 2**bits > MOST_MODEL_BYTES:
-        raise ValueError(f"{n_machines} machines are too many to broadcast; name smaller families or lower bits")
-
-    rows = stacked(describe_slices([text for text, _ in lessons], lambda texts: _describe(texts, bits)))
+    fields = MACHINE_FIELDS | {"family": pa.string(), "languages": pa.list_(pa.string())}
+    fitted = fit_on_sample(examples, sample_bytes, partial(_fit, families=families, bits=bits, cost=cost), fields)
 
-    def separate(these: np.ndarray, those: np.ndarray) -> Hyperplane:
-        return fit_hinge(rows, these.astype(int) - those, 2**bits, cost)
+    def machine(row: pa.StructScalar) -> Machine:
+        columns, weights = (row[name].values.to_numpy() for name in ("columns", "weights"))
+        return Machine(columns, weights, row["intercept"].as_py(), 2**bits)
 
-    def fit_family(name: str, languages: list[str]) -> Family:
-        spoken = [labels == language for language in languages]
-        inside = np.any(spoken, axis=0)
-        duels = {(i, j): separate(spoken[i], spoken[j]) for i, j in combinations(range(len(languages)), 2)}
-        return Family(name, languages, separate(inside, ~inside), duels)
+    def family(name: str, own: pa.StructScalar, *duels: pa.StructScalar) -> Family:
+        languages = own["languages"].as_py()
+        pairs = combinations(range(len(languages)), 2)
+        return Family(name, languages, machine(own), dict(zip(pairs, map(machine, duels), strict=True)))
 
-    return LanguageIdentifier([fit_family(*family) for family in sorted(members.items())], bits)
+    by_family = groupby(fitted, lambda row: row["family"].as_py())
+    return LanguageIdentifier([family(name, *rows) for name, rows in by_family], bits)
 
 
 def has_letter(text_col: str = "text") -> Column:
@@ -156,6 +164,62 @@ def has_letter(text_col: str = "text") -> Column:
     return text_or_empty(text_col).rlike(_LETTER)
 
 
+def _fit(
+    labels: pa.Array, texts: pa.Array, families: Mapping[str, Sequence[str]], bits: int, cost: float
+) -> Iterator[dict]:
+    """For each family in alphabetical order, its own machine and then one for each pair of its languages."""
+    lessons = pa.array((_with_excerpts(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
+    if not len(lessons.values):
+        return
+    taught = labels.take(pc.list_parent_indices(lessons)).dictionary_encode()
+    languages, spoken = taught.dictionary.to_pylist(), taught.indices.to_numpy()
+    rows = stacked(describe_slices(lessons.values, partial(_describe, bits=bits)))
+
+    def separate(these: np.ndarray, those: np.ndarray) -> dict:
+        weights, intercept = fit_hinge(rows, these.astype(int) - those, 2**bits, cost)
+        columns = np.flatnonzero(weights).astype(np.int32)
+        return {"columns": columns, "weights": weights[columns], "intercept": intercept}
+
+    for name, members in sorted(_grouped(languages, _centroids(rows, spoken), families)):
+        inside = np.isin(spoken, members)
+        yield separate(inside, ~inside) | {"family": name, "languages": [languages[member] for member in members]}
+        for first, second in combinations(members, 2):
+            yield separate(spoken == first, spoken == second) | {"family": name}
+
+
+def _centroids(rows: SparseRows, spoken: np.ndarray) -> np.ndarray:
+    """The direction of each language's rows, which follow each other, in fewer dimensions."""
+    bounds = rows.bounds[np.searchsorted(spoken, np.arange(spoken[-1] + 2))]
+    entries = (slice(*span) for span in pairwise(bounds))
+    sums = [np.bincount(rows.columns[own] % _CENTROID_WIDTH, rows.values[own], _CENTROID_WIDTH) for own in entries]
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
+def _grouped(
+    languages: list[str], centroids: np.ndarray, families: Mapping[str, Sequence[str]]
+) -> Iterator[tuple[str, list[int]]]:
+    """The name of every family, and the positions of its languages."""
+    family_of = {language: name for name, listed in families.items() for language in listed}
+    members: dict[str, list[int]] = {}
+    for position, language in enumerate(languages):
+        name = family_of.get(language) or family_of.get(re.split("[-_]", language.lower())[0], OTHER_FAMILY)
+        members.setdefault(name, []).append(position)
+    for name, positions in members.items():
+        parts = _divided(np.array(positions), centroids)
+        yield from ((f"{name}-{number}" if len(parts) > 1 else name, part) for number, part in enumerate(parts, 1))
+
+
+def _divided(members: np.ndarray, centroids: np.ndarray) -> list[list[int]]:
+    """Cut a large family in two, at the widest gap near the middle of its principal axis, until all parts are small."""
+    if len(members) <= FAMILY_SIZE:
+        return [sorted(members.tolist())]
+    centred = centroids[members] - centroids[members].mean(axis=0)
+    along = np.linalg.eigh(centred @ centred.T)[1][:, -1]
+    order, least = along.argsort(stable=True), max(len(members) // 4, 1)
+    cut = least + np.diff(along[order])[least - 1 : len(members) - least].argmax()
+    return sorted(part for half in np.split(members[order], [cut]) for part in _divided(half, centroids))
+
+
 def _with_excerpts(text: str) -> list[str]:
     """A training text and a few words from its middle, which teach the machines to judge very short texts too."""
     words = text.split()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -71,10 +71,9 @@ def count_features(kinds: Iterable[Occurrences], n_rows: int, bits: int) -> Spar
     return SparseRows(bounds, distinct & np.uint32(2**bits - 1), np.diff(runs).astype(np.float32))
 
 
-def describe_slices(texts: Sequence[str], describe: Callable[[pa.Array], SparseRows]) -> Iterator[SparseRows]:
+def describe_slices(texts: pa.Array, describe: Callable[[pa.Array], SparseRows]) -> Iterator[SparseRows]:
     """Apply ``describe`` to a training sample a little at a time."""
-    column = pa.array(texts, pa.string())
-    return (describe(column[part]) for part in slices(column, MEGABYTE // 8))
+    return (describe(texts[part]) for part in slices(texts, MEGABYTE // 8))
 
 
 def stacked(parts: Iterable[SparseRows]) -> SparseRows:

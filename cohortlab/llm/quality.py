@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from cohortlab.llm.buffers import (
 )
 from cohortlab.llm.corpus import text_or_empty, with_scores
 from cohortlab.llm.ngrams import MARGIN, Occurrences, SparseRows, byte_ngrams, count_features, describe_slices, stacked
-from cohortlab.llm.svm import Hyperplane, confidence, fit_hinge, sample_by_label
+from cohortlab.llm.svm import MACHINE_FIELDS, Hyperplane, confidence, fit_hinge, fit_on_sample, spread_out
 
 # Reduces a byte to its kind: small letter (as which all of UTF-8 beyond ASCII counts), capital, digit, or itself.
 _BYTE_KINDS = bytes.maketrans(
@@ -50,7 +51,8 @@ class QualityClassifier:
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add, or replace, a ``score`` from 0 to 1 and ``predicted``, which is 1 from a score of 0.5 up.
 
-        Every row is judged alone, by its whole text. Null text is scored as empty text.
+        Every row is judged alone, by its whole text, so repeated rows score alike and an empty table stays empty.
+        Null text is scored as empty text. A very long text takes about fifty times its size in memory.
         """
         return with_scores(docs, text_col, self._predict, "score double, predicted int")
 
@@ -75,7 +77,7 @@ def fit_quality_classifier(
     If only one label occurs, every text is given that label; if none does, every text scores 0.5.
 
     Args:
-        sample_bytes: the bound on the labelled text that is collected to fit the model.
+        sample_bytes: the bound on the labelled text that the model is fitted on; see :func:`.svm.fit_on_sample`.
         bits: the model has ``2 ** bits`` features.
         cost: the weight of the hinge loss against the width of the margin.
         smoothing: added to every count before ratios are taken.
@@ -85,25 +87,37 @@ def fit_quality_classifier(
         text_or_empty(text_col).alias("text"),
         column(label_col).cast("boolean").alias("label"),
     )
-    sample, width = sample_by_label(examples, sample_bytes), 2**bits
-    if len(sample) < 2:
-        nothing = np.zeros(width, np.float32)
-        return QualityClassifier(nothing, Hyperplane(nothing, (True in sample) - (False in sample)), bits)
-
-    def described(texts: list[str]) -> Iterator[SparseRows]:
-        return describe_slices(texts, lambda some: _describe(some, bits))
-
-    good, bad = sample[True], sample[False]
-    in_good, in_bad = np.zeros((2, width))
-    for counts, texts in ((in_good, good), (in_bad, bad)):
-        for part in described(texts):
-            np.add.at(counts, part.columns, 1.0)
-    seen = in_good + in_bad > 0
-    in_good, in_bad = in_good + smoothing, in_bad + smoothing
-    ratios = np.where(seen, np.log(in_good / in_good[seen].sum() * in_bad[seen].sum() / in_bad), 0).astype(np.float32)
-
-    rows = stacked(part.unit_length(ratios.take(part.columns)) for part in described(good + bad))
-    return QualityClassifier(ratios, fit_hinge(rows, np.repeat([1, -1], [len(good), len(bad)]), width, cost), bits)
+    fields = MACHINE_FIELDS | {"ratios": pa.list_(pa.float32())}
+    fitted = fit_on_sample(examples, sample_bytes, partial(_fit, bits=bits, cost=cost, smoothing=smoothing), fields)
+    if not fitted:
+        nothing = np.zeros(2**bits, np.float32)
+        return QualityClassifier(nothing, Hyperplane(nothing, 0.0), bits)
+    columns, *parts = (fitted[0][name].values.to_numpy() for name in ("columns", "ratios", "weights"))
+    ratios, weights = (spread_out(columns, part, 2**bits) for part in parts)
+    return QualityClassifier(ratios, Hyperplane(weights, fitted[0]["intercept"].as_py()), bits)
+
+
+def _fit(labels: pa.Array, texts: pa.Array, bits: int, cost: float, smoothing: float) -> Iterator[dict]:
+    """The one machine for a sample that has its bad texts first, with the ``ratios`` of the features seen in it."""
+    signs, width = np.where(labels, 1, -1), 2**bits
+    if signs[0] == signs[-1]:
+        yield {"columns": [], "ratios": [], "weights": [], "intercept": float(signs[0])}
+        return
+
+    def described(some: pa.Array) -> Iterator[SparseRows]:
+        return describe_slices(some, partial(_describe, bits=bits))
+
+    counts = np.zeros((2, width), np.int32)
+    for own_counts, own_texts in zip(counts, (texts[: labels.false_count], texts[labels.false_count :])):
+        for part in described(own_texts):
+            np.add.at(own_counts, part.columns, np.int32(1))
+    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+    in_bad, in_good = counts[:, seen] + smoothing
+    ratios = spread_out(seen, np.log(in_good / in_good.sum() * in_bad.sum() / in_bad), width)
+
+    rows = stacked(part.unit_length(ratios.take(part.columns)) for part in described(texts))
+    weights, intercept = fit_hinge(rows, signs, width, cost)
+    yield {"columns": seen, "ratios": ratios[seen], "weights": weights[seen], "intercept": intercept}
 
 
 def _describe(texts: pa.Array, bits: int) -> SparseRows:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortlab.llm.buffers import offsets
 from cohortlab.llm.corpus import ROW_BYTES
 from cohortlab.llm.ngrams import SparseRows
-from cohortlab.sources.scratch import rows_if_small
+from cohortlab.operators.lookup import join_lookup
+from cohortlab.sources.scratch import rows_if_small, working_tables
+from cohortlab.sources.tables import local_table
 
-MOST_LABELS = 1000
+# How a fitted machine leaves its task: the features that it has a weight for, and those weights.
+MACHINE_FIELDS = {"columns": pa.list_(pa.int32()), "weights": pa.list_(pa.float32()), "intercept": pa.float64()}
 
 # The intercept is the weight of a constant feature with this square.
 _INTERCEPT_SQUARE = 0.25
+_DRAW_ORDER = ("label", "priority", "cost", "text")
 
 
 class Hyperplane(NamedTuple):
@@ -29,35 +37,45 @@ class Hyperplane(NamedTuple):
         return rows.dot(self.weights) + self.intercept
 
 
-def sample_by_label(examples: DataFrame, sample_bytes: int) -> dict[Any, list[str]]:
-    """Collect at most ``sample_bytes`` of whole texts from ``doc_id``, ``text`` and ``label``, equally for each label.
+def fit_on_sample(
+    examples: DataFrame, sample_bytes: int, fit: Callable[[pa.Array, pa.Array], Iterable[dict]], fields: dict
+) -> list[pa.StructScalar]:
+    """Draw a bounded sample from ``doc_id``, ``text`` and ``label``, and have one task fit a model to it.
 
-    A text is drawn with a chance inverse to its length. That needs nothing but the number of
-    rows per label, and spends the bytes on short texts, which are the hard ones to classify. The
-    draw depends on the ids alone, not on the partitions. Rows without a label are left out.
+    Every label gets an equal share of ``sample_bytes``, in whole texts, and keeps at least its shortest text however
+    long that is. A text is drawn with a chance inverse to its length. That needs nothing but the number of rows per
+    label, and spends the bytes on short texts, which are the hard ones to classify. The draw depends on the ids
+    alone, not on the partitions. Rows without a label are left out; if all are, ``fit`` is not called.
+
+    Args:
+        fit: turns the sample's sorted labels and their texts into the rows of a model, which have ``fields``.
+            Only these rows are collected and returned, never the sample.
     """
-    labelled = examples.where(F.col("label").isNotNull())
-    counts = rows_if_small(labelled.groupBy("label").count(), MOST_LABELS)
+    labelled, most_rows = examples.where(F.isnotnull("label")), sample_bytes // ROW_BYTES
+    counts = rows_if_small(labelled.groupBy("label").count(), most_rows)
     if counts is None:
-        raise ValueError(f"There are more than {MOST_LABELS} different labels")
+        raise ValueError(f"sample_bytes has room for {most_rows} texts, and there are more labels than that")
     if not counts:
-        return {}
+        return []
+    share, schema = sample_bytes / len(counts), pa.schema(fields)
 
-    share = sample_bytes / len(counts)
-    allowances = {label: share / n_rows for label, n_rows in counts}
-    allowance = F.create_map(*(F.lit(part) for entry in allowances.items() for part in entry))[F.col("label")]
-    cost = F.octet_length("text").cast("long") + ROW_BYTES
-    priority = cost * (F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32)
-    # The first condition does not need the label, so it reaches the scan even below a join.
-    drawn = labelled.where((priority <= max(allowances.values())) & (cost <= share) & (priority <= allowance))
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        for row in fit(*_trimmed(batches, share)):
+            yield pa.RecordBatch.from_pylist([row], schema)
+        _release_memory()
+
+    with working_tables(examples.sparkSession) as store:
+        drawn = _draw(labelled, {label: share / n_rows for label, n_rows in counts}, share, store)
+        model = drawn.coalesce(1).mapInArrow(fit_in_task, from_arrow_schema(schema)).toArrow()
+    return [row for batch in model.to_batches() for row in batch.to_struct_array()]
 
-    texts: dict[Any, list[str]] = {}
-    room = dict.fromkeys(allowances, share)
-    for label, _, size, text in sorted(drawn.select("label", priority, cost, "text").collect()):
-        room[label] -= size
-        if room[label] >= 0:
-            texts.setdefault(label, []).append(text)
-    return texts
+
+def spread_out(columns: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """An array of ``width`` zeros, but for ``values`` at ``columns``."""
+    dense = np.zeros(width, np.float32)
+    dense[columns] = values
+    return dense
 
 
 def fit_hinge(
@@ -98,3 +116,49 @@ def fit_hinge(
 def confidence(margins: np.ndarray) -> np.ndarray:
     """Margins on a logistic scale: 0.5 on the hyperplane, and 0.95 at the edge of the margin."""
     return 0.5 + 0.5 * np.tanh(1.5 * margins)
+
+
+def _draw(labelled: DataFrame, allowances: dict, share: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose random ``priority`` is within their label's bytes per row, with the ``cost`` of each."""
+    cost = F.octet_length("text").cast("long") + ROW_BYTES
+    key = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    priority = cost * (F.pmod(key, F.lit(2**32)) / 2**32)
+    rows = labelled.select("label", cost.alias("cost"), priority.alias("priority"), "text")
+
+    limits = local_table(rows.sparkSession, allowances.items(), rows.select("label").schema.add("allowance", "double"))
+    # The first condition does not need the label, so it reaches the scan even below a join.
+    hopeful = rows.where((F.col("priority") <= max(allowances.values())) & (F.col("cost") <= share))
+    drawn = store(join_lookup(hopeful, limits, ["label"], "inner").where("priority <= allowance").drop("allowance"))
+
+    left_out = allowances.keys() - set(drawn.agg(F.collect_set("label")).first()[0])
+    if not left_out:
+        return drawn
+    shortest = F.min(F.struct("cost", "priority", "text")).alias("row")
+    stand_ins = rows.where(F.col("label").isin(list(left_out))).groupBy("label").agg(shortest)
+    return drawn.union(store(stand_ins.select("label", "row.*")))
+
+
+def _trimmed(drawn: Iterator[pa.RecordBatch], share: float) -> tuple[pa.Array, pa.Array]:
+    """The labels and texts of the rows that fit, by priority, in their label's share. The first row always does.
+
+    Rows are dropped as they arrive, since a row that is repeated many times is drawn as many times.
+    """
+    kept: list[pa.RecordBatch] = []
+    for batch in drawn:
+        rows = pa.Table.from_batches([*kept, batch]).sort_by([(name, "ascending") for name in _DRAW_ORDER])
+        kept = rows.filter(_spent_before(rows) < share).to_batches()
+    rows = pa.Table.from_batches(kept)
+    spent = _spent_before(rows)
+    rows = rows.filter((spent == 0) | (spent + rows["cost"].to_numpy() <= share))
+    return rows["label"].combine_chunks(), rows["text"].combine_chunks()
+
+
+def _spent_before(rows: pa.Table) -> np.ndarray:
+    labels, spent = rows["label"].combine_chunks().dictionary_encode().indices, offsets(rows["cost"].to_numpy())
+    return spent[:-1] - spent[np.searchsorted(labels, labels)]
+
+
+def _release_memory() -> None:
+    """Hand back what earlier tasks of this long-lived worker have freed, so that a fit does not come on top of it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
