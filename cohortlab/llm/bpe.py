@@ -55,7 +55,8 @@ class BytePairCodec:
         """For every row, ``doc_id`` and the token ``ids`` of its whole text.
 
         Null and empty texts have no ids. There are no special tokens: their spellings are ordinary text.
-        Null ids and repeated rows are returned as they come, and other columns are ignored.
+        Null ids and repeated rows are returned as they come, and other columns are ignored. An empty table
+        gives an empty result. A very long text takes about twenty times its size in memory.
         """
 
         def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

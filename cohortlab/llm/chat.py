@@ -97,7 +97,7 @@ class ChatFormatter:
 
         Turns are ordered by ``turn_col``, nulls last, and ties by role and text. Every row is a turn, even a repeated
         one. Null roles and texts are empty, and the rows with a null id are one conversation. A single turn is
-        never cut, and a very long one takes about a hundred times its size in memory. Other columns are
+        never cut, and a very long one takes about two hundred times its size in memory. Other columns are
         ignored, and an empty table gives an empty result.
 
         Returns:

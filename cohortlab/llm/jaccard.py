@@ -45,6 +45,7 @@ def near_duplicate_components(
 
     A text that is null or has no word has an empty set and links with nothing. Nor does a row with a null id,
     whose component is null. Rows that repeat an id and its text get the same answer. Other columns are ignored.
+    An empty table gives an empty result. A very long text takes about ten times its size in memory.
     """
     with working_tables(docs.sparkSession) as store:
         matrix = _TokenGroupMatrix(ids_and_texts(docs, id_col, text_col), threshold, shingle_words, store)
@@ -71,7 +72,10 @@ def near_duplicate_pairs(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The whole rows whose id is the smallest of its component. Rows that link with nothing all stay."""
+    """The whole rows whose id is the smallest of its component. Rows that link with nothing all stay.
+
+    Documents are told apart by id, so rows that repeat one stay or go together.
+    """
     components = near_duplicate_components(docs, threshold, shingle_words, id_col, text_col)
     dropped = components.where("doc_id != component_id").select("doc_id")
     rows = docs.select(F.struct("*").alias("row"), column(id_col).cast("long").alias("doc_id"))

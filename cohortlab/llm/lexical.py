@@ -134,7 +134,7 @@ def index_documents(
 
     Terms are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. A row with
     a null id, or whose text is null or has no term, takes no part. Repeated rows each count in the statistics, but
-    a search returns an id once. Indexing a very long text takes about twenty times its size in memory.
+    a search returns an id once. Indexing a very long text takes up to ten times its size in memory.
 
     Args:
         k1_tenths, b_percent: BM25's saturation and its weight of the document's length.

@@ -34,6 +34,7 @@ def cut_into_pieces(
 
     All pieces of a cut document but the first are full. A null or empty text is the end id alone, and the
     spelling of a special token is ordinary text. Null ids and repeated rows are documents like any other.
+    An empty table gives an empty result. A very long text takes about twenty times its size in memory.
 
     Args:
         tokenizer_path: a byte-level BPE file of the ``tokenizers`` library; executors do not need it.
@@ -73,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) ->
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; all its columns are kept. Pieces
     are dealt by hash into shards of about ``shard_pieces``, so every shard has the corpus's mix of lengths and
-    is packed alone. Only lengths reach the packing tasks. The layout does not depend on the partitioning.
+    is packed alone. Only lengths reach the packing tasks. The layout does not depend on the partitioning,
+    since pieces of equal length are taken by ``doc_id`` and ``piece``. An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
@@ -92,7 +94,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A task holds no more than a sequence's capacity for each. A null id stays null in ``doc_ids``, and a document
+    is listed once for each piece that it has there. Other columns are ignored, and no pieces give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

@@ -63,6 +63,8 @@ def score_documents(
     """For every row, ``doc_id`` and the result columns of each model for its whole text.
 
     Null text is empty text. Null ids and repeated rows are scored like any other, and other columns are ignored.
+    An empty table gives an empty result. A text is never cut, so a very long one takes dozens of times its size
+    in memory.
     """
     texts = ids_and_texts(docs, id_col, text_col)
     n_blocks = count_blocks(texts, block_bytes)

@@ -55,6 +55,16 @@ def test_scores_follow_escapes_and_exclusions_symbol_by_symbol(table, corpus, or
         assert found[doc_id].bits_per_byte == pytest.approx(-sum(map(math.log2, chances)) / len(chances))
 
 
+def test_a_text_longer_than_a_block_is_scored_to_its_end(table, corpus):
+    # Each further copy of a passage has the same contexts as the second, and so adds the same to both scores.
+    passage, training = prose(Random(1), 1000), table("text string", corpus[0])
+    docs = table(DOCS, [(copies, f"{passage} " * copies) for copies in (1, 2, 400)])
+    scored = score_documents(docs, [fit_unigram_model(training), fit_ppm_model(training)], block_bytes=1_000_000)
+    once, twice, long = scored.orderBy("doc_id").collect()
+    for name in ("n_tokens", "base_score", "score"):
+        assert long[name] == pytest.approx(once[name] + 399 * (twice[name] - once[name]), rel=1e-9)
+
+
 def test_word_scores_follow_from_the_counts(table, corpus):
     training, scored = corpus
     counts = Counter(token for text in training for token in [*words_of(text), None])

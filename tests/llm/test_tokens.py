@@ -102,6 +102,13 @@ def test_packing_takes_odd_rows_and_does_not_depend_on_partitions(table):
     assert rows(pack_pieces(cut_into_pieces(docs.limit(0), tokenizer_file(TOKENIZER_FILE), 4, 2), 4)) == []
 
 
+def test_sequences_keep_null_and_repeated_ids_and_no_pieces_give_none(table):
+    pieces = [(0, 2, 7, b"c", "x"), (0, 0, None, b"a", "x"), (0, 1, 7, b"b", None)]
+    packed = table("sequence_id long, offset long, doc_id long, ids binary, offsets string", pieces)
+    assert rows(assemble_sequences(packed)) == [(0, b"abc", [None, 7, 7], [0, 1, 2])]
+    assert rows(assemble_sequences(packed.limit(0))) == []
+
+
 def test_unsuitable_tokenizers_and_lengths_are_refused(table):
     with pytest.raises(ValueError, match="byte-level"):
         cut_into_pieces(table(DOCS, []), tokenizer_file("word_bpe_49k.json"), 4, 2)
