@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, tokenize and pack.
 
 Every stage takes a session, the documents that the stage before kept, and the data folder. All but the last
-return the columns that they were given, whatever those are; an empty table gives an empty table.
+return the columns that they were given, whatever those are; an empty table gives an empty table. Texts are always
+read whole, and a very long one takes up to about fifty times its size in a task's memory.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -42,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The documents that are recognized as any one of the languages that their ``lang`` column teaches.
 
     Texts that are null or have no letter go. If no row has a language, all other documents stay.
+    Repeated rows stay or go together.
     """
     identifier = fit_language_identifier(docs)
     if not identifier.families:
@@ -53,6 +55,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """The documents without the lines that repeat an earlier one, with ``n_chars`` brought up to date.
 
     A document that loses all its words goes. One that had none, or has null text or a null id, stays as it is.
+    Rows that repeat an id and its text are one document: they are no copies of each other, and all get its text.
     """
     is_changed = F.col("n_removed") > 0
     kept = remove_repeated_lines(_boxed(docs)).where(~is_changed | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
@@ -63,12 +66,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. Rows without words or id all stay."""
+    """Of each group of near duplicates, the document with the smallest id. Rows without words or id all stay.
+
+    Rows that repeat an id and its text are one document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its token ids and its place in a sequence. Null text is the end token alone."""
+    """Every piece of every row, with its token ids and its place in a sequence. Null text is the end token alone.
+
+    A repeated row is packed each time that it occurs, and so is a row with a null id.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
