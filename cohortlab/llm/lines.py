@@ -10,12 +10,14 @@ counts. That clears the great majority of lines, which are like no other, and lo
 
 Only the existence of an earlier match matters, which keeps large families of lines from becoming all their
 pairs: identical lines are merged before the join, and a line that matches one of its family's most copied
-lines is settled without meeting the others.
+lines is settled without meeting the others. Any other line meets its family in growing random
+portions, and leaves at its first match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -24,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from cohortlab.functions.columns import bind, column, constant
+from cohortlab.functions import draws
+from cohortlab.functions.columns import bind, column, existing
 from cohortlab.functions.parsing import ASCII_WHITE_SPACE
 from cohortlab.llm.corpus import ids_and_texts, single_spaced
 from cohortlab.llm.similarity import JaccardThreshold
@@ -36,6 +39,12 @@ from cohortlab.sources.scratch import materialize, working_tables
 _RARITY_BITS = 16
 # How many of the lines under a token every other line tries first.
 _FIRST_TRIES = 4
+# Each later portion brings the lines tried to at least this many times as many. It is larger still while the
+# pairs that it makes are few for the size of the index, or too few to be worth the start of a task.
+_GROWTH, _PAIRS_PER_ENTRY, _PAIRS_PER_TASK = 4, 16, 100_000
+# The lines under a crowded token meet in tiles with about this many a side, which are spread over the tasks.
+_TILE = 1024
+_PARITIES = [f"parity_{number}" for number in range(4)]
 # So many of the most frequent tokens of a sample are spread over all tasks. That affects speed, never results.
 _HOT_TOKENS, _SAMPLED_ONE_IN = 10_000, 100
 # Spark then joins by hashing if it has measured every partition to be this small, and otherwise by sorting.
@@ -56,7 +65,8 @@ def remove_repeated_lines(
 
     Every row is returned with all its columns, and kept lines are unchanged. Lines without a word always stay.
     Null text stays null and has no lines. A row with a null id takes no part and is returned as it is.
-    Rows that repeat an id and its text count as one document, and each gets the same text.
+    Rows that repeat an id and its text count as one document, and each gets the same text. An empty table
+    gives an empty result. A text is never cut, so a very long one must fit in a task's memory a few times.
     """
     similar = JaccardThreshold(threshold)
     with working_tables(docs.sparkSession) as store:
@@ -183,10 +193,59 @@ def _later_matches(
     crowded = entries.where(is_crowded)
     rank = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("copies"), "place"))
     templates = crowded.withColumn("rank", rank).where(F.col("rank") <= _FIRST_TRIES).drop("rank")
-    tried_first = entries.where(~is_crowded).union(templates)
-    settled = store(_verified(_candidates(entries, tried_first, threshold), sets, threshold))
-    unsettled = crowded.join(settled, "id", "left_anti")
-    return settled.union(_verified(_candidates(unsettled, crowded, threshold), sets, threshold))
+    tried_first = entries.where(~is_crowded).union(templates).withColumn("turn", F.lit(0))
+    settled = store(_verified(_candidates(entries, tried_first, 1, threshold), sets, threshold))
+    if joining.where(is_crowded).count() == 0:
+        return settled
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = max(_PAIRS_PER_ENTRY * entries.count(), _PAIRS_PER_TASK * n_tasks)
+    return reduce(DataFrame.union, _settle_in_portions(crowded, settled, sets, affordable, threshold, store), settled)
+
+
+def _settle_in_portions(
+    crowded: DataFrame,
+    settled: DataFrame,
+    sets: DataFrame,
+    affordable_pairs: int,
+    threshold: JaccardThreshold,
+    store: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """Portion by portion, the lines under ``crowded`` tokens that are not ``settled`` yet but do have a match."""
+    # A line's turn is a random place among the lines of a token. It is early or late under all its tokens alike.
+    turn = F.floor(draws.uniform(F.col("id"), seed=0) * F.col("n_lines"))
+    waiting, n_tried, largest = crowded, 0, math.inf
+    while n_tried < largest:
+        waiting = store(waiting.where(F.col("n_lines") > n_tried).join(settled.hint("merge"), "id", "left_anti"))
+        n_waiting, largest, n_pairs = waiting.agg(F.count("*"), F.max("n_lines"), F.sum("n_lines")).first()
+        if not n_waiting:
+            return
+        n_turns = largest - n_tried
+        if n_pairs - n_tried * n_waiting > affordable_pairs:
+            n_turns = min(n_turns, max((_GROWTH - 1) * n_tried, affordable_pairs // n_waiting))
+            if not n_tried:
+                # With so many pairs ahead it pays to rule out most of them before their tokens are fetched.
+                parities = store(sets.select("id", *_parities())).hint("merge")
+                waiting, crowded = (store(entries.join(parities, "id")) for entries in (waiting, crowded))
+        portion = crowded.withColumn("turn", turn - n_tried).where(F.col("turn").between(0, n_turns - 1))
+        settled = store(_verified(_candidates(waiting, portion, n_turns, threshold), sets, threshold))
+        n_tried += n_turns
+        yield settled
+
+
+def _parities() -> list[Column]:
+    """Words in which each of the ``tokens`` has flipped one bit (Sandes et al., Information Systems 88, 2020).
+
+    Two lines differ in at least as many tokens as their words do in bits.
+    """
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            is_here = (F.shiftright(token, 6) % len(_PARITIES) == number).cast("long")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, token.bitwiseAND(63).cast("int")))
+
+        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+
+    return [word(number).alias(name) for number, name in enumerate(_PARITIES)]
 
 
 def _words(hashed: Callable[[Column], Column]) -> Column:
@@ -212,8 +271,8 @@ def _token(start: Column, width: int) -> Column:
 def _ordered_sets(lines: DataFrame, width: int) -> DataFrame:
     """The distinct ``tokens`` of each line, from rare to frequent.
 
-    The tokens of these lines are counted by the leading bits of their hashes, and those bits are then replaced
-    by the rank of their count. Tokens stay as distinct as they were, and sorting them orders them by rarity.
+    The tokens of these lines are counted by the leading bits of their hashes. The first byte of each is then
+    replaced by a level for the rank of its count, finest among the most frequent, so sorting orders them by rarity.
     """
     split = lines.select("place", "copies", _words(F.xxhash64))
     starts, low_bits = _starts(F.col("words"), width), 64 - _RARITY_BITS
@@ -221,26 +280,42 @@ def _ordered_sets(lines: DataFrame, width: int) -> DataFrame:
     counted = counted.groupBy(F.shiftrightunsigned(_token(F.col("start"), width), low_bits).alias("bucket")).count()
     table, counts = counted.toArrow(), np.zeros(2**_RARITY_BITS, np.int64)
     counts[table["bucket"].to_numpy()] = table["count"].to_numpy()
-    ranks = constant((counts.argsort(stable=True).argsort() - len(counts) // 2).tolist(), "array<bigint>")
+    ranks = (-counts).argsort(stable=True).argsort() + 1
+    levels = F.lit((127 * (1 - np.log2(ranks) / _RARITY_BITS)).astype(np.uint8).tobytes())
 
     def by_rarity(token: Column) -> Column:
-        rank = ranks[F.shiftrightunsigned(token, low_bits)]
-        return F.shiftleft(rank, low_bits).bitwiseOR(token.bitwiseAND(2**low_bits - 1))
+        level = F.ascii(F.substring(levels, F.shiftrightunsigned(token, low_bits).cast("int") + 1, 1))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(token.bitwiseAND(2**56 - 1))
 
     tokens = F.transform(F.transform(starts, lambda start: _token(start, width)), by_rarity)
     return split.select("place", "copies", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    """Pairs of an ``id`` and an ``earlier_id`` that pass the prefix, length and positional filters."""
-    renamed = (F.col(name).alias(f"earlier_{name}") for name in ("id", "place", "size", "rest"))
-    earlier = earlier.select("token", *renamed)
-    sizes = F.col("size"), F.col("earlier_size")
+def _candidates(later: DataFrame, earlier: DataFrame, n_turns: int, threshold: JaccardThreshold) -> DataFrame:
+    """Pairs of an ``id`` and an ``earlier_id`` that pass the prefix, length and positional filters, and any parities.
+
+    Under each token the ``later`` lines are dealt into rows of tiles, and the ``earlier`` ones, whose ``turn`` is
+    below ``n_turns``, into columns. A line goes to every tile of its row or column. Most tokens have one tile.
+    """
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    n_rows = F.ceil(F.col("n_lines") / max(_TILE, n_turns))
+    n_columns = F.ceil(F.least("n_lines", F.lit(n_turns)) / _TILE)
+    tile = F.xxhash64("token", "row", "column").alias("tile")
+    later = later.withColumn("row", F.pmod(F.xxhash64("id"), n_rows)).withColumn("column", each_of(n_columns))
+    earlier = earlier.withColumn("column", F.floor(F.col("turn") / _TILE)).withColumn("row", each_of(n_rows))
+    parities, sizes = existing(later, _PARITIES), (F.col("size"), F.col("earlier_size"))
+    differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in parities), F.lit(0))
+    fields = ["id", "place", "size", "rest", *parities]
+    earlier = earlier.select(tile, *(F.col(name).alias(f"earlier_{name}") for name in fields))
     return (
-        later.join(earlier.hint("merge"), "token")
+        later.select(tile, *fields)
+        .join(earlier.hint("merge"), "tile")
         .where(F.col("earlier_place") < F.col("place"))
         .where(threshold.is_enough(F.least(*sizes), F.greatest(*sizes)))
-        .where(threshold.is_met(F.least("rest", "earlier_rest"), *sizes))
+        .where(threshold.is_met(F.least("rest", "earlier_rest", F.shiftright(sum(sizes) - differing, 1)), *sizes))
         .select("id", "earlier_id")
         .distinct()
     )

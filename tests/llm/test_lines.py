@@ -10,7 +10,7 @@ import pytest
 
 from cohortlab.llm import lines as line_join
 from cohortlab.llm.lines import remove_repeated_lines
-from tests.helpers import physical_plan, rows
+from tests.helpers import frame, physical_plan, rows
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, jaccard, prose, shingles_of, words_of
 
 
@@ -44,6 +44,41 @@ def test_exactly_the_lines_with_an_earlier_match_go(table, monkeypatch, threshol
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_no_match_is_lost_to_hot_tokens_small_portions_or_small_tiles(table, monkeypatch, seed):
+    forced = {"_SAMPLED_ONE_IN": 1, "_HOT_TOKENS": 40 * 100**seed, "_FIRST_TRIES": 1, "_TILE": 2}
+    forced |= {"_PAIRS_PER_ENTRY": 1, "_PAIRS_PER_TASK": 0}
+    for name, value in forced.items():
+        monkeypatch.setattr(line_join, name, value)
+    random = Random(seed)
+    threshold, width = (0.75, 5) if seed else (0.6, 2)
+    templates = [prose(random, random.choice([9, 12, 30, 70, 300])) for _ in range(8)]
+    docs = list(enumerate(edited(random, random.choice(templates), random.randint(0, 2) ** 3) for _ in range(300)))
+    result = remove_repeated_lines(table(DOCS, docs), threshold, width)
+    assert sorted(rows(result)) == list(expected_texts(docs, threshold, width))
+
+
+def test_the_candidates_of_a_templated_family_grow_about_linearly(table, monkeypatch):
+    random, verified, counts = Random(0), line_join._verified, []
+    monkeypatch.setattr(line_join, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+
+    def candidates_among(n_lines):
+        """Sixty words with four slots of twelve values. Two lines match just if they differ in at most one slot."""
+        fillings = [[random.randrange(12) for _ in range(4)] for _ in range(n_lines)]
+        texts = (" ".join(f"w{n}-{own[n // 15] if n % 15 == 7 else ''}" for n in range(60)) for own in fillings)
+        seen, expected = set(), []
+        for own in fillings:
+            but_one = {(slot, *own[:slot], *own[slot + 1 :]) for slot in range(4)}
+            expected.append(int(not seen.isdisjoint(but_one)))
+            seen |= but_one
+        counts.clear()
+        assert frame(remove_repeated_lines(table(DOCS, enumerate(texts)))).n_removed.tolist() == expected
+        return sum(counts)
+
+    few, many = candidates_among(2000), candidates_among(20_000)
+    assert few < 10 * 2000 and many < 15 * few
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(table):
     docs = table(
         "key int, body string, kept string, n_removed string, lines int",
