@@ -3,6 +3,8 @@
 Reported speech and negation weaken the insults and harmful verbs in their scope. The target transducer marks
 an insult that is aimed at the reader. The insult and the threat transducer then accept a clause once for each
 match in it, writing ``MATCH`` at the word that carries the match.
+
+A scope ends after a few words, or earlier at a comma or a conjunction: "no, you are an idiot" denies nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +13,10 @@ from collections.abc import Iterator
 
 from cohortlab.llm.transducers import Arc, Transducer
 
-ROLES = WORD, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, AIMED_INSULT, MATCH = range(9)
+ROLES = range(14)
+WORD, INSULT, HARM, INTENT, TARGET, POSSESSIVE, KIN, SELF, NEGATION, REPORT, PAUSE, CONTRAST = ROLES[:-2]
+# These two are no role of any word. Transducers write them.
+AIMED_INSULT, MATCH = ROLES[-2:]
 
 # Words by their role, in English, German, French and Spanish, lower-cased and without apostrophes.
 ROLE_WORDS = {
@@ -28,7 +33,15 @@ ROLE_WORDS = {
         "apuñalar golpear matar mataré mato",
     ),
     INTENT: ("go going gonna ill shall will", "werde werden", "allons vais", "vamos voy"),
-    TARGET: ("you your youre yourself", "bist dich dir euch", "te toi tu vous", "eres tú usted"),
+    TARGET: ("you youre yourself", "bist dich dir euch", "te toi tu vous", "eres tú usted"),
+    POSSESSIVE: ("your", "dein deine deinen", "ta tes ton votre", "tus"),
+    KIN: (
+        "children daughter family father husband kids mother son wife",
+        "familie frau kinder mutter vater",
+        "enfants famille femme mère père",
+        "hijas hijos padres",
+    ),
+    SELF: ("i ive we weve", "ich wir", "jai je nous", "nosotros yo"),
     NEGATION: (
         "aint arent cannot cant dont isnt never no nobody not wasnt wont wouldnt",
         "kein keine nicht nie niemals",
@@ -41,6 +54,8 @@ ROLE_WORDS = {
         "disait dit écrit traité",
         "dijo escribió llamó",
     ),
+    PAUSE: (", :", "and because or otherwise", "oder sonst und weil", "et ou sinon", "o porque y"),
+    CONTRAST: ("but however", "aber doch sondern", "mais pourtant", "pero sino"),
 }
 
 # What a context multiplies the weight of a word by.
@@ -48,6 +63,7 @@ NEGATED, REPORTED, AIMED, THREATENED, ANNOUNCED = 0.02, 0.05, 2.0, 1.0, 5.0
 
 # How many other words may lie between a cue and the word that it bears on.
 _REACH = 3
+_ABUSE = (INSULT, HARM)
 
 
 def abuse_grammar() -> Transducer:
@@ -56,28 +72,42 @@ def abuse_grammar() -> Transducer:
 
 
 def _reported_speech() -> Transducer:
-    """Everything after a verb of saying is somebody else's words."""
+    """What follows a verb of saying is somebody else's words, up to a "but", unless the writer is who said it.
 
-    def step(is_reported: bool, role: int) -> Iterator[Arc]:
-        yield role, REPORTED if is_reported and role in (INSULT, HARM) else 1.0, is_reported or role == REPORT
+    Outside such speech, the state counts the words that an "I" or a "we" still covers.
+    """
+    reported = "reported"
 
-    return Transducer.build(ROLES, [False], step)
+    def step(state: int | str, role: int) -> Iterator[Arc]:
+        if state == reported:
+            yield role, REPORTED if role in _ABUSE else 1.0, 0 if role == CONTRAST else reported
+        else:
+            yield role, 1.0, reported if role == REPORT and not state else _scope(state, role, SELF, reach=1)
+
+    return Transducer.build(ROLES, [0], step)
 
 
 def _negation() -> Transducer:
-    """The state counts the words that a negation still covers."""
+    """The state counts the words that a negation still covers, and tells whether it has just covered abuse.
 
-    def step(covered: int, role: int) -> Iterator[Arc]:
-        yield role, NEGATED if covered and role in (INSULT, HARM) else 1.0, _scope(covered, role == NEGATION)
+    In that case it also covers the next item of a list, as in "not stupid or dumb".
+    """
 
-    return Transducer.build(ROLES, [0], step)
+    def step(state: tuple[int, bool], role: int) -> Iterator[Arc]:
+        covered, is_listing = state
+        is_negated = covered > 0 and role in _ABUSE
+        following = 1 if is_listing and role == PAUSE else _scope(covered, role, NEGATION)
+        yield role, NEGATED if is_negated else 1.0, (following, is_negated)
+
+    return Transducer.build(ROLES, [(0, False)], step)
 
 
 def _target() -> Transducer:
-    """The state counts the words that an address to the reader still covers."""
+    """The state counts the words that an address to the reader still covers; after a pause one, as in "you, fool"."""
 
     def step(covered: int, role: int) -> Iterator[Arc]:
-        yield AIMED_INSULT if covered and role == INSULT else role, 1.0, _scope(covered, role == TARGET)
+        following = min(covered, 1) if role == PAUSE else _scope(covered, role, TARGET)
+        yield AIMED_INSULT if covered and role == INSULT else role, 1.0, following
 
     return Transducer.build(ROLES, [0], step)
 
@@ -94,20 +124,25 @@ def _insult() -> Transducer:
 
 
 def _threat() -> Transducer:
-    """A harmful verb with the reader right after it, or shortly before it if an intent is declared too."""
-    awaiting_target, matched = "awaiting target", "matched"
+    """A harmful verb with the reader or their kin right after it, or with the reader and an intent shortly before."""
+    awaiting_victim, awaiting_kin, matched = "awaiting victim", "awaiting kin", "matched"
+    victims = {(awaiting_victim, TARGET): matched, (awaiting_victim, POSSESSIVE): awaiting_kin}
+    victims[awaiting_kin, KIN] = matched
 
     def step(state: tuple[int, int] | str, role: int) -> Iterator[Arc]:
-        if state == matched or (state == awaiting_target and role == TARGET):
-            yield WORD, 1.0, matched
-        elif state != awaiting_target:
+        if state == matched or (state, role) in victims:
+            yield WORD, 1.0, victims.get((state, role), matched)
+        elif state not in (awaiting_victim, awaiting_kin):
             intent, target = state
-            yield WORD, 1.0, (_scope(intent, role == INTENT), _scope(target, role == TARGET))
+            yield WORD, 1.0, (_scope(intent, role, INTENT), _scope(target, role, TARGET))
             if role == HARM:
-                yield MATCH, ANNOUNCED if intent else THREATENED, matched if intent and target else awaiting_target
+                yield MATCH, ANNOUNCED if intent else THREATENED, matched if intent and target else awaiting_victim
 
     return Transducer.build(ROLES, [(0, 0)], step, lambda state: state == matched)
 
 
-def _scope(covered: int, is_cue: bool) -> int:
-    return _REACH + 1 if is_cue else max(covered - 1, 0)
+def _scope(covered: int, role: int, cue: int, reach: int = _REACH) -> int:
+    """How many words a ``cue`` covers after one more word, of this ``role``."""
+    if role == cue:
+        return reach + 1
+    return 0 if role in (PAUSE, CONTRAST) else max(covered - 1, 0)

@@ -8,7 +8,7 @@ idiot" and "she called him an idiot" for little. With W the weight of all clause
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from cohortlab.llm.buffers import (
     MEGABYTE,
     SPACE,
     as_bytes,
-    as_lists,
     from_bytes,
     owners,
     segment_sums,
@@ -30,6 +29,7 @@ from cohortlab.llm.buffers import (
     split_words,
 )
 from cohortlab.llm.corpus import text_or_empty, with_scores
+from cohortlab.operators.lookup import join_lookup
 from cohortlab.sources.scratch import working_tables
 
 # The weight of a built-in insult or harmful verb before labels say more. Alone it stays below a score of 0.5.
@@ -38,7 +38,10 @@ SEED_WEIGHT = 0.5
 STEM_LETTERS = 5
 
 _ROLES = {word: role for role, lists in ROLE_WORDS.items() for words in lists for word in words.split()}
-_ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
+_SEEDS = [word for word, role in _ROLES.items() if role == INSULT]
+# These signs count as words, since they end the scope of a cue.
+_PAUSES = b",:"
+_ONLY_WORDS = bytes(b if b > 127 or chr(b).isalnum() or b in _PAUSES else SPACE for b in range(256))
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 _NON_ASCII_SIGN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _LEAST_CREDIT = 0.05
@@ -64,6 +67,8 @@ class ToxicityScorer:
 
         ``n_clauses`` counts the clauses that the grammar matches, and ``worst_clause`` is the first of the heaviest,
         lower-cased. Every row is judged alone, by its whole text. Null and empty texts score 0 and have no clause.
+        Repeated rows score alike, and an empty table stays empty. A very long text takes about ten times
+        its size in memory.
         """
         schema = "score double, predicted int, n_clauses long, worst_clause string"
         return with_scores(docs, text_col, self._predict, schema)
@@ -92,88 +97,85 @@ class ToxicityScorer:
 
 
 def fit_toxicity_scorer(
-    docs: DataFrame,
-    label_col: str = "toxic",
-    text_col: str = "text",
-    lexicon_size: int = 5000,
-    sample_rows: int = 50_000,
+    docs: DataFrame, label_col: str = "toxic", text_col: str = "text", sample_rows: int = 50_000
 ) -> ToxicityScorer:
     """Learn insults and their weights from texts labelled 1 (toxic) or 0. Rows with a null label teach nothing.
 
-    Terms are counted in all labelled texts, copies once, and those that go with the toxic ones beyond chance
-    become candidates. These then compete to explain the toxic texts, which drops a term that merely stands
-    beside insults. A term that is left scores, on its own, the smoothed share of its texts that are toxic.
+    Terms are counted in all labelled texts, copies once, and all that go with the toxic ones beyond chance
+    become candidates, however many. These then compete to explain the toxic texts, which drops a term that merely
+    stands beside insults. A term that is left scores, on its own, the smoothed share of its texts that are toxic.
     Unless both labels occur, the built-in lexicon is used as it is.
 
     Args:
-        lexicon_size: the most candidates that the model may have.
-        sample_rows: the bound on the labelled rows whose candidate terms are collected to fit the weights.
+        sample_rows: about the most toxic texts on which the candidates compete. Only their candidates are collected.
     """
     labelled = docs.select(text_or_empty(text_col).alias("text"), column(label_col).cast("boolean").alias("toxic"))
-    seeds = [word for word, role in _ROLES.items() if role == INSULT]
     with working_tables(docs.sparkSession) as store:
         labelled = store(labelled.where(F.isnotnull("toxic")).distinct())
         n_rows, n_toxic = labelled.agg(F.count("*"), F.count_if("toxic")).first()
         if not 0 < n_toxic < n_rows:
             return ToxicityScorer()
-        candidates = _candidates(store(_term_counts(labelled)), n_toxic / n_rows, lexicon_size)
-        terms = seeds + [term for term in candidates if term not in _ROLES]
-        credits, weights = _fit_terms(_term_patterns(labelled, terms, sample_rows), len(terms))
-    kept = (credits >= _LEAST_CREDIT) | (np.arange(len(terms)) < len(seeds))
-    return ToxicityScorer({terms[slot]: float(weights[slot]) for slot in np.flatnonzero(kept)})
+        candidates = store(_candidates(store(_term_counts(labelled)), n_toxic / n_rows))
+        sample = labelled.where(F.col("toxic") & (F.pmod(F.xxhash64("text"), F.lit(n_toxic)) < sample_rows))
+        uses = join_lookup(_terms_by_text(sample), candidates, ["term"], "inner").toArrow()
+        seeds = candidates.where(F.col("term").isin(_SEEDS)).select("term", "weight").collect()
+    return ToxicityScorer(dict(seeds) | _credited(uses))
 
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
-    """For every ``term`` of more than one text, the number ``n`` of its texts, of which ``n_toxic`` are toxic."""
+    """The number ``n`` of texts with each ``term``, of which ``n_toxic`` are toxic. One text proves no new insult."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, terms, rows, slots in _occurrences(batches):
-            n, n_toxic = (np.bincount(chosen, minlength=len(terms)) for chosen in (slots, slots[toxic[rows]]))
+        for batch, terms, rows, slots in _occurrences(batches):
+            in_toxic = slots[batch["toxic"].to_numpy(False)[rows]]
+            n, n_toxic = (np.bincount(chosen, minlength=len(terms)) for chosen in (slots, in_toxic))
             yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
 
     counts = labelled.mapInArrow(count, "term string, n long, n_toxic long").groupBy("term")
-    return counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1")
+    counts = counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    return counts.where((F.col("n") > 1) | F.col("term").isin(_SEEDS))
 
 
-def _candidates(counts: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The terms whose texts are mostly toxic, and more so than chance would make those of any term."""
-    share = F.col("n_toxic") / F.col("n")
+def _candidates(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """The built-in insults, and the terms whose texts are mostly toxic, more so than chance would make any term's.
+
+    Each comes with the ``share`` of its texts that are toxic, and with the ``weight`` that it has on its own.
+    """
+    share, term = F.col("n_toxic") / F.col("n"), F.col("term")
     # By Chernoff's bound, a term gets so toxic a share by chance with probability exp(-evidence) at most.
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
     evidence = F.col("n") * (share * F.log(share / toxic_share) + clean_part)
-    telling = counts.where((share >= (1 + toxic_share) / 2) & (evidence >= math.log1p(counts.count())))
-    return [row["term"] for row in telling.orderBy(evidence.desc(), "term").take(most)]
+    is_telling = (share >= (1 + toxic_share) / 2) & (evidence >= math.log1p(counts.count()))
+    weight = -F.log((F.col("n") - F.col("n_toxic") + math.exp(-SEED_WEIGHT)) / (F.col("n") + 1))
+    chosen = counts.where(term.isin(_SEEDS) | (is_telling & ~term.isin(list(_ROLES))))
+    return chosen.select(term, share.alias("share"), weight.alias("weight"))
 
 
-def _term_patterns(labelled: DataFrame, terms: Sequence[str], most: int) -> pa.Table:
-    """Up to ``most`` distinct pairs of a label and the ``slots`` of the terms in a text, each with its count ``n``."""
-    wanted = pa.array(terms)
+def _terms_by_text(labelled: DataFrame) -> DataFrame:
+    """Every distinct ``term`` of every text, for which its hash stands as ``key``."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, found, rows, slots in _occurrences(batches):
-            slots = pc.index_in(found, wanted).fill_null(-1).to_numpy()[slots]
-            bounds = np.searchsorted(rows[slots >= 0], np.arange(len(toxic) + 1))
-            yield pa.record_batch({"toxic": toxic, "slots": as_lists(slots[slots >= 0], bounds)})
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, terms, rows, slots in _occurrences(batches):
+            yield pa.record_batch({"key": batch["key"].take(rows), "term": terms.take(slots)})
 
-    texts = labelled.mapInArrow(describe, "toxic boolean, slots array<int>").where(F.size("slots") > 0)
-    patterns = texts.groupBy("toxic", F.sort_array("slots").alias("slots")).agg(F.count("*").alias("n"))
-    return patterns.orderBy(F.desc("n"), F.xxhash64("toxic", "slots")).limit(most).toArrow()
+    return labelled.select("text", F.xxhash64("text").alias("key")).mapInArrow(pair, "key long, term string")
 
 
-def _fit_terms(patterns: pa.Table, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's credit for the toxic texts, and the weight that it has on its own.
+def _credited(uses: pa.Table) -> dict[str, float]:
+    """The weights of the candidates that get credit for the toxic texts in which they are used.
 
     Credits are fitted by expectation maximization for ``P(toxic) = 1 - exp(-sum of a text's credits)``.
+    Clean texts enter only by their number, which follows from each term's toxic share.
     """
-    rows, slots = pc.list_parent_indices(patterns["slots"]).to_numpy(), pc.list_flatten(patterns["slots"]).to_numpy()
-    n, toxic = patterns["n"].to_numpy(), patterns["toxic"].to_numpy()
-    n_texts, n_clean = (np.bincount(slots, counted[rows], n_terms) for counted in (n, n * ~toxic))
-    credits = np.full(n_terms, _LEAST_CREDIT / 10)
+    uses = uses.sort_by([("term", "ascending"), ("key", "ascending")])
+    rows, slots = (uses[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("key", "term"))
+    n_texts = np.bincount(slots, 1 / uses["share"].to_numpy())
+    credits = np.full(len(n_texts), _LEAST_CREDIT / 10)
     for _ in range(_FIT_PASSES):
-        chances = -np.expm1(-np.bincount(rows, credits[slots], len(n)))
-        unexplained = np.divide(n, chances, out=np.zeros(len(n)), where=toxic)
-        credits *= np.bincount(slots, unexplained[rows], n_terms) / (n_texts + 1)
-    return credits, -np.log((n_clean + math.exp(-SEED_WEIGHT)) / (n_texts + 1))
+        chances = -np.expm1(-np.bincount(rows, credits[slots]))
+        credits *= np.bincount(slots, 1 / chances[rows]) / (n_texts + 1)
+    kept = uses.take(np.searchsorted(slots, np.flatnonzero(credits >= _LEAST_CREDIT)))
+    return dict(zip(kept["term"].to_pylist(), kept["weight"].to_pylist()))
 
 
 def _clauses(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -185,6 +187,8 @@ def _clauses(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
 
 
 def _words(clauses: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    for sign in _PAUSES.decode():
+        clauses = pc.replace_substring(clauses, sign, f" {sign} ")
     words = split_words(clauses, _ONLY_WORDS)
     return words.values.view(pa.string()).dictionary_encode(), words.offsets.to_numpy()
 
@@ -195,8 +199,10 @@ def _terms_of(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
     return words, pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, None)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """For slices of labelled texts: the labels, the distinct terms, and the sorted pairs of a row and a term in it."""
+def _occurrences(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Slices of rows, each with the distinct terms of its texts and the sorted pairs of a row and a term in it."""
     for batch in batches:
         for part in slices(batch["text"], 4 * MEGABYTE):
             clauses, clause_bounds = _clauses(batch["text"][part])
@@ -205,4 +211,4 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
             slots = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, words.indices.to_numpy()]
             pairs = np.sort((owners(bounds[clause_bounds]).astype(np.int64) << 32 | slots)[slots >= 0])
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            yield batch["toxic"][part].to_numpy(False), terms.dictionary, pairs >> 32, pairs.astype(np.int32)
+            yield batch[part], terms.dictionary, pairs >> 32, pairs.astype(np.int32)
