@@ -4,6 +4,8 @@ The first pass fills a counting Bloom filter with the digests of all texts and k
 hit more than once. The second pass tests every row against those cells. A row with a cell that was hit
 only once has no copy and goes straight through; only the other rows are shuffled and compared.
 
+The filter is built in shards. A task sends each shard one parcel, with eight bytes for each of its rows there.
+
 Texts are equal if they are identical once every run of ASCII white space is one space. Null text is empty text.
 """
 
@@ -20,6 +22,8 @@ from cohortlab.sources.scratch import materialize
 _LANES, _LANE_CELLS = 3, 21
 # At this load, about one unique row in a hundred is taken for a possible copy.
 _ROWS_PER_WORD = 4
+# The most words whose counters one task holds.
+_SHARD_WORDS = 1 << 18
 
 MOST_FILTER_WORDS = 1 << 22
 
@@ -30,7 +34,8 @@ def find_exact_duplicates(
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts the smallest id stays. ``group_size`` counts rows, and rows that repeat an id and its
-    text get the same answer. A null id stays only if no copy has an id. Other columns are ignored.
+    text get the same answer. A null id stays only if no copy has an id. Other columns are ignored, and an
+    empty table gives an empty result. A very long text must fit in a task's memory a few times.
 
     Args:
         most_words: the bound on the 64-bit words of the filter that is broadcast. A corpus that would need
@@ -64,28 +69,49 @@ def drop_exact_duplicates(
 def split_by_repeats(rows: DataFrame, most_words: int = MOST_FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows whose hexadecimal ``digest`` certainly occurs once, and those where it may repeat."""
     n_words = rows.count() // _ROWS_PER_WORD + 1
-    word = _hex_digits(1, 15) % n_words
-    cells = [(_hex_digits(16 + 4 * lane, 4) % _LANE_CELLS + lane * _LANE_CELLS).cast("int") for lane in range(_LANES)]
-
-    counters = rows.select(word.alias("word"), F.explode(F.array(*cells)).alias("cell")).groupBy("word", "cell").count()
-    repeated = materialize(
-        counters.where(F.col("count") > 1)
-        .groupBy((F.col("word") % most_words).alias("word"))
-        .agg(F.bit_or(_bit(F.col("cell"))).alias("bits"))
-    )
-
+    repeated = materialize(_repeated_cells(_parcels(rows, n_words), most_words))
+    word, cells = _word_and_cells(_code(n_words))
     tested = rows.join(F.broadcast(repeated), word % most_words == F.col("word"), "left")
     mask = sum(map(_bit, cells))
-    may_repeat = F.coalesce("bits", F.lit(0)).bitwiseAND(mask) == mask
+    may_repeat = F.isnotnull("bits") & (F.col("bits").bitwiseAND(mask) == mask)
     return tested.where(~may_repeat).select(rows.columns), tested.where(may_repeat).select(rows.columns)
 
 
-def _digest(text_col: str) -> Column:
-    return F.sha2(single_spaced(text_or_empty(text_col)), 256)
+def _code(n_words: int) -> Column:
+    """One number for the word and the cells that a ``digest`` picks."""
+    return F.conv(F.substring("digest", 1, 15), 16, 10).cast("long") % (n_words * _LANE_CELLS**_LANES)
+
+
+def _word_and_cells(code: Column) -> tuple[Column, list[Column]]:
+    digits = [F.call_function("div", code, F.lit(_LANE_CELLS**lane)) for lane in range(_LANES + 1)]
+    return digits[-1], [(digits[lane] % _LANE_CELLS + lane * _LANE_CELLS).cast("int") for lane in range(_LANES)]
 
 
-def _hex_digits(start: int, length: int) -> Column:
-    return F.conv(F.substring("digest", start, length), 16, 10).cast("long")
+def _parcels(rows: DataFrame, n_words: int) -> DataFrame:
+    """Per task and ``shard`` the ``codes`` of its rows, each at most twice, so that copies load no shard."""
+    n_shards = max(rows.sparkSession.sparkContext.defaultParallelism, n_words // _SHARD_WORDS + 1)
+    coded = rows.select(F.spark_partition_id().alias("task"), _code(n_words).alias("code"))
+    shard = _word_and_cells(F.col("code"))[0] % n_shards
+    parcels = coded.groupBy("task", shard.alias("shard")).agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    thinned = F.filter("codes", lambda code, place: ~code.eqNullSafe(F.get("codes", place - 2)))
+    return parcels.select("shard", thinned.alias("codes"))
+
+
+def _repeated_cells(parcels: DataFrame, most_words: int) -> DataFrame:
+    """For each ``word``, as ``bits``, the cells that were hit more than once; if there is one in every lane."""
+    word, cells = _word_and_cells(F.col("code"))
+    # All of a word's cells are in one shard, so counting them takes no further shuffle.
+    codes = parcels.repartition("shard").select("shard", F.explode_outer("codes").alias("code"))
+    hits = codes.select("shard", word.alias("word"), F.explode(F.array(*cells)).alias("cell"))
+    repeated = hits.groupBy("shard", "word", "cell").count().where("count > 1")
+    words = repeated.groupBy("shard", "word").agg(F.bit_or(_bit(F.col("cell"))).alias("bits"))
+    for lane in range(_LANES):
+        words = words.where(F.col("bits").bitwiseAND((2**_LANE_CELLS - 1) << lane * _LANE_CELLS) != 0)
+    return words.groupBy((F.col("word") % most_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
+
+
+def _digest(text_col: str) -> Column:
+    return F.sha2(single_spaced(text_or_empty(text_col)), 256)
 
 
 def _bit(cell: Column) -> Column:

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.llm import exact
 from cohortlab.llm.exact import MOST_FILTER_WORDS, drop_exact_duplicates, find_exact_duplicates, split_by_repeats
-from tests.helpers import physical_plan, rows
+from tests.helpers import physical_plan, rows, values
 from tests.llm.texts import DOCS, ODD_TEXTS
 
 
@@ -34,6 +35,13 @@ def test_nearly_all_unique_rows_pass_without_a_shuffle_or_python(spark):
     assert not re.search("hashpartitioning|Python|Arrow", physical_plan(unique))
 
 
+def test_the_first_pass_shuffles_a_few_parcels_in_which_copies_take_no_room(spark):
+    digests = spark.range(30_000).select(F.sha2(F.greatest("id", F.lit(9999)).cast("string"), 256).alias("digest"))
+    parcels = values(exact._parcels(digests, 7500), "codes")
+    n_tasks = spark.sparkContext.defaultParallelism
+    assert len(parcels) <= n_tasks**2 and 20_002 <= sum(map(len, parcels)) <= 20_000 + 2 * n_tasks
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(table):
     docs = table(
         "key long, body string, digest int, row string",
