@@ -4,27 +4,30 @@ By the triangle inequality, the distance between two vectors is at least the lar
 distances to any pivot. As ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that caps their inner product. Each query
 scores its candidates from the highest cap down, and stops as soon as the next cap is below its k-th score.
 
-Queries and candidates are dealt into blocks by id, so equal vectors make no large block. Each task searches
-one pair of blocks, and the best of all pairs are merged. How much the caps eliminate depends on the data:
+The table is stored once and stays where it is. Queries are sent to it in bounded batches (:mod:`.ranking`), and
+carry their k-th score from one block of candidates to the next. They skip a whole block if its ranges of
+distances leave no room for a better score. How much the caps eliminate depends on the data:
 most candidates if the vectors lie near a space of few dimensions, and few if they fill many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import column
+from cohortlab.llm.ranking import TopK, rank_candidates
+from cohortlab.llm.vectors import padded_matrix
 from cohortlab.operators.blocks import from_lists, to_lists
+from cohortlab.sources.scratch import working_tables
 
 # Pivots are chosen among this many candidates. The choice affects speed, never results.
 PIVOT_SAMPLE = 512
 
-_RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_FIRST_BATCH = 64
 _STEPS = np.iinfo(np.int16).max
 # Integer inner products below each size are exact in this type. The narrowest is the fastest.
 _EXACT_BELOW = {2**24: np.float32, 2**53: np.float64, 2**63: np.int64}
@@ -32,13 +35,6 @@ _EXACT_BELOW = {2**24: np.float32, 2**53: np.float64, 2**63: np.int64}
 _ROUNDING = 1e-9
 
 
-def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` for every component; null if the vector is null or has a null or non-finite component."""
-    doubles = vector.cast("array<double>")
-    is_finite = F.forall(doubles, lambda x: F.abs(x) < float("inf"))
-    return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
-
-
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -47,58 +43,51 @@ def top_inner_products(
     vector_col: str = "vector",
     skip_own_id: bool = True,
     n_pivots: int = 32,
-    query_block: int = 2048,
-    candidate_block: int = 8192,
+    candidate_block: int = 10_000,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Vectors are arrays of integers; shorter ones are read as ending in zeros. Ties go to the smaller ``vec_id``.
     Rows with a null id, vector or component take no part, and rows that repeat an id and its vector count once.
-    Vectors so long that a score could exceed 64 bits raise ``OverflowError``. Other columns are ignored.
+    Vectors so long that a score could exceed 64 bits raise ``OverflowError``. Other columns are ignored,
+    and an empty table on either side gives an empty result.
 
     Args:
         skip_own_id: whether a query ignores the candidate with its own id.
-        query_block, candidate_block: about how many rows of each side a task holds.
+        candidate_block: the most candidates that a task holds at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = (_usable(side, id_col, vector_col) for side in (queries, candidates))
-    (n_queries, query_width), (n_candidates, candidate_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
-    )
-    width = max(query_width or 1, candidate_width or 1)
-    sample = candidates.where(_block(n_candidates // (2 * PIVOT_SAMPLE) + 1) == 0).orderBy("id").limit(PIVOT_SAMPLE)
-    pivots = choose_pivots(_as_matrix(sample.toArrow()["vector"], width), n_pivots)
+    n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(width or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1)
+    is_drawn = F.xxhash64("id") % (n_candidates // (2 * PIVOT_SAMPLE) + 1) == 0
+    sample = candidates.where(is_drawn).orderBy("id").limit(PIVOT_SAMPLE)
+    pivots = choose_pivots(padded_matrix(sample.toArrow()["vector"], width), n_pivots)
 
     @F.arrow_udf("array<double>")
     def to_pivots(vectors: pa.Array) -> pa.Array:
-        return to_lists(pivot_distances(_as_matrix(vectors, width), pivots))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (asking.num_rows and offered.num_rows):
-            return _RESULT.empty_table()
-        table = PivotTable(*_unpack(offered, width))
-        found = []
-        for query_id, vector, distances in zip(*_unpack(asking, width)):
-            ids, scores = table.search(vector, distances, k, query_id if skip_own_id else None)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.concatenate(found, axis=1)), schema=_RESULT)
-
-    blocks = {"query_block": n_queries // query_block + 1, "candidate_block": n_candidates // candidate_block + 1}
+        return to_lists(pivot_distances(padded_matrix(vectors, width), pivots))
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        indexed = side.withColumns({"distances": to_pivots("vector"), own: _block(blocks[own])})
-        return indexed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+    def search(batch: pa.Table, best: list[TopK], offered: Iterator[pa.RecordBatch]) -> None:
+        vectors = padded_matrix(batch["vector"], width)
+        asking = list(zip(vectors, pivot_distances(vectors, pivots), best, batch["query_id"].to_pylist()))
+        for rows in offered:
+            for block in (rows[start : start + candidate_block] for start in range(0, len(rows), candidate_block)):
+                matrix = padded_matrix(block["vector"], width)
+                table = PivotTable(block["id"].to_numpy(), matrix, from_lists(block["distances"]))
+                for vector, distances, top, query_id in asking:
+                    table.search(vector, distances, top, query_id if skip_own_id else None)
 
-    asking = dealt(queries, "query_block", "candidate_block").groupBy(*blocks)
-    offered = dealt(candidates, "candidate_block", "query_block").groupBy(*blocks)
-    best = asking.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    once = queries.groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    with working_tables(candidates.sparkSession) as store:
+        indexed = store(candidates.withColumn("distances", to_pivots("vector")))
+        ranked = rank_candidates(once, F.lit(8 * (2 * width + n_pivots)), indexed, search, k)
+    return ranked.withColumnRenamed("id", "vec_id")
 
 
 class PivotTable:
-    """One block of candidates with their distances to the pivots. ``n_scored`` counts the inner products taken.
+    """One block of candidates with their distances to the pivots.
 
     Distances and caps are held in 16-bit steps, rounded to the safe side, so that
     the table fits the processor's cache and candidates are ordered by a radix sort.
@@ -107,17 +96,19 @@ class PivotTable:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self._ids, self._step = ids, max(distances.max(), 1) / _STEPS
         self._distances = np.ascontiguousarray(self._in_steps(distances).T)
+        self._nearest, self._farthest = distances.min(axis=0), distances.max(axis=0)
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
+        self._largest_square = self._squares.max()
         self._vectors = {limit: vectors.astype(kind) for limit, kind in _EXACT_BELOW.items()}
         self._gaps = np.empty_like(self._distances)
-        self.n_scored = 0
 
-    def search(
-        self, vector: np.ndarray, distances: np.ndarray, k: int, skipped_id: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` candidates for a query with these distances to the pivots."""
+    def search(self, vector: np.ndarray, distances: np.ndarray, top: TopK, skipped_id: int | None = None) -> None:
+        """Update the best of a query that has these distances to the pivots."""
         square = np.square(vector, dtype=float).sum()
-        largest_score = np.sqrt(square * self._squares.max())
+        least_distance = np.maximum(self._nearest - distances, distances - self._farthest).max(initial=0)
+        if _cap(square + self._largest_square, least_distance) < top.to_beat:
+            return
+        largest_score = np.sqrt(square * self._largest_square)
         vectors = next((typed for limit, typed in self._vectors.items() if largest_score < limit), None)
         if vectors is None:
             raise OverflowError("The vectors are too long for their inner products to fit in 64 bits")
@@ -125,21 +116,7 @@ class PivotTable:
         caps, order = self._caps(square, distances)
         if skipped_id is not None:
             order = order[self._ids[order] != skipped_id]
-
-        ids, scores = np.empty((2, 0), np.int64)
-        start, to_beat = 0, -np.inf
-        while start < len(order) and caps[order[start]] >= to_beat:
-            batch = order[start : 2 * start + _FIRST_BATCH]
-            start += len(batch)
-            batch = batch[caps[batch] >= to_beat]
-            self.n_scored += len(batch)
-            products = (vectors.take(batch, axis=0) @ vector).astype(np.int64)
-            good = products >= to_beat
-            ids, scores = np.concatenate([ids, self._ids[batch[good]]]), np.concatenate([scores, products[good]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            to_beat = scores[-1] if len(best) == k else to_beat
-        return ids, scores
+        top.scan(self._ids, caps, order, lambda some: (vectors.take(some, axis=0) @ vector).astype(np.int64))
 
     def _in_steps(self, distances: np.ndarray) -> np.ndarray:
         return np.minimum(distances / self._step, _STEPS).astype(np.int16)
@@ -148,7 +125,7 @@ class PivotTable:
         """What no candidate's score can exceed, and the candidates from the highest cap down."""
         gaps = np.subtract(self._distances, self._in_steps(distances)[:, None], out=self._gaps)
         least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - 1, 0) * self._step
-        caps = (square + self._squares) * (0.5 + _ROUNDING) - np.square(least_distances) * (0.5 - _ROUNDING)
+        caps = _cap(square + self._squares, least_distances)
         highest = caps.max()
         step = max(highest - caps.min(), 1) / _STEPS
         below_highest = ((highest - caps) / step).astype(np.int16)
@@ -175,17 +152,6 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-
-
-def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _unpack(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and distances to the pivots, once for each id."""
-    ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
-    return ids, _as_matrix(rows["vector"], width)[first], from_lists(rows["distances"])[first]
+def _cap(squares: np.ndarray, least_distances: np.ndarray) -> np.ndarray:
+    """The most that two vectors can score, given the sum of their squared lengths and a bound on their distance."""
+    return squares * (0.5 + _ROUNDING) - np.square(least_distances) * (0.5 - _ROUNDING)

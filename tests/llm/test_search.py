@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.llm.search import PivotTable, choose_pivots, pivot_distances, quantize, top_inner_products
+from cohortlab.llm import ranking
+from cohortlab.llm.ranking import TopK
+from cohortlab.llm.search import PivotTable, choose_pivots, pivot_distances, top_inner_products
+from cohortlab.llm.vectors import quantize
 from tests.helpers import rows, values
 
 VECTORS = "vec_id long, vector array<long>"
@@ -17,13 +20,14 @@ def best_of_all(queries, candidates, k):
 
 
 @pytest.mark.parametrize("width, largest", [(2, 3), (3, 10**8), (32, 40)], ids=["ties", "huge", "wide"])
-def test_results_are_those_of_scoring_every_pair(table, width, largest):
+def test_results_are_those_of_scoring_every_pair(table, monkeypatch, width, largest):
+    monkeypatch.setattr(ranking, "BATCH_BYTES", 20_000)
     random = np.random.default_rng(0)
     matrix = random.integers(-largest, largest + 1, (900, width))
     matrix[::3], matrix[1] = matrix[0], 0
     vectors = list(zip(random.permutation(900).tolist(), matrix.tolist()))
     queries = vectors[:40]
-    found = top_inner_products(table(VECTORS, queries), table(VECTORS, vectors), 7, query_block=16, candidate_block=400)
+    found = top_inner_products(table(VECTORS, queries), table(VECTORS, vectors), 7, candidate_block=100)
     assert rows(found) == sorted(best_of_all(queries, vectors, 7), key=repr)
 
 
@@ -32,10 +36,21 @@ def test_pivots_eliminate_most_candidates_in_few_dimensions():
     vectors = (random.normal(size=(5000, 3)) @ random.normal(size=(3, 24)) * 100).astype(np.int64)
     distances = pivot_distances(vectors, choose_pivots(vectors[:300], 32))
     index = PivotTable(np.arange(5000), vectors, distances)
-    for query in range(20):
-        _, scores = index.search(vectors[query], distances[query], 5, None)
-        assert scores.tolist() == sorted(vectors @ vectors[query], reverse=True)[:5]
-    assert index.n_scored < 0.05 * 20 * 5000
+    best = [TopK(5) for _ in range(20)]
+    for query, top in enumerate(best):
+        index.search(vectors[query], distances[query], top)
+        assert top.scores.tolist() == sorted(vectors @ vectors[query], reverse=True)[:5]
+    assert sum(top.n_scored for top in best) < 0.05 * 20 * 5000
+
+
+def test_a_distant_block_is_skipped_without_a_look_at_its_candidates(monkeypatch):
+    near = np.random.default_rng(0).integers(90, 110, (100, 8))
+    pivots, top = choose_pivots(np.vstack([near, -near]), 4), TopK(5)
+    (distances,) = pivot_distances(near[:1], pivots)
+    PivotTable(np.arange(100), near, pivot_distances(near, pivots)).search(near[0], distances, top)
+    monkeypatch.delattr(PivotTable, "_caps")
+    PivotTable(np.arange(100, 200), -near, pivot_distances(-near, pivots)).search(near[0], distances, top)
+    assert top.scores.tolist() == sorted(near @ near[0], reverse=True)[:5]
 
 
 def test_unusable_short_and_repeated_rows_and_clashing_columns(table):
