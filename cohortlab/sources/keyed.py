@@ -1,8 +1,8 @@
 """A table with one row per key, for which an upsert costs about what its batch holds.
 
 The table is one Parquet file per range of keys, and a few deltas: batches that wait to be folded in. An upsert
-writes its batch as a delta without reading the table. A range is rewritten only once its waiting rows are a fair
-share of it, so scattered corrections do not rewrite everything. A reader lays the deltas over the ranges.
+writes its batch as a delta without reading the table. A range is rewritten only once its waiting rows
+outnumber it, so scattered corrections do not rewrite everything. A reader lays the deltas over the ranges.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from cohortlab.sources.versions import VersionLog
 # A table is cut into ranges of about this many rows, or of more if that keeps them to about ``USUAL_RANGES``.
 ROWS_PER_RANGE = 50_000
 USUAL_RANGES = 50_000
-# A range is rewritten when its waiting rows exceed this share of it. A lower share is kinder to readers.
-PENDING_SHARE = 0.5
+# A range is rewritten when its waiting rows exceed this share of it. At 1, a rewrite costs at most two rows for
+# each that waited, and a reader reads at most twice the table. A lower share is kinder to readers.
+PENDING_SHARE = 1.0
 # Beyond this many deltas, the newest are merged into one.
 MOST_DELTAS = 16
 # The files of so many of the latest versions stay, for readers that started on one of them.
@@ -117,7 +118,8 @@ class KeyedTable:
             return settled
         unsettled = self._scan(table, [stored.file for stored in table.ranges if stored.n_pending])
         pending = self._pending(table, table.deltas)
-        flagged = join_lookup(unsettled, pending.select(self._key, F.lit(True).alias("_flag")).distinct(), [self._key])
+        keys = pending.select(self._key, F.lit(True).alias("_flag"))
+        flagged = join_lookup(unsettled, keys.distinct() if len(table.deltas) > 1 else keys, [self._key])
         untouched, touched = (flagged.where(test("_flag")).drop("_flag") for test in (F.isnull, F.isnotnull))
         return settled.union(untouched).union(self._newest(table, _oldest(touched), pending))
 
@@ -293,9 +295,9 @@ class KeyedTable:
         if not any(sizes.values()):
             return []
         usual_size = max(ROWS_PER_RANGE, n_table_rows // USUAL_RANGES)
-        too_large = F.col("_range").isin([number for number, size in sizes.items() if size > 2 * usual_size])
-        n_tasks = sum(sizes.values()) // usual_size + 1
-        dealt = rows.repartitionByRange(n_tasks, "_range", F.when(too_large, F.col(self._key)))
+        too_large = [number for number, size in sizes.items() if size > 2 * usual_size]
+        n_tasks = len(sizes) + sum(sizes[number] // usual_size for number in too_large)
+        dealt = rows.repartitionByRange(n_tasks, "_range", F.when(F.col("_range").isin(too_large), F.col(self._key)))
         name = self._new_folder(version)
         dealt.sortWithinPartitions("_range", self._key).write.partitionBy("_range").parquet(self._versions.path(name))
 
