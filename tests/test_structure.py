@@ -228,6 +228,15 @@ def test_layout_keeps_planted_groups_and_their_inner_order(table, method):
     assert (groups[distances(placed, mapped).argmin(axis=1)] == groups[2000:]).all()
 
 
+def test_layout_quality_is_the_share_of_kept_neighbours(table):
+    vectors = np.random.default_rng(0).normal(size=(300, 4))
+    schema = f"{POINTS}, x double, y double"
+    anchors = table(schema, [(number, vector, *vector[:2]) for number, vector in enumerate(vectors.tolist())])
+    expected = pytest.approx(kept_neighbours(vectors, vectors[:, :2]))
+    assert rows(layout.layout_quality(anchors)) == [(30, 300, 300, expected), (300, 300, 300, 1)]
+    assert rows(layout.layout_quality(anchors.limit(0))) == []
+
+
 def test_exam_maps_hold_every_exam_and_keep_half_of_its_neighbours(spark, sample_data, awkward_data, tmp_path):
     sampled, awkward = (read_table(spark, data, "exams") for data in (sample_data, awkward_data))
     cohorts = [
