@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ from cohortlab.functions.numeric import count_at_most
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.session import run_concurrently
 from cohortlab.sources import files
-from cohortlab.sources.scratch import cached
+from cohortlab.sources.scratch import cached, rows_if_small
 from cohortlab.sources.tables import local_table
 from cohortlab.sources.versions import VersionLog
 
@@ -105,9 +106,17 @@ class KeyedTable:
         return self._versions.latest()
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table as version 0, from rows with distinct keys. Nulls in ``order`` count as oldest."""
-        n_rows = rows.count()
-        ranges = self._write_ranges(rows.withColumn("_range", F.lit(0)), {0: n_rows}, n_rows, version=0)
+        """Start the table as version 0, from rows with distinct keys. Nulls in ``order`` count as oldest.
+
+        Rows whose partitions are ranges of keys already, as when ids rise in order of entry, are not shuffled.
+        """
+        numbered, ranges = rows.withColumn("_range", F.lit(0)), None
+        spans = rows_if_small(self._spans(rows.groupBy(F.spark_partition_id())), USUAL_RANGES)
+        n_rows = rows.count() if spans is None else sum(span["n"] for span in spans)
+        if spans and _are_disjoint(spans):
+            ranges = self._write_files(numbered, 0, most_rows=_usual_size(n_rows))
+        if ranges is None:
+            ranges = self._write_ranges(numbered, {0: n_rows}, n_rows, version=0)
         self._commit(0, _Manifest(rows.schema, **self._rules, ranges=ranges, deltas=[]))
 
     def read(self) -> DataFrame:
@@ -294,16 +303,34 @@ class KeyedTable:
         """Write a file for each ``_range`` of ``rows``, or several for one that ``sizes`` shows to be too large."""
         if not any(sizes.values()):
             return []
-        usual_size = max(ROWS_PER_RANGE, n_table_rows // USUAL_RANGES)
+        usual_size = _usual_size(n_table_rows)
         too_large = [number for number, size in sizes.items() if size > 2 * usual_size]
         n_tasks = len(sizes) + sum(sizes[number] // usual_size for number in too_large)
         dealt = rows.repartitionByRange(n_tasks, "_range", F.when(F.col("_range").isin(too_large), F.col(self._key)))
+        return self._write_files(dealt, version)
+
+    def _write_files(self, rows: DataFrame, version: int, most_rows: int = 0) -> list[_Range] | None:
+        """Write each ``_range`` of each partition as a range, or as several of ``most_rows``; None if those overlap."""
         name = self._new_folder(version)
-        dealt.sortWithinPartitions("_range", self._key).write.partitionBy("_range").parquet(self._versions.path(name))
+        writer = rows.sortWithinPartitions("_range", self._key).write.option("maxRecordsPerFile", most_rows)
+        writer.partitionBy("_range").parquet(self._versions.path(name))
 
         stored = self._spark.read.schema(rows.schema).parquet(self._versions.path(name))
-        described = stored.groupBy("_range", "_metadata.file_name").agg(F.min(self._key), F.count("*")).collect()
-        return sorted(_Range(first, n, f"{name}/_range={part}/{file}", version) for part, file, first, n in described)
+        spans = self._spans(stored.groupBy("_range", "_metadata.file_name")).collect()
+        if most_rows and not _are_disjoint(spans):
+            return None
+        return sorted(_Range(first, n, f"{name}/_range={part}/{file}", version) for part, file, first, _, n in spans)
+
+    def _spans(self, groups: GroupedData) -> DataFrame:
+        return groups.agg(F.min(self._key).alias("first"), F.max(self._key).alias("last"), F.count("*").alias("n"))
+
+
+def _are_disjoint(spans: Sequence[Row]) -> bool:
+    return all(one["last"] < other["first"] for one, other in pairwise(sorted(spans, key=lambda span: span["first"])))
+
+
+def _usual_size(n_table_rows: int) -> int:
+    return max(ROWS_PER_RANGE, n_table_rows // USUAL_RANGES)
 
 
 def _oldest(stored: DataFrame) -> DataFrame:

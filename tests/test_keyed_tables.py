@@ -79,6 +79,17 @@ def test_a_scattered_batch_writes_little_more_than_itself(spark, tmp_path, monke
     assert sum(sizes) == 60_001 and max(sizes) <= 4000
 
 
+@pytest.mark.parametrize("is_in_order", [True, False])
+def test_a_table_starts_as_disjoint_ranges_and_is_shuffled_only_if_need_be(spark, tmp_path, monkeypatch, is_in_order):
+    monkeypatch.setattr(keyed, "ROWS_PER_RANGE", 100)
+    stored, given = KeyedTable(spark, str(tmp_path), "k"), numbered(spark, 0, 1000)
+    if is_in_order:
+        monkeypatch.delattr(KeyedTable, "_write_ranges")
+    stored.create(given if is_in_order else given.repartition(3))
+    spans = rows(stored.read().groupBy(F.input_file_name()).agg(F.min("k"), F.max("k"), F.count("*")))
+    assert sum(n for *_, n in spans) == 1000 and all(last - first + 1 == n <= 200 for _, first, last, n in spans)
+
+
 def test_a_stopped_upsert_changes_nothing_and_a_later_run_only_lists_its_leftovers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "KEPT_VERSIONS", 1)
     first, second = (KeyedTable(spark, str(tmp_path), "k", ["version"]) for _ in range(2))
