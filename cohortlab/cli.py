@@ -26,6 +26,7 @@ from cohortlab.plans import (
     model_table,
     preprocessing,
     segmentation,
+    tree_models,
     validation,
 )
 from cohortlab.session import build_session
@@ -56,6 +57,8 @@ _OPTION_HELP = {
     "order": "a numeric column without repeats that gives the order of entry",
     "depths": "the tree depths to try",
     "lengths": "the numbers of trees to try",
+    "n_rounds": "the most rounds of boosting",
+    "n_trees": "the number of trees",
     "n_folds": "the number of folds",
     "n_components": "the number of principal components",
     "n_segments": "the number of segments",
@@ -93,6 +96,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "compare": classification.compare_classifiers,
     "explain": classification.explain_classifiers,
     "trace-boosting": classification.trace_boosting,
+    "boost-disease": tree_models.boost_disease,
+    "boost-severity": tree_models.boost_severity,
+    "out-of-bag": tree_models.validate_out_of_bag,
+    "reasons": tree_models.give_reasons,
+    "compare-reasons": tree_models.compare_reasons,
     "classify": any_table.classify,
     "score-table": any_table.score_table,
     "cross-validate": validation.cross_validate_networks,

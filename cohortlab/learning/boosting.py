@@ -116,18 +116,19 @@ class AdaBoostModel(Step):
         return F.array(*accumulate(self._votes(df))).cast("array<double>")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        if not self._voters:
+        if not self.voters:
             return df.withColumn("score", F.lit(0.5))
-        share = sum(self._votes(df)) / sum(stump["alpha"] for stump in self._voters)
+        share = sum(self._votes(df)) / sum(stump["alpha"] for stump in self.voters)
         return df.withColumn("score", F.least(share, F.lit(1.0)))
 
     @property
-    def _voters(self) -> list[dict]:
+    def voters(self) -> list[dict]:
+        """The stumps that decide a score."""
         return [{**self.perfect, "alpha": 1.0}] if self.perfect else self.stumps
 
     def _votes(self, df: DataFrame) -> Iterator[Column]:
-        require_columns(df, [stump["feature"] for stump in self._voters])
-        for stump in self._voters:
+        require_columns(df, [stump["feature"] for stump in self.voters])
+        for stump in self.voters:
             is_above = as_number(df, stump["feature"]) > stump["threshold"]
             yield F.when(is_above == stump["positive_above"], stump["alpha"]).otherwise(0.0)
 

@@ -37,16 +37,22 @@ class Features(NamedTuple):
 
 
 def fit_features(
-    rows: DataFrame, columns: Sequence[str], key: str, lower_bounds: Mapping[str, float] | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    lower_bounds: Mapping[str, float] | None = None,
+    keep_numbers: bool = False,
 ) -> Features:
     """Clean, encode and scale the predictors of labelled rows, so that no gap or unseen category costs a row.
 
     Text and boolean columns become mean labels, cross-fitted over folds of ``key``. The training rows thus differ
     from what the preparation would make of them, which must not be trained on. Trees need neither capped outliers
     nor random fills. A gap goes to the column's mean, where a tree can single it out, so sparse columns are kept.
+    With ``keep_numbers`` numeric columns keep their units and gaps, for trees that learn where gaps belong.
     """
     categories = [name for name in require_columns(rows, columns) if name in category_columns(rows)]
-    scaler = ZScoreScaler([name for name in columns if name not in categories], gaps_to_zero=True)
+    scaled = [] if keep_numbers else [name for name in columns if name not in categories]
+    scaler = ZScoreScaler(scaled, gaps_to_zero=True)
     cleaning = PipelineModel([NullBelowBounds(dict(lower_bounds or {})), ConstantImputer(categories).fit(rows)])
     cleaned = cleaning.transform(rows)
     fits = (lambda: LabelMeanEncoder(categories).cross_fit(cleaned, key), lambda: scaler.fit(cleaned))

@@ -96,15 +96,20 @@ def score_cohort(spark: SparkSession, source: str, fitted: str, output: str) ->
     return write_table(disease_predictions(model, read_source(spark, source)), output, "predictions")
 
 
+def severity_classes(exams: DataFrame, max_classes: int) -> list[int]:
+    """The distinct outcomes in ascending order."""
+    found = rows_if_small(study.labelled(exams).select(study.OUTCOME).distinct(), max_classes)
+    if found is None:
+        raise ValueError(f"{study.OUTCOME} has over {max_classes} values; raise max_classes if they are all classes")
+    return sorted(int(row[0]) for row in found)
+
+
 def predict_severity(
     spark: SparkSession, source: str, cohort: str, output: str, max_classes: int = MAX_SEVERITY_CLASSES
 ) -> DataFrame:
     """Train a random forest on the severity classes, save it, and write its ``predictions`` for a later cohort."""
     exams = read_source(spark, source)
-    found = rows_if_small(study.labelled(exams).select(study.OUTCOME).distinct(), max_classes)
-    if found is None:
-        raise ValueError(f"{study.OUTCOME} has over {max_classes} values; raise max_classes if they are all classes")
-    classes = sorted(int(row[0]) for row in found)
+    classes = severity_classes(exams, max_classes)
 
     index = F.array_position(constant(classes, "array<bigint>"), F.col(study.OUTCOME)) - 1
     classifier = Pipeline(stages=[FeatureVector(study.PREDICTORS), random_forest(), LikeliestClass(classes)])

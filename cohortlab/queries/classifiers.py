@@ -13,7 +13,7 @@ from cohortlab.learning.features import LABEL
 from cohortlab.learning.label_means import LabelMeanEncoder
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.reshape import spread
-from cohortlab.plans import any_table, classification, validation
+from cohortlab.plans import any_table, classification, tree_models, validation
 from cohortlab.session import run_concurrently
 from cohortlab.sources.scratch import new_folder
 from cohortlab.sources.tables import read_table, table_path
@@ -85,6 +85,33 @@ def boosting_learning_curves(spark: SparkSession, data: str) -> DataFrame:
     return classification.trace_boosting(spark, *_paths(spark, data, "trace_boosting"))
 
 
+def newton_boosting_disease(spark: SparkSession, data: str) -> DataFrame:
+    """Disease in the later cohort, as regularized second-order boosting predicts it from measures with their gaps."""
+    return tree_models.boost_disease(spark, *_paths(spark, data, "newton_boosting_disease"))
+
+
+def newton_boosting_severity(spark: SparkSession, data: str) -> DataFrame:
+    """The likeliest and the expected severity of each exam of the later cohort, from boosting over all classes."""
+    return tree_models.boost_severity(spark, *_paths(spark, data, "newton_boosting_severity"))
+
+
+def forest_out_of_bag(spark: SparkSession, data: str) -> DataFrame:
+    """Each labelled exam's chance of disease, by the trees of a forest that were not trained on it."""
+    return tree_models.validate_out_of_bag(spark, table_path(data, "exams"), new_folder(spark, "forest_out_of_bag"))
+
+
+def prediction_reasons(spark: SparkSession, data: str) -> DataFrame:
+    """For every exam of the later cohort, what each feature adds to its log odds of disease under boosted trees."""
+    exams, cohort, output = _paths(spark, data, "prediction_reasons")
+    classification.predict_disease(spark, exams, cohort, output, "boosted_trees")
+    return tree_models.give_reasons(spark, exams, cohort, output, output)
+
+
+def shapley_feature_importance(spark: SparkSession, data: str) -> DataFrame:
+    """The features ranked, for each kind of model, by how far they move its scores in the later cohort."""
+    return tree_models.compare_reasons(spark, *_paths(spark, data, "shapley_feature_importance"))
+
+
 def adaboost_stump_rounds(spark: SparkSession, data: str) -> DataFrame:
     """A risk scorecard that people can read: twenty boosted rules on the raw measures, with their weights."""
     exams = read_table(spark, data, "exams").select(study.KEY, *study.MEASURES, study.has_disease().alias(LABEL))
