@@ -29,6 +29,13 @@ class Spectrum(NamedTuple):
         """The spectrum of no rows."""
         return cls(0, np.zeros(width), np.zeros(width), np.eye(width))
 
+    def widened(self, width: int) -> Spectrum:
+        """The spectrum of the same rows with zeros added to their ends, until they have at least ``width`` entries."""
+        old = len(self.mean)
+        extra = max(width - old, 0)
+        vectors = np.block([[np.zeros((old, extra)), self.vectors], [np.eye(extra), np.zeros((extra, old))]])
+        return Spectrum(self.n, np.pad(self.mean, (0, extra)), np.pad(self.values, (extra, 0)), vectors)
+
     def with_rows(self, rows: np.ndarray) -> Spectrum:
         """Add a block of rows, centred on their own mean, by one update each.
 

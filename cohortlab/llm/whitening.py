@@ -6,23 +6,26 @@
    (Rayleigh-Ritz). This removes the rounding that the many updates have left in the eigenvalues and angles.
 
 No row is shuffled or collected. A task holds one block of rows and a few square matrices of the vectors' width.
+A whitener keeps its spectrum, so later rows are added in the same way without reading the earlier ones again.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import column
 from cohortlab.llm.spectra import Spectrum
 from cohortlab.llm.vectors import finite_or_null, padded_matrix
 from cohortlab.operators.blocks import pack_arrays, to_lists, unpack_arrays
+from cohortlab.sources import files
 from cohortlab.sources.scratch import working_tables
 
 # How many spectra one task combines.
@@ -35,22 +38,47 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class Whitener:
-    """What :func:`fit_whitener` learned from ``n`` vectors.
+    """What :func:`fit_whitener` learned, with the whole ``spectrum`` of its vectors.
 
     ``components`` has unit eigenvectors of the covariance (divisor ``n``) as its rows, by falling ``variances``.
     """
 
-    n: int
-    mean: np.ndarray
+    spectrum: Spectrum
     components: np.ndarray
     variances: np.ndarray
-    total_variance: float
+
+    @property
+    def n(self) -> int:
+        """The number of vectors learned from."""
+        return self.spectrum.n
+
+    @property
+    def mean(self) -> np.ndarray:
+        """Their mean."""
+        return self.spectrum.mean
+
+    @property
+    def total_variance(self) -> float:
+        """The trace of their covariance."""
+        return float(self.spectrum.values.sum() / max(self.n, 1))
 
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, from which :meth:`load` gets every number back exactly."""
+        parts = self.spectrum._asdict() | {"components": self.components, "variances": self.variances}
+        files.write_text(spark, path, json.dumps({name: np.asarray(part).tolist() for name, part in parts.items()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitener:
+        """Read what :meth:`save` wrote."""
+        parts = json.loads(files.read_text(spark, path))
+        spectrum = Spectrum(parts["n"], *(np.array(parts[name]) for name in Spectrum._fields[1:]))
+        return cls(spectrum, np.reshape(parts["components"], (-1, len(spectrum.mean))), np.array(parts["variances"]))
+
     def transform(self, df: DataFrame, vector_col: str = "vector") -> DataFrame:
         """Add, or replace, ``whitened``: the centred vector along each component, in standard deviations.
 
@@ -79,30 +107,41 @@ class Whitener:
         return (padded_matrix(vectors, len(self.mean)) - self.mean) @ self.components.T / np.sqrt(self.variances)
 
 
-def fit_whitener(df: DataFrame, n_components: int | None = None, vector_col: str = "vector") -> Whitener:
+def fit_whitener(
+    df: DataFrame, n_components: int | None = None, vector_col: str = "vector", earlier: Whitener | None = None
+) -> Whitener:
     """Find the mean and the first ``n_components`` principal components, by default all, of a column of vectors.
 
     Vectors that are null or have a null or non-finite entry take no part. Short and empty ones are read as ending
     in zeros, and a repeated one counts each time. A direction without variance cannot be whitened and is left out,
     so an empty table, or one of equal vectors, gives no components. Equal variances get any orthogonal components.
     Each component's sign makes its largest entry positive. Other columns are ignored.
+
+    Args:
+        earlier: a whitener whose vectors count too, as if they were rows of ``df``.
     """
     if n_components is not None and n_components < 1:
         raise ValueError("n_components must be at least 1")
     vectors = _usable(df, vector_col)
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    spectrum = _combined(_partition_spectra(vectors, width), width)
+    known = (earlier.spectrum if earlier else Spectrum.empty(width)).widened(width)
+    width = len(known.mean)
+    added = _combined(_partition_spectra(vectors, width), width)
+    spectrum = known.merged(added)
     mean, n_wanted = spectrum.mean, n_components or width
 
     basis, _ = np.linalg.qr(spectrum.vectors[:, ::-1][:, : n_wanted + SPARE_VECTORS])
     _, projected = _covariance(vectors, lambda block: (padded_matrix(block, width) - mean) @ basis, basis.shape[1])
+    if known.n:
+        share, gap, axes = added.n / spectrum.n, (added.mean - known.mean) @ basis, basis.T @ known.vectors
+        projected = share * (projected + (1 - share) * np.outer(gap, gap)) + axes * known.values @ axes.T / spectrum.n
     variances, rotation = np.linalg.eigh(projected)
     noise = _ROUNDING * variances[-1] + (_ROUNDING * np.linalg.norm(mean)) ** 2
     kept = np.flatnonzero(variances > noise)[::-1][:n_wanted]
 
     components = (basis @ rotation[:, kept]).T
     components *= np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1))
-    return Whitener(spectrum.n, mean, components, variances[kept], float(spectrum.values.sum() / max(spectrum.n, 1)))
+    return Whitener(spectrum, components, variances[kept])
 
 
 def _usable(df: DataFrame, vector_col: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from cohortlab.llm import queries, whitening
 from cohortlab.llm.spectra import Spectrum, rank_one_update
-from cohortlab.llm.whitening import fit_whitener
+from cohortlab.llm.whitening import Whitener, fit_whitener
 from cohortlab.sources.tables import write_table
 from tests.helpers import frame, load, physical_plan, rows, values
 
@@ -94,3 +94,19 @@ def test_the_query_fits_each_distinct_vector_once_and_whitens_every_usable_row(s
 
     write_table(embeddings.limit(0), tmp_path / "empty", "embeddings")
     assert rows(queries.whiten_embeddings(spark, str(tmp_path / "empty"))) == []
+
+
+def test_a_saved_whitener_takes_in_later_rows_as_if_fitted_on_all(spark, table, tmp_path):
+    random, path = np.random.default_rng(2), str(tmp_path / "whitener.json")
+    shapes = [(0, 3), (80, 4), (0, 4), (150, 12), (40, 5)]
+    parts = [random.normal(3 * number, 1 + number, shape) for number, shape in enumerate(shapes)]
+    whitener = None
+    for part in parts:
+        fit_whitener(table(VECTORS, enumerate(part.tolist())), 3, earlier=whitener).save(spark, path)
+        whitener = Whitener.load(spark, path)
+
+    cloud = np.vstack([np.pad(part, [(0, 0), (0, 12 - part.shape[1])]) for part in parts])
+    variances, vectors = np.linalg.eigh(np.cov(cloud.T, bias=True))
+    assert whitener.n == len(cloud) and whitener.identity_error(table(VECTORS, enumerate(cloud.tolist()))) < 1e-11
+    np.testing.assert_allclose(whitener.explained, variances[:-4:-1] / variances.sum(), rtol=1e-11)
+    np.testing.assert_allclose(np.abs(whitener.components @ vectors[:, :-4:-1]), np.eye(3), atol=1e-10)
