@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.buffers import (
@@ -37,6 +37,8 @@ from cohortlab.llm.buffers import (
 )
 from cohortlab.llm.corpus import ids_and_texts
 from cohortlab.llm.ranking import TopK, rank_candidates
+from cohortlab.operators.lookup import join_lookup
+from cohortlab.operators.stage import load_state, save_state
 from cohortlab.sources.scratch import materialize
 
 # Lower-cases A to Z, and turns all of ASCII but letters and digits into the space that separates terms.
@@ -111,6 +113,34 @@ class SketchIndex:
         ranked = rank_candidates(weighted, size, self.documents, search_blocks, k, least_score=1)
         return ranked.withColumnRenamed("id", "doc_id")
 
+    def explain(
+        self, hits: DataFrame, queries: DataFrame, id_col: str = "query_id", text_col: str = "text"
+    ) -> DataFrame:
+        """Why :meth:`search` found these ``hits``: a row for each ``term`` that a hit shares with its query.
+
+        Beside ``query_id`` and ``doc_id`` it has the term's ``weight`` times its repeats, its ``impact``, and their
+        product as ``contribution``. These add up to the score; where different texts share an id, a term has its
+        greatest impact. Only the documents that were hit are unpacked, and no hits give an empty result.
+        """
+        pairs = hits.select("query_id", "doc_id").distinct()
+        found = join_lookup(self.documents.drop("sketch"), pairs.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        postings = found.mapInArrow(_postings, "doc_id long, term binary, impact long").groupBy("doc_id", "term")
+        weighted = self._weighted(ids_and_texts(queries, id_col, text_col).toDF("query_id", "text"))
+        asked = weighted.select("query_id", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+        wanted, impacts = pairs.join(asked.hint("merge"), "query_id"), postings.agg(F.max("impact").alias("impact"))
+        shared = join_lookup(wanted, materialize(impacts), ["doc_id", "term"], "inner")
+        terms = "CAST(term AS string) AS term"
+        return shared.selectExpr("query_id", "doc_id", terms, "weight", "impact", "weight * impact AS contribution")
+
+    def save(self, folder: str) -> None:
+        """Store the index for later sessions. A save that is stopped leaves an earlier index in ``folder`` whole."""
+        save_state(self.documents.sparkSession, vars(self), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SketchIndex:
+        """The index that :meth:`save` stored. Searching it does not need the texts."""
+        return cls(**load_state(spark, folder))
+
     def _weighted(self, queries: DataFrame) -> DataFrame:
         """Per ``query_id``, its distinct ``terms`` that can score, and their ``weights`` times their repeats."""
         lower_case = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
@@ -239,3 +269,11 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in slices(batch["terms"], _BLOCK_BYTES, len(batch)):
             counts = pc.value_counts(pc.split_pattern(batch["terms"][part], " ").values)
             yield pa.record_batch({"term": counts.field("values"), "n": counts.field("counts")})
+
+
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in (batch[part] for part in slices(batch["terms"])):
+            terms, impacts = pc.split_pattern(rows["terms"], " "), as_bytes(rows["impacts"])[0].view("<i4")
+            ids = rows["doc_id"].take(pc.list_parent_indices(terms))
+            yield pa.record_batch({"doc_id": ids, "term": terms.values, "impact": impacts.astype(np.int64)})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import ranking
 from cohortlab.llm.buffers import split_words
-from cohortlab.llm.lexical import Bm25, SketchBlock, index_block, index_documents, term_cells
+from cohortlab.llm.lexical import Bm25, SketchBlock, SketchIndex, index_block, index_documents, term_cells
 from cohortlab.llm.ranking import TopK
 from tests.helpers import rows
 from tests.llm.texts import DOCS, ODD_TEXTS, prose
@@ -77,3 +77,20 @@ def test_null_ids_repeated_rows_and_clashing_columns(table):
 def test_a_corpus_without_terms_finds_nothing(table):
     for docs in ([], [(1, None), (2, "?!")]):
         assert rows(index_documents(table(DOCS, docs)).search(table(QUERIES, [(1, "a")]))) == []
+
+
+def test_a_saved_index_finds_the_same_hits_and_tells_what_each_term_adds(spark, table, tmp_path):
+    random = Random(1)
+    docs = list(enumerate([*ODD_TEXTS, *(prose(random, 30) for _ in range(60))]))
+    asked = list(enumerate([*ODD_TEXTS, *(prose(random, 8) for _ in range(5))]))
+    index_documents(table(DOCS, docs + docs[-3:]), n_cells=64).save(str(tmp_path))
+    index, queries = SketchIndex.load(spark, str(tmp_path)), table(QUERIES, asked)
+    hits, expected = index.search(queries, k=3), list(best_of_all(docs + docs[-3:], asked, 3))
+    assert sorted(rows(hits)) == expected
+
+    reasons = index.explain(hits, queries).collect()
+    for query_id, _, doc_id, score in expected:
+        own = [row for row in reasons if row[:2] == (query_id, doc_id)]
+        assert sum(row.contribution for row in own) == score
+        assert {row.term.encode() for row in own} == {*terms_of(asked[query_id][1])} & {*terms_of(docs[doc_id][1])}
+    assert index.explain(hits.limit(0), queries).isEmpty()
