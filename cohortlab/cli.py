@@ -101,6 +101,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "out-of-bag": tree_models.validate_out_of_bag,
     "reasons": tree_models.give_reasons,
     "compare-reasons": tree_models.compare_reasons,
+    "calibrate": tree_models.calibrate,
     "classify": any_table.classify,
     "score-table": any_table.score_table,
     "cross-validate": validation.cross_validate_networks,

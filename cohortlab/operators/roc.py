@@ -6,11 +6,12 @@ Inputs have a 0/1 ``actual`` and a numeric ``score`` column; rows in which eithe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.numeric import fraction_sort_key, sum_if
+from cohortlab.functions.numeric import clip, fraction_sort_key, sum_if
 from cohortlab.operators.metrics import DECISION_THRESHOLD, binary_scores
 from cohortlab.operators.reshape import merge_shard
 from cohortlab.operators.running import running_totals
@@ -56,6 +57,27 @@ class RocAnalysis:
             F.sum(_area_under_step()).alias("auc"),
         )
 
+    def area_interval(self, confidence: float = 0.95) -> DataFrame:
+        """The ``auc`` with its ``standard_error`` and the interval from ``lower`` to ``upper`` (DeLong et al., 1988).
+
+        The area is the mean, over either class, of the share of the other class that a row is ranked rightly against.
+        The variances of those shares give the error, without resampling. It takes rows to be independent, and
+        is null unless both classes have two.
+        """
+        placements = {
+            "positives": 1 - F.try_divide(F.col("fp") - F.col("negatives") / 2, F.col("fp_total")),
+            "negatives": F.try_divide(F.col("tp") - F.col("positives") / 2, F.col("tp_total")),
+        }
+
+        def variance_of_mean(weight: str) -> Column:
+            n, total, squares = (F.sum(F.col(weight) * placements[weight] ** power) for power in range(3))
+            return F.try_divide(squares - F.try_divide(total * total, n), n * (n - 1))
+
+        error = F.sqrt(clip(sum(map(variance_of_mean, placements)), 0.0, None)).alias("standard_error")
+        areas = self._steps.groupBy(*self._by).agg(F.sum(_area_under_step()).alias("auc"), error)
+        auc, reach = F.col("auc"), F.col("standard_error") * NormalDist().inv_cdf((1 + confidence) / 2)
+        return areas.withColumns({"lower": clip(auc - reach, 0.0, 1.0), "upper": clip(auc + reach, 0.0, 1.0)})
+
     def metrics(self, threshold: float = DECISION_THRESHOLD) -> DataFrame:
         """The confusion counts and scores of predicting positive from ``threshold`` upwards, and the ``auc``."""
         alarm, positives, negatives = F.col("score") >= threshold, F.col("positives"), F.col("negatives")

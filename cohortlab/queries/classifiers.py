@@ -112,6 +112,14 @@ def shapley_feature_importance(spark: SparkSession, data: str) -> DataFrame:
     return tree_models.compare_reasons(spark, *_paths(spark, data, "shapley_feature_importance"))
 
 
+def adaboost_calibrated(spark: SparkSession, data: str) -> DataFrame:
+    """AdaBoost's share of votes for each exam of the later cohort, turned into a chance by half of that cohort."""
+    exams, cohort, output = _paths(spark, data, "adaboost_calibrated")
+    fitted = new_folder(spark, "adaboost")
+    classification.predict_disease(spark, exams, cohort, fitted, "adaboost")
+    return tree_models.calibrate(spark, cohort, fitted, output)
+
+
 def adaboost_stump_rounds(spark: SparkSession, data: str) -> DataFrame:
     """A risk scorecard that people can read: twenty boosted rules on the raw measures, with their weights."""
     exams = read_table(spark, data, "exams").select(study.KEY, *study.MEASURES, study.has_disease().alias(LABEL))

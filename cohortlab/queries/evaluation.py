@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import study
 from cohortlab.operators import metrics
+from cohortlab.operators.calibration import IsotonicCalibrator, reliability_table
 from cohortlab.operators.roc import RocAnalysis, approximate_roc_curve
 from cohortlab.plans.validation import scores_with_outcomes
 from cohortlab.sources.tables import read_table
@@ -55,6 +56,22 @@ def best_f1_threshold(spark: SparkSession, data: str) -> DataFrame:
     return RocAnalysis(_scores(spark, data), ["scorer"]).best_f1()
 
 
+def roc_auc_interval(spark: SparkSession, data: str) -> DataFrame:
+    """Each tool's ROC area with its 95% confidence interval, to tell real differences from chance."""
+    return RocAnalysis(_scores(spark, data), ["scorer"]).area_interval()
+
+
+def reliability_curve(spark: SparkSession, data: str) -> DataFrame:
+    """How often disease was found in each tenth of each tool's scale, with its Brier score and calibration error."""
+    return reliability_table(_scores(spark, data), ["scorer"])
+
+
+def calibrate_tool_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every score of a named tool as the rate of disease that such scores of that tool have gone with."""
+    scores = read_table(spark, data, "risk_scores").select("score_id", "scorer", "score").dropna().distinct()
+    return IsotonicCalibrator(["scorer"]).fit(_scores(spark, data)).transform(scores)
+
+
 def _grades(spark: SparkSession, data: str) -> DataFrame:
     pairs = scores_with_outcomes(read_table(spark, data, "risk_scores"), read_table(spark, data, "exams"), "grade")
     return pairs.withColumnsRenamed({study.OUTCOME: "actual", "grade": "predicted"})

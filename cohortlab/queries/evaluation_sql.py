@@ -76,3 +76,53 @@ WITH candidates AS (
 )
 SELECT *, {_RATES} FROM candidates QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY f1 DESC, threshold DESC) = 1
 """
+
+ROC_AREA_INTERVALS = f"""
+WITH own AS (SELECT *, {_MID_RANK.format("scorer, sick")} FROM {SCORED}),
+ranked AS (SELECT * RENAME (mid_rank AS class_rank), {_MID_RANK.format("scorer")} FROM own),
+placed AS (
+    SELECT *, (mid_rank - class_rank)
+              / nullif(count(*) OVER (PARTITION BY scorer) - count(*) OVER (PARTITION BY scorer, sick), 0) AS beaten
+    FROM ranked
+)
+SELECT scorer, {_AUC},
+       sqrt(var_samp(beaten) FILTER (sick) / count(*) FILTER (sick)
+            + var_samp(beaten) FILTER (NOT sick) / count(*) FILTER (NOT sick)) AS standard_error,
+       if(standard_error IS NULL, NULL, greatest(auc - 1.959963984540054 * standard_error, 0)) AS "lower",
+       if(standard_error IS NULL, NULL, least(auc + 1.959963984540054 * standard_error, 1)) AS "upper"
+FROM placed GROUP BY scorer
+"""
+
+_CHANCE = "least(greatest(score, 0), 1)"
+
+RELIABILITY_CURVES = f"""
+WITH bins AS (
+    SELECT scorer, least(floor({_CHANCE} * 10), 9)::INT AS bin, count(*) AS n, avg({_CHANCE}) AS mean_score,
+           avg(sick::INT) AS positive_rate, avg(({_CHANCE} - sick::INT) ** 2) AS squared
+    FROM {SCORED} GROUP BY ALL
+)
+SELECT * EXCLUDE (squared), sum(n * squared) OVER tool / sum(n) OVER tool AS brier,
+       sum(n * abs(mean_score - positive_rate)) OVER tool / sum(n) OVER tool AS calibration_error
+FROM bins WINDOW tool AS (PARTITION BY scorer)
+"""
+
+# An isotonic fit at a cell is the greatest, over the starts of runs that hold it, of the least rate over their ends.
+CALIBRATED_SCORES = f"""
+WITH cells AS (
+    SELECT scorer, least(floor({_CHANCE} * 1000), 999) AS cell, sum(sick::INT) AS positives, count(*) AS n
+    FROM {SCORED} GROUP BY ALL
+), runs AS (
+    SELECT scorer, a.cell AS opening, b.cell, sum(b.positives) OVER run / sum(b.n) OVER run AS rate
+    FROM cells AS a JOIN cells AS b USING (scorer) WHERE a.cell <= b.cell
+    WINDOW run AS (PARTITION BY scorer, a.cell ORDER BY b.cell)
+), fitted AS (
+    SELECT scorer, cell, max(lowest) AS chance
+    FROM (SELECT *, min(rate) OVER (PARTITION BY scorer, opening ORDER BY cell DESC) AS lowest FROM runs) GROUP BY ALL
+), given AS (
+    SELECT DISTINCT score_id, scorer, score AS raw_score, least(floor({_CHANCE} * 1000), 999) AS cell
+    FROM risk_scores WHERE scorer IS NOT NULL AND NOT isnan(score)
+)
+SELECT score_id, scorer, coalesce(chance, first_chance) AS score, raw_score
+FROM given ASOF LEFT JOIN fitted USING (scorer, cell)
+LEFT JOIN (SELECT scorer, min(chance) AS first_chance FROM fitted GROUP BY scorer) USING (scorer)
+"""

@@ -82,6 +82,9 @@ STATEMENTS = {
     evaluation.roc_curve: evaluation_sql.ROC_CURVES,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.best_f1_threshold: evaluation_sql.BEST_F1_THRESHOLDS,
+    evaluation.roc_auc_interval: evaluation_sql.ROC_AREA_INTERVALS,
+    evaluation.reliability_curve: evaluation_sql.RELIABILITY_CURVES,
+    evaluation.calibrate_tool_scores: evaluation_sql.CALIBRATED_SCORES,
 }
 
 # These change their plan when tables grow.
@@ -97,6 +100,8 @@ SIZE_DEPENDENT = [
     evaluation.metrics_by_site,
     evaluation.roc_curve,
     evaluation.best_f1_threshold,
+    evaluation.roc_auc_interval,
+    evaluation.calibrate_tool_scores,
 ]
 
 

@@ -148,7 +148,7 @@ def test_labels_that_are_no_classes_are_refused(table, labels):
 def test_shapley_values_equal_the_mean_over_all_coalitions(n_rows):
     generator = np.random.default_rng(n_rows)
     nodes = [
-        {"feature": generator.integers(4), "threshold": generator.normal(), "missing_left": n % 2 == 0, "left": 2 * n + 1}
+        {"feature": generator.integers(4), "threshold": generator.normal(), "missing_left": n < 12, "left": 2 * n + 1}
         for n in range(31)
     ]
     nodes += [{"value": [generator.normal()]} for _ in range(32)]
