@@ -68,7 +68,7 @@ class BaggedForest(Learner):
         def squared_error(block: Block, _matrix: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             return times_drawn(block.hashes, seed, tree), block.margins - block.targets(), np.ones_like(block.margins)
 
-        rows = bin_rows(labelled, self.n_bins, base)
+        rows = bin_rows(labelled, int(sizes.sum()), self.n_bins, base)
         with cached(rows.blocks):
             trees = grow_trees(rows, squared_error, growth, len(base), pick, self.n_trees)
         return BaggedTrees(list(self.columns), trees, base, False, self.key, seed)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions import draws
 from cohortlab.functions.columns import as_number, column
 from cohortlab.learning.ensembles import LARGEST, Nodes, Tree, feature_array, feature_matrix
 from cohortlab.learning.features import LABEL
@@ -29,7 +30,8 @@ SAMPLE_ROWS_PER_BIN = 200
 # One aggregate has about this many sums at most. A level with more nodes takes several.
 MOST_SUMS = 4_000_000
 
-_BATCHES_PER_BLOCK = 5
+# A block has the rows of so many Arrow batches, or fewer if their features and margins would exceed so many values.
+_BATCHES_PER_BLOCK, _BLOCK_VALUES = 5, 2_000_000
 
 
 class Block(NamedTuple):
@@ -202,22 +204,34 @@ def labelled_rows(df: DataFrame, columns: Sequence[str], key: str, n_classes: in
     return rows, np.array([sizes.get(number, 0) for number in range(n_classes)])
 
 
-def bin_rows(rows: DataFrame, n_bins: int, base: Sequence[float]) -> BinnedRows:
-    """Pack :func:`labelled_rows` in one byte per value, with ``base`` as the margins of every row."""
+def bin_rows(rows: DataFrame, n_rows: int, n_bins: int, base: Sequence[float]) -> BinnedRows:
+    """Pack the ``n_rows`` of :func:`labelled_rows` in one byte per value, with ``base`` as the margins of every row."""
     if not 2 <= n_bins <= 255:
         raise ValueError("n_bins must be from 2 to 255")
-    sample = rows.orderBy("hash", "features").limit(SAMPLE_ROWS_PER_BIN * n_bins).toArrow()
-    edges = np.array([_edges(values, n_bins) for values in feature_matrix(sample["features"]).T])
+    edges = np.array([_edges(values, n_bins) for values in _sample(rows, n_rows, SAMPLE_ROWS_PER_BIN * n_bins).T])
+    block_rows = _BLOCK_VALUES // (len(edges) + len(base)) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
-            bins = np.array(list(map(np.searchsorted, edges, feature_matrix(table["features"]).T)), np.uint8).T
-            margins = np.tile(base, (len(table), 1))
-            yield _packed(Block(bins, table[LABEL].to_numpy(), table["hash"].to_numpy(), margins))
+            for part in table.combine_chunks().to_batches(block_rows):
+                bins = np.array(list(map(np.searchsorted, edges, feature_matrix(part["features"]).T)), np.uint8).T
+                margins = np.tile(base, (len(part), 1))
+                yield _packed(Block(bins, part[LABEL].to_numpy(), part["hash"].to_numpy(), margins))
 
     return BinnedRows(rows.mapInArrow(pack, "block binary"), edges)
 
 
+def _sample(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
+    """The features of the ``size`` distinct rows with the least draws. Few more than those leave the scan."""
+    drawn = rows.select(draws.uniform(F.xxhash64("hash", "features"), 0).alias("draw"), "features")
+    share = 1.25 * size / n_rows
+    while True:
+        sample = drawn.where(F.col("draw") < share).distinct().orderBy("draw").limit(size).toArrow()
+        if len(sample) == size or share >= 1:
+            return feature_matrix(sample["features"])
+        share *= 8
+
+
 def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     values = values[~np.isnan(values)]
     found = np.unique(values)

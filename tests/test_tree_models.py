@@ -18,7 +18,7 @@ from cohortlab.learning.trees import MODEL_KINDS, fit_features, two_class_model
 from cohortlab.operators.stage import load_state, save_state
 from cohortlab.plans import classification, tree_models
 from cohortlab.queries import classifiers
-from cohortlab.sources.tables import read_table, table_path
+from cohortlab.sources.tables import read_table, table_path, write_table
 from tests.helpers import auc, frame, load, physical_plan
 
 COLUMNS = ["a", "b", "c"]
@@ -100,7 +100,9 @@ def test_boosting_stops_early_on_noise_and_keeps_its_best_round(spark, table):
 
 def test_a_forest_is_the_same_however_its_rows_and_sums_are_divided(table, monkeypatch):
     rows, learner = as_table(table, *made_up_rows(500, 3)), BaggedForest(COLUMNS, "id", 3, n_trees=3, max_depth=2)
+    monkeypatch.setattr(histograms, "SAMPLE_ROWS_PER_BIN", 1)
     whole = learner.fit(rows.coalesce(1))
+    monkeypatch.setattr(histograms, "_BLOCK_VALUES", 100)
     monkeypatch.setattr(histograms, "MOST_SUMS", 1500)
     assert learner.fit(rows.repartition(7)).trees == whole.trees
 
@@ -131,6 +133,13 @@ def test_out_of_bag_votes_are_not_fooled_by_a_forest_that_learns_noise(table):
     assert auc(seen["score"], seen["label"] == 1) > 0.8 and auc(unseen["score"], unseen["label"] == 1) < 0.57
 
 
+def test_bins_are_found_among_very_many_copies_of_few_rows(table, monkeypatch):
+    monkeypatch.setattr(histograms, "SAMPLE_ROWS_PER_BIN", 1)
+    rows = table(SCHEMA, [(label, float(label), None, 0.0, label) for label in (0, 1)] * 500)
+    root = NewtonBoosting(COLUMNS, "id", n_rounds=1, n_bins=8, validation_share=0).fit(rows).trees[0][0]
+    assert (root["feature"], root["threshold"]) == (0, 0)
+
+
 def test_odd_values_and_a_single_class(table):
     rows = table(SCHEMA, [(1, math.inf, None, 1.0, 1), (None, -math.inf, math.nan, 1.0, 1), (3, 0.0, None, 1.0, None)])
     for learner in (NewtonBoosting(COLUMNS, "id", n_rounds=1), BaggedForest(COLUMNS, "id", n_trees=2)):
@@ -190,7 +199,7 @@ def test_contributions_add_up_to_the_score_of_every_kind_of_model(spark, table,
     np.testing.assert_allclose(1 / (1 + np.exp(-margins)) if kind == "boosted_trees" else margins, scores, atol=1e-9)
     np.testing.assert_allclose([row["score"] for row in result], scores, atol=1e-9)
     assert margins.mean() == pytest.approx(result[0]["baseline"])
-    ranks = frame(contribution_summary(explained.withColumn("model", F.lit(kind)), "model").drop("model"))
+    ranks = frame(contribution_summary(explained.withColumn("model", F.lit(kind)), "model", COLUMNS).drop("model"))
     assert ranks["importance_rank"][["a", "b"]].tolist() == [1, 2]
 
 
@@ -223,3 +232,27 @@ def test_out_of_bag_query_covers_every_labelled_exam(spark, sample_data):
     predictions = frame(classifiers.forest_out_of_bag(spark, sample_data))
     assert predictions.index.equals(load(sample_data, "exams").dropna(subset="num").index)
     assert auc(predictions["score"], predictions["actual"] == 1) > 0.85
+
+
+def test_every_model_ranks_every_feature(spark, awkward_data):
+    report = frame(classifiers.shapley_feature_importance(spark, awkward_data)).sort_values("importance_rank")
+    for kind in MODEL_KINDS:
+        own = report.loc[kind]
+        assert sorted(own["feature"]) == sorted(study.PREDICTORS) and own["importance"].is_monotonic_decreasing
+
+
+def test_thousands_of_small_sites_that_say_nothing_mislead_neither_model(spark, sample_data, tmp_path):
+    noise = F.concat(F.lit("s"), F.pmod(F.xxhash64("id"), F.lit(4000)))
+    for name in ("exams", "holdout_exams"):
+        write_table(read_table(spark, sample_data, name).withColumn(study.SITE, noise), tmp_path, name)
+    exams, cohort = table_path(tmp_path, "exams"), table_path(tmp_path, "holdout_exams")
+    forest, boosted, later = (str(tmp_path / name) for name in ("forest", "boosted", "later"))
+
+    def area(predictions):
+        known = frame(predictions).dropna(subset="actual")
+        return auc(known["score"], known["actual"] == 1)
+
+    out_of_bag = area(tree_models.validate_out_of_bag(spark, exams, forest))
+    on_later_cohort = area(classification.score_cohort(spark, cohort, forest, later))
+    assert out_of_bag == pytest.approx(on_later_cohort, abs=0.03) and on_later_cohort > 0.85
+    assert area(tree_models.boost_disease(spark, exams, cohort, boosted, n_rounds=4)) > 0.85
