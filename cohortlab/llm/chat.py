@@ -1,7 +1,7 @@
 """Conversations as token sequences for fine-tuning, with a loss mask that is aligned by offsets.
 
 A conversation is rendered as one text and encoded once, so it gets the very tokens that it would get when the
-model is used. The tokenizer tells where each token lies in that text. Turns and tokens are both in order, so two
+model is used. The encoder tells where each token lies in that text. Turns and tokens are both in order, so two
 binary searches find the tokens of a turn. Markers are special tokens, and so no token reaches across a turn's edge.
 
 For the same reason a conversation can be cut between turns without changing a token. One that is too long
@@ -11,7 +11,6 @@ for a task is cut in that way, into parts that are formatted side by side.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
@@ -24,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Encoding, Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from cohortlab.functions.columns import column
-from cohortlab.llm.buffers import MEGABYTE, offsets, runs, slices
+from cohortlab.llm.buffers import MEGABYTE, as_lists, offsets, owners, runs, slices
 from cohortlab.llm.chat_template import ChatTemplate, Turn
 from cohortlab.llm.corpus import text_or_empty
+from cohortlab.llm.token_spans import SpanEncoder
 from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.running import running_totals
 from cohortlab.sources.scratch import materialize
@@ -39,6 +39,8 @@ PART_BYTES = MEGABYTE
 
 # What a turn counts for besides its role and text, so that a bound in bytes also bounds the number of turns.
 _TURN_BYTES = 64
+# The conversations that are encoded together. More share more words, and take more memory.
+_ENCODED_BYTES = 4 * MEGABYTE
 
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "is_whole": pa.bool_()}
 _SPAN = pa.struct({"role": pa.string()} | dict.fromkeys(["start", "end", "first_token", "end_token"], pa.int32()))
@@ -97,7 +99,7 @@ class ChatFormatter:
 
         Turns are ordered by ``turn_col``, nulls last, and ties by role and text. Every row is a turn, even a repeated
         one. Null roles and texts are empty, and the rows with a null id are one conversation. A single turn is
-        never cut, and a very long one takes about two hundred times its size in memory. Other columns are
+        never cut, and a very long one takes up to two hundred times its size in memory. Other columns are
         ignored, and an empty table gives an empty result.
 
         Returns:
@@ -105,14 +107,14 @@ class ChatFormatter:
             ``text``; its token ``ids`` and their ``loss_mask``; and as ``spans`` each turn's ``role`` and where its
             own text lies, from ``start`` up to ``end`` in code points and from ``first_token`` up to ``end_token``.
         """
+        encoder = SpanEncoder(self._definition)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = None
             for batch in batches:
-                tokenizer = tokenizer or self.tokenizer()
-                for rows in (batch[run] for run in runs(batch["bytes"].to_numpy())):
+                for rows in (batch[run] for run in runs(batch["bytes"].to_numpy(), _ENCODED_BYTES)):
                     conversations = map(zip, rows["roles"].to_pylist(), rows["texts"].to_pylist())
-                    yield _with_columns(rows, [self._encode(tokenizer, list(one)) for one in conversations], _ENCODED)
+                    encoded = self._encode(encoder, list(map(list, conversations)))
+                    yield pa.record_batch({name: rows[name] for name in _PLACE} | encoded)
 
         rows = turns.select(
             column(id_col).cast("long").alias("conv_id"),
@@ -144,15 +146,24 @@ class ChatFormatter:
         used = formatted.select(*_PLACE, "text", "ids", "loss_mask")
         return used.mapInArrow(decode, from_arrow_schema(pa.schema([*_PLACE.items(), *_DECODED])))
 
-    def _encode(self, tokenizer: Tokenizer, turns: list[Turn]) -> tuple:
-        text, char_spans = self.template.render(turns)
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        mask, spans = np.zeros(len(encoding), bool), []
-        for (role, _), (start, end) in zip(turns, char_spans):
-            first_token, end_token = _tokens_within(encoding, start, end)
-            spans.append((role, start, end, first_token, end_token))
-            mask[first_token : end_token + self._learn_turn_end] = role in self._loss_roles
-        return text, spans, np.array(encoding.ids, np.int32), mask
+    def _encode(self, encoder: SpanEncoder, conversations: list[list[Turn]]) -> dict[str, pa.Array]:
+        texts, char_spans = zip(*map(self.template.render, conversations))
+        tokens, turn_bounds = encoder.encode(texts), offsets(list(map(len, conversations)))
+        roles, conversation = [role for turns in conversations for role, _ in turns], owners(turn_bounds)
+        chars = np.array([span for spans in char_spans for span in spans]).T
+        first, end = tokens.within(*(chars + offsets(list(map(len, texts)))[conversation]))
+
+        mask, is_learned = np.zeros(len(tokens.ids), bool), [role in self._loss_roles for role in roles]
+        for start, stop in zip(first[is_learned].tolist(), end[is_learned].tolist()):
+            mask[start : stop + self._learn_turn_end] = True
+        places = np.vstack([chars, (first, end) - tokens.bounds[conversation]]).astype(np.int32)
+        spans = pa.StructArray.from_arrays([pa.array(roles), *map(pa.array, places)], fields=list(_SPAN))
+        return {
+            "text": pa.array(texts),
+            "spans": as_lists(spans, turn_bounds),
+            "ids": as_lists(tokens.ids, tokens.bounds),
+            "loss_mask": as_lists(mask, tokens.bounds),
+        }
 
 
 def digest_conversations(read_back: DataFrame) -> DataFrame:
@@ -207,13 +218,6 @@ def _with_parts(turns: DataFrame) -> DataFrame:
     return short.withColumns(uncut).union(cut)
 
 
-def _tokens_within(encoding: Encoding, start: int, end: int) -> tuple[int, int]:
-    """The first token that ends after the code point ``start``, and the first from there that begins at ``end``."""
-    tokens = range(len(encoding))
-    first = bisect_right(tokens, start, key=lambda token: encoding.token_to_chars(token)[1])
-    return first, bisect_left(tokens, end, first, key=lambda token: encoding.token_to_chars(token)[0])
-
-
 def _masked_ids(rows: pa.RecordBatch) -> Iterator[list[int]]:
     mask = rows["loss_mask"].flatten().to_numpy(zero_copy_only=False)
     bounds = offsets(mask)[offsets(pc.list_value_length(rows["ids"]).to_numpy())]

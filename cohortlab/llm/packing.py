@@ -14,18 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortlab.llm.buffers import as_bytes, as_lists, from_bytes, offsets, owners
+from cohortlab.llm.buffers import from_bytes, offsets, owners
+from cohortlab.llm.byte_level import word_encoder
 from cohortlab.llm.corpus import ids_and_texts
-from cohortlab.llm.pretokens import WordEncoder, encode_blocks
+from cohortlab.llm.pretokens import encode_blocks
 from cohortlab.sources.scratch import materialize
 
-# Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others, in order, from U+0100 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SPELLINGS = np.array([256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)], "<u2")
-
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
@@ -44,10 +39,10 @@ def cut_into_pieces(
         ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _word_encoder(definition)
+    word_encoder(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids in encode_blocks(batches, _word_encoder(definition)):
+        for doc_ids, ids in encode_blocks(batches, word_encoder(definition)):
             bounds = ids.offsets.to_numpy().astype(np.int64)
             ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4")
             n_full, remainder = np.divmod(np.diff(bounds), capacity)
@@ -137,22 +132,3 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
                 leaving[changed], entering[changed] = 1 - 2 * count if count else np.inf, 1 + 2 * count
     bins, starts = np.array(placed, np.int64).reshape(-1, 2).T
     return bins, starts
-
-
-def _word_encoder(definition: str) -> WordEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-    splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
-    has_standard_split = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if tokenizer.normalizer is not None or not has_standard_split:
-        raise ValueError("The tokenizer must be byte-level with the standard split, no normalizer and no added space")
-
-    def encode(words: pa.StringArray) -> pa.ListArray:
-        data, bounds = as_bytes(words)
-        spelled, cuts = _BYTE_SPELLINGS[data].tobytes().decode("utf-16-le"), bounds.tolist()
-        ids, ends = [], [0]
-        for start, stop in zip(cuts, cuts[1:]):
-            ids += [token.id for token in tokenize(spelled[start:stop])]
-            ends.append(len(ids))
-        return as_lists(np.array(ids, np.int32), np.array(ends))
-
-    return encode

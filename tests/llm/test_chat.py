@@ -15,6 +15,7 @@ from cohortlab.llm import chat, queries, queries_sql
 from cohortlab.llm.chat import ChatFormatter, digest_conversations
 from cohortlab.llm.chat_template import ChatTemplate
 from cohortlab.llm.pretokens import tokenizer_file
+from cohortlab.llm.token_spans import SpanEncoder
 from cohortlab.sources.tables import read_table, write_table
 from tests.helpers import assert_same_table, rows, run_sql
 from tests.llm.texts import ODD_TEXTS, prose
@@ -67,6 +68,34 @@ def test_the_mask_covers_exactly_the_tokens_of_the_assistants_texts(table, forma
         assert list(map(formatter.template.unescape, said)) == [text for _, text in own]
 
 
+@pytest.mark.parametrize("name, tiles_texts", [(queries.TOKENIZER_FILE, True), ("word_bpe_49k.json", False)])
+def test_texts_encoded_together_get_the_ids_and_offsets_of_the_tokenizer(name, tiles_texts):
+    tokenizer = ChatFormatter(tokenizer_file(name)).tokenizer()
+    encoder = SpanEncoder(tokenizer.to_str())
+    assert encoder.tiles_texts == tiles_texts
+
+    @settings(deadline=None, derandomize=True, max_examples=300)
+    @given(st.lists(st.lists(TRICKY | st.text("ab 's1\t\x85\xa0é漢𝕎\u3000.")).map("".join), min_size=1, max_size=4))
+    def check(texts):
+        tokens, passed = encoder.encode(texts), 0
+        for text, first, end in zip(texts, tokens.bounds[:-1], tokens.bounds[1:], strict=True):
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            assert tokens.ids[first:end].tolist() == encoding.ids
+            assert list(zip(tokens.starts[first:end] - passed, tokens.ends[first:end] - passed)) == encoding.offsets
+            passed += len(text)
+
+    check()
+
+
+def test_a_tokenizer_that_drops_white_space_still_gets_the_right_mask(table):
+    formatter = ChatFormatter(tokenizer_file("word_bpe_49k.json"))
+    said = [("user", " Good day "), ("assistant", "  Hello there "), ("assistant", " ")]
+    turns = table(TURNS, [(conv_id, turn, *pair) for conv_id in (1, 2) for turn, pair in enumerate(said)])
+    wanted = formatter.tokenizer().encode("hello there").ids
+    for row in formatter.format(turns).collect():
+        assert [token for token, is_learned in zip(row.ids, row.loss_mask) if is_learned] == wanted
+
+
 def test_a_long_conversation_is_cut_without_changing_a_token_or_a_digest(table, formatter, tricky_turns, monkeypatch):
     turns = table(TURNS, tricky_turns + [(None, 1, "assistant", "again")] * 90)
     whole = formatter.format(turns)
