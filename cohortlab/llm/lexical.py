@@ -13,6 +13,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -45,12 +46,17 @@ from cohortlab.sources.scratch import materialize
 _ONLY_TERMS = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# The usual saturation of BM25, and its usual weight of a document's length.
+K1_TENTHS, B_PERCENT = 8, 75
+
 # Impacts are in millionths, and a sketch counts them in 255 steps.
 _FULL_IMPACT = 1_000_000
 _SKETCH_STEP = -(-_FULL_IMPACT // 255)
 # The text that is indexed together, the stored terms that are searched together, and the terms looked up together.
 _SLICE_BYTES, _BLOCK_BYTES, _LOOKUP_TERMS = 4 * MEGABYTE, 8 * MEGABYTE, 256
 
+_DOCUMENTS = "doc_id long, terms binary, impacts binary, sketch binary, occurrences binary, n_terms long"
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -77,13 +83,16 @@ class SketchIndex:
     """A corpus made ready for any number of searches; see :func:`index_documents`.
 
     Attributes:
-        documents: per ``doc_id``, its distinct ``terms`` between spaces, their 32-bit ``impacts`` and the ``sketch``.
+        documents: per ``doc_id``, its distinct ``terms`` between spaces, their 32-bit ``impacts`` and the ``sketch``;
+            and for :meth:`upserted`, the terms' 32-bit ``occurrences`` and their sum ``n_terms``.
         dictionary: the ``weight`` of every ``term``.
     """
 
     documents: DataFrame
     dictionary: DataFrame
     n_cells: int
+    k1_tenths: int = K1_TENTHS
+    b_percent: int = B_PERCENT
 
     def search(self, queries: DataFrame, k: int = 10, id_col: str = "query_id", text_col: str = "text") -> DataFrame:
         """Each query's ``k`` best documents with a score above 0: ``query_id``, ``rank``, ``doc_id`` and ``score``.
@@ -110,7 +119,8 @@ class SketchIndex:
 
         weighted = self._weighted(ids_and_texts(queries, id_col, text_col).toDF("query_id", "text"))
         size = F.aggregate("terms", F.lit(0).cast("long"), lambda total, term: total + F.octet_length(term) + 40)
-        ranked = rank_candidates(weighted, size, self.documents, search_blocks, k, least_score=1)
+        searched = self.documents.select("doc_id", "terms", "impacts", "sketch")
+        ranked = rank_candidates(weighted, size, searched, search_blocks, k, least_score=1)
         return ranked.withColumnRenamed("id", "doc_id")
 
     def explain(
@@ -123,7 +133,8 @@ class SketchIndex:
         greatest impact. Only the documents that were hit are unpacked, and no hits give an empty result.
         """
         pairs = hits.select("query_id", "doc_id").distinct()
-        found = join_lookup(self.documents.drop("sketch"), pairs.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        stored = self.documents.select("doc_id", "terms", "impacts")
+        found = join_lookup(stored, pairs.select("doc_id").distinct(), ["doc_id"], "left_semi")
         postings = found.mapInArrow(_postings, "doc_id long, term binary, impact long").groupBy("doc_id", "term")
         weighted = self._weighted(ids_and_texts(queries, id_col, text_col).toDF("query_id", "text"))
         asked = weighted.select("query_id", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
@@ -132,6 +143,20 @@ class SketchIndex:
         terms = "CAST(term AS string) AS term"
         return shared.selectExpr("query_id", "doc_id", terms, "weight", "impact", "weight * impact AS contribution")
 
+    def upserted(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SketchIndex:
+        """A new index in which ``docs`` are added, and replace any documents with their ids. This one stays usable.
+
+        A text that is null or has no term thus removes its id, and an empty table changes nothing. The result equals
+        an index of the changed corpus: other documents get new impacts from their stored counts, without their texts.
+        """
+        texts = ids_and_texts(docs, id_col, text_col).dropna()
+        stored = self.documents.select("doc_id", "terms", "occurrences", "n_terms")
+        kept = join_lookup(stored, texts.select("doc_id").distinct(), ["doc_id"], "left_anti")
+        bm25 = _measure(_sizes(texts).union(kept.select(F.lit(1), "n_terms")), self.k1_tenths, self.b_percent)
+        reweighed = kept.mapInArrow(partial(_index_counts, bm25, self.n_cells), _DOCUMENTS)
+        added = texts.mapInArrow(partial(_index_texts, bm25, self.n_cells), _DOCUMENTS)
+        return _stored(reweighed.union(added), bm25, self.n_cells)
+
     def save(self, folder: str) -> None:
         """Store the index for later sessions. A save that is stopped leaves an earlier index in ``folder`` whole."""
         save_state(self.documents.sparkSession, vars(self), folder)
@@ -156,8 +181,8 @@ def index_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    k1_tenths: int = 8,
-    b_percent: int = 75,
+    k1_tenths: int = K1_TENTHS,
+    b_percent: int = B_PERCENT,
     n_cells: int = 2048,
 ) -> SketchIndex:
     """Count the terms of all whole texts, and store each document's impacts and sketch. No text is shuffled.
@@ -173,20 +198,8 @@ def index_documents(
     if k1_tenths < 0 or not 0 <= b_percent <= 100 or n_cells < 1:
         raise ValueError("k1_tenths must be at least 0, b_percent from 0 to 100, and n_cells at least 1")
     texts = ids_and_texts(docs, id_col, text_col).dropna()
-    totals = texts.select("text").mapInArrow(_count_terms, "n_documents long, n_terms long").groupBy().sum().first()
-    bm25 = Bm25(*(total or 0 for total in totals), k1_tenths, b_percent)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES, _BLOCK_BYTES // n_cells + 1):
-                words = split_words(batch["text"][part], _ONLY_TERMS)
-                if len(words.values):
-                    yield index_block(batch["doc_id"][part], words, bm25, n_cells)
-
-    documents = materialize(texts.mapInArrow(index, "doc_id long, terms binary, impacts binary, sketch binary"))
-    counts = documents.select("terms").mapInArrow(_count_holders, "term binary, n long")
-    dictionary = counts.groupBy("term").agg(bm25.weight(F.sum("n")).alias("weight"))
-    return SketchIndex(documents, materialize(dictionary), n_cells)
+    bm25 = _measure(_sizes(texts), k1_tenths, b_percent)
+    return _stored(texts.mapInArrow(partial(_index_texts, bm25, n_cells), _DOCUMENTS), bm25, n_cells)
 
 
 def index_block(ids: pa.Array, words: pa.ListArray, bm25: Bm25, n_cells: int) -> pa.RecordBatch:
@@ -194,19 +207,29 @@ def index_block(ids: pa.Array, words: pa.ListArray, bm25: Bm25, n_cells: int) ->
     terms, word_bounds = words.values.dictionary_encode(), words.offsets.to_numpy()
     pairs = owners(word_bounds).astype(np.int64) << 32 | terms.indices.to_numpy()
     pairs, occurrences = np.unique(pairs, return_counts=True)
-    rows, slots = pairs >> 32, pairs.astype(np.int32)
-    impacts = bm25.impacts(occurrences, rows, np.diff(word_bounds)).astype("<i4")
+    distinct = pa.DictionaryArray.from_arrays(pairs.astype(np.int32), terms.dictionary)
+    return _index_rows(ids, distinct, occurrences, np.searchsorted(pairs >> 32, np.arange(len(ids) + 1)), bm25, n_cells)
+
+
+def _index_rows(
+    ids: pa.Array, terms: pa.DictionaryArray, occurrences: np.ndarray, bounds: np.ndarray, bm25: Bm25, n_cells: int
+) -> pa.RecordBatch:
+    """As :func:`index_block`, from the documents' distinct ``terms`` end to end, and the ``bounds`` between them."""
+    rows, slots = owners(bounds).astype(np.int64), terms.indices.to_numpy()
+    lengths = np.diff(offsets(occurrences)[bounds])
+    impacts = bm25.impacts(occurrences, rows, lengths).astype("<i4")
 
     sketches, steps = np.zeros(len(ids) * n_cells, np.uint8), (-(-impacts // _SKETCH_STEP)).astype(np.uint8)
     for cells in term_cells(terms.dictionary, n_cells):
         np.maximum.at(sketches, rows * n_cells + cells[slots], steps)
 
-    bounds = np.searchsorted(rows, np.arange(len(ids) + 1))
     columns = {
         "doc_id": ids,
         "terms": pc.binary_join(as_lists(terms.dictionary.take(slots), bounds), b" "),
         "impacts": from_bytes(impacts.view(np.uint8), bounds * impacts.itemsize),
         "sketch": from_bytes(sketches, np.arange(len(ids) + 1) * n_cells),
+        "occurrences": from_bytes(occurrences.astype(impacts.dtype).view(np.uint8), bounds * impacts.itemsize),
+        "n_terms": lengths,
     }
     return pa.record_batch(columns).filter(np.diff(bounds) > 0)
 
@@ -255,6 +278,37 @@ def term_cells(terms: pa.Array, n_cells: int) -> np.ndarray:
     return (hash_words(terms).view(np.uint32).reshape(-1, 2).T % n_cells).astype(np.int64)
 
 
+def _sizes(texts: DataFrame) -> DataFrame:
+    return texts.select("text").mapInArrow(_count_terms, "n_documents long, n_terms long")
+
+
+def _measure(sizes: DataFrame, k1_tenths: int, b_percent: int) -> Bm25:
+    return Bm25(*(total or 0 for total in sizes.groupBy().sum().first()), k1_tenths, b_percent)
+
+
+def _stored(indexed: DataFrame, bm25: Bm25, n_cells: int) -> SketchIndex:
+    documents = materialize(indexed)
+    counts = documents.select("terms").mapInArrow(_count_holders, "term binary, n long")
+    dictionary = counts.groupBy("term").agg(bm25.weight(F.sum("n")).alias("weight"))
+    return SketchIndex(documents, materialize(dictionary), n_cells, bm25.k1_tenths, bm25.b_percent)
+
+
+def _index_texts(bm25: Bm25, n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"], _SLICE_BYTES, _BLOCK_BYTES // n_cells + 1):
+            words = split_words(batch["text"][part], _ONLY_TERMS)
+            if len(words.values):
+                yield index_block(batch["doc_id"][part], words, bm25, n_cells)
+
+
+def _index_counts(bm25: Bm25, n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in (batch[part] for part in slices(batch["terms"], _SLICE_BYTES, _BLOCK_BYTES // n_cells + 1)):
+            stored, occurrences = pc.split_pattern(rows["terms"], " "), as_bytes(rows["occurrences"])[0].view("<i4")
+            terms, bounds = stored.values.dictionary_encode(), stored.offsets.to_numpy()
+            yield _index_rows(rows["doc_id"], terms, occurrences.astype(np.int64), bounds, bm25, n_cells)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):

@@ -94,3 +94,15 @@ def test_a_saved_index_finds_the_same_hits_and_tells_what_each_term_adds(spark,
         assert sum(row.contribution for row in own) == score
         assert {row.term.encode() for row in own} == {*terms_of(asked[query_id][1])} & {*terms_of(docs[doc_id][1])}
     assert index.explain(hits.limit(0), queries).isEmpty()
+
+
+def test_an_index_that_is_upserted_equals_one_of_the_changed_corpus(table, either_size):
+    random = Random(2)
+    docs = dict(enumerate([*ODD_TEXTS, "che " * 5000, *(prose(random, 30) for _ in range(60))]))
+    changes = {40: None, 41: "", 42: prose(random, 20_000), 200: "che gli", 201: None}
+    index, queries = index_documents(table(DOCS, docs.items()), n_cells=64), [(1, "che gli"), (2, docs[60])]
+    changed = index.upserted(table(DOCS, [*changes.items(), (60, None), (None, "che")]))
+    wanted = list((docs | changes | {60: None}).items())
+    assert sorted(rows(changed.search(table(QUERIES, queries), k=5))) == list(best_of_all(wanted, queries, 5))
+    assert rows(index.upserted(table(DOCS, [])).documents) == rows(index.documents)
+    assert rows(index.upserted(table(DOCS, dict.fromkeys(docs).items())).dictionary) == []
