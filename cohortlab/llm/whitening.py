@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import column
@@ -79,20 +79,33 @@ class Whitener:
         spectrum = Spectrum(parts["n"], *(np.array(parts[name]) for name in Spectrum._fields[1:]))
         return cls(spectrum, np.reshape(parts["components"], (-1, len(spectrum.mean))), np.array(parts["variances"]))
 
-    def transform(self, df: DataFrame, vector_col: str = "vector") -> DataFrame:
+    def transform(self, df: DataFrame, vector_col: str = "vector", keep_axes: bool = False) -> DataFrame:
         """Add, or replace, ``whitened``: the centred vector along each component, in standard deviations.
 
         It takes no shuffle, and all other columns pass through. The result is null for a vector that is null, has
         a null or non-finite entry, or is longer than those of the fit. A shorter one is read as ending in zeros.
+
+        Args:
+            keep_axes: turn the result back onto the vectors' own axes. Of all whitenings this one, known as ZCA,
+                moves the vectors least, and it does not depend on the signs or the ties of the components.
+        """
+
+        def whiten(vectors: pa.Array) -> np.ndarray:
+            return self._whiten(vectors) @ self.components if keep_axes else self._whiten(vectors)
+
+        return df.withColumn("whitened", _mapped(column(vector_col), len(self.mean), whiten))
+
+    def restore(self, df: DataFrame, whitened_col: str = "whitened") -> DataFrame:
+        """Add, or replace, ``restored``: the vector that a plain :meth:`transform` was given.
+
+        With fewer components than dimensions it is the nearest point that they span. Odd vectors fare as there.
         """
+        n_components, stretched = len(self.variances), np.sqrt(self.variances)[:, None] * self.components
 
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            lists = to_lists(self._whiten(vectors))
-            return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=vectors.is_null())
+        def colour(whitened: pa.Array) -> np.ndarray:
+            return padded_matrix(whitened, n_components) @ stretched + self.mean
 
-        vector = column(vector_col)
-        return df.withColumn("whitened", whiten(F.when(F.size(vector) <= len(self.mean), finite_or_null(vector))))
+        return df.withColumn("restored", _mapped(column(whitened_col), n_components, colour))
 
     def identity_error(self, df: DataFrame, vector_col: str = "vector") -> float:
         """The largest absolute entry of the covariance of the whitened vectors of ``df``, less the identity.
@@ -144,6 +157,17 @@ def fit_whitener(
     return Whitener(spectrum, components, variances[kept])
 
 
+def _mapped(vector: Column, width: int, function: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What ``function`` makes of blocks of vectors; null for one that is unusable or longer than ``width``."""
+
+    @F.arrow_udf("array<double>")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        lists = to_lists(function(vectors))
+        return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=vectors.is_null())
+
+    return mapped(F.when(F.size(vector) <= width, finite_or_null(vector)))
+
+
 def _usable(df: DataFrame, vector_col: str) -> DataFrame:
     return df.select(finite_or_null(column(vector_col)).alias("vector")).dropna()
 

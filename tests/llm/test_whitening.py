@@ -110,3 +110,18 @@ def test_a_saved_whitener_takes_in_later_rows_as_if_fitted_on_all(spark, table,
     assert whitener.n == len(cloud) and whitener.identity_error(table(VECTORS, enumerate(cloud.tolist()))) < 1e-11
     np.testing.assert_allclose(whitener.explained, variances[:-4:-1] / variances.sum(), rtol=1e-11)
     np.testing.assert_allclose(np.abs(whitener.components @ vectors[:, :-4:-1]), np.eye(3), atol=1e-10)
+
+
+def test_whitening_on_the_own_axes_and_the_way_back(table):
+    cloud = CLOUDS["plain"] * np.arange(1, 13)
+    df, centred = table(VECTORS, enumerate([*cloud.tolist(), None, [np.nan]])), cloud - cloud.mean(axis=0)
+    variances, vectors = np.linalg.eigh(np.cov(cloud.T, bias=True))
+    full, leading = fit_whitener(df), fit_whitener(df, 3)
+    *turned, null, not_finite = values(full.transform(df, keep_axes=True), "whitened")
+    np.testing.assert_allclose(turned, centred @ (vectors / np.sqrt(variances)) @ vectors.T, atol=1e-10)
+    assert null is None and not_finite is None
+
+    for whitener, axes in ((full, vectors), (leading, vectors[:, -3:])):
+        restored = values(whitener.restore(whitener.transform(df)), "restored")
+        np.testing.assert_allclose(restored[:-2], centred @ axes @ axes.T + cloud.mean(axis=0), atol=1e-8)
+        assert restored[-2:] == [None, None]
