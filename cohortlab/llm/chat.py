@@ -42,6 +42,7 @@ _TURN_BYTES = 64
 # The conversations that are encoded together. More share more words, and take more memory.
 _ENCODED_BYTES = 4 * MEGABYTE
 
+_TURN_ORDER = ["turn", "role", "text", "learned"]
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "is_whole": pa.bool_()}
 _SPAN = pa.struct({"role": pa.string()} | dict.fromkeys(["start", "end", "first_token", "end_token"], pa.int32()))
 _ENCODED = pa.schema(
@@ -94,6 +95,7 @@ class ChatFormatter:
         turn_col: str = "turn",
         role_col: str = "role",
         text_col: str = "text",
+        learn_col: str | None = None,
     ) -> DataFrame:
         """From one row per turn, one row per conversation, or per part of one that exceeds ``PART_BYTES``.
 
@@ -102,6 +104,10 @@ class ChatFormatter:
         never cut, and a very long one takes up to two hundred times its size in memory. Other columns are
         ignored, and an empty table gives an empty result.
 
+        Args:
+            learn_col: a boolean column. Where it is false, as for an answer that was rated badly, the turn stays as
+                context but is left out of the loss mask. Null counts as true.
+
         Returns:
             ``conv_id``; ``part``, which rises through a conversation, and ``is_whole`` if it was not cut; the rendered
             ``text``; its token ``ids`` and their ``loss_mask``; and as ``spans`` each turn's ``role`` and where its
@@ -113,18 +119,21 @@ class ChatFormatter:
             for batch in batches:
                 for rows in (batch[run] for run in runs(batch["bytes"].to_numpy(), _ENCODED_BYTES)):
                     conversations = map(zip, rows["roles"].to_pylist(), rows["texts"].to_pylist())
-                    encoded = self._encode(encoder, list(map(list, conversations)))
+                    is_learned = rows["learned"].flatten().to_numpy(zero_copy_only=False)
+                    encoded = self._encode(encoder, list(map(list, conversations)), is_learned)
                     yield pa.record_batch({name: rows[name] for name in _PLACE} | encoded)
 
+        is_wanted = F.lit(True) if learn_col is None else ~column(learn_col).eqNullSafe(False)
         rows = turns.select(
             column(id_col).cast("long").alias("conv_id"),
             F.struct(column(turn_col).isNull().alias("is_last"), column(turn_col).alias("number")).alias("turn"),
             text_or_empty(role_col).alias("role"),
             text_or_empty(text_col).alias("text"),
+            (text_or_empty(role_col).isin(self._loss_roles) & is_wanted).alias("learned"),
         )
-        in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+        in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
         parts = _with_parts(rows).groupBy(*_PLACE).agg(in_order, F.sum("bytes").alias("bytes"))
-        parts = parts.selectExpr(*_PLACE, "bytes", "turns.role AS roles", "turns.text AS texts")
+        parts = parts.selectExpr(*_PLACE, "bytes", "turns.role AS roles", "turns.text AS texts", "turns.learned")
         return parts.mapInArrow(encode, from_arrow_schema(pa.schema([*_PLACE.items(), *_ENCODED])))
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
@@ -146,14 +155,16 @@ class ChatFormatter:
         used = formatted.select(*_PLACE, "text", "ids", "loss_mask")
         return used.mapInArrow(decode, from_arrow_schema(pa.schema([*_PLACE.items(), *_DECODED])))
 
-    def _encode(self, encoder: SpanEncoder, conversations: list[list[Turn]]) -> dict[str, pa.Array]:
+    def _encode(
+        self, encoder: SpanEncoder, conversations: list[list[Turn]], is_learned: np.ndarray
+    ) -> dict[str, pa.Array]:
         texts, char_spans = zip(*map(self.template.render, conversations))
         tokens, turn_bounds = encoder.encode(texts), offsets(list(map(len, conversations)))
         roles, conversation = [role for turns in conversations for role, _ in turns], owners(turn_bounds)
         chars = np.array([span for spans in char_spans for span in spans]).T
         first, end = tokens.within(*(chars + offsets(list(map(len, texts)))[conversation]))
 
-        mask, is_learned = np.zeros(len(tokens.ids), bool), [role in self._loss_roles for role in roles]
+        mask = np.zeros(len(tokens.ids), bool)
         for start, stop in zip(first[is_learned].tolist(), end[is_learned].tolist()):
             mask[start : stop + self._learn_turn_end] = True
         places = np.vstack([chars, (first, end) - tokens.bounds[conversation]]).astype(np.int32)
@@ -213,7 +224,7 @@ def _with_parts(turns: DataFrame) -> DataFrame:
     short, long = (join_lookup(turns, long_ids, ["conv_id"], how, True) for how in ("left_anti", "left_semi"))
     # Numbering the rows lets even the copies of a single row be spread over several ranges.
     numbered = materialize(long.withColumn("copy", F.monotonically_increasing_id()))
-    placed = running_totals(numbered, ["conv_id"], ["turn", "role", "text", "copy"], {"until": F.col("bytes")})
+    placed = running_totals(numbered, ["conv_id"], [*_TURN_ORDER, "copy"], {"until": F.col("bytes")})
     cut = placed.select(*turns.columns, F.expr(f"(until - bytes) div {PART_BYTES}"), F.lit(False))
     return short.withColumns(uncut).union(cut)
 

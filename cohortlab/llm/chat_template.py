@@ -50,6 +50,10 @@ class ChatTemplate:
             length = start + len(body) + len(self.turn_end)
         return "".join(pieces), spans
 
+    def prompt(self, turns: Iterable[Turn], role: str = "assistant") -> str:
+        """The text after which ``role`` speaks next. It gets the very tokens that come before an answer in training."""
+        return self.render([*turns, (role, "")])[0].removesuffix(self.turn_end)
+
     def parse(self, rendered: str) -> list[Turn]:
         """The turns that :meth:`render` was given."""
         *turns, rest = rendered.split(self.turn_end)

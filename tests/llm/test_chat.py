@@ -135,3 +135,14 @@ def test_digests_equal_their_sql(spark, table, sample_data, tricky_turns, tmp_pa
     turns = read_table(spark, sample_data, "conversations").union(table(TURNS, tricky_turns))
     result = queries.format_and_read_back(write_table(turns, tmp_path, "conversations"))
     assert_same_table(result.toArrow(), run_sql(tmp_path, queries_sql.CONVERSATION_DIGESTS))
+
+
+def test_rejected_answers_stay_as_context_and_prompts_get_the_tokens_of_training(table, formatter):
+    said = [("user", "Sum? ", True), ("assistant", " 5", False), ("user", "No", None), ("assistant", " 4", None)]
+    turns = table(f"{TURNS}, ok boolean", [(1, number, *turn) for number, turn in enumerate(said)])
+    formatted = formatter.format(turns, learn_col="ok")
+    row = formatted.first()
+    assert formatter.read_back(formatted).first().loss_text == " 4" and row.ids == formatter.format(turns).first().ids
+    for n_before in (1, 3):
+        prompt = formatter.template.prompt([(role, text) for role, text, _ in said[:n_before]])
+        assert formatter.tokenizer().encode(prompt).ids == row.ids[: row.spans[n_before].first_token]
