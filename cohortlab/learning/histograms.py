@@ -93,6 +93,8 @@ class Growth:
         l2, l1: the penalties on the squares and on the sizes of those steps.
         min_gain: a split must lower the penalized loss by more than this.
         min_leaf_rows: the least weight of rows on either side of a split.
+        directions: for each feature, 1 if the tree's value must never fall as it rises, -1 if it must never rise,
+            and otherwise 0. Empty if no feature is bound.
     """
 
     max_depth: int
@@ -101,28 +103,34 @@ class Growth:
     l1: float = 0.0
     min_gain: float = 0.0
     min_leaf_rows: int = 1
+    directions: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         if min(self.max_depth, self.min_leaf_rows, self.shrinkage) <= 0 or min(self.l2, self.l1, self.min_gain) < 0:
             raise ValueError("Depth, leaf size and shrinkage must be positive, and no penalty negative")
 
-    def step(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values of leaves, and the loss that each saves, from sums of weights, gradients and hessians."""
+    def step(self, sums: np.ndarray, bounds: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+        """From sums of weights, gradients and hessians: leaf values within ``bounds``, and the loss that each saves."""
         gradient, hessian = np.split(sums[..., 1:] / UNIT, 2, axis=-1)
         pull = -np.sign(gradient) * np.maximum(np.abs(gradient) - self.l1, 0)
         step = np.divide(pull, hessian + self.l2, out=np.zeros_like(pull), where=hessian + self.l2 > 0)
-        return self.shrinkage * step, (pull * step).sum(axis=-1) / 2
+        step = step.clip(*bounds)
+        cost = gradient * step + (hessian + self.l2) * step**2 / 2 + self.l1 * np.abs(step)
+        return self.shrinkage * step, -cost.sum(axis=-1)
 
     def split(self, nodes: Nodes, number: int, histogram: np.ndarray, features: np.ndarray, edges: np.ndarray) -> None:
         """Give a node its value, and two children if a split pays. Ties go to the first feature and the lowest edge."""
         whole, gaps, up_to = histogram[0].sum(axis=0), histogram[:, -1:], histogram[:, :-1].cumsum(axis=1)
-        value, saved = self.step(whole)
-        nodes[number]["value"] = value.tolist()
+        bounds = nodes[number].pop("bounds", (-LARGEST, LARGEST))
+        value, saved = self.step(whole, bounds)
+        nodes[number] |= _leaf(value, whole)
 
         left = np.stack([up_to, up_to + gaps], axis=2)
         right = whole - left
-        (left_values, left_saved), (right_values, right_saved) = self.step(left), self.step(right)
+        (left_values, left_saved), (right_values, right_saved) = self.step(left, bounds), self.step(right, bounds)
         is_allowed = np.minimum(left[..., 0], right[..., 0]) >= self.min_leaf_rows * UNIT
+        if self.directions:
+            is_allowed &= np.take(self.directions, features)[:, None, None] * (right_values - left_values)[..., 0] >= 0
         gains = np.where(is_allowed, left_saved + right_saved - saved, -np.inf)
         best = slot, edge, gaps_left = np.unravel_index(gains.argmax(), gains.shape)
         if gains[best] <= self.min_gain + 1e-12 * saved:
@@ -135,7 +143,12 @@ class Growth:
             "left": len(nodes),
             "gain": float(gains[best]),
         }
-        nodes += [{"value": left_values[best].tolist()}, {"value": right_values[best].tolist()}]
+        nodes += [_leaf(left_values[best], left[best]), _leaf(right_values[best], right[best])]
+        if self.directions:
+            # All leaves below one child of a bound feature must stay on their side of those below the other.
+            middle = float(left_values[best][0] + right_values[best][0]) / 2 / self.shrinkage
+            halves, direction = [[bounds[0], middle], [middle, bounds[1]]], self.directions[features[slot]]
+            nodes[-2]["bounds"], nodes[-1]["bounds"] = halves[::direction] if direction else [list(bounds)] * 2
 
 
 # From a block, its matrix and the number of a tree: each row's weight, and its gradients and hessians before weighting.
@@ -170,7 +183,7 @@ def grow_trees(
     return trees
 
 
-def feature_picker(n_features: int, n_picked: int, seed: int) -> Callable[[], np.ndarray]:
+def feature_picker(n_features: int, n_picked: int, seed: int | Sequence[int]) -> Callable[[], np.ndarray]:
     """A repeatable source of random sets of features, each in ascending order."""
     generator = np.random.default_rng(seed)
     return lambda: np.sort(generator.permutation(n_features)[:n_picked])
@@ -204,8 +217,13 @@ def labelled_rows(df: DataFrame, columns: Sequence[str], key: str, n_classes: in
     return rows, np.array([sizes.get(number, 0) for number in range(n_classes)])
 
 
-def bin_rows(rows: DataFrame, n_rows: int, n_bins: int, base: Sequence[float]) -> BinnedRows:
-    """Pack the ``n_rows`` of :func:`labelled_rows` in one byte per value, with ``base`` as the margins of every row."""
+def bin_rows(
+    rows: DataFrame, n_rows: int, n_bins: int, base: Sequence[float], earlier: Sequence[Tree] = ()
+) -> BinnedRows:
+    """Pack the ``n_rows`` of :func:`labelled_rows` in one byte per value.
+
+    A row's margins are ``base`` plus the values of the ``earlier`` trees, whose thresholds need not be edges.
+    """
     if not 2 <= n_bins <= 255:
         raise ValueError("n_bins must be from 2 to 255")
     edges = np.array([_edges(values, n_bins) for values in _sample(rows, n_rows, SAMPLE_ROWS_PER_BIN * n_bins).T])
@@ -214,13 +232,19 @@ def bin_rows(rows: DataFrame, n_rows: int, n_bins: int, base: Sequence[float]) -
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
             for part in table.combine_chunks().to_batches(block_rows):
-                bins = np.array(list(map(np.searchsorted, edges, feature_matrix(part["features"]).T)), np.uint8).T
-                margins = np.tile(base, (len(part), 1))
+                matrix = feature_matrix(part["features"])
+                bins = np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8).T
+                margins = sum((tree.predict(matrix) for tree in earlier), np.tile(base, (len(part), 1)))
                 yield _packed(Block(bins, part[LABEL].to_numpy(), part["hash"].to_numpy(), margins))
 
     return BinnedRows(rows.mapInArrow(pack, "block binary"), edges)
 
 
+def _leaf(value: np.ndarray, sums: np.ndarray) -> dict:
+    """A node with its ``value``, and the ``hessian`` that its rows have in all for the last output."""
+    return {"value": value.tolist(), "hessian": float(sums[-1] / UNIT)}
+
+
 def _sample(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
     """The features of the ``size`` distinct rows with the least draws. Few more than those leave the scan."""
     drawn = rows.select(draws.uniform(F.xxhash64("hash", "features"), 0).alias("draw"), "features")
