@@ -64,10 +64,7 @@ class RocAnalysis:
         The variances of those shares give the error, without resampling. It takes rows to be independent, and
         is null unless both classes have two.
         """
-        placements = {
-            "positives": 1 - F.try_divide(F.col("fp") - F.col("negatives") / 2, F.col("fp_total")),
-            "negatives": F.try_divide(F.col("tp") - F.col("positives") / 2, F.col("tp_total")),
-        }
+        placements = _placements()
 
         def variance_of_mean(weight: str) -> Column:
             n, total, squares = (F.sum(F.col(weight) * placements[weight] ** power) for power in range(3))
@@ -78,6 +75,17 @@ class RocAnalysis:
         auc, reach = F.col("auc"), F.col("standard_error") * NormalDist().inv_cdf((1 + confidence) / 2)
         return areas.withColumns({"lower": clip(auc - reach, 0.0, 1.0), "upper": clip(auc + reach, 0.0, 1.0)})
 
+    def placements(self) -> DataFrame:
+        """For each ``score`` and ``actual`` that occur together, the ``placement`` and the ``class_size``.
+
+        A placement is the share of the other class that such a row is ranked rightly against.
+        """
+        shares = _placements()
+        positive = F.lit(1), "positives", shares["positives"], "tp_total"
+        negative = F.lit(0), "negatives", shares["negatives"], "fp_total"
+        both = F.stack(F.lit(2), *positive, *negative).alias("actual", "n", "placement", "class_size")
+        return self._steps.select(*self._by, "score", both).where("n > 0").drop("n")
+
     def metrics(self, threshold: float = DECISION_THRESHOLD) -> DataFrame:
         """The confusion counts and scores of predicting positive from ``threshold`` upwards, and the ``auc``."""
         alarm, positives, negatives = F.col("score") >= threshold, F.col("positives"), F.col("negatives")
@@ -155,6 +163,13 @@ def _score_counts(df: DataFrame, by: Sequence[str], weight: Column) -> DataFrame
     )
 
 
+def _placements() -> dict[str, Column]:
+    return {
+        "positives": 1 - F.try_divide(F.col("fp") - F.col("negatives") / 2, F.col("fp_total")),
+        "negatives": F.try_divide(F.col("tp") - F.col("positives") / 2, F.col("tp_total")),
+    }
+
+
 def _area_under_step() -> Column:
     """The trapezoid under the piece of the curve that ends at a row."""
     height = F.try_divide(F.col("tp") - F.col("positives") / 2, F.col("tp_total"))
