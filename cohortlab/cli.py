@@ -59,6 +59,7 @@ _OPTION_HELP = {
     "lengths": "the numbers of trees to try",
     "n_rounds": "the most rounds of boosting",
     "n_trees": "the number of trees",
+    "coverage": "the share of every class whose sets should hold it",
     "n_folds": "the number of folds",
     "n_components": "the number of principal components",
     "n_segments": "the number of segments",
@@ -90,14 +91,22 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "apply-preprocessing": preprocessing.apply_preprocessing,
     "prepare": model_table.prepare,
     "apply-chain": chains.apply_chain,
+    "trace-chain": chains.trace_chain,
+    "novelties": chains.find_novelties,
     "predict-disease": classification.predict_disease,
     "predict-severity": classification.predict_severity,
     "score": classification.score_cohort,
     "compare": classification.compare_classifiers,
     "explain": classification.explain_classifiers,
+    "effects": classification.trace_effects,
+    "differences": classification.weigh_differences,
     "trace-boosting": classification.trace_boosting,
     "boost-disease": tree_models.boost_disease,
+    "boost-monotone": tree_models.boost_monotone,
+    "boost-further": tree_models.continue_boosting,
     "boost-severity": tree_models.boost_severity,
+    "adaboost-severity": tree_models.adaboost_severity,
+    "severity-sets": tree_models.predict_severity_sets,
     "out-of-bag": tree_models.validate_out_of_bag,
     "reasons": tree_models.give_reasons,
     "compare-reasons": tree_models.compare_reasons,

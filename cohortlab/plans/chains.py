@@ -6,7 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlab import study
+from cohortlab.functions.columns import column, require_columns
+from cohortlab.operators.domain import NOVELTIES, DomainLearner
+from cohortlab.operators.tracing import step_changes
 from cohortlab.sources import files
 from cohortlab.sources.inputs import read_source
 from cohortlab.sources.tables import write_table
@@ -18,12 +23,17 @@ def run_chain(steps: Sequence[Estimator | Transformer], df: DataFrame, output: s
 
     The steps may be this library's, MLlib's or the user's own. Each run saves a new version under ``chain``.
     """
+    return write_table(fit_chain(steps, df, output).transform(df), output, "features")
+
+
+def fit_chain(steps: Sequence[Estimator | Transformer], df: DataFrame, output: str) -> PipelineModel:
+    """Fit ``steps`` in order, save them as the next version under ``chain``, and return the model as it was saved."""
     versions = VersionLog(df.sparkSession, files.join(output, "chain"))
     number = versions.latest() + 1
     name = versions.new_name(number)
     Pipeline(stages=list(steps)).fit(df).save(versions.path(name))
     versions.commit(number, {"model": name})
-    return write_table(load_chain(df.sparkSession, output).transform(df), output, "features")
+    return load_chain(df.sparkSession, output)
 
 
 def load_chain(spark: SparkSession, fitted: str) -> PipelineModel:
@@ -35,3 +45,20 @@ def load_chain(spark: SparkSession, fitted: str) -> PipelineModel:
 def apply_chain(spark: SparkSession, source: str, fitted: str, output: str) -> DataFrame:
     """Apply a saved chain of steps to another table, and write the result as ``features``."""
     return write_table(load_chain(spark, fitted).transform(read_source(spark, source)), output, "features")
+
+
+def trace_chain(spark: SparkSession, source: str, fitted: str, output: str) -> DataFrame:
+    """Write, as ``step_changes``, how many values of each column each step of a saved chain changes in a table."""
+    return write_table(step_changes(load_chain(spark, fitted), read_source(spark, source)), output, "step_changes")
+
+
+def find_novelties(spark: SparkSession, source: str, cohort: str, output: str, key: str = study.KEY) -> DataFrame:
+    """Write, as ``novelties``, every value of a cohort that a fit on ``source`` has not met, with the ``reason``.
+
+    What was learned of ``source`` is saved as a chain, with which further cohorts can be checked.
+    """
+    fitted_on = read_source(spark, source)
+    check = fit_chain([DomainLearner(require_columns(fitted_on, [key]))], fitted_on, output)
+    entries = F.explode_outer(NOVELTIES).alias("feature", "reason")
+    found = check.transform(read_source(spark, cohort)).select(column(key), entries).where(F.isnotnull("reason"))
+    return write_table(found, output, "novelties")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import study
 from cohortlab.functions.columns import constant
+from cohortlab.learning.effects import accumulated_effects
 from cohortlab.learning.features import LABEL, FeatureVector, LikeliestClass, class_label
 from cohortlab.learning.inspection import permutation_importance, scores_by_round
 from cohortlab.learning.trees import (
@@ -26,8 +27,10 @@ from cohortlab.learning.trees import (
     random_forest,
     two_class_model,
 )
+from cohortlab.operators.cleaning import NullBelowBounds
+from cohortlab.operators.comparison import compare_areas
 from cohortlab.operators.metrics import confusion_matrix, decide
-from cohortlab.operators.reshape import rank_features
+from cohortlab.operators.reshape import rank_features, spread
 from cohortlab.operators.roc import RocAnalysis
 from cohortlab.operators.stage import load_state, save_state, stage_of
 from cohortlab.session import run_concurrently
@@ -74,6 +77,16 @@ def train_disease_model(
         return PipelineModel([preparation, *classifier.fit(rows).stages])
 
 
+def train_every_kind(exams: DataFrame) -> dict[str, PipelineModel]:
+    """Train each kind of disease model on the same features."""
+    with training_set(exams) as (preparation, rows):
+
+        def train(kind: str) -> PipelineModel:
+            return PipelineModel([preparation, two_class_model(kind, study.PREDICTORS).fit(rows)])
+
+        return dict(zip(MODEL_KINDS, run_concurrently(exams.sparkSession, train, MODEL_KINDS)))
+
+
 def disease_predictions(model: PipelineModel, exams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per exam its id, the ``actual`` class if known, the model's ``score`` and the ``predicted`` class."""
     return model.transform(exams).select(
@@ -171,13 +184,32 @@ def feature_importance(exams: DataFrame, columns: Sequence[str] = tuple(RANKED_F
 
 def explain_classifiers(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
     """Write, as ``importances``, the ROC area that each kind of model loses on a later cohort without each feature."""
-    with training_set(read_source(spark, source)) as (preparation, rows):
-        fits = run_concurrently(spark, lambda kind: two_class_model(kind, study.PREDICTORS).fit(rows), MODEL_KINDS)
-    models = {kind: PipelineModel([preparation, fit]) for kind, fit in zip(MODEL_KINDS, fits)}
+    models = train_every_kind(read_source(spark, source))
     test = read_source(spark, cohort).select(study.KEY, *study.PREDICTORS, study.has_disease().alias("actual"))
     return write_table(permutation_importance(models, test, study.PREDICTORS, study.KEY), output, "importances")
 
 
+def trace_effects(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
+    """Write, as ``effects``, how the score of each kind of model moves along each measure in a later cohort."""
+    models = train_every_kind(read_source(spark, source))
+    later = NullBelowBounds(study.LOWER_BOUNDS).transform(spread(read_source(spark, cohort), study.KEY))
+    return write_table(accumulated_effects(models, later, study.MEASURES), output, "effects")
+
+
+def weigh_differences(
+    spark: SparkSession, source: str, cohort: str, output: str, kind: str = "random_forest"
+) -> DataFrame:
+    """Write, as ``differences``, by how much each model's ROC area on a later cohort exceeds that of one ``kind``.
+
+    All models score the same exams, so the interval of a difference is far narrower than those of the areas suggest.
+    """
+    if kind not in MODEL_KINDS:
+        raise ValueError(f"Unknown kind of model: {kind}. Choose from {', '.join(MODEL_KINDS)}")
+    models, later = train_every_kind(read_source(spark, source)), read_source(spark, cohort)
+    scored = (disease_predictions(model, later).withColumn("model", F.lit(name)) for name, model in models.items())
+    return write_table(compare_areas(reduce(DataFrame.union, scored), "model", study.KEY, kind), output, "differences")
+
+
 def trace_boosting(spark: SparkSession, source: str, cohort: str, output: str) -> DataFrame:
     """Write, as ``learning_curves``, the ROC area of both boosted models after every round.
 

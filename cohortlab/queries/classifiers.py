@@ -95,6 +95,39 @@ def newton_boosting_severity(spark: SparkSession, data: str) -> DataFrame:
     return tree_models.boost_severity(spark, *_paths(spark, data, "newton_boosting_severity"))
 
 
+def monotone_boosting_disease(spark: SparkSession, data: str) -> DataFrame:
+    """Disease in the later cohort, from boosted trees under which a worse measure never lowers the score."""
+    return tree_models.boost_monotone(spark, *_paths(spark, data, "monotone_boosting_disease"))
+
+
+def boosting_continued_on_feed(spark: SparkSession, data: str) -> DataFrame:
+    """Disease in the later cohort, before and after saved boosted trees have learned from the feed's new exams."""
+    exams, cohort, output = _paths(spark, data, "boosting_continued_on_feed")
+    fitted = new_folder(spark, "newton_boosting_disease")
+    tree_models.boost_disease(spark, exams, cohort, fitted)
+    return tree_models.continue_boosting(spark, exams, table_path(data, "exam_feed"), cohort, fitted, output)
+
+
+def adaboost_severity(spark: SparkSession, data: str) -> DataFrame:
+    """The likeliest and the expected severity of each exam of the later cohort, from AdaBoost over small trees."""
+    return tree_models.adaboost_severity(spark, *_paths(spark, data, "adaboost_severity"))
+
+
+def forest_severity_sets(spark: SparkSession, data: str) -> DataFrame:
+    """For each exam of the later cohort, severities chosen so as to hold the true one for 90% of every class."""
+    return tree_models.predict_severity_sets(spark, *_paths(spark, data, "forest_severity_sets"))
+
+
+def feature_effect_curves(spark: SparkSession, data: str) -> DataFrame:
+    """How the score of each kind of model moves along the deciles of each measure in the later cohort."""
+    return classification.trace_effects(spark, *_paths(spark, data, "feature_effect_curves"))
+
+
+def classifier_auc_differences(spark: SparkSession, data: str) -> DataFrame:
+    """Whether AdaBoost and boosted trees truly beat the random forest on the later cohort."""
+    return classification.weigh_differences(spark, *_paths(spark, data, "classifier_auc_differences"))
+
+
 def forest_out_of_bag(spark: SparkSession, data: str) -> DataFrame:
     """Each labelled exam's chance of disease, by the trees of a forest that were not trained on it."""
     return tree_models.validate_out_of_bag(spark, table_path(data, "exams"), new_folder(spark, "forest_out_of_bag"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab import study
 from cohortlab.operators import metrics
 from cohortlab.operators.calibration import IsotonicCalibrator, reliability_table
+from cohortlab.operators.comparison import compare_areas
 from cohortlab.operators.roc import RocAnalysis, approximate_roc_curve
 from cohortlab.plans.validation import scores_with_outcomes
 from cohortlab.sources.tables import read_table
@@ -61,6 +62,13 @@ def roc_auc_interval(spark: SparkSession, data: str) -> DataFrame:
     return RocAnalysis(_scores(spark, data), ["scorer"]).area_interval()
 
 
+def tool_auc_differences(spark: SparkSession, data: str) -> DataFrame:
+    """Each tool's ROC area against that of the most used one, with errors that allow for exams scored many times."""
+    exams = read_table(spark, data, "exams").withColumn("exam", F.col(study.KEY))
+    pairs = scores_with_outcomes(read_table(spark, data, "risk_scores"), exams, "score", ["exam"])
+    return compare_areas(pairs.withColumn("actual", study.has_disease()), "scorer", "exam")
+
+
 def reliability_curve(spark: SparkSession, data: str) -> DataFrame:
     """How often disease was found in each tenth of each tool's scale, with its Brier score and calibration error."""
     return reliability_table(_scores(spark, data), ["scorer"])

@@ -77,14 +77,19 @@ WITH candidates AS (
 SELECT *, {_RATES} FROM candidates QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY f1 DESC, threshold DESC) = 1
 """
 
-ROC_AREA_INTERVALS = f"""
-WITH own AS (SELECT *, {_MID_RANK.format("scorer, sick")} FROM {SCORED}),
+_PLACED = f"""
+scored AS (SELECT scorer, id, score, num > 0 AS sick FROM {_PAIRS} AND NOT isnan(score)),
+own AS (SELECT *, {_MID_RANK.format("scorer, sick")} FROM scored),
 ranked AS (SELECT * RENAME (mid_rank AS class_rank), {_MID_RANK.format("scorer")} FROM own),
 placed AS (
     SELECT *, (mid_rank - class_rank)
               / nullif(count(*) OVER (PARTITION BY scorer) - count(*) OVER (PARTITION BY scorer, sick), 0) AS beaten
     FROM ranked
 )
+"""
+
+ROC_AREA_INTERVALS = f"""
+WITH {_PLACED}
 SELECT scorer, {_AUC},
        sqrt(var_samp(beaten) FILTER (sick) / count(*) FILTER (sick)
             + var_samp(beaten) FILTER (NOT sick) / count(*) FILTER (NOT sick)) AS standard_error,
@@ -93,6 +98,36 @@ SELECT scorer, {_AUC},
 FROM placed GROUP BY scorer
 """
 
+ROC_AREA_DIFFERENCES = f"""
+WITH {_PLACED},
+influences AS (
+    SELECT scorer, id, count(*) OVER class AS size,
+           if(sick, 1, -1) * (beaten - avg(beaten) OVER class) / nullif(sqrt(size * (size - 1)), 0) AS influence
+    FROM placed WINDOW class AS (PARTITION BY scorer, sick)
+),
+units AS (SELECT scorer, id, sum(influence) AS pull FROM influences GROUP BY ALL),
+areas AS (
+    SELECT scorer, {_AUC}, least(count(*) FILTER (sick), count(*) FILTER (NOT sick)) >= 2 AS has_error,
+           first(scorer) OVER most_used AS baseline, first(auc) OVER most_used AS base_auc,
+           first(has_error) OVER most_used AS base_has_error
+    FROM placed GROUP BY scorer WINDOW most_used AS (ORDER BY count(*) DESC, scorer)
+),
+base AS (SELECT id, pull AS base_pull, true AS is_shared FROM units JOIN areas USING (scorer) WHERE scorer = baseline),
+sums AS (
+    SELECT scorer, count(*) AS n_units, count(is_shared) AS n_shared, sum(pull ** 2) AS variance,
+           sum((pull - coalesce(base_pull, 0)) ** 2) - coalesce(sum(base_pull ** 2), 0)
+           + (SELECT sum(base_pull ** 2) FROM base) AS difference_variance
+    FROM units LEFT JOIN base USING (id) GROUP BY scorer
+)
+SELECT scorer, n_units, auc, if(has_error, sqrt(variance), NULL) AS standard_error, baseline, n_shared,
+       if(scorer = baseline, NULL, auc - base_auc) AS difference,
+       if(scorer <> baseline AND has_error AND base_has_error, sqrt(greatest(difference_variance, 0)), NULL)
+       AS difference_error,
+       difference - 1.959963984540054 * difference_error AS "lower",
+       difference + 1.959963984540054 * difference_error AS "upper"
+FROM sums JOIN areas USING (scorer)
+"""
+
 _CHANCE = "least(greatest(score, 0), 1)"
 
 RELIABILITY_CURVES = f"""

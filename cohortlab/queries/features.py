@@ -17,6 +17,7 @@ from cohortlab.operators.lookup import join_lookup
 from cohortlab.operators.scaling import RangeScaler, RobustScaler, UnitConverter, ZScoreScaler
 from cohortlab.operators.stage import Step, load_state, save_state
 from cohortlab.plans import chains, model_table, preprocessing
+from cohortlab.plans.cleaning import cleaning_pipeline
 from cohortlab.plans.ingestion import SITE_UNIT_FACTORS
 from cohortlab.queries.cleaning import read_analytes
 from cohortlab.sources.scratch import new_folder
@@ -94,6 +95,21 @@ def prepare_forms_with_saved_chain(spark: SparkSession, data: str) -> DataFrame:
     return chains.run_chain(steps, forms, new_folder(spark, "form_chain"))
 
 
+def holdout_step_changes(spark: SparkSession, data: str) -> DataFrame:
+    """What each step of the saved cleaning and preprocessing does to each column of the later cohort."""
+    exams, output = read_table(spark, data, "exams"), new_folder(spark, "holdout_step_changes")
+    cleaning = cleaning_pipeline(untouched=[study.OUTCOME]).fit(exams)
+    dropped = sorted(set(exams.columns) - set(cleaning.transform(exams).columns))
+    chains.fit_chain([cleaning, preprocessing.preprocessing_pipeline(dropped)], exams, output)
+    return chains.trace_chain(spark, table_path(data, "holdout_exams"), output, output)
+
+
+def holdout_novel_values(spark: SparkSession, data: str) -> DataFrame:
+    """Every value of the later cohort that a fit on the study table has not met: a new category, extreme or gap."""
+    output = new_folder(spark, "holdout_novel_values")
+    return chains.find_novelties(spark, table_path(data, "exams"), table_path(data, "holdout_exams"), output)
+
+
 def encode_label(spark: SparkSession, data: str) -> DataFrame:
     """The later cohort's categories as the integer codes learned from the study table."""
     encoder = LabelEncoder(study.CATEGORIES).fit(read_table(spark, data, "exams"))

@@ -132,3 +132,23 @@ fitted AS (
 )
 SELECT id, site, {wide_form(_Z_SCORE, MEASURES)} FROM cells LEFT JOIN fitted USING (site, feature) GROUP BY id, site
 """
+
+_EXAM_NUMBERS = [*MEASURES, "ca", "num"]
+
+NOVEL_HOLDOUT_VALUES = f"""
+WITH ranges AS (
+    SELECT feature, min(v) AS lowest, max(v) AS highest, bool_or(v IS NULL) AS had_gaps
+    FROM {long_form("exams", _EXAM_NUMBERS)} GROUP BY feature
+),
+numbers AS (
+    SELECT id, feature, CASE WHEN v IS NULL THEN if(had_gaps, NULL, 'gap') WHEN lowest IS NULL THEN 'unseen'
+                             WHEN v < lowest THEN 'below' WHEN v > highest THEN 'above' END AS reason
+    FROM {long_form("holdout_exams", _EXAM_NUMBERS, "id")} LEFT JOIN ranges USING (feature)
+)
+SELECT * FROM numbers WHERE reason IS NOT NULL
+UNION ALL
+SELECT id, feature, if(v IS NULL, 'gap', 'unseen')
+FROM {long_form("holdout_exams", CATEGORIES, "id", TEXT)} later
+ANTI JOIN (SELECT DISTINCT * FROM {long_form("exams", CATEGORIES, read=TEXT)}) known
+ON later.feature = known.feature AND later.v IS NOT DISTINCT FROM known.v
+"""

@@ -106,6 +106,9 @@ ONE_HOT = ["dataset", "cp", "restecg", "slope"]
 Z_SCORED = ["age", "trestbps", "chol", "thalch"]
 ROBUST_SCALED = ["oldpeak"]
 
+# Modelling rules: the measures with which the chance of disease is known to rise (1) or to fall (-1).
+RISK_DIRECTIONS = {"age": 1, "trestbps": 1, "chol": 1, "thalch": -1, "oldpeak": 1, "ca": 1}
+
 YEARS_PER_DAY = 1 / 365
 
 

@@ -38,6 +38,7 @@ STATEMENTS = {
     cleaning.numeric_complete_cases: cleaning_sql.NUMERIC_COMPLETE_CASES,
     features.preprocess_exams: features_sql.PREPROCESSED_EXAMS,
     features.preprocess_holdout_with_saved_state: features_sql.PREPROCESSED_HOLDOUT,
+    features.holdout_novel_values: features_sql.NOVEL_HOLDOUT_VALUES,
     features.encode_label: features_sql.HOLDOUT_LABEL_CODES,
     features.encode_label_large_vocabulary: features_sql.FORM_LABEL_CODES,
     features.encode_ordinal: features_sql.FORM_ORDINAL_CODES,
@@ -83,6 +84,7 @@ STATEMENTS = {
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.best_f1_threshold: evaluation_sql.BEST_F1_THRESHOLDS,
     evaluation.roc_auc_interval: evaluation_sql.ROC_AREA_INTERVALS,
+    evaluation.tool_auc_differences: evaluation_sql.ROC_AREA_DIFFERENCES,
     evaluation.reliability_curve: evaluation_sql.RELIABILITY_CURVES,
     evaluation.calibrate_tool_scores: evaluation_sql.CALIBRATED_SCORES,
 }
@@ -101,6 +103,7 @@ SIZE_DEPENDENT = [
     evaluation.roc_curve,
     evaluation.best_f1_threshold,
     evaluation.roc_auc_interval,
+    evaluation.tool_auc_differences,
     evaluation.calibrate_tool_scores,
 ]
 
