@@ -127,7 +127,9 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     squares = F.zip_with("vector", constant([total for _, total in sorted(sums)], "array<long>"), squared_gap)
     deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, square: F.try_add(so_far, square))
     whitened = whitener.transform(vectors).withColumn("deviation", deviation)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+    # Before a plain explode Spark would drop the empty results, and whiten every vector a second time to find them.
+    entries = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("position", "whitened"))
+    return entries.where(F.isnotnull("position")).select(
         "vec_id",
         (F.col("position") + 1).alias("component"),
         F.lit(whitener.n).cast("long").alias("n"),
