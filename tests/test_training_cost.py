@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cohortlab.learning import trees
 from cohortlab.learning.boosting import AdaBoost
 from cohortlab.learning.label_means import LabelMeanEncoder
+from cohortlab.operators.roc import approximate_roc_curve
 from cohortlab.queries import classifiers
-from tests.helpers import Stopped
+from tests.helpers import Stopped, physical_plan
 
 
 @pytest.fixture
@@ -58,3 +59,12 @@ def test_label_means_take_one_scan_and_can_use_stored_folds(spark):
     assert reads.value == 50
     _, stored = encoder.cross_fit(df.withColumns({"fold": encoder.fold_of("id"), "id": F.lit(0)}), "id", "fold")
     assert stored.select("c").collect() == encoded.select("c").collect()
+
+
+def test_scores_are_worked_out_once_to_be_counted(spark):
+    scored = spark.range(50).selectExpr("int(id % 2) AS actual", "sinh(id) AS score")
+    assert physical_plan(approximate_roc_curve(scored)).count("SINH") == 1
+
+
+def test_the_kinds_of_model_are_fitted_in_turn_on_many_rows(fits_of):
+    assert fits_of(classifiers.holdout_permutation_importance) == ALONE_FROM_DISK
