@@ -180,6 +180,14 @@ def test_neighbours_of_neighbours_make_up_for_too_few_cells_or_the_search_fails(
         index.search(later, 10)
 
 
+def test_many_cells_are_probed_more_widely_in_place_of_passes_over_the_graph(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 10)
+    monkeypatch.delattr(neighbours.CellIndex, "_search_neighbourhoods")
+    vectors = np.random.default_rng(0).normal(size=(3000, 6))
+    graph = neighbour_graph(table(POINTS, enumerate(vectors.tolist())), k=10)
+    assert_good_graph(frame(graph), pd.DataFrame(vectors), 10)
+
+
 def test_graph_with_indexed_pivots_tiny_cells_and_a_crowded_one(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_SIZE", 6)
     monkeypatch.setattr(neighbours, "BROADCAST_POINTS", 40)
