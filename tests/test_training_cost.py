@@ -68,3 +68,7 @@ def test_scores_are_worked_out_once_to_be_counted(spark):
 
 def test_the_kinds_of_model_are_fitted_in_turn_on_many_rows(fits_of):
     assert fits_of(classifiers.holdout_permutation_importance) == ALONE_FROM_DISK
+
+
+def test_large_trials_are_fitted_in_turn_from_disk(fits_of):
+    assert fits_of(classifiers.tune_boosted_trees) == ALONE_FROM_DISK
