@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from cohortlab.learning.ensembles import Tree, TreeEnsemble, feature_array, feature_matrix, shares
 from cohortlab.learning.histograms import (
+    UNIT,
     Block,
     Growth,
+    Tally,
     bin_rows,
     feature_picker,
     grow_trees,
@@ -64,13 +66,20 @@ class BaggedForest(Learner):
         n_features = len(self.columns)
         pick = feature_picker(n_features, self.features_per_node or math.ceil(math.sqrt(n_features)), seed)
 
-        # Gini impurity is the squared error of the class indicators, and a Newton step on it gives the class shares.
-        def squared_error(block: Block, _matrix: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            return times_drawn(block.hashes, seed, tree), block.margins - block.targets(), np.ones_like(block.margins)
+        def draws(block: Block, tree: int) -> list[np.ndarray]:
+            return [times_drawn(block.hashes, seed, tree).astype(float)]
 
-        rows = bin_rows(labelled, int(sizes.sum()), self.n_bins, base)
+        # Gini impurity is the squared error of the class indicators, and a Newton step on it gives the class shares.
+        def squared_error(sums: np.ndarray) -> np.ndarray:
+            n_rows, in_class = sums.sum(axis=-1), sums[..., 0, -len(base) :]
+            if_other, if_own = (np.rint((np.array(base) - target) * UNIT).astype(np.int64) for target in (0, 1))
+            gradients = (n_rows - in_class) * if_other + in_class * if_own
+            return np.concatenate([n_rows * UNIT, gradients, np.broadcast_to(n_rows * UNIT, gradients.shape)], axis=-1)
+
+        rows = bin_rows(labelled, int(sizes.sum()), self.n_bins, base=[])
+        tally = Tally(draws, 1, self.n_classes, squared_error, len(base))
         with cached(rows.blocks):
-            trees = grow_trees(rows, squared_error, growth, len(base), pick, self.n_trees)
+            trees = grow_trees(rows, tally, growth, pick, self.n_trees)
         return BaggedTrees(list(self.columns), trees, base, False, self.key, seed)
 
 
@@ -106,4 +115,7 @@ class BaggedTrees(TreeEnsemble):
 
 def times_drawn(hashes: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often the tree with this number draws each of the rows whose keys have these ``hashes``."""
-    return np.searchsorted(_POISSON_CDF, uniforms(hashes, seed, tree))
+    drawn, counts = uniforms(hashes, seed, tree), np.zeros(len(hashes), np.uint8)
+    for chance in _POISSON_CDF[_POISSON_CDF < drawn.max(initial=0)]:
+        counts += (drawn > chance).view(np.uint8)
+    return counts.astype(int)

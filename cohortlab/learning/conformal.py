@@ -10,14 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import as_number, constant, require_columns
+from cohortlab.functions.numeric import clip
 from cohortlab.learning.features import LABEL
 from cohortlab.operators.running import running_totals
 from cohortlab.operators.stage import Learner, Step
-from cohortlab.sources.scratch import materialize
+from cohortlab.sources.scratch import freeze, materialize
+
+# Chances are first counted in so many cells of equal width. Only the cell that holds a threshold is then ranked.
+_CELLS = 4096
 
 
 @dataclass
@@ -40,12 +44,19 @@ class ConformalCalibrator(Learner):
         require_columns(df, [LABEL, "chances"])
         label = as_number(df, LABEL).try_cast("int")
         own = df.where(label.between(0, self.n_classes - 1)).select(label, F.get("chances", label))
-        # Stored before they are filtered and ranked, the counts take a single pass of the model.
-        counts = materialize(own.toDF(LABEL, "chance").groupBy(LABEL, "chance").count()).dropna()
-        ranked = running_totals(counts, [LABEL], ["chance"], {"rank": F.col("count")})
+        # Stored before they are filtered and ranked, the chances take a single pass of the model.
+        own = materialize(own.toDF(LABEL, "chance")).dropna()
+        own = own.withColumn("cell", F.floor(clip(F.col("chance"), 0.0, 1.0) * _CELLS))
+        same_class = Window.partitionBy(LABEL)
         # In decimals a tenth of ten rows is one row, and not just under it.
-        wanted = F.floor((F.col("rank_total") + 1) * F.lit(1 - Decimal(str(self.coverage))))
-        at_rank = ranked.where(wanted.between(F.col("rank") - F.col("count") + 1, F.col("rank")))
+        wanted = F.floor((F.sum("count").over(same_class) + 1) * F.lit(1 - Decimal(str(self.coverage))))
+        n_before = F.sum("count").over(same_class.orderBy("cell")) - F.col("count")
+        cells = own.groupBy(LABEL, "cell").count().withColumn("wanted", wanted.cast("bigint") - n_before)
+        chosen = freeze(cells.where("wanted BETWEEN 1 AND count").drop("count"))
+
+        counts = own.join(F.broadcast(chosen), [LABEL, "cell"]).groupBy(LABEL, "wanted", "chance").count()
+        ranked = running_totals(counts, [LABEL], ["chance"], {"rank": F.col("count")})
+        at_rank = ranked.where("wanted BETWEEN rank - count + 1 AND rank")
         found = dict(at_rank.select(LABEL, "chance").collect())
         return PredictionSets([found.get(number, 0.0) for number in range(self.n_classes)])
 
