@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.learning import trees
 from cohortlab.learning.boosting import AdaBoost
 from cohortlab.learning.label_means import LabelMeanEncoder
+from cohortlab.operators import comparison
 from cohortlab.operators.roc import approximate_roc_curve
 from cohortlab.queries import classifiers
 from tests.helpers import Stopped, physical_plan
@@ -72,3 +73,14 @@ def test_the_kinds_of_model_are_fitted_in_turn_on_many_rows(fits_of):
 
 def test_large_trials_are_fitted_in_turn_from_disk(fits_of):
     assert fits_of(classifiers.tune_boosted_trees) == ALONE_FROM_DISK
+
+
+def test_scores_are_worked_out_once_to_be_compared(spark, monkeypatch):
+    def stop_with_plan(df):
+        raise Stopped(physical_plan(df))
+
+    monkeypatch.setattr(comparison, "materialize", stop_with_plan)
+    scored = spark.range(50).selectExpr("id", "'m' AS model", "int(id % 2) AS actual", "sinh(id) AS score")
+    with pytest.raises(Stopped) as stop:
+        comparison.compare_areas(scored, "model", "id")
+    assert str(stop.value).count("SINH") == 1
