@@ -6,6 +6,7 @@ import pytest
 from cohortlab.learning import histograms
 from cohortlab.learning.bagging import BaggedForest
 from cohortlab.learning.ensembles import LARGEST, Tree
+from cohortlab.learning.samme import TreeAdaBoost
 from tests.test_tree_models import COLUMNS, as_table, made_up_rows
 
 
@@ -39,3 +40,8 @@ def test_rows_reach_the_same_leaves_one_by_one_in_bulk_and_as_bins():
     expected, bins = [tree.leaves(row[None])[0] for row in matrix], np.searchsorted(edges, matrix).astype(np.uint8)
     assert tree.leaves(matrix).tolist() == binned.leaves(bins).tolist() == expected
     assert binned.leaves(bins[:50]).tolist() == expected[:50]
+
+
+def test_adaboost_sums_a_count_and_a_weight_for_one_child_of_each_split(table, shapes):
+    TreeAdaBoost(COLUMNS, "id", 4, n_rounds=1, max_depth=2).fit(as_table(table, *made_up_rows(400, 4)))
+    assert [(shape[0], *shape[3:]) for shape in shapes] == [(1, 2, 4)] * 2
