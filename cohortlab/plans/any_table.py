@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from cohortlab.functions import draws
 from cohortlab.functions.columns import as_text, category_columns, column, numeric_columns, observed, require_columns
 from cohortlab.learning.features import NumberedFeatures, class_label
-from cohortlab.learning.trees import MODEL_KINDS, SEED, deal_for_training, fit_features, two_class_model
+from cohortlab.learning.trees import MODEL_KINDS, SEED, deal_for_training, fit_features, run_fits, two_class_model
 from cohortlab.operators.metrics import decide
 from cohortlab.operators.stage import load_state, save_state
 from cohortlab.plans.classification import MODEL_STATE, write_evaluation
-from cohortlab.session import run_concurrently
 from cohortlab.sources import files
 from cohortlab.sources.inputs import read_source
 from cohortlab.sources.scratch import cached, materialize, rows_if_small
@@ -81,7 +80,7 @@ def classify_table(
     train = rows.where("split = 'train'").select("row_id", "unit", *numbering.names, class_label(F.col("actual"), 2))
     n_train = train.count()
     preparation, training = fit_features(train, numbering.names, "unit")
-    with cached(deal_for_training(training, "row_id", n_train)) as dealt:
+    with cached(deal_for_training(training, "row_id", n_train), on_disk=True) as dealt:
 
         def train_and_score(kind: str) -> DataFrame:
             model = PipelineModel([preparation, *two_class_model(kind, numbering.names).fit(dealt).stages])
@@ -89,7 +88,7 @@ def classify_table(
             scored = model.transform(rows).select(F.lit(kind).alias("model"), "row_id", "split", "actual", *_verdict())
             return write_table(scored, files.join(output, kind), "predictions")
 
-        predictions = reduce(DataFrame.union, run_concurrently(df.sparkSession, train_and_score, MODEL_KINDS))
+        predictions = reduce(DataFrame.union, run_fits(dealt, train_and_score, MODEL_KINDS))
     write_evaluation(predictions.where("split = 'test'").withColumnRenamed("probability", "score"), n_train, output)
     return predictions
 

@@ -84,3 +84,7 @@ def test_scores_are_worked_out_once_to_be_compared(spark, monkeypatch):
     with pytest.raises(Stopped) as stop:
         comparison.compare_areas(scored, "model", "id")
     assert str(stop.value).count("SINH") == 1
+
+
+def test_compared_models_are_fitted_in_turn_on_many_rows(fits_of):
+    assert fits_of(classifiers.train_and_compare_classifiers) == ALONE_FROM_DISK
