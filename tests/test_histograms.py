@@ -6,6 +6,7 @@ import pytest
 from cohortlab.learning import histograms
 from cohortlab.learning.bagging import BaggedForest
 from cohortlab.learning.ensembles import LARGEST, Tree
+from cohortlab.learning.newton import NewtonBoosting
 from cohortlab.learning.samme import TreeAdaBoost
 from tests.test_tree_models import COLUMNS, as_table, made_up_rows
 
@@ -45,3 +46,15 @@ def test_rows_reach_the_same_leaves_one_by_one_in_bulk_and_as_bins():
 def test_adaboost_sums_a_count_and_a_weight_for_one_child_of_each_split(table, shapes):
     TreeAdaBoost(COLUMNS, "id", 4, n_rounds=1, max_depth=2).fit(as_table(table, *made_up_rows(400, 4)))
     assert [(shape[0], *shape[3:]) for shape in shapes] == [(1, 2, 4)] * 2
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"n_classes": 3},
+    ],
+)
+def test_second_order_boosting_sums_one_child_of_each_split(table, shapes, options):
+    learner = NewtonBoosting(COLUMNS, "id", n_rounds=1, max_depth=3, validation_share=0, **options)
+    learner.fit(as_table(table, *made_up_rows(600, learner.n_classes)))
+    assert [shape[0] for shape in shapes if len(shape) > 2] == [1, 1, 2]
