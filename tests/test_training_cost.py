@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.learning import trees
 from cohortlab.learning.boosting import AdaBoost
+from cohortlab.learning.inspection import scores_by_round
 from cohortlab.learning.label_means import LabelMeanEncoder
 from cohortlab.operators import comparison
 from cohortlab.operators.roc import approximate_roc_curve
 from cohortlab.queries import classifiers
-from tests.helpers import Stopped, physical_plan
+from tests.helpers import Stopped, physical_plan, values
 
 
 @pytest.fixture
@@ -88,3 +89,14 @@ def test_scores_are_worked_out_once_to_be_compared(spark, monkeypatch):
 
 def test_compared_models_are_fitted_in_turn_on_many_rows(fits_of):
     assert fits_of(classifiers.train_and_compare_classifiers) == ALONE_FROM_DISK
+
+
+def test_the_margins_of_all_rounds_take_one_pass_over_the_trees(spark):
+    rows = spark.range(0, 60, 1, 1).selectExpr("id", "double(id % 7) AS a", "int(id % 7 > id % 5) AS label")
+    pipeline = trees.two_class_model("boosted_trees", ["a"])
+    pipeline.getStages()[1].setMaxIter(3).setMaxDepth(1)
+    booster = pipeline.fit(rows)
+    rounds, (vector, ensemble, _) = scores_by_round(booster, rows, ["id"]), booster.stages
+    assert physical_plan(rounds).count("UDF(") <= 2
+    expected = values(trees.with_margin(vector.transform(rows), "margin", ensemble, 2), "margin")
+    assert values(rounds.where("round_no = 2"), "score") == pytest.approx(expected, abs=1e-12)
