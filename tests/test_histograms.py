@@ -6,7 +6,7 @@ import pytest
 from cohortlab.learning import histograms
 from cohortlab.learning.bagging import BaggedForest
 from cohortlab.learning.ensembles import LARGEST, Tree
-from cohortlab.learning.newton import NewtonBoosting
+from cohortlab.learning.newton import BoostedTrees, NewtonBoosting
 from cohortlab.learning.samme import TreeAdaBoost
 from tests.test_tree_models import COLUMNS, as_table, made_up_rows
 
@@ -52,6 +52,7 @@ def test_adaboost_sums_a_count_and_a_weight_for_one_child_of_each_split(table, s
     "options",
     [
         {"n_classes": 3},
+        {"start": BoostedTrees(COLUMNS, [[{"value": [0.0]}]], [0.0], True, [[None, None]])},
     ],
 )
 def test_second_order_boosting_sums_one_child_of_each_split(table, shapes, options):
