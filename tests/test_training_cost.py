@@ -100,3 +100,7 @@ def test_the_margins_of_all_rounds_take_one_pass_over_the_trees(spark):
     assert physical_plan(rounds).count("UDF(") <= 2
     expected = values(trees.with_margin(vector.transform(rows), "margin", ensemble, 2), "margin")
     assert values(rounds.where("round_no = 2"), "score") == pytest.approx(expected, abs=1e-12)
+
+
+def test_explained_models_are_fitted_in_turn_on_many_rows(fits_of):
+    assert fits_of(classifiers.shapley_feature_importance) == ALONE_FROM_DISK
