@@ -32,6 +32,8 @@ USUAL_RANGES = 50_000
 # A range is rewritten when its waiting rows exceed this share of it. At 1, a rewrite costs at most two rows for
 # each that waited, and a reader reads at most twice the table. A lower share is kinder to readers.
 PENDING_SHARE = 1.0
+# Stored rows are sorted or joined in tasks of about this many, however few partitions the session has.
+ROWS_PER_TASK = 500_000
 # Beyond this many deltas, the newest are merged into one.
 MOST_DELTAS = 16
 # The files of so many of the latest versions stay, for readers that started on one of them.
@@ -108,12 +110,13 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table as version 0, from rows with distinct keys. Nulls in ``order`` count as oldest.
 
-        Rows whose partitions are ranges of keys already, as when ids rise in order of entry, are not shuffled.
+        Rows whose partitions are ranges of keys already, as when ids rise in order of entry, are not shuffled,
+        unless a partition is too large for one task to sort.
         """
         numbered, ranges = rows.withColumn("_range", F.lit(0)), None
         spans = rows_if_small(self._spans(rows.groupBy(F.spark_partition_id())), USUAL_RANGES)
         n_rows = rows.count() if spans is None else sum(span["n"] for span in spans)
-        if spans and _are_disjoint(spans):
+        if spans and _are_disjoint(spans) and max(span["n"] for span in spans) <= 2 * ROWS_PER_TASK:
             ranges = self._write_files(numbered, 0, most_rows=_usual_size(n_rows))
         if ranges is None:
             ranges = self._write_ranges(numbered, {0: n_rows}, n_rows, version=0)
@@ -128,9 +131,16 @@ class KeyedTable:
         unsettled = self._scan(table, [stored.file for stored in table.ranges if stored.n_pending])
         pending = self._pending(table, table.deltas)
         keys = pending.select(self._key, F.lit(True).alias("_flag"))
-        flagged = join_lookup(unsettled, keys.distinct() if len(table.deltas) > 1 else keys, [self._key])
+        n_pending = sum(delta.n_rows for delta in table.deltas)
+        if n_pending <= ROWS_PER_TASK:
+            flagged = join_lookup(unsettled, keys.distinct() if len(table.deltas) > 1 else keys, [self._key])
+        else:
+            # The stored rows stream past a task's share of the waiting keys, and are never sorted.
+            n_rows = n_pending + sum(stored.n_rows for stored in table.ranges if stored.n_pending)
+            keys = self._by_key(keys, n_rows).distinct().hint("shuffle_hash")
+            flagged = self._by_key(unsettled, n_rows).join(keys, self._key, "left").select(*table.schema.names, "_flag")
         untouched, touched = (flagged.where(test("_flag")).drop("_flag") for test in (F.isnull, F.isnotnull))
-        return settled.union(untouched).union(self._newest(table, _oldest(touched), pending))
+        return settled.union(untouched).union(self._newest(table, 2 * n_pending, _oldest(touched), pending))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the values in the ``key`` column of ``keys``. Ranges without any are not read."""
@@ -234,10 +244,20 @@ class KeyedTable:
         place = F.row_number().over(Window.partitionBy(self._key).orderBy(*order, self._key))
         return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
-    def _newest(self, table: _Manifest, *layers: DataFrame) -> DataFrame:
-        """The winning row of each key, of layers that have it once per ``_version``. The earlier row wins a tie."""
+    def _by_key(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Partition up to ``n_rows`` rows by key, if they are too many for one task."""
+        if n_rows <= ROWS_PER_TASK:
+            return rows
+        n_tasks = max(n_rows // ROWS_PER_TASK + 1, self._spark.sparkContext.defaultParallelism)
+        return rows.repartition(n_tasks, self._key)
+
+    def _newest(self, table: _Manifest, n_rows: int, *layers: DataFrame) -> DataFrame:
+        """The winning row of each key, of layers that have it once per ``_version``, and up to ``n_rows`` in all.
+
+        The earlier row wins a tie.
+        """
         arrivals = Window.partitionBy(self._key).orderBy("_version")
-        rows = reduce(DataFrame.unionByName, layers)
+        rows = self._by_key(reduce(DataFrame.unionByName, layers), n_rows)
         rows = rows.withColumns({name: F.first(name).over(arrivals) for name in table.keep_stored})
         return self._first_per_key(rows, [*map(F.desc, table.order), F.col("_version")]).drop("_version")
 
@@ -251,7 +271,7 @@ class KeyedTable:
             rows = rows.where(F.col(self._key).isin([key for (key,) in keys.collect()]))
         else:
             rows = join_lookup(rows, keys, [self._key], "left_semi")
-        return rows if is_settled else self._newest(table, rows)
+        return rows if is_settled else self._newest(table, sum(sizes.values()) * (1 + len(table.deltas)), rows)
 
     def _rewrite(self, table: _Manifest, due: set[int], version: int, *batch: DataFrame) -> list[_Range]:
         """All ranges, after those that are ``due`` have been written anew with their waiting rows and the batch."""
@@ -259,8 +279,9 @@ class KeyedTable:
             return table.ranges
         stored = self._scan(table, [table.ranges[number].file for number in due])
         pending = self._pending(table, table.deltas).where(self._within(table, due))
-        merged = self._newest(table, _oldest(stored), pending, *batch).withColumn("_range", self._range_of(table))
         sizes = [stored.n_rows + stored.n_pending for stored in table.ranges]
+        merged = self._newest(table, sum(sizes[number] for number in due), _oldest(stored), pending, *batch)
+        merged = merged.withColumn("_range", self._range_of(table))
         written = self._write_ranges(merged, {number: sizes[number] for number in due}, sum(sizes), version)
         return sorted([stored for number, stored in enumerate(table.ranges) if number not in due] + written)
 
@@ -273,8 +294,8 @@ class KeyedTable:
             merged = [deltas.pop(), deltas.pop()]
             while deltas and deltas[-1].n_rows <= sum(delta.n_rows for delta in merged):
                 merged.append(deltas.pop())
-            rows = self._newest(table, self._pending(table, merged))
-            deltas += self._write_delta(rows, sum(delta.n_rows for delta in merged), version)
+            n_rows = sum(delta.n_rows for delta in merged)
+            deltas += self._write_delta(self._newest(table, n_rows, self._pending(table, merged)), n_rows, version)
         return table._replace(deltas=deltas)
 
     def _write_delta(self, rows: DataFrame, n_rows: int, version: int) -> list[_Delta]:

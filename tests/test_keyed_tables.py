@@ -101,3 +101,15 @@ def test_a_stopped_upsert_changes_nothing_and_a_later_run_only_lists_its_leftove
     second.upsert(numbered(spark, 0, 2, version=1))
     assert sum(values(second.read(), "version")) == 2
     assert second.unused_folders() == [str(leftover)] and leftover.exists()
+
+
+def test_tasks_are_sized_by_the_rows_and_not_by_the_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_RANGE", 400)
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    stored = KeyedTable(spark, str(tmp_path), "k", ["version"])
+    stored.create(numbered(spark, 0, 1000).select("text", "k", "version"))
+    stored.upsert(numbered(spark, 0, 1040, 4, version=1))
+    plan = physical_plan(stored.read())
+    assert ", 13), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan and "SortMergeJoin" not in plan
+    expected = {k: int(k % 4 == 0) for k in [*range(1000), *range(1000, 1040, 4)]}
+    assert sorted(stored.read().select("k", "version").collect()) == list(expected.items())
