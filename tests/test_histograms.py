@@ -54,6 +54,7 @@ def test_adaboost_sums_a_count_and_a_weight_for_one_child_of_each_split(table, s
         {"n_classes": 3},
         {"start": BoostedTrees(COLUMNS, [[{"value": [0.0]}]], [0.0], True, [[None, None]])},
         {"monotone": {"a": 1}},
+        {"n_classes": 2},
     ],
 )
 def test_second_order_boosting_sums_one_child_of_each_split(table, shapes, options):
