@@ -3,12 +3,16 @@
 Documents are dealt into blocks. Each block asks once for every distinct key that it needs, a join fetches those
 rows of the model, and the block is scored with them in one task. The shuffles therefore carry a block's
 vocabulary instead of its tokens, and even the most frequent key occurs only once per block.
+
+Spark keeps Python workers alive between tasks, and Arrow holds on to the memory that they have freed. Every step
+hands it back, or idle workers would each keep the most that they ever needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import reduce, wraps
+from inspect import signature
 from typing import NamedTuple
 
 import numpy as np
@@ -43,11 +47,15 @@ class TableModel(NamedTuple):
 def count_keys(docs: DataFrame, text_col: str, keys: Callable[[pa.Array], pa.Array], key_type: str) -> DataFrame:
     """How often, as ``n``, each ``key`` occurs in all the texts. Tasks add up their own before the shuffle."""
 
+    @_releasing
+    def count_batch(batch: pa.RecordBatch) -> pa.Table:
+        counts = pa.chunked_array([pc.value_counts(keys(texts)) for texts in _in_slices(batch["text"])])
+        totals = pa.Table.from_struct_array(counts).group_by("values", False).aggregate([("counts", "sum")])
+        return totals.select(["values", "counts_sum"]).rename_columns(["key", "n"])
+
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.concat_arrays([pc.value_counts(keys(texts)) for texts in _in_slices(batch["text"])])
-            totals = pa.Table.from_struct_array(counts).group_by("values", False).aggregate([("counts", "sum")])
-            yield from totals.select(["values", "counts_sum"]).rename_columns(["key", "n"]).to_batches()
+            yield from count_batch(batch).to_batches()
 
     partial = docs.select(text_or_empty(text_col).alias("text")).mapInArrow(count_partition, f"key {key_type}, n long")
     return partial.groupBy("key").agg(F.sum("n").alias("n"))
@@ -79,6 +87,7 @@ def score_documents(
     parameters = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), fetched)
     scorers = [(model.table.columns, model.score) for model in models]
 
+    @_releasing
     def score_block(rows: pa.Table, found: pa.Table) -> pa.Table:
         result = {"doc_id": rows["doc_id"]}
         for names, score in scorers:
@@ -95,6 +104,7 @@ def _fetch(blocks: GroupedData, table: DataFrame, keys: Callable[[pa.Array], pa.
     """The rows of ``table`` that each ``block`` needs."""
     name, key_type = table.dtypes[0]
 
+    @_releasing
     def ask(rows: pa.Table) -> pa.Table:
         needed = pc.unique(pa.chunked_array([pc.unique(keys(texts)) for texts in _in_slices(rows["text"])]))
         return pa.table({"block": pa.repeat(rows["block"][0], len(needed)), name: needed})
@@ -103,4 +113,20 @@ def _fetch(blocks: GroupedData, table: DataFrame, keys: Callable[[pa.Array], pa.
 
 
 def _in_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
-    return (texts[part] for part in slices(texts, _SLICE_BYTES, len(texts)))
+    for part in slices(texts, _SLICE_BYTES, len(texts)):
+        yield texts[part]
+        pa.default_memory_pool().release_unused()
+
+
+def _releasing(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``work``, after which the memory of all but its result goes back to the system."""
+
+    @wraps(work)
+    def run(*tables: pa.Table | pa.RecordBatch) -> pa.Table:
+        result = work(*tables)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    # Spark counts a function's parameters to decide whether to pass the key of a group.
+    run.__signature__ = signature(work)
+    return run

@@ -3,13 +3,15 @@
 import math
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from cohortlab.llm.ppm import fit_ppm_model, ppm_model
 from cohortlab.llm.scoring import score_documents
 from cohortlab.llm.unigram import fit_unigram_model
-from tests.helpers import by_key, rows
+from tests.helpers import Stopped, by_key, rows
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, words_of
 
 
@@ -91,3 +93,16 @@ def test_a_saved_trie_scores_alike_and_prefers_its_own_language(spark, table, co
     docs = table(DOCS, [(0, prose(Random(5), 200)), (1, prose(Random(5), 200, "da"))])
     own, foreign = rows(score_documents(docs, [ppm_model(spark.read.parquet(str(tmp_path / "trie")), order=4)]))
     assert [own, foreign] == rows(score_documents(docs, [model])) and own[2] < 2 < 6 < foreign[2]
+
+
+@pytest.mark.parametrize("fit", [fit_unigram_model, fit_ppm_model])
+def test_counting_hands_back_its_memory_after_every_slice_and_at_the_end(table, monkeypatch, fit):
+    docs, pool = table(DOCS, []), Mock()
+    monkeypatch.setattr(type(docs), "mapInArrow", Mock(side_effect=Stopped))
+    with pytest.raises(Stopped):
+        fit(docs)
+    task, _ = docs.mapInArrow.call_args.args
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    counts = pa.Table.from_batches(task([pa.record_batch({"text": ["word " * 300_000] * 3})]))
+    assert max(counts["n"].to_pylist()) in (3 * 300_000, 3 * 299_999)
+    assert pool.release_unused.call_count == 3 + 1
