@@ -24,7 +24,6 @@ from operator import or_
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
 
 from cohortlab.functions import draws
 from cohortlab.functions.columns import bind, column, existing
@@ -52,6 +51,10 @@ _HASH_SMALL_PARTITIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# The working tables hold distinct lines and hashes, for which Parquet would build dictionaries only to drop them.
+_PLAIN_COLUMNS = {"parquet.enable.dictionary": "false"}
+# No array of Spark's is longer, and so no text has more lines.
+_MOST_LINES = 2**31
 
 
 def remove_repeated_lines(
@@ -69,7 +72,7 @@ def remove_repeated_lines(
     gives an empty result. A text is never cut, so a very long one must fit in a task's memory a few times.
     """
     similar = JaccardThreshold(threshold)
-    with working_tables(docs.sparkSession) as store:
+    with settings(docs.sparkSession, _PLAIN_COLUMNS), working_tables(docs.sparkSession) as store:
         lines = store(_distinct_lines(ids_and_texts(docs, id_col, text_col)))
         matched = _later_matches(_suspects(lines, similar, shingle_words, store), similar, shingle_words, store)
         kept = materialize(_kept_numbers(lines, matched))
@@ -87,7 +90,8 @@ def _kept_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
     gone = matched.select("place.doc_id", F.col("place.line_no").alias("gone"))
     numbers = lines.select("place.*").unionByName(gone, allowMissingColumns=True)
     kept = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
-    return numbers.groupBy("doc_id").agg(kept.alias("kept"))
+    # A task seldom has two lines of one document, so lists made before the shuffle would only cost time.
+    return numbers.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept"))
 
 
 def _rebuilt(lines: Column) -> Column:
@@ -112,8 +116,12 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     lines = texts.where(F.isnotnull("doc_id")).select("doc_id", numbered).where(~_is_blank(F.col("line")))
     has_other_spaces = reduce(or_, map(F.col("line").contains, "\t\v\f\r"))
     plain = F.lower(F.when(has_other_spaces, single_spaced(F.col("line"))).otherwise(F.col("line")))
-    lines = lines.select(plain.alias("line"), F.struct("doc_id", "line_no").alias("place"))
-    return lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    # For the least of a struct Spark sorts all lines, on both sides of the shuffle. For a number it only hashes them.
+    number = F.col("doc_id").cast("decimal(19,0)") * _MOST_LINES + F.col("line_no")
+    firsts = lines.groupBy(plain.alias("line")).agg(F.min(number).alias("first"), F.count("*").alias("copies"))
+    line_no = F.pmod("first", F.lit(_MOST_LINES)).cast("int")
+    doc_id = F.call_function("div", F.col("first") - line_no, F.lit(_MOST_LINES))
+    return firsts.select("line", F.struct(doc_id.alias("doc_id"), line_no.alias("line_no")).alias("place"), "copies")
 
 
 def _suspects(
@@ -250,8 +258,9 @@ def _parities() -> list[Column]:
 
 def _words(hashed: Callable[[Column], Column]) -> Column:
     """The ``words`` of ``line``, each hashed once. They are given as bytes, which lambdas hash faster than strings."""
-    words = F.array_remove(F.split("line", " "), "").cast(ArrayType(BinaryType(), containsNull=False))
-    return F.transform(words, lambda word: hashed(word)).alias("words")
+    hashes = F.transform(F.split("line", " "), lambda word: hashed(word.cast("binary")))
+    # Spark interprets whatever feeds a lambda, so the empty words between spaces are dropped afterwards.
+    return F.array_remove(hashes, hashed(F.lit(b""))).alias("words")
 
 
 def _length_and_checksum(word: Column) -> Column:

@@ -103,3 +103,10 @@ def test_empty_table(table):
 def test_impossible_thresholds_are_refused(table, threshold):
     with pytest.raises(ValueError, match="threshold"):
         remove_repeated_lines(table(DOCS, []), threshold)
+
+
+def test_first_places_are_found_without_sorting_whatever_the_ids(table):
+    docs = table(DOCS, [(2**63 - 1, "a\nb\nc\nc"), (-1, "\nb\nA"), (-(2**63), " \n\na")])
+    lines = line_join._distinct_lines(docs)
+    assert sorted(lines.collect()) == [("a", (-(2**63), 2), 3), ("b", (-1, 1), 2), ("c", (2**63 - 1, 2), 2)]
+    assert "Sort" not in physical_plan(lines)
