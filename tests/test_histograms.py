@@ -1,6 +1,7 @@
 """How many sums growing a tree takes, and that its shortcuts send rows where their values would."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlab.learning import histograms
@@ -61,3 +62,29 @@ def test_second_order_boosting_sums_one_child_of_each_split(table, shapes, optio
     learner = NewtonBoosting(COLUMNS, "id", n_rounds=1, max_depth=3, validation_share=0, **options)
     learner.fit(as_table(table, *made_up_rows(600, learner.n_classes)))
     assert [shape[0] for shape in shapes if len(shape) > 2] == [1, 1, 2]
+
+
+def scans_for(spark, learner):
+    """How often a fit reads its table."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    df = spark.range(0, 300, 1, 1).selectExpr("id", "id % 7 AS a", "id % 5 AS b", "int(id % 7 > id % 5) AS label")
+    assert len(learner.fit(df.mapInArrow(counted, df.schema)).trees) == learner.n_rounds
+    return reads.value / 300
+
+
+def test_adaboost_reads_its_table_only_to_count_sample_and_bin_it(spark, monkeypatch):
+    monkeypatch.setattr("cohortlab.learning.samme.ROUNDS_PER_STRETCH", 1)
+    assert scans_for(spark, TreeAdaBoost(["a", "b"], "id", n_rounds=2, max_depth=1)) == 3
+
+
+def test_a_large_partition_reaches_its_task_a_few_blocks_at_a_time(spark):
+    blocks = spark.range(0, 30, 1, 1).selectExpr("binary(repeat(string(id % 10), 1000000)) AS block")
+    with histograms.BinnedRows(blocks, np.zeros((1, 3))).held():
+        sizes = blocks.mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
+        assert sizes.selectExpr("sum(n)", "max(n) < 15").first() == (30, True)
