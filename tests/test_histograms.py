@@ -88,3 +88,17 @@ def test_a_large_partition_reaches_its_task_a_few_blocks_at_a_time(spark):
     with histograms.BinnedRows(blocks, np.zeros((1, 3))).held():
         sizes = blocks.mapInArrow(lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
         assert sizes.selectExpr("sum(n)", "max(n) < 15").first() == (30, True)
+
+
+def test_second_order_boosting_reads_its_table_only_to_count_sample_and_bin_it(spark, monkeypatch):
+    monkeypatch.setattr("cohortlab.learning.newton.ROUNDS_PER_STRETCH", 1)
+    assert scans_for(spark, NewtonBoosting(["a", "b"], "id", 3, n_rounds=2, max_depth=1, validation_share=0)) == 3
+
+
+@pytest.mark.parametrize("n_amounts", [1, 2, 11])
+def test_amounts_summed_in_pairs_have_the_sums_of_each_alone(n_amounts):
+    random = np.random.default_rng(0)
+    first_cells, bins = 8 * random.integers(3, size=500), random.integers(8, size=(2, 500), dtype=np.uint8)
+    amounts = list(random.integers(-(2**30), 2**30, (n_amounts, 500)).astype(float))
+    expected = [[np.bincount(first_cells + own, amount, 24) for amount in amounts] for own in bins]
+    np.testing.assert_array_equal(histograms._cell_sums(first_cells, bins, amounts, 24), expected)
