@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -53,11 +54,13 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
 
 
 def unpack_arrays(value: pa.BinaryScalar) -> Iterator[np.ndarray]:
-    """The arrays that :func:`pack_arrays` was given."""
-    data = value.as_py()
-    packed = io.BytesIO(data)
-    while packed.tell() < len(data):
-        yield np.load(packed)
+    """The arrays that :func:`pack_arrays` was given. Each is copied once, and only when it is asked for."""
+    packed = pa.BufferReader(value.as_buffer())
+    while packed.tell() < packed.size():
+        np.lib.format.read_magic(packed)
+        shape, by_column, dtype = np.lib.format.read_array_header_1_0(packed)
+        values = np.frombuffer(packed.read_buffer(math.prod(shape) * dtype.itemsize), dtype)
+        yield values.copy().reshape(shape, order="F" if by_column else "C")
 
 
 def pack_rows(df: DataFrame) -> DataFrame:

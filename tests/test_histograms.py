@@ -1,5 +1,7 @@
 """How many sums growing a tree takes, and that its shortcuts send rows where their values would."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from cohortlab.learning.bagging import BaggedForest
 from cohortlab.learning.ensembles import LARGEST, Tree
 from cohortlab.learning.newton import BoostedTrees, NewtonBoosting
 from cohortlab.learning.samme import TreeAdaBoost
+from cohortlab.operators.blocks import pack_arrays, unpack_arrays
 from tests.test_tree_models import COLUMNS, as_table, made_up_rows
 
 
@@ -102,3 +105,16 @@ def test_amounts_summed_in_pairs_have_the_sums_of_each_alone(n_amounts):
     amounts = list(random.integers(-(2**30), 2**30, (n_amounts, 500)).astype(float))
     expected = [[np.bincount(first_cells + own, amount, 24) for amount in amounts] for own in bins]
     np.testing.assert_array_equal(histograms._cell_sums(first_cells, bins, amounts, 24), expected)
+
+
+def test_unpacking_a_block_copies_it_once():
+    arrays = [np.ones(3, np.uint8), np.arange(300_000.0).reshape(3, -1).T, np.zeros((0, 4)), np.array(1j)]
+    packed = pa.scalar(pack_arrays(*arrays))
+    tracemalloc.start()
+    unpacked = list(unpack_arrays(packed))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.2 * arrays[1].nbytes
+    for found, given in zip(unpacked, arrays, strict=True):
+        np.testing.assert_array_equal(found, given, strict=True)
+        assert found.flags.writeable and found.flags.f_contiguous == given.flags.f_contiguous
