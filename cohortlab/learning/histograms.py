@@ -281,7 +281,7 @@ def bin_rows(
         for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
             for part in table.combine_chunks().to_batches(block_rows):
                 matrix = feature_matrix(part["features"])
-                bins = np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8)
+                bins = np.array(list(map(_bins, edges, matrix.T)))
                 labels = part[LABEL].to_numpy()
                 labels = labels.astype(np.min_scalar_type(labels.max()))
                 margins = sum((tree.predict(matrix) for tree in earlier), np.tile(base, (len(part), 1)))
@@ -316,6 +316,15 @@ def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     return np.concatenate([found, np.full(n_bins - len(found), LARGEST), [np.nan]])
 
 
+def _bins(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The bin of each value. All values take each step of the binary search together, so no branch is mispredicted."""
+    below = edges[edges < LARGEST]
+    padded, bins = np.append(below, np.full(len(below), np.inf)), np.zeros(len(values), np.uint8)
+    for bit in reversed(range(len(below).bit_length())):
+        bins += (padded[2**bit - 1 :].take(bins) < values).view(np.uint8) * np.uint8(2**bit)
+    return bins + np.isnan(values).view(np.uint8) * np.uint8(len(edges) - 1)
+
+
 def _histogram_maker(
     trees: list[Nodes], nodes: Sequence[_OpenNode], tally: Tally, edges: np.ndarray
 ) -> Callable[[Block], np.ndarray]:

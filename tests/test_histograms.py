@@ -118,3 +118,10 @@ def test_unpacking_a_block_copies_it_once():
     for found, given in zip(unpacked, arrays, strict=True):
         np.testing.assert_array_equal(found, given, strict=True)
         assert found.flags.writeable and found.flags.f_contiguous == given.flags.f_contiguous
+
+
+@pytest.mark.parametrize("n_values, n_bins", [(0, 2), (1, 2), (4, 32), (128, 255), (900, 128), (900, 255)])
+def test_binning_all_values_together_finds_what_a_search_for_each_would(n_values, n_bins):
+    seen = np.random.default_rng(0).normal(size=n_values)
+    edges, values = histograms._edges(seen, n_bins), np.array([*seen, *(seen + 0.1), -LARGEST, LARGEST, np.nan])
+    assert histograms._bins(edges, values).tolist() == np.searchsorted(edges, values).tolist()
