@@ -31,7 +31,6 @@ from cohortlab.learning.histograms import (
 )
 from cohortlab.operators.blocks import to_lists
 from cohortlab.operators.stage import Learner
-from cohortlab.sources.scratch import cached
 
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(16)])
 
@@ -78,7 +77,7 @@ class BaggedForest(Learner):
 
         rows = bin_rows(labelled, int(sizes.sum()), self.n_bins, base=[])
         tally = Tally(draws, 1, self.n_classes, squared_error, len(base))
-        with cached(rows.blocks):
+        with rows.held():
             trees = grow_trees(rows, tally, growth, pick, self.n_trees)
         return BaggedTrees(list(self.columns), trees, base, False, self.key, seed)
 
@@ -102,9 +101,11 @@ class BaggedTrees(TreeEnsemble):
             matrix = feature_matrix(features)
             total, n_voters = np.zeros((len(matrix), len(base))), np.zeros(len(matrix), np.int32)
             for number, tree in enumerate(trees):
-                unseen = times_drawn(hashes.to_numpy(), seed, number) == 0
-                total[unseen] += tree.predict(matrix[unseen])
-                n_voters += unseen
+                is_unseen = uniforms(hashes.to_numpy(), seed, number) <= _POISSON_CDF[0]
+                unseen = np.flatnonzero(is_unseen)
+                # Taken this way the rows stay laid out by column, as a tree reads them.
+                total[unseen] += tree.predict(matrix.T.take(unseen, axis=1).T)
+                n_voters += is_unseen
             chances = shares(base + total * len(trees) / np.maximum(n_voters, 1)[:, None])
             return pa.StructArray.from_arrays([to_lists(chances), pa.array(n_voters)], ["chances", "n_trees"])
 

@@ -125,3 +125,15 @@ def test_binning_all_values_together_finds_what_a_search_for_each_would(n_values
     seen = np.random.default_rng(0).normal(size=n_values)
     edges, values = histograms._edges(seen, n_bins), np.array([*seen, *(seen + 0.1), -LARGEST, LARGEST, np.nan])
     assert histograms._bins(edges, values).tolist() == np.searchsorted(edges, values).tolist()
+
+
+def test_a_forest_is_grown_from_a_few_blocks_at_a_time(spark, table, monkeypatch):
+    seen, total = [], histograms.BinnedRows.total
+
+    def noted(*given):
+        seen.append(int(spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize")))
+        return total(*given)
+
+    monkeypatch.setattr(histograms.BinnedRows, "total", noted)
+    BaggedForest(COLUMNS, "id", n_trees=2, max_depth=1).fit(as_table(table, *made_up_rows(200, 2)))
+    assert max(seen) < 10 < int(spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize"))
