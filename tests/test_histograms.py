@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlab.learning import histograms
+from cohortlab.learning import histograms, newton
 from cohortlab.learning.bagging import BaggedForest
-from cohortlab.learning.ensembles import LARGEST, Tree
+from cohortlab.learning.ensembles import LARGEST, Tree, log_chances
 from cohortlab.learning.newton import BoostedTrees, NewtonBoosting
 from cohortlab.learning.samme import TreeAdaBoost
 from cohortlab.operators.blocks import pack_arrays, unpack_arrays
@@ -137,3 +137,12 @@ def test_a_forest_is_grown_from_a_few_blocks_at_a_time(spark, table, monkeypatch
     monkeypatch.setattr(histograms.BinnedRows, "total", noted)
     BaggedForest(COLUMNS, "id", n_trees=2, max_depth=1).fit(as_table(table, *made_up_rows(200, 2)))
     assert max(seen) < 10 < int(spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize"))
+
+
+@pytest.mark.parametrize("n_margins", [1, 5])
+def test_the_loss_of_a_block_is_that_of_its_chances_even_at_huge_margins(n_margins):
+    random = np.random.default_rng(0)
+    margins = random.normal(size=(n_margins, 200)) * np.geomspace(0.01, 2000, 200)
+    labels = random.integers(max(n_margins, 2), size=200, dtype=np.uint8)
+    expected = -log_chances(margins.T)[np.arange(200), labels]
+    assert newton._losses(histograms.Block(None, labels, None, margins)) == pytest.approx(expected, abs=1e-11)
