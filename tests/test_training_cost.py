@@ -8,12 +8,17 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from cohortlab import study
 from cohortlab.learning import trees
 from cohortlab.learning.boosting import AdaBoost
+from cohortlab.learning.effects import accumulated_effects
 from cohortlab.learning.inspection import scores_by_round
 from cohortlab.learning.label_means import LabelMeanEncoder
 from cohortlab.operators import comparison, roc
+from cohortlab.operators.cleaning import NullBelowBounds
+from cohortlab.plans import classification
 from cohortlab.queries import classifiers
+from cohortlab.sources.tables import read_table
 from tests.helpers import Stopped, physical_plan, values
 
 
@@ -103,3 +108,18 @@ def test_the_margins_of_all_rounds_take_one_pass_over_the_trees(spark):
 
 def test_explained_models_are_fitted_in_turn_on_many_rows(fits_of):
     assert fits_of(classifiers.shapley_feature_importance) == ALONE_FROM_DISK
+
+
+@pytest.fixture(scope="module")
+def models(spark, awkward_data):
+    return classification.train_every_kind(read_table(spark, awkward_data, "exams"))
+
+
+def test_effects_are_scored_in_batches_and_equal_those_of_the_whole_models(spark, awkward_data, models, monkeypatch):
+    monkeypatch.setattr(classification, "train_every_kind", lambda _: dict(models))
+    monkeypatch.setattr(classification, "write_table", lambda df, *_: df)
+    later = NullBelowBounds(study.LOWER_BOUNDS).transform(read_table(spark, awkward_data, "holdout_exams"))
+    expected = sorted(accumulated_effects(models, later, study.MEASURES).collect())
+    curves = classifiers.feature_effect_curves(spark, awkward_data)
+    assert "UDF(" not in physical_plan(curves)
+    assert sorted(map(tuple, curves.collect())) == [pytest.approx(tuple(row), abs=1e-12) for row in expected]
