@@ -16,7 +16,7 @@ from cohortlab.learning.inspection import scores_by_round
 from cohortlab.learning.label_means import LabelMeanEncoder
 from cohortlab.operators import comparison, roc
 from cohortlab.operators.cleaning import NullBelowBounds
-from cohortlab.plans import classification
+from cohortlab.plans import classification, tree_models
 from cohortlab.queries import classifiers
 from cohortlab.sources.tables import read_table
 from tests.helpers import Stopped, physical_plan, values
@@ -123,3 +123,12 @@ def test_effects_are_scored_in_batches_and_equal_those_of_the_whole_models(spark
     curves = classifiers.feature_effect_curves(spark, awkward_data)
     assert "UDF(" not in physical_plan(curves)
     assert sorted(map(tuple, curves.collect())) == [pytest.approx(tuple(row), abs=1e-12) for row in expected]
+
+
+def test_reasons_are_ranked_by_size_and_then_by_name_without_sorting(spark):
+    contributions = "map('d', 0D, 'c', -2D, 'a', double(id), 'b', 2D) AS contributions"
+    explained = spark.range(1).selectExpr("id", "0D AS baseline", "0.5D AS score", contributions)
+    reasons = tree_models._ranked_reasons(explained, list("dcab"))
+    found = sorted(reasons.select("reason_rank", "feature", "contribution").collect())
+    assert found == [(1, "b", 2), (2, "c", -2), (3, "a", 0), (4, "d", 0)]
+    assert "sort" not in physical_plan(reasons).lower()
