@@ -59,17 +59,24 @@ def fit_exam_features(
 
 @contextmanager
 def training_set(
-    exams: DataFrame, label: Column | None = None, columns: Sequence[str] = tuple(study.PREDICTORS)
+    exams: DataFrame,
+    label: Column | None = None,
+    columns: Sequence[str] = tuple(study.PREDICTORS),
+    as_vectors: bool = False,
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """Fit the features on the exams with a known outcome; gives that fit and the cached rows to train on.
 
-    The ``label`` is by default whether there is disease.
+    The ``label`` is by default whether there is disease. With ``as_vectors`` the rows hold only that and the vector
+    ``features``, which MLlib would otherwise gather anew each time that it reads them.
     """
     study.validate_exams(exams)
     label = class_label(study.has_disease(), 2) if label is None else label
     rows = study.labelled(exams).select(study.KEY, *columns, label)
     preparation, training = fit_exam_features(rows, columns)
-    with cached(deal_for_training(training, study.KEY, rows.count()), on_disk=True) as prepared:
+    training = deal_for_training(training, study.KEY, rows.count())
+    if as_vectors:
+        training = FeatureVector(columns).transform(training).select(LABEL, "features")
+    with cached(training, on_disk=True) as prepared:
         yield preparation, prepared
 
 
@@ -77,9 +84,10 @@ def train_disease_model(
     exams: DataFrame, kind: str = "random_forest", columns: Sequence[str] = tuple(study.PREDICTORS)
 ) -> PipelineModel:
     """Train a model that gives raw exams a ``score`` for disease."""
-    classifier = two_class_model(kind, columns)
-    with training_set(exams, columns=columns) as (preparation, rows):
-        return PipelineModel([preparation, *classifier.fit(rows).stages])
+    stages = two_class_model(kind, columns).getStages()
+    gathering = stages[:1] if isinstance(stages[0], FeatureVector) else []
+    with training_set(exams, columns=columns, as_vectors=bool(gathering)) as (preparation, rows):
+        return PipelineModel([preparation, *gathering, *Pipeline(stages=stages[len(gathering) :]).fit(rows).stages])
 
 
 def train_every_kind(exams: DataFrame) -> dict[str, PipelineModel]:

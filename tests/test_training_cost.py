@@ -17,7 +17,7 @@ from cohortlab.learning.label_means import LabelMeanEncoder
 from cohortlab.operators import comparison, roc
 from cohortlab.operators.cleaning import NullBelowBounds
 from cohortlab.plans import classification, tree_models
-from cohortlab.queries import classifiers
+from cohortlab.queries import classifiers, streams
 from cohortlab.sources.tables import read_table
 from tests.helpers import Stopped, physical_plan, values
 
@@ -132,3 +132,12 @@ def test_reasons_are_ranked_by_size_and_then_by_name_without_sorting(spark):
     found = sorted(reasons.select("reason_rank", "feature", "contribution").collect())
     assert found == [(1, "b", 2), (2, "c", -2), (3, "a", 0), (4, "d", 0)]
     assert "sort" not in physical_plan(reasons).lower()
+
+
+def test_a_forest_reads_vectors_that_were_gathered_once(spark, awkward_data, monkeypatch):
+    def stop_with_source(_learner, df):
+        raise Stopped(df._jdf.queryExecution().optimizedPlan().nodeName())
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", stop_with_source)
+    with pytest.raises(Stopped, match="InMemoryRelation"):
+        streams.stream_score_feed(spark, awkward_data)
