@@ -2,6 +2,8 @@
 
 import threading
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import StorageLevel
@@ -141,3 +143,11 @@ def test_a_forest_reads_vectors_that_were_gathered_once(spark, awkward_data, mon
     monkeypatch.setattr(RandomForestClassifier, "_fit", stop_with_source)
     with pytest.raises(Stopped, match="InMemoryRelation"):
         streams.stream_score_feed(spark, awkward_data)
+
+
+def test_a_dozen_rounds_of_boosting_write_no_checkpoint(spark):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(folder.glob("rdd-*"))
+    rows = spark.range(0, 60, 1, 1).selectExpr("double(id % 7) AS a", "int(id % 7 > id % 5) AS label")
+    assert trees.two_class_model("boosted_trees", ["a"]).fit(rows).stages[1].getNumTrees == 12
+    assert set(folder.glob("rdd-*")) <= earlier
