@@ -39,7 +39,7 @@ def import_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     The returned report is also written, as ``columns``. It has each column's place, type, gaps and
     distinct values, the extremes of a numeric one and the characters of a textual one.
     """
-    dataset = write_table(read_csv(spark, source), output, "dataset")
+    dataset = write_table(read_csv(spark, source, keep_fields=False), output, "dataset")
     texts = {name: F.length(column(name)) for name in columns_of_type(dataset, StringType)}
     lengths = melt(dataset, texts).groupBy("feature").agg(F.sum("value").cast("bigint").alias("n_chars"))
     extremes = moment_table(dataset, numeric_columns(dataset)).selectExpr("feature", "lo", "hi")

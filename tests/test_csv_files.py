@@ -84,3 +84,11 @@ def test_the_import_reports_the_forms_as_they_were_written(spark, sample_data, t
         present = forms[row.column_name].dropna()
         assert (row.n_rows, row.n_missing, row.n_unique) == (len(forms), len(forms) - len(present), present.nunique())
         assert row.n_chars == (sum(map(len, present)) if row.data_type == "string" else None)
+
+
+def test_an_import_writes_no_copy_of_its_fields_as_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortlab.sources.inputs.materialize", lambda _: pytest.fail("The fields were stored"))
+    (tmp_path / "in.csv").write_text("a,b,c,d\n+1,.5,TRUE,1d\n-007,2.e3,false,\n")
+    ingestion.import_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    found = spark.read.parquet(str(tmp_path / "out" / "dataset.parquet")).collect()
+    assert sorted(found) == [(-7, 2000.0, False, None), (1, 0.5, True, "1d")]
